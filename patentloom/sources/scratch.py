@@ -1,0 +1,65 @@
+"""Intermediate tables on shared storage.
+
+A written table cuts the lineage, outlives any executor and tells the optimiser its real size.
+"""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from patentloom.sources import files
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share. Only a local session may fall back on a temporary one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="patentloom-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once. Their files stay in the shared folder, as the result is read lazily."""
+    return _written(rows, new_folder(rows.sparkSession, "result"))
+
+
+class Scratch:
+    """A folder of this run's own, removed with everything in it when the ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession, parent: str | None = None):
+        self._spark = spark
+        self._folder = f"{parent or shared_folder(spark)}/_scratch-{uuid.uuid4().hex}"
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        files.remove(self._spark, self._folder)
+
+    def new_path(self) -> str:
+        """An unused path inside the folder."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once; the result can be read until the block ends."""
+        return _written(rows, self.new_path())
