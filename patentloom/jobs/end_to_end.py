@@ -90,9 +90,8 @@ def publish_reports(
 ) -> DataFrame:
     """Publish the chosen reports in order, stopping at the first failure. Returns the CSV files that each wrote."""
     keys, jobs = parse_analyses(analyses), report_jobs(options)
-    shared = ("authorship", "ownership", "patent_years") if len(keys) > 1 else ()
     steps = []
-    with open_warehouse(spark, source).sharing(*shared) as warehouse:
+    with open_warehouse(spark, source).sharing() as warehouse:
         for position, key in enumerate(keys, start=1):
             logger.info("publishing %s", key)
             folder = ReportFolder(spark, output)

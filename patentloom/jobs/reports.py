@@ -5,7 +5,8 @@ Inputs that several of a report's tables need are computed once, and the tables
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +15,51 @@ from patentloom.functions.numbers import round_half_even
 from patentloom.plans import citations, companies, countries, forecasts, leaderboards, rivalries, technology, volume
 from patentloom.plans.tables import flat_links_preview
 from patentloom.session import run_together
-from patentloom.sources.reports import Entries, Output, Sheet, open_reports
+from patentloom.sources.reports import Entries, Output, ReportFolder, open_reports
 from patentloom.sources.scratch import materialize
 from patentloom.warehouse import Source, Warehouse, open_warehouse
-from patentloom.warehouse.schema import RELATIONSHIPS
 
-_RANKED = ["position"]
+Analysis = Callable[[SparkSession, Source], DataFrame]
+
+# Rankings are written by position and series by year. These are the other files; a minus means descending.
+ROW_ORDER = {
+    "solo_vs_team": ("-patents", "inventor_type"),
+    "top_company_per_decade": ("decade", "company_name"),
+    "inventors_by_country": ("country", "country_rank", "inventor_name"),
+    "patents_full_join": ("patent_id", "inventor_id", "company_id"),
+    "cpc_sections": ("-patents", "cpc_section"),
+    "cpc_growth_by_decade": ("decade", "-patents", "cpc_section"),
+    "cpc_top_companies": ("-patents", "cpc_section", "company_name"),
+    "weighted_companies_normalized": ("-normalized_score", "cpc_section", "company_name"),
+    "country_top3_per_section": ("cpc_section", "rnk", "country"),
+    "country_top_per_section": ("-patents", "cpc_section", "country"),
+    "company_quality_ranking": ("-avg_citations_per_patent", "position"),
+}
+
 _LINKS = ("authorship", "ownership")
 
+_SECTION_TABLES = {
+    "cpc_sections": technology.cpc_sections,
+    "cpc_growth_by_decade": technology.cpc_growth_by_decade,
+    "cpc_top_companies": technology.cpc_top_companies,
+}
+
+
+def _write(folder: ReportFolder, name: str, rows: DataFrame) -> DataFrame:
+    keys = ROW_ORDER.get(name, ["position" if "position" in rows.columns else "year"])
+    return folder.write_table(name, rows, [F.desc(key[1:]) if key.startswith("-") else key for key in keys])
+
+
+def _write_all(folder: ReportFolder, **tables: DataFrame) -> dict[str, DataFrame]:
+    return dict(zip(tables, run_together(folder.spark, lambda name: _write(folder, name, tables[name]), tables)))
+
+
+def _run_all(folder: ReportFolder, warehouse: Warehouse, **analyses: Analysis) -> dict[str, DataFrame]:
+    def run(name: str) -> DataFrame:
+        return _write(folder, name, analyses[name](folder.spark, warehouse))
+
+    return dict(zip(analyses, run_together(folder.spark, run, analyses)))
+
 
 def _rows_by(findings: DataFrame, key: str) -> dict[str, Row]:
     """Findings as Python values. They have one row per configured series, however large the data."""
@@ -32,41 +70,29 @@ def _events(warehouse: Warehouse, topic: str) -> Entries:
     return Entries(warehouse.year_events.where(F.col("topic") == topic), "year", "event")
 
 
-def _technology_sheets(spark: SparkSession, warehouse: Warehouse) -> dict[str, Sheet]:
-    busiest = [F.desc("patents"), "cpc_section"]
-    return {
-        "cpc_sections": Sheet(technology.cpc_sections(spark, warehouse), busiest),
-        "cpc_growth_by_decade": Sheet(technology.cpc_growth_by_decade(spark, warehouse), ["decade", *busiest]),
-        "cpc_top_companies": Sheet(technology.cpc_top_companies(spark, warehouse), [*busiest, "company_name"]),
-    }
-
-
 def core_report(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Totals, leaderboards, yearly growth, team sizes and sections. Returns the headlines of ``report.json``."""
     folder = open_reports(spark, output)
-    most = F.desc("patents")
-    shared = (*_LINKS, "inventors", "inventor_names", "companies", "patent_years", "cpc")
+    shared = (*_LINKS, "inventors", "inventor_names", "companies", "patent_titles", "patent_years", "cpc")
     with open_warehouse(spark, source).sharing(*shared) as warehouse:
-        tables = folder.write_tables(
-            top_inventors=Sheet(leaderboards.top_inventors(spark, warehouse), _RANKED),
-            top_companies=Sheet(leaderboards.top_companies(spark, warehouse), _RANKED),
-            top_countries=Sheet(leaderboards.top_countries(spark, warehouse), _RANKED),
-            growth_rate=Sheet(volume.growth_rate(spark, warehouse)),
-            solo_vs_team=Sheet(volume.solo_vs_team(spark, warehouse), [most, "inventor_type"]),
-            top_company_per_decade=Sheet(
-                leaderboards.top_company_per_decade(spark, warehouse), ["decade", "company_name"]
-            ),
-            top_inventor_per_country=Sheet(leaderboards.top_inventor_per_country(spark, warehouse), _RANKED),
-            inventor_company_pairs=Sheet(leaderboards.inventor_company_pairs(spark, warehouse), _RANKED),
-            inventors_by_country=Sheet(
-                leaderboards.inventors_by_country(spark, warehouse), ["country", "country_rank", "inventor_name"]
-            ),
-            **_technology_sheets(spark, warehouse),
-            country_trends=Sheet(volume.patents_per_year(spark, warehouse)),
-            patents_full_join=Sheet(flat_links_preview(spark, warehouse), RELATIONSHIPS.key),
+        tables = _run_all(
+            folder,
+            warehouse,
+            patents_full_join=flat_links_preview,
+            country_trends=volume.patents_per_year,
+            top_inventors=leaderboards.top_inventors,
+            top_companies=leaderboards.top_companies,
+            top_countries=leaderboards.top_countries,
+            growth_rate=volume.growth_rate,
+            solo_vs_team=volume.solo_vs_team,
+            top_company_per_decade=leaderboards.top_company_per_decade,
+            top_inventor_per_country=leaderboards.top_inventor_per_country,
+            inventor_company_pairs=leaderboards.inventor_company_pairs,
+            inventors_by_country=leaderboards.inventors_by_country,
+            **_SECTION_TABLES,
         )
-        figures = [volume.total_patents(spark, warehouse), volume.peak_filing_year(spark, warehouse)]
-        total, peak = run_together(spark, lambda figure: figure.first().asDict(), figures)
+        figures = [volume.total_patents, volume.peak_filing_year]
+        total, peak = run_together(spark, lambda figure: figure(spark, warehouse).first().asDict(), figures)
 
     del tables["country_trends"], tables["patents_full_join"]
     sections = {"yearly_trends" if name == "growth_rate" else name: table for name, table in tables.items()}
@@ -93,7 +119,7 @@ def cpc_report(spark: SparkSession, source: Source, output: Output = None) -> Da
     """Patents and leading companies per technology section. Returns each decade's three leading sections."""
     folder = open_reports(spark, output)
     with open_warehouse(spark, source).sharing("cpc") as warehouse:
-        tables = folder.write_tables(**_technology_sheets(spark, warehouse))
+        tables = _run_all(folder, warehouse, **_SECTION_TABLES)
     folder.write_document("cpc_report", tables)
     return technology.leading_sections(tables["cpc_growth_by_decade"])
 
@@ -101,13 +127,14 @@ def cpc_report(spark: SparkSession, source: Source, output: Output = None) -> Da
 def weighted_report(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """The citation-weighted rankings. Returns the most prolific inventors beside the most influential."""
     folder = open_reports(spark, output)
-    by_score = [F.desc("normalized_score"), "cpc_section", "company_name"]
     with open_warehouse(spark, source).sharing(*_LINKS, "inventor_names", "companies", "patent_citations") as warehouse:
-        tables = folder.write_tables(
-            weighted_inventors_hindex=Sheet(citations.weighted_inventors_hindex(spark, warehouse), _RANKED),
-            weighted_inventors_raw=Sheet(citations.weighted_inventors_raw(spark, warehouse), _RANKED),
-            weighted_companies_citations=Sheet(citations.weighted_companies_citations(spark, warehouse), _RANKED),
-            weighted_companies_normalized=Sheet(citations.weighted_companies_normalized(spark, warehouse), by_score),
+        tables = _run_all(
+            folder,
+            warehouse,
+            weighted_inventors_hindex=citations.weighted_inventors_hindex,
+            weighted_inventors_raw=citations.weighted_inventors_raw,
+            weighted_companies_citations=citations.weighted_companies_citations,
+            weighted_companies_normalized=citations.weighted_companies_normalized,
         )
     folder.write_document("weighted_report", tables)
     return citations.align_rankings(tables["weighted_inventors_raw"], tables["weighted_inventors_hindex"])
@@ -117,10 +144,12 @@ def geopolitical_report(spark: SparkSession, source: Source, output: Output = No
     """Country rivalries. Returns when China first led the US, and how Korea's chip share mirrors Japan's."""
     folder = open_reports(spark, output)
     with open_warehouse(spark, source).sharing(*_LINKS, "inventors", "patent_years") as warehouse:
-        tables = folder.write_tables(
-            geo_us_vs_china_overall=Sheet(countries.geo_us_vs_china_overall(spark, warehouse)),
-            geo_trade_war_semiconductors=Sheet(countries.geo_trade_war_semiconductors(spark, warehouse)),
-            geo_korea_vs_japan_h01l=Sheet(countries.geo_korea_vs_japan_h01l(spark, warehouse)),
+        tables = _run_all(
+            folder,
+            warehouse,
+            geo_us_vs_china_overall=countries.geo_us_vs_china_overall,
+            geo_trade_war_semiconductors=countries.geo_trade_war_semiconductors,
+            geo_korea_vs_japan_h01l=countries.geo_korea_vs_japan_h01l,
         )
     findings = countries.diagnose_rivalry(tables["geo_us_vs_china_overall"], tables["geo_korea_vs_japan_h01l"])
     (correlation,) = findings.select("korea_japan_correlation").first()
@@ -134,21 +163,25 @@ def country_report(
     """China's growth, section leaders and efficiency. Returns China's filings before and after two policies."""
     folder = open_reports(spark, output)
     with open_warehouse(spark, source).sharing(*_LINKS, "inventors", "patent_years") as warehouse:
-        tables = folder.write_tables(
-            country_china_growth=Sheet(countries.country_china_growth(spark, warehouse)),
-            country_top3_per_section=Sheet(
-                countries.country_leaders_per_section(spark, warehouse), ["cpc_section", "rnk", "country"]
-            ),
-            country_innovation_efficiency=Sheet(
-                countries.country_innovation_efficiency(spark, warehouse, min_patents), _RANKED
-            ),
+        tables = _run_all(
+            folder,
+            warehouse,
+            country_china_growth=countries.country_china_growth,
+            country_top3_per_section=countries.country_leaders_per_section,
+            country_innovation_efficiency=partial(countries.country_innovation_efficiency, min_patents=min_patents),
         )
     winners = tables["country_top3_per_section"].where(F.col("rnk") == 1).drop("rnk")
-    tables |= folder.write_tables(country_top_per_section=Sheet(winners, [F.desc("patents"), "position"]))
+    tables |= _write_all(folder, country_top_per_section=winners)
     findings = countries.policy_effects(tables["country_china_growth"])
-    effects = _rows_by(findings, "policy")
-    multipliers = {f"country_china_{policy}_multiplier": effect.multiplier for policy, effect in effects.items()}
-    folder.write_document("country_report", {**tables, "country_china_events": _events(warehouse, "china"), **multipliers})
+    found = _rows_by(findings, "policy")
+    folder.write_document(
+        "country_report",
+        {
+            **tables,
+            "country_china_events": _events(warehouse, "china"),
+            **{f"country_china_{policy}_multiplier": effect.multiplier for policy, effect in found.items()},
+        },
+    )
     return findings
 
 
@@ -162,13 +195,13 @@ def company_report(
     """Two rivals, the largest companies and Korea against China. Returns whether volume goes against quality."""
     folder = open_reports(spark, output)
     with open_warehouse(spark, source).sharing(*_LINKS, "companies", "patent_years", "patent_citations") as warehouse:
-        rivalry, largest, kr_vs_cn = folder.write_tables(
-            **{f"company_{rivals.title}": Sheet(companies.company_rivalry(spark, warehouse, rivals))},
-            company_volume_vs_quality=Sheet(companies.company_volume_vs_quality(spark, warehouse, min_patents), _RANKED),
-            company_kr_vs_cn_citations=Sheet(companies.company_kr_vs_cn_citations(spark, warehouse)),
-        ).values()
-    best_first = Sheet(largest, [F.desc("avg_citations_per_patent"), "position"])
-    (by_quality,) = folder.write_tables(company_quality_ranking=best_first).values()
+        analyses = {
+            f"company_{rivals.title}": partial(companies.company_rivalry, rivals=rivals),
+            "company_volume_vs_quality": partial(companies.company_volume_vs_quality, min_patents=min_patents),
+            "company_kr_vs_cn_citations": companies.company_kr_vs_cn_citations,
+        }
+        rivalry, largest, kr_vs_cn = _run_all(folder, warehouse, **analyses).values()
+    by_quality = _write(folder, "company_quality_ranking", largest)
 
     means = {name: round_half_even(F.col(name), 2) for name in ("early_avg", "late_avg")}
     summaries = _rows_by(companies.summarize_rivalry(rivalry, rivals).withColumns(means), "company")
@@ -196,15 +229,20 @@ def company_report(
     return findings
 
 
-def _rivalry_sheets(series: DataFrame, compared: Sequence[rivalries.Rivalry]) -> dict[str, Sheet]:
-    return {rivalry.name: Sheet(rivalries.widen(series, rivalry)) for rivalry in compared}
+def _wide_tables(series: DataFrame, compared: Sequence[rivalries.Rivalry]) -> dict[str, DataFrame]:
+    return {rivalry.name: rivalries.widen(series, rivalry) for rivalry in compared}
+
+
+def _computed(yearly: DataFrame) -> DataFrame:
+    """A few yearly series or their models, computed once. In one partition, what follows needs no shuffle."""
+    return materialize(yearly).coalesce(1)
 
 
 def displacement_report(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Four technologies against those that they displace. Returns the year in which each challenger first led."""
     folder = open_reports(spark, output)
-    series = materialize(rivalries.rivalry_series(spark, source, rivalries.DISPLACEMENT))
-    folder.write_document("displacement_report", folder.write_tables(**_rivalry_sheets(series, rivalries.DISPLACEMENT)))
+    series = _computed(rivalries.rivalry_series(spark, source, rivalries.DISPLACEMENT))
+    folder.write_document("displacement_report", _write_all(folder, **_wide_tables(series, rivalries.DISPLACEMENT)))
     challengers = [one.name for rivalry in rivalries.DISPLACEMENT for one in rivalry.series if one.rival]
     findings = rivalries.diagnose(series, rivalries.DISPLACEMENT)
     return findings.where(F.col("series").isin(challengers)).select("analysis", "crossover_year")
@@ -218,11 +256,12 @@ def trend_report(spark: SparkSession, source: Source, output: Output = None) ->
             rivalries.rivalry_series(spark, warehouse, rivalries.LEAD_AND_LAG),
             forecasts.trend_wireless_history(spark, warehouse),
         ]
-        series, history = run_together(spark, materialize, inputs)
-    tables = folder.write_tables(
-        **_rivalry_sheets(series, rivalries.LEAD_AND_LAG),
-        trend_wireless_forecast=Sheet(history),
-        trend_wireless_forecast_5yr=Sheet(forecasts.wireless_forecast(history)),
+        series, history = run_together(spark, _computed, inputs)
+    tables = _write_all(
+        folder,
+        **_wide_tables(series, rivalries.LEAD_AND_LAG),
+        trend_wireless_forecast=history,
+        trend_wireless_forecast_5yr=forecasts.wireless_forecast(history),
     )
     findings = forecasts.lead_and_lag(series, history)
     folder.write_document(
@@ -240,14 +279,14 @@ def trend_report(spark: SparkSession, source: Source, output: Output = None) ->
 def guard_report(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Succession in finance, medicine and retail. Returns crossovers, inflection years and multipliers."""
     folder, warehouse = open_reports(spark, output), open_warehouse(spark, source)
-    series = materialize(rivalries.rivalry_series(spark, warehouse, rivalries.SUCCESSION))
-    sheets = _rivalry_sheets(series, rivalries.SUCCESSION)
-    finance_counts = sheets[rivalries.FINTECH.name].rows.select(
+    series = _computed(rivalries.rivalry_series(spark, warehouse, rivalries.SUCCESSION))
+    wide = _wide_tables(series, rivalries.SUCCESSION)
+    finance_counts = wide[rivalries.FINTECH.name].select(
         "year",
         F.col("traditional_banking_patents").alias("banking_patents"),
         F.col("digital_finance_patents").alias("secure_comms_patents"),
     )
-    tables = folder.write_tables(**sheets, guard_fintech_detail=Sheet(finance_counts))
+    tables = _write_all(folder, **wide, guard_fintech_detail=finance_counts)
     findings = rivalries.diagnose(series, rivalries.SUCCESSION).drop("peak_year")
     found = _rows_by(findings, "series")
     folder.write_document(
@@ -276,8 +315,8 @@ def guard_report(spark: SparkSession, source: Source, output: Output = None) ->
 def media_energy_report(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Disruption in media and energy. Returns peaks, crossovers, inflection years and multipliers."""
     folder, warehouse = open_reports(spark, output), open_warehouse(spark, source)
-    series = materialize(rivalries.rivalry_series(spark, warehouse, rivalries.MEDIA_AND_ENERGY))
-    tables = folder.write_tables(**_rivalry_sheets(series, rivalries.MEDIA_AND_ENERGY))
+    series = _computed(rivalries.rivalry_series(spark, warehouse, rivalries.MEDIA_AND_ENERGY))
+    tables = _write_all(folder, **_wide_tables(series, rivalries.MEDIA_AND_ENERGY))
     findings = rivalries.diagnose(series, rivalries.MEDIA_AND_ENERGY)
     found = _rows_by(findings, "series")
     folder.write_document(
@@ -310,10 +349,11 @@ def media_energy_report(spark: SparkSession, source: Source, output: Output = No
 def impact_forecast_report(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Citation-weighted projections of the AI and energy races. Returns their fit and predicted crossovers."""
     with open_warehouse(spark, source).sharing("patent_years", "patent_citations") as warehouse:
-        models = materialize(forecasts.impact_models(spark, warehouse))
-    open_reports(spark, output).write_tables(
-        ai_race_projections=Sheet(forecasts.impact_projection(models, forecasts.AI_IMPACT)),
-        energy_future_projections=Sheet(forecasts.impact_projection(models, forecasts.ENERGY_IMPACT)),
+        models = _computed(forecasts.impact_models(spark, warehouse))
+    _write_all(
+        open_reports(spark, output),
+        ai_race_projections=forecasts.impact_projection(models, forecasts.AI_IMPACT),
+        energy_future_projections=forecasts.impact_projection(models, forecasts.ENERGY_IMPACT),
     )
     return forecasts.impact_outcomes(models)
 
@@ -322,14 +362,17 @@ def linear_forecast_report(spark: SparkSession, source: Source, output: Output =
     """Straight-line projections of AI and energy filings. Returns slopes, fit, crossovers and recent growth."""
     folder = open_reports(spark, output)
     with open_warehouse(spark, source).sharing("patent_years") as warehouse:
-        ai, energy = folder.write_tables(
-            pred_ai_historical=Sheet(countries.pred_ai_historical(spark, warehouse)),
-            pred_energy_historical=Sheet(forecasts.pred_energy_historical(spark, warehouse)),
+        ai, energy = _run_all(
+            folder,
+            warehouse,
+            pred_ai_historical=countries.pred_ai_historical,
+            pred_energy_historical=forecasts.pred_energy_historical,
         ).values()
-    models = materialize(forecasts.filings_models(ai, energy))
-    ai_projection, energy_projection = folder.write_tables(
-        pred_ai_projection=Sheet(forecasts.filings_projection(models, "us", "cn")),
-        pred_energy_projection=Sheet(forecasts.filings_projection(models, "fossil", "renewable")),
+    models = _computed(forecasts.filings_models(ai, energy))
+    ai_projection, energy_projection = _write_all(
+        folder,
+        pred_ai_projection=forecasts.filings_projection(models, "us", "cn"),
+        pred_energy_projection=forecasts.filings_projection(models, "fossil", "renewable"),
     ).values()
     findings = forecasts.filings_outlook(ai, energy, models)
     found = _rows_by(findings, "series")

@@ -45,10 +45,10 @@ def exact_medians(rows: DataFrame, by: str, columns: Sequence[str], accuracy: in
 
     Spark's ``median`` holds every distinct value of a group in one task. So a quantile sketch first
     brackets the middle of the group, and values are clamped into that bracket. Clamping does not
-    move the median, but leaves only about ``4 / accuracy`` of the values distinct. Groups of fewer
+    move the median, but leaves only about ``6 / accuracy`` of the values distinct. Groups of fewer
     than ``accuracy`` values are not clamped. ``rows`` is read twice.
     """
-    around_middle = [0.5 - 2 / accuracy, 0.5 + 2 / accuracy]
+    around_middle = [0.5 - 3 / accuracy, 0.5 + 3 / accuracy]
 
     def bracket(column: str) -> Column:
         ends = F.percentile_approx(column, around_middle, accuracy)
@@ -56,7 +56,8 @@ def exact_medians(rows: DataFrame, by: str, columns: Sequence[str], accuracy: in
 
     def median(column: str) -> Column:
         ends = F.col(f"{column}_bracket")
-        return F.median(F.least(F.greatest(F.col(column), ends[0]), ends[1])).alias(f"{column}_median")
+        clamped = F.when(F.col(column).isNotNull(), F.least(F.greatest(F.col(column), ends[0]), ends[1]))
+        return F.median(clamped).alias(f"{column}_median")
 
     brackets = rows.groupBy(by).agg(*map(bracket, columns))
     return lookup_join(rows, brackets, by).groupBy(by).agg(*map(median, columns))

@@ -7,7 +7,8 @@ Every loop runs until its own stopping rule holds; none has a cap on iterations.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,43 @@ from patentloom.operators.records import union_all
 from patentloom.sources.scratch import Scratch, materialize
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+@contextmanager
+def _sending_along(edges: DataFrame, list_size: int) -> Iterator[tuple[DataFrame, Callable[[DataFrame], DataFrame]]]:
+    """The nodes that have targets, and a function that copies each node's row to its distinct targets.
+
+    Targets are kept as lists that stay where they are across iterations; only the rows to send are
+    shuffled. A hub's targets are dealt out over several lists of about ``list_size``, which land in
+    different partitions, and its row is copied to each. Copies carry the sender's ``out_degree``.
+    """
+    with Scratch(edges.sparkSession) as scratch:
+        parts = edges.groupBy("source").agg(F.ceil(F.count("*") / list_size).alias("parts"))
+        dealt = lookup_join(edges, scratch.materialize(parts.where(F.col("parts") > 1)), "source", "left")
+        part = F.coalesce(F.pmod(F.xxhash64("target"), "parts"), F.lit(0)).alias("part")
+        written = scratch.materialize(
+            dealt.groupBy(F.col("source").alias("node"), "parts", part).agg(F.collect_set("target").alias("targets"))
+        )
+        hub_degree = F.sum(F.size("targets")).alias("hub_degree")
+        hubs = scratch.materialize(written.where(F.col("parts") > 1).groupBy("node", "parts").agg(hub_degree))
+
+        key = ["node", "part"]
+        lists = written.drop("parts").repartition(len(written.inputFiles()), *key).sortWithinPartitions(*key)
+        every_part = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
+        out_degree = F.coalesce("hub_degree", F.size("targets"))
+
+        def send(rows: DataFrame) -> DataFrame:
+            addressed = rows.join(hubs, "node", "left").withColumn("part", every_part)
+            # A partition has fewer nodes than list entries, so hashing them takes less room than its lists.
+            delivered = lists.join(addressed.hint("shuffle_hash"), key)
+            return delivered.withColumn("out_degree", out_degree).withColumn("node", F.explode("targets"))
+
+        try:
+            lists.persist().count()
+            yield union_all([written.where(F.col("parts").isNull()), hubs]).select("node"), send
+        finally:
+            lists.unpersist()
+
+
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, list_size: int = 4096) -> DataFrame:
     """Every ``node``'s ``in_degree`` and PageRank ``score``, scaled to average 1. Repeats and loops are ignored.
 
     Every node starts with one unit and passes ``damping`` of whatever it receives on to its targets.
@@ -31,63 +68,52 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
     amount = F.col("amount")
-    with Scratch(edges.sparkSession) as scratch:
-        links = scratch.materialize(edges.where(F.col("source") != F.col("target")).distinct())
-        ends = F.expr("inline(array(struct(source AS node, 0 AS cited), struct(target AS node, 1 AS cited)))")
-        nodes = scratch.materialize(
-            links.select(ends)
-            .groupBy("node")
-            .agg(F.sum("cited").alias("in_degree"), F.sum(1 - F.col("cited")).alias("out_degree"))
-        )
-        shares = nodes.select(F.col("node").alias("source"), F.try_divide(F.lit(damping), "out_degree").alias("share"))
-        weighted = scratch.materialize(lookup_join(links, shares, "source"))
-
-        waves = [nodes.select("node", "in_degree", F.lit(1.0).alias("amount"))]
+    received = [F.count("*").alias("senders"), F.sum(amount * damping / F.col("out_degree")).alias("amount")]
+    links = edges.where(F.col("source") != F.col("target"))
+    with _sending_along(links, list_size) as (sources, send), Scratch(edges.sparkSession) as waves:
+        wave = waves.materialize(send(sources.withColumn("amount", F.lit(1.0))).groupBy("node").agg(*received))
         budget = tolerance / (1 + tolerance)
-        while not waves[-1].where(amount > budget).isEmpty():
+        while not wave.where(amount > budget).isEmpty():
+            # The budget shrinks more slowly than the waves do, so the loop always ends.
             negligible = budget * (1 - damping) / 4
             budget -= negligible
-            senders = waves[-1].where(amount > negligible).select(F.col("node").alias("source"), amount)
-            received = lookup_join(weighted, senders, "source").groupBy(F.col("target").alias("node"))
-            waves.append(scratch.materialize(received.agg(F.sum(amount * F.col("share")).alias("amount"))))
+            wave = waves.materialize(send(wave.where(amount > negligible)).groupBy("node").agg(*received))
 
-        totals = union_all(waves).groupBy("node").agg(F.max("in_degree").alias("in_degree"), F.sum(amount).alias("sum"))
-        totals = materialize(totals)
-    return totals.select("node", "in_degree", (F.col("sum") / totals.agg(F.avg("sum")).scalar()).alias("score"))
+        everything = union_all([sources, waves.all_tables(wave.schema)]).fillna(0).groupBy("node")
+        totals = materialize(everything.agg(F.max("senders").alias("in_degree"), (1 + F.sum(amount)).alias("total")))
+    mean = totals.agg(F.avg("total")).scalar()
+    return totals.select("node", "in_degree", (F.col("total") / mean).alias("score"))
 
 
-def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
+def shortest_hops(edges: DataFrame, origins: DataFrame, list_size: int = 4096) -> DataFrame:
     """Every ``node`` that edges lead to from the nodes in ``origins``, by breadth-first search.
 
     Gives the ``hops`` on the shortest path and the smallest ``origin`` at that distance.
     """
-    with Scratch(edges.sparkSession) as scratch:
-        remaining = scratch.materialize(edges.distinct())
+    nearest = [(F.min("hops") + 1).alias("hops"), F.min("origin").alias("origin")]
+    with _sending_along(edges, list_size) as (_, send), Scratch(edges.sparkSession) as levels:
         start = origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")).distinct()
-        levels = [scratch.materialize(start)]
-        while not levels[-1].isEmpty():
-            reached = (
-                lookup_join(remaining, levels[-1].select(F.col("node").alias("source"), "origin"), "source")
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.lit(len(levels)).alias("hops"), F.min("origin").alias("origin"))
-            )
-            levels.append(scratch.materialize(reached.join(union_all(levels), "node", "left_anti")))
-        return materialize(union_all(levels))
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
+        frontier = levels.materialize(start)
+        while not frontier.isEmpty():
+            reached = send(frontier).groupBy("node").agg(*nearest)
+            frontier = levels.materialize(reached.join(levels.all_tables(start.schema), "node", "left_anti"))
+        return materialize(levels.all_tables(start.schema))
+
+
+def connected_components(edges: DataFrame, edges_in_memory: int = 1_000_000) -> DataFrame:
     """Every ``node``'s ``component``, named after its smallest node, and the component's ``size``.
 
     Edges have no direction, and a loop declares a node without neighbours. The graph is contracted
     until no edge is left: each node merges into the best-ranked node that it is known to be connected
     to, under a fresh random ranking (Bögeholz, Brand and Todor, 2020). That removes a constant share
-    of the nodes each time, so even a long chain takes only logarithmically many steps.
+    of the nodes each time, so even a long chain takes only logarithmically many steps. As a shortcut,
+    each task first links up its own edges, ``edges_in_memory`` at a time.
     """
     with Scratch(edges.sparkSession) as scratch:
         remaining = scratch.materialize(edges.select("source", "target").distinct())
         merges = []
         while not merges or not remaining.isEmpty():
-            merges.append(scratch.materialize(_representatives(remaining, seed=len(merges))))
+            merges.append(scratch.materialize(_representatives(remaining, len(merges), edges_in_memory)))
             remaining = scratch.materialize(_contract(remaining, merges[-1]))
 
         labels = merges.pop()
@@ -105,7 +131,7 @@ def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return both.select(F.least("a", "b").alias("source"), F.greatest("a", "b").alias("target")).distinct()
 
 
-def _representatives(edges: DataFrame, seed: int, edges_in_memory: int = 1_000_000) -> DataFrame:
+def _representatives(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame:
     """Each ``node``'s ``label``: the best-ranked node that any one task can connect it to."""
 
     # Nested, so that they are shipped to the executors by value.

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patentloom.operators.records import constant_rows, union_all
+
 # The tasks' sketches are merged in this many groups first, so that no task has to merge them all.
 _MERGE_GROUPS = 100
 
@@ -15,14 +17,16 @@ def approx_distinct(value: Column | str) -> Column:
 
 
 def heavy_hitters(rows: DataFrame, column: str, one_in: int) -> DataFrame:
-    """Each ``item`` that makes up at least one in ``one_in`` values, its ``estimate``, and the exact ``total``.
+    """Each text ``item`` that makes up one in ``one_in`` values or more, its ``estimate``, and the exact ``total``.
 
     An estimate is never too low, and too high by less than half the threshold. So every such item
     is found, and none of less than half that frequency is. No item is shuffled, only sketches.
     """
     # A frequent-items sketch with m counters overestimates by at most 2.7 / m of the total.
     counters = F.lit(8 * one_in)
-    partial = rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
+    # Spark cannot merge zero sketches; a row of nulls makes sure that there is one.
+    padded = union_all([rows.select(column), constant_rows(rows.sparkSession, [{}], f"`{column}` string")])
+    partial = padded.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.call_function("approx_top_k_accumulate", F.col(column), counters).alias("sketch"),
         F.count(column).alias("total"),
     )

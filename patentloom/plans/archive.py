@@ -13,7 +13,7 @@ from patentloom.functions.labels import SECTION_TITLES, section_label_or_code
 from patentloom.functions.text import to_number
 from patentloom.operators.records import last_record
 from patentloom.plans.technology import FIRST_PLAUSIBLE_YEAR
-from patentloom.sources.documents import parse_object, parse_records, scan_csv_documents, scan_section
+from patentloom.sources.documents import parse_documents, parse_records, scan_csv_documents, scan_section
 
 MAIN_REPORT = "report.json"
 SECTION_REPORT = "cpc_report.json"
@@ -33,16 +33,13 @@ def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{archive}/report_files.parquet")
 
 
-def _main_reports(documents: DataFrame, schema: str) -> DataFrame:
-    """Each run's newest complete main report, parsed, with its usable yearly records as ``trend``."""
-    report = parse_object(F.col("content"), f"yearly_trends array<string>{schema}")
-    parsed = documents.where(F.col("file_name") == MAIN_REPORT).select(
-        "run_id", "file_id", F.explode(F.array(report)).alias("report")
-    )
-    records = parse_records(F.col("report.yearly_trends"), _TREND)
+def _main_reports(documents: DataFrame, *figures: str) -> DataFrame:
+    """Each run's newest complete main report: the declared figures, and its usable yearly records as ``trend``."""
+    schema = "struct<{}>".format(", ".join(["yearly_trends array<string>", *figures]))
+    records = parse_records(F.col("content.yearly_trends"), _TREND)
     usable = F.filter(records, lambda record: record["year"].isNotNull() & record["patents"].isNotNull())
-    newest = last_record(parsed.where(F.col("report").isNotNull()), ["run_id"], "file_id")
-    return newest.withColumn("trend", usable)
+    reports = parse_documents(documents.where(F.col("file_name") == MAIN_REPORT), schema)
+    return last_record(reports.select("run_id", "file_id", "content.*", usable.alias("trend")), ["run_id"], "file_id")
 
 
 def _with_year_range(reports: DataFrame, start: Bound, end: Bound) -> DataFrame:
@@ -67,13 +64,13 @@ def _trend_in_range() -> Column:
 
 def trend_window(documents: DataFrame, start: Bound = None, end: Bound = None) -> DataFrame:
     """Every run's stored yearly trend within a range of years. Growth and means are never recomputed."""
-    reports = _with_year_range(_main_reports(documents, ""), start, end)
+    reports = _with_year_range(_main_reports(documents), start, end)
     return reports.select("run_id", "start_year", "end_year", F.inline(_trend_in_range())).drop("position")
 
 
 def headlines(documents: DataFrame, start: Bound = None, end: Bound = None) -> DataFrame:
     """Every run's stored total and peak year, and its latest yearly record within a range of years."""
-    reports = _main_reports(documents, ", total_patents string, peak_year struct<year: string, patents: string>")
+    reports = _main_reports(documents, "total_patents string", "peak_year struct<year: string, patents: string>")
     by_recency = F.transform(
         _trend_in_range(), lambda record: F.struct(record["year"], record["position"], record.alias("record"))
     )
@@ -82,9 +79,9 @@ def headlines(documents: DataFrame, start: Bound = None, end: Bound = None) -> D
         .withColumn("latest", F.array_max(by_recency)["record"])
         .select(
             "run_id",
-            to_number(F.col("report.total_patents"), "bigint").alias("total_patents"),
-            to_number(F.col("report.peak_year.year"), "int").alias("peak_year"),
-            to_number(F.col("report.peak_year.patents"), "bigint").alias("peak_year_patents"),
+            to_number(F.col("total_patents"), "bigint").alias("total_patents"),
+            to_number(F.col("peak_year.year"), "int").alias("peak_year"),
+            to_number(F.col("peak_year.patents"), "bigint").alias("peak_year_patents"),
             F.col("latest.year").alias("latest_year"),
             F.col("latest.patents").try_cast("bigint").alias("latest_year_patents"),
             F.col("latest.rolling_5yr_avg").try_cast("bigint").alias("latest_rolling_5yr_avg"),
@@ -95,12 +92,12 @@ def headlines(documents: DataFrame, start: Bound = None, end: Bound = None) -> D
 def technology_sections(documents: DataFrame) -> DataFrame:
     """Every run's patents per section, overall and by decade, from its main report if that has any."""
     lists = ("cpc_sections", "cpc_growth_by_decade")
-    report = parse_object(F.col("content"), ", ".join(f"{name} array<string>" for name in lists))
-    is_main = F.col("source_file") == MAIN_REPORT
+    file_name = F.col("file_name")
+    reports = documents.where(file_name.isin(MAIN_REPORT, SECTION_REPORT))
+    preference = F.struct(file_name == MAIN_REPORT, "file_id").alias("preference")
     candidates = (
-        documents.withColumnRenamed("file_name", "source_file")
-        .where(is_main | (F.col("source_file") == SECTION_REPORT))
-        .select("run_id", "source_file", F.struct(is_main, "file_id").alias("preference"), F.inline(F.array(report)))
+        parse_documents(reports, ", ".join(f"{name} array<string>" for name in lists))
+        .select("run_id", file_name.alias("source_file"), preference, "content.*")
         .where(F.greatest(*map(F.array_size, lists)) > 0)
     )
     by_decade = F.col("section") == "cpc_growth_by_decade"

@@ -16,7 +16,7 @@ from patentloom.plans import archive
 from patentloom.plans.archive import Bound
 from patentloom.plans.companies import IBM_VS_SAMSUNG, Rivals
 from patentloom.sources import files
-from patentloom.sources.delimited import COMMA, scan_text
+from patentloom.sources.delimited import COMMA, dialect
 from patentloom.sources.documents import read_documents
 
 
@@ -206,7 +206,7 @@ def _as_records(rows: DataFrame, origin: str) -> DataFrame:
 
 
 def _csv_records(spark: SparkSession, reports: str, file_name: str) -> DataFrame:
-    table = scan_text(spark, f"{reports}/{file_name}", COMMA)
+    table = spark.read.options(**dialect(COMMA)).csv(f"{reports}/{file_name}")
     return _as_records(table.withColumns({name: null_if_missing(name) for name in table.columns}), file_name)
 
 

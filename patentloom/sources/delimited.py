@@ -7,15 +7,23 @@ A path is a single file or a folder of parts, each with its own header.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from patentloom.sources.scratch import materialize
+
+logger = logging.getLogger(__name__)
+
 TAB = "\t"
 COMMA = ","
 
+# A sort key that puts records in reading order, taking parts in the order of their names.
+RECORD_ORDER = "record_order"
+
 
 def dialect(separator: str) -> dict[str, str]:
     """Reader and writer options of the format."""
@@ -34,36 +42,100 @@ def read_header(spark: SparkSession, path: str, separator: str) -> list[str]:
     return spark.read.options(**dialect(separator)).csv(path, multiLine=False).columns
 
 
-def _require(path: str, header: Sequence[str], columns: Sequence[str]) -> None:
+def require_columns(path: str, header: Sequence[str], columns: Sequence[str]) -> None:
+    """Raise ``ValueError`` unless the header has all the columns."""
     absent = [column for column in columns if column not in header]
     if absent:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
 
 
-def scan_text(
-    spark: SparkSession, path: str, separator: str, needed: Sequence[str] = (), multiline: bool = True
-) -> DataFrame:
-    """Every column as text. Short records are padded with null and surplus fields are ignored.
+def scan_text(spark: SparkSession, path: str, separator: str) -> DataFrame:
+    """Every column as text, plus ``record_order``. Short records are padded with null, surplus fields ignored.
 
-    Spark parses only the columns that a query uses. Allowing line breaks inside fields means one
-    task per file; pass ``multiline=False`` for files without any, and large ones are split.
+    Spark gives a whole file to one task as soon as fields may hold line breaks. That is kept only
+    for files that it would not split anyway. Larger ones are checked first: without such fields
+    they are split as usual, and otherwise they are read as lines that are stitched back together.
     """
     header = read_header(spark, path, separator)
-    _require(path, header, needed)
     schema = T.StructType([T.StructField(name, T.StringType()) for name in header])
-    return spark.read.options(**dialect(separator)).csv(path, schema, multiLine=multiline, enforceSchema=False)
+
+    def scan(multiline: bool) -> DataFrame:
+        records = spark.read.options(**dialect(separator)).csv(path, schema, multiLine=multiline, enforceSchema=False)
+        return records.withColumn(RECORD_ORDER, _reading_order())
+
+    if not _has_splittable_file(spark, path):
+        return scan(multiline=True)
+    lines = spark.read.text(path, lineSep="\n").select("value", _reading_order().alias(RECORD_ORDER))
+    if lines.where(_ends_in_quotes(F.col("value"), separator)).isEmpty():
+        return scan(multiline=False)
+    records = _stitch(lines, separator)
+    if records is None:
+        logger.warning("%s has stray quotes or differing headers, so each file is read by a single task", path)
+        return scan(multiline=True)
+    fields = F.from_csv("value", schema.toDDL(), {"sep": separator, "escape": '"'})
+    return records.select(F.inline(F.array(fields)), RECORD_ORDER)
+
+
+def _reading_order() -> Column:
+    return F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
 
 
-def record_order() -> Column:
-    """A sort key that puts the records of a file scan in reading order, parts by their names."""
-    return F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
+def _has_splittable_file(spark: SparkSession, path: str) -> bool:
+    split_size = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    listing = spark.read.format("binaryFile").load(path)
+    return not listing.where((F.col("length") > split_size) & ~F.col("path").endswith(".gz")).isEmpty()
+
+
+def _ends_in_quotes(line: Column, separator: str) -> Column:
+    """True if a line that starts a record stops inside a quoted field."""
+    opened = '"(?:[^"]++|"")*+'
+    field = f'(?:{opened}"|(?!"))[^{separator}]*+'
+    return line.contains('"') & line.rlike(rf"\A(?:{field}{separator})*+{opened}\z")
+
+
+def _stitch(lines: DataFrame, separator: str) -> DataFrame | None:
+    """Lines joined into records, without headers; None if counting quotes cannot find the records.
+
+    A record that spans lines starts and ends on a line with an odd number of quotes, a *mark*. Each
+    block of a file counts its own marks, and adds those of the blocks before it.
+    """
+    text, is_mark, marks = F.col("value"), F.col("is_mark"), F.col("marks")
+    block = ["file_name", "file_block_start"]
+    flagged = lines.select("*", f"{RECORD_ORDER}.*", (F.regexp_count(text, F.lit('"')) % 2).alias("is_mark"))
+    earlier_blocks = F.sum(F.sum(is_mark)).over(Window.partitionBy("file_name").orderBy(*block)) - F.sum(is_mark)
+    in_block = Window.partitionBy(*block).orderBy("row")
+    numbered = materialize(
+        flagged.join(flagged.groupBy(*block).agg(earlier_blocks.alias("carried")), block).select(
+            RECORD_ORDER,
+            text,
+            is_mark,
+            (F.col("carried") + F.sum(is_mark).over(in_block)).alias("marks"),
+            ((F.col("file_block_start") == 0) & (F.row_number().over(in_block) == 1)).alias("is_header"),
+        )
+    )
+
+    continued = F.when((marks - is_mark) % 2 == 1, F.concat(F.lit('"'), text)).otherwise(text)
+    miscounted = numbered.where(_ends_in_quotes(continued, separator) != (marks % 2 == 1))
+    headers = numbered.where("is_header").select(text).distinct().limit(2).collect()
+    if len(headers) != 1 or not headers[0].value.strip() or not miscounted.isEmpty():
+        return None
+
+    body, is_whole = numbered.where(~F.col("is_header")), (is_mark == 0) & (marks % 2 == 0)
+    pieces = F.array_sort(F.collect_list(F.struct(RECORD_ORDER, text)))
+    joined = (
+        body.where(~is_whole)
+        .groupBy(f"{RECORD_ORDER}.file_name", F.ceil(marks / 2))
+        .agg(F.min(RECORD_ORDER).alias(RECORD_ORDER), F.array_join(pieces["value"], "\n").alias("value"))
+    )
+    records = body.where(is_whole).unionByName(joined, allowMissingColumns=True)
+    return records.select(RECORD_ORDER, F.regexp_replace(text, r"\r\z", "").alias("value")).where(text != "")
 
 
 def scan_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A CSV table with declared types. Columns are matched by name, and a bad value is an error."""
     declared = {field.name: field for field in T.StructType.fromDDL(schema)}
     header = read_header(spark, path, COMMA)
-    _require(path, header, list(declared))
+    require_columns(path, header, list(declared))
     layout = T.StructType([declared.get(name, T.StructField(name, T.StringType())) for name in header])
     reader = spark.read.options(**dialect(COMMA))
     return reader.csv(path, layout, mode="FAILFAST", enforceSchema=False).select(*declared)

@@ -63,14 +63,17 @@ def write_documents(documents: DataFrame, folder: str, path: Column, content: Co
     written.write.format("noop").mode("append").save()
 
 
-def parse_object(content: Column, schema: str) -> Column:
-    """The declared parts of a document; null unless it is one complete JSON object, bare NaN and Infinity allowed."""
-    strict = strict_text(content)
-    return F.when(content.rlike(r"\A\s*\{") & is_strict_document(strict), F.from_json(strict, schema))
+def parse_documents(documents: DataFrame, schema: str) -> DataFrame:
+    """The documents that are one complete JSON object, with ``content`` parsed. Bare NaN and Infinity become null."""
+    content = F.col("content")
+    complete = content.rlike(r"\A\s*\{") & is_strict_document(content)
+    # Exploding filters without making Spark parse once for the filter and again for the result.
+    parsed = F.explode(F.when(complete, F.array(F.from_json(content, schema))))
+    return documents.withColumn("content", strict_text(content)).withColumn("content", parsed)
 
 
-def section_schema(path: str) -> str:
-    """The schema that makes :func:`parse_object` keep the list at a dotted path, its elements as JSON text."""
+def _section_schema(path: str) -> str:
+    """The schema that keeps only the list at a dotted path, with its elements as JSON text."""
     *parents, name = path.split(".")
     schema = f"struct<`{name}`: array<string>>"
     for parent in reversed(parents):
@@ -78,7 +81,7 @@ def section_schema(path: str) -> str:
     return schema
 
 
-def text_schema(fields: Fields) -> str:
+def _text_schema(fields: Fields) -> str:
     """The schema that reads the fields as text."""
     return "struct<{}>".format(", ".join(f"`{name}`: string" for name in fields))
 
@@ -91,7 +94,7 @@ def coerce(record: Column, fields: Fields) -> Column:
 
 def parse_records(section: Column, fields: Fields) -> Column:
     """A list of JSON texts as typed records, each with its ``position`` from 1."""
-    texts = F.transform(section, lambda element: F.from_json(element, text_schema(fields)))
+    texts = F.transform(section, lambda element: F.from_json(element, _text_schema(fields)))
     return F.transform(texts, lambda record, index: coerce(record, fields).withField("position", index + 1))
 
 
@@ -100,7 +103,7 @@ def scan_section(documents: DataFrame, path: str, fields: Fields) -> DataFrame:
 
     A document that is incomplete or lacks the list gives no rows.
     """
-    parsed = documents.withColumn("content", parse_object(F.col("content"), section_schema(path)))
+    parsed = parse_documents(documents, _section_schema(path))
     return parsed.select("*", F.inline(parse_records(F.col(f"content.{path}"), fields))).drop("content")
 
 
@@ -111,15 +114,16 @@ def scan_csv_documents(documents: DataFrame, fields: Fields) -> DataFrame:
     """
 
     def parse(record: Column) -> Column:
-        return F.from_csv(record, text_schema(fields), {"escape": '"'})
+        return F.from_csv(record, _text_schema(fields), {"escape": '"'})
 
-    header, records = parse(F.get("content", 0)), F.slice("content", 2, F.size("content"))
-    texts = (
+    def typed(name: str) -> Column:
+        return null_if_missing(name) if fields[name] == "string" else to_number(F.col(name), fields[name])
+
+    has_header = parse(F.get("content", 0)) == F.struct(*(F.lit(name).alias(name) for name in fields))
+    return (
         documents.withColumn("content", F.regexp_extract_all("content", F.lit(_CSV_RECORD), 0))
-        .withColumn("content", F.explode(F.when(header == F.struct(*(F.lit(name).alias(name) for name in fields)), records)))
+        .withColumn("content", F.explode(F.when(has_header, F.slice("content", 2, F.size("content")))))
         .select("*", F.inline(F.array(parse(F.col("content")))))
+        .withColumns({name: typed(name) for name in fields})
         .drop("content")
     )
-    return texts.withColumns(
-        {name: null_if_missing(name) if kind == "string" else to_number(F.col(name), kind) for name, kind in fields.items()}
-    )

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from os import PathLike
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from patentloom.functions.text import MISSING_MARKERS
 from patentloom.operators.records import clean_records, constant_rows, last_record
 from patentloom.sources import files
-from patentloom.sources.delimited import TAB, record_order, scan_csv, scan_text
+from patentloom.sources.delimited import RECORD_ORDER, TAB, require_columns, scan_csv, scan_text
 
 # A record's place in its extract. Where ids repeat, the first record counts.
 LINE_NO = "line_no"
@@ -59,18 +60,15 @@ CITATIONS = Extract("g_us_patent_citation", ("citation_patent_id",), ordered=Fal
 CITATION_PAIRS = Extract("g_us_patent_citation", ("patent_id", "citation_patent_id"), ordered=False)
 
 
-@dataclass(frozen=True)
 class ExtractFolder:
-    """A folder with one ``<name>.parquet``, ``<name>.tsv`` or ``<name>.tsv.gz`` per extract.
-
-    ``single_line`` names the tab-separated extracts known to have no line breaks inside fields,
-    which lets Spark split their files.
-    """
+    """A folder with one ``<name>.parquet``, ``<name>.tsv`` or ``<name>.tsv.gz`` per extract."""
 
-    spark: SparkSession
-    folder: str
-    missing_markers: Sequence[str] = MISSING_MARKERS
-    single_line: Collection[str] = ()
+    def __init__(self, spark: SparkSession, folder: str, missing_markers: Sequence[str] = MISSING_MARKERS):
+        self.spark = spark
+        self.folder = folder
+        self.missing_markers = missing_markers
+        self._text_scans: dict[str, DataFrame] = {}
+        self._locks: dict[str, Lock] = {}
 
     def path(self, extract: Extract) -> str | None:
         """Where the extract is, or None if it is absent."""
@@ -84,16 +82,24 @@ class ExtractFolder:
             raise FileNotFoundError(f"{self.folder} has no extract {extract.name}")
         if path.endswith(".parquet"):
             return self.spark.read.schema(extract.schema).parquet(path)
-        records = scan_text(self.spark, path, TAB, extract.columns, multiline=extract.name not in self.single_line)
+        records = self._text_scan(path)
+        require_columns(path, records.columns, extract.columns)
         if not extract.ordered:
             return records.select(*extract.columns)
-        order = F.col(LINE_NO).cast("long") if LINE_NO in records.columns else record_order()
+        order = F.col(LINE_NO).cast("long") if LINE_NO in records.columns else F.col(RECORD_ORDER)
         return records.select(order.alias(LINE_NO), *extract.columns)
 
     def records(self, extract: Extract) -> DataFrame:
         """The records that have every required field, with other missing values as null."""
         return extract.clean(self.raw(extract), self.missing_markers)
 
+    def _text_scan(self, path: str) -> DataFrame:
+        """Opening a large file takes a pass over it, so tables that are built side by side share one scan."""
+        with self._locks.setdefault(path, Lock()):
+            if path not in self._text_scans:
+                self._text_scans[path] = scan_text(self.spark, path, TAB)
+            return self._text_scans[path]
+
 
 # A folder of raw extracts, by path or with reading options.
 Raw = str | PathLike | ExtractFolder

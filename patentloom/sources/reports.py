@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from patentloom.functions.strict_json import null_non_finite
 from patentloom.operators.ranking import Order
 from patentloom.operators.records import constant_rows, union_all
-from patentloom.session import run_together
 from patentloom.sources import files
 from patentloom.sources.delimited import COMMA, dialect, write_delimited
 from patentloom.sources.scratch import Scratch, new_folder
@@ -26,13 +25,6 @@ from patentloom.sources.scratch import Scratch, new_folder
 _POSITIONS = ("position", "quality_position")
 
 
-class Sheet(NamedTuple):
-    """A table to publish, and the order of its rows."""
-
-    rows: DataFrame
-    order: Order = ("year",)
-
-
 class Entries(NamedTuple):
     """Rows to publish as one JSON object, with a member per row."""
 
@@ -49,17 +41,18 @@ class ReportFolder:
         self.path = path
         self.tables_written: list[str] = []
 
-    def write_tables(self, **sheets: Sheet) -> dict[str, DataFrame]:
-        """Write ``<name>.csv`` for every sheet. Returns them as read back, with their ``position``.
+    def write_table(self, name: str, rows: DataFrame, order: Order) -> DataFrame:
+        """Write ``<name>.csv`` in the given order. Returns it as read back, with each row's ``position``.
 
-        Building documents and summaries on the returned tables saves running the analyses again.
+        Building documents and summaries on the returned table saves running the analysis again.
         """
-        tables = run_together(self.spark, lambda name: self._write_table(name, sheets[name]), sheets)
-        self.tables_written.extend(sheets)
-        return dict(zip(sheets, tables))
+        ordered = rows.repartition(1).sortWithinPartitions(*order).drop(*_POSITIONS)
+        path = self._publish(f"{name}.csv", lambda draft: write_delimited(ordered, draft))
+        self.tables_written.append(name)
+        return _numbered(self.spark.read.options(**dialect(COMMA)).csv(path, ordered.schema))
 
     def write_document(self, name: str, layout: Mapping[str, object]) -> None:
-        """Write ``<name>.json``. In ``layout``, a table from :meth:`write_tables` stands for its list of records."""
+        """Write ``<name>.json``. In ``layout``, a table from :meth:`write_table` stands for its list of records."""
         pieces = list(enumerate(_pieces(layout, "\n")))
         literals = [{"piece": number, "text": piece} for number, piece in pieces if isinstance(piece, str)]
         tables = [piece.withColumn("piece", F.lit(number)) for number, piece in pieces if not isinstance(piece, str)]
@@ -71,12 +64,6 @@ class ReportFolder:
         """The declared parts of ``<name>.json`` as one row."""
         return self.spark.read.json(f"{self.path}/{name}.json", schema, multiLine=True, mode="FAILFAST")
 
-    def _write_table(self, name: str, sheet: Sheet) -> DataFrame:
-        rows = sheet.rows.repartition(1).sortWithinPartitions(*sheet.order).drop(*_POSITIONS)
-        published = self._publish(f"{name}.csv", lambda path: write_delimited(rows, path))
-        table = self.spark.read.options(**dialect(COMMA)).csv(published, rows.schema)
-        return table.withColumn("position", (F.monotonically_increasing_id() + 1).cast("int"))
-
     def _publish(self, file_name: str, write: Callable[[str], None]) -> str:
         target = f"{self.path}/{file_name}"
         with Scratch(self.spark, self.path) as scratch:
@@ -98,6 +85,10 @@ def open_reports(spark: SparkSession, output: Output) -> ReportFolder:
     return ReportFolder(spark, str(output or new_folder(spark, "reports")))
 
 
+def _numbered(single_partition: DataFrame) -> DataFrame:
+    return single_partition.withColumn("position", (F.monotonically_increasing_id() + 1).cast("int"))
+
+
 def _pieces(node: object, margin: str) -> Iterator[str | DataFrame]:
     """The JSON text of a layout in order: literal text, and tables with one ``text`` per row."""
     inner = f"{margin}  "
@@ -111,8 +102,7 @@ def _pieces(node: object, margin: str) -> Iterator[str | DataFrame]:
         record = F.struct(*(column for column in node.columns if column not in _POSITIONS))
         yield from ("[", _listed(null_non_finite(node), _json(record), inner), f"{margin}]")
     elif isinstance(node, Entries):
-        ordered = node.rows.repartition(1).sortWithinPartitions(node.key)
-        numbered = ordered.withColumn("position", (F.monotonically_increasing_id() + 1).cast("int"))
+        numbered = _numbered(node.rows.repartition(1).sortWithinPartitions(node.key))
         member = F.regexp_replace(_json(F.create_map(node.key, node.value)), r"\A\{|\}\z", "")
         yield from ("{", _listed(null_non_finite(numbered), member, inner), f"{margin}}}")
     else:

@@ -10,6 +10,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from patentloom.sources import files
 
@@ -63,3 +64,7 @@ class Scratch:
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once; the result can be read until the block ends."""
         return _written(rows, self.new_path())
+
+    def all_tables(self, schema: StructType) -> DataFrame:
+        """Everything materialized so far as one table. Unlike a union, its plan does not grow with their number."""
+        return self._spark.read.schema(schema).parquet(f"{self._folder}/*")

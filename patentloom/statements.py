@@ -26,6 +26,11 @@ def _needed(name: str, found: dict[str, str]) -> dict[str, str]:
     return found
 
 
+def statement_names() -> set[str]:
+    """The names of all statements."""
+    return set(_texts())
+
+
 def statement(name: str) -> str:
     """One query over the raw tables: the named statement, preceded by those that it builds on."""
     steps = ",\n".join(f"{step} AS (\n{text})" for step, text in _needed(name, {}).items())

@@ -11,12 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from patentloom.sources.extracts import Extract
 from patentloom.sources.tables import StoredTable
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 # State is never evicted, so it is kept on the executors' disks and not in their memory.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+_ON_DISK = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -30,14 +32,15 @@ def stream_extract(spark: SparkSession, folder: str, extract: Extract, files_per
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open. A query copies them as it starts."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+    """Use RocksDB for the queries started inside the block, unless the session has chosen a state store."""
+    unset = [key for key in _ON_DISK if spark.conf.get(key, None) is None]
+    filled = unset if _STATE_STORE in unset else []
+    for key in filled:
+        spark.conf.set(key, _ON_DISK[key])
     try:
         yield
     finally:
-        for key in unset:
+        for key in filled:
             spark.conf.unset(key)
 
 

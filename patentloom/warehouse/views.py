@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import copy
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import cached_property
 from os import PathLike
 
@@ -46,10 +46,11 @@ class Warehouse(ABC):
     cpc_detail: DataFrame
     patent_citations: DataFrame
 
-    def __init__(self, spark: SparkSession, events_folder: str):
+    def __init__(self, spark: SparkSession, events_folder: str, on_storage: Iterable[str] = ()):
         self.spark = spark
         self.events_folder = events_folder
-        self._shared: frozenset[str] = frozenset()
+        self._on_storage = frozenset(on_storage)
+        self._scratch: Scratch | None = None
 
     @property
     @abstractmethod
@@ -123,13 +124,20 @@ class Warehouse(ABC):
 
     @contextmanager
     def sharing(self, *views: str) -> Iterator[Warehouse]:
-        """A warehouse in which the named tables and views are computed once, for use inside the block."""
-        pending = [view for view in views if view not in self._shared]
-        shared = copy.copy(self)
-        shared._shared = self._shared.union(views)
-        with Scratch(self.spark) as scratch:
-            tables = run_together(self.spark, lambda view: scratch.materialize(getattr(self, view)), pending)
-            vars(shared).update(zip(pending, tables))
+        """A warehouse in which the named tables and views are computed once, for use inside the block.
+
+        What a nested block shares lasts until the outermost block ends, so later steps reuse it.
+        """
+        with ExitStack() as cleanup:
+            shared = self
+            if self._scratch is None:
+                shared = copy.copy(self)
+                shared._scratch = cleanup.enter_context(Scratch(self.spark))
+            pending = [view for view in views if view not in shared._on_storage]
+            tables = run_together(self.spark, lambda view: shared._scratch.materialize(getattr(self, view)), pending)
+            for view, table in zip(pending, tables):
+                setattr(shared, view, table)
+            shared._on_storage |= set(pending)
             yield shared
 
 
@@ -206,7 +214,8 @@ class StoredWarehouse(Warehouse):
     patent_citations = _stored(schema.PATENT_CITATIONS)
 
     def __init__(self, spark: SparkSession, folder: str, events_folder: str | None = None):
-        super().__init__(spark, events_folder or folder)
+        plain_scans = [*(table.name for table in schema.TABLES), "patent_titles", "patent_years", "inventor_names"]
+        super().__init__(spark, events_folder or folder, plain_scans)
         self.folder = folder
 
     @cached_property

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -27,6 +27,12 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def evaluate(spark: SparkSession, expression: Column, values: Sequence, data_type: str = "string") -> list:
+    """The expression's result for each value of a column ``x``."""
+    frame = spark.createDataFrame([(value,) for value in values], f"struct<x: {data_type}>")
+    return [row[0] for row in frame.select(expression).collect()]
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The frame's rows as sorted tuples."""
     return _in_order(tuple(row) for row in frame.collect())
