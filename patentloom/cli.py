@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from patentloom import plans
 from patentloom.jobs import end_to_end, etl, sanitize, titles
 from patentloom.plans import companies, countries, dashboard, tables
-from patentloom.session import build_session
+from patentloom.session import build_session, size_shuffles
+from patentloom.sources import files
 from patentloom.sources.delimited import write_delimited
 from patentloom.streaming.follow import LIVE_TABLES, follow
 from patentloom.warehouse import open_warehouse
@@ -156,7 +157,7 @@ def build_parser() -> argparse.ArgumentParser:
         sub.set_defaults(job=job)
         for folder in folders:
             sub.add_argument(f"--{folder}", required=True, help=paths[folder])
-        sub.add_argument("--output", help="write the whole result as CSV parts to this folder, replacing its contents")
+        sub.add_argument("--output", help="write the whole result as CSV parts to OUTPUT/result.csv")
         sub.add_argument("--rows", type=int, default=50, help="rows of the result to print (default: %(default)s)")
         return sub
 
@@ -205,8 +206,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("patentloom").setLevel(logging.INFO)
-    result = args.job(build_session(), args)
+    spark = build_session()
+    if inputs := getattr(args, "source", None) or getattr(args, "raw", None):
+        size_shuffles(spark, files.total_size(spark, inputs))
+    result = args.job(spark, args)
     if args.output:
-        write_delimited(result, args.output)
+        write_delimited(result, f"{args.output}/result.csv")
     else:
         result.show(args.rows, truncate=80)

@@ -41,7 +41,7 @@ def is_strict_document(text: Column) -> Column:
 
 def null_non_finite(rows: DataFrame) -> DataFrame:
     """The table with NaN and the infinities turned into null at any depth, and map keys into text."""
-    return rows.select(*(_json_safe(rows[f"`{field.name}`"], field.dataType).alias(field.name) for field in rows.schema))
+    return rows.withColumns({field.name: _json_safe(rows[f"`{field.name}`"], field.dataType) for field in rows.schema})
 
 
 def _json_safe(value: Column, data_type: T.DataType) -> Column:

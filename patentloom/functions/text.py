@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -67,10 +66,13 @@ def iso_date(text: Column) -> Column:
 def to_number(text: Column, data_type: str = "double") -> Column:
     """The finite decimal number in the text, else null. Integer types truncate, so '1990.0' is 1990."""
     number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number.try_cast(data_type))
+    # The direct cast comes first because a double cannot hold every 64-bit integer.
+    typed = F.coalesce(text.try_cast(data_type), number.try_cast(data_type))
+    return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) < float("inf")), typed)
 
 
 def match_codes(code: Column, exact: Sequence[str], prefixes: Sequence[str] = ()) -> Column:
-    """True where the code is one of ``exact``, or starts with one of ``prefixes`` in either case."""
-    starts = [F.upper(code).startswith(prefix.upper()) for prefix in prefixes]
-    return reduce(or_, starts, code.isin(*exact))
+    """True where the code is one of ``exact``, or starts with one of ``prefixes`` in either ASCII case."""
+    if not prefixes:
+        return code.isin(*exact)
+    return code.isin(*exact) | code.rlike(rf"(?i)\A({'|'.join(map(re.escape, prefixes))})")

@@ -14,7 +14,7 @@ from patentloom.jobs import reports
 from patentloom.jobs.etl import clean_extracts, load_warehouse
 from patentloom.jobs.workspace import Root, Workspace
 from patentloom.operators.records import constant_rows, union_all
-from patentloom.plans.archive import Bound
+from patentloom.operators.series import Bound
 from patentloom.plans.companies import IBM_VS_SAMSUNG, MIN_COMPANY_PATENTS, Rivals
 from patentloom.plans.countries import MIN_COUNTRY_PATENTS
 from patentloom.plans.dashboard import dashboard_datasets
@@ -40,7 +40,18 @@ DEFAULT_ANALYSES = (
     "fin",
     "trend-other",
 )
-DASHBOARD_ANALYSES = ("core", "weighted", "displacement", "geopolitical", "country", "company", "trend-other", "forecast")
+DASHBOARD_ANALYSES = (
+    "core",
+    "weighted",
+    "displacement",
+    "geopolitical",
+    "country",
+    "company",
+    "trend-other",
+    "forecast",
+)
+
+_ACCOUNT = "kind string, name string, position int, produced bigint"
 
 
 @dataclass(frozen=True)
@@ -71,8 +82,8 @@ def report_jobs(options: ReportOptions = ReportOptions()) -> dict[str, Report]:
 
 
 def parse_analyses(analyses: str | Sequence[str] | None) -> list[str]:
-    """The keys to run, from a list or comma-separated text; None means the default ten. Unknown keys are an error."""
-    if analyses is None:
+    """The keys in a list or comma-separated text, or else the default ten. Unknown keys are an error."""
+    if not analyses:
         return list(DEFAULT_ANALYSES)
     parts = analyses.split(",") if isinstance(analyses, str) else analyses
     keys = [part.strip() for part in parts if part.strip()]
@@ -96,8 +107,9 @@ def publish_reports(
             logger.info("publishing %s", key)
             folder = ReportFolder(spark, output)
             jobs[key](spark, warehouse, folder)
-            steps.append({"kind": "analysis", "name": key, "position": position, "produced": len(folder.tables_written)})
-    return constant_rows(spark, steps, "kind string, name string, position int, produced bigint")
+            produced = len(folder.tables_written)
+            steps.append({"kind": "analysis", "name": key, "position": position, "produced": produced})
+    return constant_rows(spark, steps, _ACCOUNT)
 
 
 def run_end_to_end(
@@ -112,12 +124,15 @@ def run_end_to_end(
 
     Returns a row per table with its stored rows, and a row per analysis with the CSV files it wrote.
     """
-    keys = [] if skip_analysis else parse_analyses(analyses)
+    keys = parse_analyses(analyses)
     folder, workspace = open_extracts(spark, raw), Workspace.at(spark, root)
     clean_extracts(spark, folder, workspace.root)
     load_warehouse(spark, folder, workspace.root)
     warehouse = StoredWarehouse(spark, workspace.warehouse, events_folder=folder.folder)
-    published = publish_reports(spark, warehouse, workspace.reports, keys, options)
+    if skip_analysis:
+        published = constant_rows(spark, [], _ACCOUNT)
+    else:
+        published = publish_reports(spark, warehouse, workspace.reports, keys, options)
     stored = [
         getattr(warehouse, table.name).agg(
             F.lit("table").alias("kind"), F.lit(table.name).alias("name"), F.count("*").alias("produced")

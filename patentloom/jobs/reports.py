@@ -208,6 +208,7 @@ def company_report(
     figures = {}
     for name, prefix in zip(rivals.names, rivals.prefixes):
         figures[f"{prefix}_peak_patent_year"] = summaries[name].peak_year
+        figures[f"{prefix}_quality_direction"] = summaries[name].direction
         for column, (first, last) in {"early_avg": companies.EARLY_YEARS, "late_avg": companies.LATE_YEARS}.items():
             figures[f"{prefix}_avg_citations_{first}_{last}"] = summaries[name][column]
 

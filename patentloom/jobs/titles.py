@@ -9,6 +9,7 @@ from patentloom.functions.labels import bucket_label
 from patentloom.jobs.workspace import Root, Workspace
 from patentloom.operators.records import last_record
 from patentloom.sources.deliveries import read_deliveries
+from patentloom.sources.scratch import Scratch
 from patentloom.warehouse.schema import NO_ABSTRACT, NO_TITLE, PATENTS
 
 
@@ -23,19 +24,19 @@ def merge_title_files(spark: SparkSession, deliveries: str, root: Root) -> DataF
     title = F.col("patent_title")
     precedence = F.struct(title.isNotNull(), "file_id", -F.col("record_no")).alias("precedence")
     records = read_deliveries(spark, deliveries, ["patent_title"]).select("patent_id", title, precedence)
-    changes = (
-        last_record(records, ["patent_id"], "precedence")
-        .join(table.read(keys=records), "patent_id", "left")
-        .where(F.col("title").isNull() | (F.col("title") != title))
-        .withColumn("title", title)
-        .fillna({"title": NO_TITLE, "abstract": NO_ABSTRACT})
-    )
-    table.upsert(changes)
+    with Scratch(spark) as scratch:
+        delivered = scratch.materialize(last_record(records, ["patent_id"], "precedence").drop("precedence"))
+        table.upsert(
+            delivered.join(table.read(keys=delivered), "patent_id", "left")
+            .where(F.col("title").isNull() | (F.col("title") != title))
+            .withColumn("title", title)
+            .fillna({"title": NO_TITLE, "abstract": NO_ABSTRACT})
+        )
 
-    loaded = F.col("loaded_title")
-    change = bucket_label({"inserted": loaded.isNull(), "updated": F.col("title") != loaded}, default="unchanged")
-    return (
-        table.read()
-        .join(table.loaded().select("patent_id", F.col("title").alias("loaded_title")), "patent_id", "left")
-        .select("patent_id", "title", "year", change.alias("change"))
-    )
+    upserted = table.upserted().select("patent_id", "title")
+    originals = table.loaded(keys=upserted).select("patent_id", F.col("title").alias("original"))
+    original = F.col("original")
+    change = bucket_label({"inserted": original.isNull(), "updated": F.col("title") != original}, default="unchanged")
+    changes = upserted.join(originals, "patent_id", "left").select("patent_id", change.alias("change"))
+    merged = table.read().select("patent_id", "title", "year")
+    return merged.join(changes, "patent_id", "left").fillna({"change": "unchanged"})

@@ -103,7 +103,7 @@ def shortest_hops(edges: DataFrame, origins: DataFrame, list_size: int = 4096) -
 def connected_components(edges: DataFrame, edges_in_memory: int = 1_000_000) -> DataFrame:
     """Every ``node``'s ``component``, named after its smallest node, and the component's ``size``.
 
-    Edges have no direction, and a loop declares a node without neighbours. The graph is contracted
+    Edges have no direction, and a loop declares a node without neighbours. The graph is collapsed
     until no edge is left: each node merges into the best-ranked node that it is known to be connected
     to, under a fresh random ranking (Bögeholz, Brand and Todor, 2020). That removes a constant share
     of the nodes each time, so even a long chain takes only logarithmically many steps. As a shortcut,
@@ -114,7 +114,7 @@ def connected_components(edges: DataFrame, edges_in_memory: int = 1_000_000) ->
         merges = []
         while not merges or not remaining.isEmpty():
             merges.append(scratch.materialize(_representatives(remaining, len(merges), edges_in_memory)))
-            remaining = scratch.materialize(_contract(remaining, merges[-1]))
+            remaining = scratch.materialize(_collapse(remaining, merges[-1]))
 
         labels = merges.pop()
         for earlier in reversed(merges):
@@ -125,7 +125,7 @@ def connected_components(edges: DataFrame, edges_in_memory: int = 1_000_000) ->
         return materialize(lookup_join(labels, components, "label").drop("label"))
 
 
-def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def _collapse(edges: DataFrame, labels: DataFrame) -> DataFrame:
     half = lookup_join(edges, labels.toDF("source", "a"), "source")
     both = lookup_join(half, labels.toDF("target", "b"), "target").where(F.col("a") != F.col("b"))
     return both.select(F.least("a", "b").alias("source"), F.greatest("a", "b").alias("target")).distinct()

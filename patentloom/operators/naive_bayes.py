@@ -66,6 +66,7 @@ class NaiveBayes:
             .agg(F.array(*scores).alias("scores"))
             .withColumn("best", F.array_max("scores"))
         )
-        label = F.element_at(F.lit(list(self.labels)), F.array_position("scores", F.col("best")).cast("int"))
+        winner = F.array_position("scores", F.col("best")).cast("int")
+        label = F.when(F.col("best").isNotNull(), F.element_at(F.lit(list(self.labels)), winner))
         odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - F.col("best")))
-        return scored.select(key, F.when(F.col("best").isNotNull(), label).alias("label"), (1 / odds).alias("confidence"))
+        return scored.select(key, label.alias("label"), (1 / odds).alias("confidence"))

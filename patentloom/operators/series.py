@@ -16,12 +16,28 @@ from pyspark.sql import functions as F
 Years = tuple[int, int]
 Period = Years | tuple[Column, Column]
 
+# A year as a viewer requests it. Anything but an integer leaves that end of the range open.
+Bound = int | str | None
+
 
 def within(years: Period) -> Column:
     """True for rows whose year lies in the range."""
     return F.col("year").between(*years)
 
 
+def clamp_years(start: Bound, end: Bound, first: Column, last: Column) -> tuple[Column, Column]:
+    """A requested range put in order and kept within ``first`` and ``last``, which are also its defaults."""
+
+    def requested(bound: Bound, default: Column) -> Column:
+        try:
+            return F.lit(int(str(bound)))
+        except ValueError:
+            return default
+
+    bounds = requested(start, first), requested(end, last)
+    return F.greatest(F.least(*bounds), first), F.least(F.greatest(*bounds), last)
+
+
 def _by_year(by: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*by).orderBy("year")
 

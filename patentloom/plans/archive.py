@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from patentloom.functions.labels import SECTION_TITLES, section_label_or_code
 from patentloom.functions.text import to_number
 from patentloom.operators.records import last_record
-from patentloom.plans.technology import FIRST_PLAUSIBLE_YEAR
+from patentloom.operators.series import Bound, clamp_years
 from patentloom.sources.documents import parse_documents, parse_records, scan_csv_documents, scan_section
+from patentloom.warehouse.schema import FIRST_PLAUSIBLE_YEAR
 
 MAIN_REPORT = "report.json"
 SECTION_REPORT = "cpc_report.json"
@@ -23,9 +24,6 @@ _SECTION_COUNT = {"cpc_section": "string", "decade": "int", "patents": "bigint"}
 _SECTION_LEADER = {"cpc_section": "string", "company_name": "string", "patents": "bigint"}
 _AI_PROJECTION = {"year": "int", "us_projected": "bigint", "cn_projected": "bigint"}
 
-# A year as a viewer requests it; anything but an integer means "the report's own first or last year".
-Bound = int | str | None
-
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     """The archived files of all runs."""
@@ -43,26 +41,16 @@ def _main_reports(documents: DataFrame, *figures: str) -> DataFrame:
 
 
 def _with_year_range(reports: DataFrame, start: Bound, end: Bound) -> DataFrame:
-    """Add ``start_year`` and ``end_year``: the requested bounds, put in order and kept within each trend."""
-
-    def requested(bound: Bound, default: Column) -> Column:
-        try:
-            return F.lit(int(str(bound)))
-        except ValueError:
-            return default
-
-    first, last = F.greatest(F.array_min("trend.year"), F.lit(FIRST_PLAUSIBLE_YEAR)), F.array_max("trend.year")
-    bounds = requested(start, first), requested(end, last)
-    return reports.withColumns(
-        {"start_year": F.greatest(F.least(*bounds), first), "end_year": F.least(F.greatest(*bounds), last)}
-    )
+    first = F.greatest(F.array_min("trend.year"), F.lit(FIRST_PLAUSIBLE_YEAR))
+    start_year, end_year = clamp_years(start, end, first, F.array_max("trend.year"))
+    return reports.withColumns({"start_year": start_year, "end_year": end_year})
 
 
 def _trend_in_range() -> Column:
     return F.filter("trend", lambda record: record["year"].between(F.col("start_year"), F.col("end_year")))
 
 
-def trend_window(documents: DataFrame, start: Bound = None, end: Bound = None) -> DataFrame:
+def stored_trend(documents: DataFrame, start: Bound = None, end: Bound = None) -> DataFrame:
     """Every run's stored yearly trend within a range of years. Growth and means are never recomputed."""
     reports = _with_year_range(_main_reports(documents), start, end)
     return reports.select("run_id", "start_year", "end_year", F.inline(_trend_in_range())).drop("position")
@@ -94,15 +82,15 @@ def technology_sections(documents: DataFrame) -> DataFrame:
     lists = ("cpc_sections", "cpc_growth_by_decade")
     file_name = F.col("file_name")
     reports = documents.where(file_name.isin(MAIN_REPORT, SECTION_REPORT))
-    preference = F.struct(file_name == MAIN_REPORT, "file_id").alias("preference")
+    priority = F.struct(file_name == MAIN_REPORT, "file_id").alias("priority")
     candidates = (
         parse_documents(reports, ", ".join(f"{name} array<string>" for name in lists))
-        .select("run_id", file_name.alias("source_file"), preference, "content.*")
+        .select("run_id", file_name.alias("source_file"), priority, "content.*")
         .where(F.greatest(*map(F.array_size, lists)) > 0)
     )
     by_decade = F.col("section") == "cpc_growth_by_decade"
     return (
-        last_record(candidates, ["run_id"], "preference")
+        last_record(candidates, ["run_id"], "priority")
         .unpivot(["run_id", "source_file"], list(lists), "section", "records")
         .select("*", F.inline(parse_records(F.col("records"), _SECTION_COUNT)))
         .dropna(subset=["cpc_section", "patents"])
@@ -122,7 +110,7 @@ def section_leaders(documents: DataFrame) -> DataFrame:
 
 def dashboard_trend_window(spark: SparkSession, archive: str, start: Bound = 1800, end: Bound = 2019) -> DataFrame:
     """The yearly trend of every archived run, by default up to the last complete filing year."""
-    return trend_window(read_archive(spark, archive), start, end)
+    return stored_trend(read_archive(spark, archive), start, end)
 
 
 def dashboard_headlines(spark: SparkSession, archive: str, start: Bound = 1900, end: Bound = 2019) -> DataFrame:

@@ -12,8 +12,8 @@ from patentloom.functions.labels import SECTION_TITLES, section_label_or_code
 from patentloom.functions.strict_json import is_strict_document, strict_text
 from patentloom.functions.text import null_if_missing, to_number
 from patentloom.operators.records import constant_rows, union_all
+from patentloom.operators.series import Bound
 from patentloom.plans import archive
-from patentloom.plans.archive import Bound
 from patentloom.plans.companies import IBM_VS_SAMSUNG, Rivals
 from patentloom.sources import files
 from patentloom.sources.delimited import COMMA, dialect
@@ -133,10 +133,10 @@ DATASETS = (
             "predictive_method": ("methodology", ["forecast_to"], "model", "training_window"),
             "predictive_ai_crossover": ("p1_ai_race", ["predicted_crossover_year"], "description"),
             "predictive_ai_history": ("p1_ai_race.historical", ["us_ai_patents", "cn_ai_patents"]),
-            "predictive_ai_projection": ("p1_ai_race.projection", ["us_projected", "cn_projected"]),
+            "predictive_ai_forecast": ("p1_ai_race.projection", ["us_projected", "cn_projected"]),
             "predictive_energy_crossover": ("p2_energy_future", ["predicted_crossover_year"], "description"),
             "predictive_energy_history": ("p2_energy_future.historical", ["fossil_patents", "total_renewable_patents"]),
-            "predictive_energy_projection": ("p2_energy_future.projection", ["fossil_projected", "renewable_projected"]),
+            "predictive_energy_forecast": ("p2_energy_future.projection", ["fossil_projected", "renewable_projected"]),
         }.items()
     ),
 )
@@ -216,7 +216,7 @@ def _prepared_records(documents: DataFrame, start: Bound, end: Bound) -> list[Da
     title = F.when(code == "", "Unknown").otherwise(section_label_or_code(code, SECTION_TITLES))
     return [
         _as_records(archive.headlines(documents, start, end), "headlines"),
-        _as_records(archive.trend_window(documents, start, end), "trend"),
+        _as_records(archive.stored_trend(documents, start, end), "trend"),
         _as_records(archive.technology_sections(documents).withColumn("title", title), "sections"),
         _as_records(archive.section_leaders(documents), "section_leaders"),
     ]

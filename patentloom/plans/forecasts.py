@@ -278,7 +278,8 @@ def subclass_country_forecasts(spark: SparkSession, source: Source, horizon: int
     """The next years of distinct patents for every subclass and known country, on straight lines."""
     warehouse = open_warehouse(spark, source)
     key = ["cpc_subclass", "country"]
-    yearly = country_patents(warehouse, STEADY.years).join(warehouse.cpc_detail, "patent_id").groupBy(*key, "year").count()
+    filings = country_patents(warehouse, STEADY.years).join(warehouse.cpc_detail, "patent_id")
+    yearly = filings.groupBy(*key, "year").count()
     return forecast_linear(yearly, F.col("count"), key, STEADY.years, horizon).select(
         *key,
         "year",

@@ -15,9 +15,7 @@ from patentloom.operators.joins import lookup_join
 from patentloom.operators.ranking import head_per_group, rank_top, top_k
 from patentloom.operators.series import Years, annotate, crossover_year, growth_factor, peak_year, period_multiplier
 from patentloom.warehouse import Source, Warehouse, open_warehouse
-
-# Earlier filing years are typing errors.
-FIRST_PLAUSIBLE_YEAR = 1900
+from patentloom.warehouse.schema import FIRST_PLAUSIBLE_YEAR
 
 
 class Topic(NamedTuple):

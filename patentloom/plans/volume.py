@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patentloom.functions.labels import bucket_label
 from patentloom.functions.numbers import round_half_even, round_half_up
 from patentloom.operators.joins import row_total
-from patentloom.operators.series import growth_pct, peak_year, previous, rolling_mean
+from patentloom.operators.series import Bound, clamp_years, growth_pct, peak_year, previous, rolling_mean, within
 from patentloom.warehouse import Source, open_warehouse
+from patentloom.warehouse.schema import FIRST_PLAUSIBLE_YEAR
 
 
 def total_patents(spark: SparkSession, source: Source) -> DataFrame:
@@ -48,6 +49,36 @@ def growth_rate(spark: SparkSession, source: Source) -> DataFrame:
     return growth.withColumn("growth_pct", round_half_even(F.col("growth_pct"), 2))
 
 
+def recent_growth(spark: SparkSession, source: Source, n: int = 5) -> DataFrame:
+    """The last ``n`` years on record of :func:`growth_rate`."""
+    return growth_rate(spark, source).orderBy(F.desc("year")).limit(n)
+
+
+def _with_window_flag(growth: DataFrame, start: Bound, end: Bound) -> DataFrame:
+    all_years = Window.partitionBy()
+    first = F.greatest(F.min("year").over(all_years), F.lit(FIRST_PLAUSIBLE_YEAR))
+    return growth.withColumn("in_window", within(clamp_years(start, end, first, F.max("year").over(all_years))))
+
+
+def trend_window(spark: SparkSession, source: Source, start: Bound = None, end: Bound = None) -> DataFrame:
+    """:func:`growth_rate` from 1900 on, cut to a requested range after growth and means are computed."""
+    return _with_window_flag(growth_rate(spark, source), start, end).where("in_window").drop("in_window")
+
+
+def headline_kpis(spark: SparkSession, source: Source, start: Bound = None, end: Bound = None) -> DataFrame:
+    """The total and the peak year of all patents, and the latest year within a requested range."""
+    warehouse = open_warehouse(spark, source)
+    shown_year = F.when(F.col("in_window"), F.col("year"))
+    figures = _with_window_flag(growth_rate(spark, warehouse), start, end).agg(
+        peak_year(F.col("patents")).alias("peak_year"),
+        F.max("patents").alias("peak_year_patents"),
+        F.max(shown_year).alias("latest_year"),
+        F.max_by("patents", shown_year).alias("latest_year_patents"),
+        F.max_by("rolling_5yr_avg", shown_year).cast("long").alias("latest_rolling_5yr_avg"),
+    )
+    return figures.select(row_total(warehouse.patent_titles).alias("total_patents"), "*")
+
+
 def company_growth_series(spark: SparkSession, source: Source) -> DataFrame:
     """Every known company's distinct linked patents per year, with unrounded growth and a rolling mean."""
     warehouse = open_warehouse(spark, source)

@@ -15,20 +15,39 @@ Result = TypeVar("Result")
 # These only affect speed: every result is the same in a session without them.
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Split hot keys in every join, and hash instead of sorting where all partitions are measured to be small.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Ids compress well, so even a small shuffle has rows enough for several cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A run has hundreds of similar stages. Let them share generated code, and keep planning cheap.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+INPUT_BYTES_PER_PARTITION = 256 * 2**20
 MAX_CONCURRENT_JOBS = 8
 
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Master, memory and partition counts are left to ``spark-submit``."""
+    """Start or join a session. Master and memory are left to ``spark-submit``."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName("patentloom").config(map=settings).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Start shuffles with enough partitions for the input, unless the session names a number itself.
+
+    Adaptive execution merges partitions that turn out small, but never adds any to an aggregate.
+    """
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    if all(spark.conf.get(key, None) is None for key in (setting, "spark.sql.shuffle.partitions")):
+        two_per_core = 2 * spark.sparkContext.defaultParallelism
+        spark.conf.set(setting, max(input_bytes // INPUT_BYTES_PER_PARTITION, two_per_core))
+
+
 def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``job`` for every item at once, so that one job's last tasks overlap with another's first.
 

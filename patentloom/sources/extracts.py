@@ -45,6 +45,7 @@ class Extract:
 
 
 TITLES = Extract("g_patent", ("patent_id",), ("patent_title",))
+GRANTS = Extract("g_patent", ("patent_id",), ("patent_date",))
 ABSTRACTS = Extract("g_patent_abstract", ("patent_id",), ("patent_abstract",))
 APPLICATIONS = Extract("g_application", ("patent_id",), ("filing_date",))
 LOCATIONS = Extract("g_location_disambiguated", ("location_id",), ("disambig_country",))

@@ -10,46 +10,47 @@ def _hadoop(spark: SparkSession, name: str) -> JavaObject:
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for a path."""
     location = _hadoop(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as an absolute URI, which means the same on every machine of the cluster."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toUri().toASCIIString()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.mkdirs(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file, taking the place of an earlier file of that name."""
-    system, destination = _locate(spark, target)
+    system, destination = locate(spark, target)
     rename = _hadoop(spark, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE
     context = _hadoop(spark, "FileContext").getFileContext(system.getUri(), system.getConf())
-    context.rename(_locate(spark, source)[1], destination, options)
-
-
-def remove(spark: SparkSession, folder: str) -> None:
-    """Delete a folder and its contents. Only for scratch folders that this run made."""
-    system, location = _locate(spark, folder)
-    system.delete(location, True)
+    context.rename(locate(spark, source)[1], destination, options)

@@ -45,17 +45,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 class Scratch:
-    """A folder of this run's own, removed with everything in it when the ``with`` block ends."""
+    """A new, uniquely named folder that exists for the length of a ``with`` block."""
 
     def __init__(self, spark: SparkSession, parent: str | None = None):
         self._spark = spark
         self._folder = f"{parent or shared_folder(spark)}/_scratch-{uuid.uuid4().hex}"
 
     def __enter__(self) -> Scratch:
+        files.make_folder(self._spark, self._folder)
         return self
 
     def __exit__(self, *_: object) -> None:
-        files.remove(self._spark, self._folder)
+        system, own_folder = files.locate(self._spark, self._folder)
+        system.delete(own_folder, True)
 
     def new_path(self) -> str:
         """An unused path inside the folder."""

@@ -85,23 +85,25 @@ class StoredTable:
             rows = self._latest(self._scan_batches(earlier).unionByName(rows.withColumn("batch", F.lit(batch))))
         self._write(rows, f"{self._upserts}/batch={batch}", "overwrite")
 
-    def loaded(self) -> DataFrame:
-        """The rows as last loaded, before any upsert."""
-        return self.spark.read.schema(self.table.schema).parquet(self.path)
-
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those from ``before`` a batch; with ``keys``, only the rows that match."""
-        key = list(self.table.key)
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else rows.join(keys, key, "left_semi")
-
-        loaded = wanted(self.loaded())
         batches = self._live_batches(before)
         if not batches:
-            return loaded
-        changes = wanted(self._scan_batches(batches))
-        return loaded.join(changes, key, "left_anti").unionByName(self._latest(changes).where(self.table.present))
+            return self.loaded(keys)
+        changes = self._matching(self._scan_batches(batches), keys)
+        untouched = self.loaded(keys).join(changes, list(self.table.key), "left_anti")
+        return untouched.unionByName(self._latest(changes).where(self.table.present))
+
+    def loaded(self, keys: DataFrame | None = None) -> DataFrame:
+        """The rows as last loaded, before any upsert."""
+        return self._matching(self.spark.read.schema(self.table.schema).parquet(self.path), keys)
+
+    def upserted(self) -> DataFrame:
+        """The latest row of every key that has been upserted since the last load."""
+        return self._latest(self._scan_batches(self._live_batches()))
+
+    def _matching(self, rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+        return rows if keys is None else rows.join(keys, list(self.table.key), "left_semi")
 
     def _live_batches(self, before: int | None = None) -> list[int]:
         markers = files.matching(self.spark, f"{self._upserts}/batch=*/_SUCCESS")

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from patentloom.sources.tables import Table
 
-PATENTS = Table("patents", "patent_id string, title string, abstract string, filing_date date, year int", ("patent_id",))
+PATENTS = Table(
+    "patents",
+    "patent_id string, title string, abstract string, filing_date date, year int",
+    ("patent_id",),
+)
 INVENTORS = Table("inventors", "inventor_id string, name string, country string", ("inventor_id",))
 COMPANIES = Table("companies", "company_id string, name string", ("company_id",))
 RELATIONSHIPS = Table(
@@ -23,6 +27,9 @@ PATENT_CITATIONS = Table("patent_citations", "patent_id string, citation_count b
 
 TABLES = (PATENTS, INVENTORS, COMPANIES, RELATIONSHIPS, CPC, CPC_DETAIL, PATENT_CITATIONS)
 
+# Earlier filing years are typing errors. They are stored as they are, but some analyses hide them.
+FIRST_PLAUSIBLE_YEAR = 1900
+
 # Placeholders stored for missing text. Any other name or country is called "known".
 NO_TITLE = "No Title"
 NO_ABSTRACT = "No Abstract"

@@ -14,7 +14,7 @@ from patentloom import sample_corpus
 
 # Per keyword of ``write_corpus``: the extract's name and the columns of its records.
 LAYOUTS = {
-    "titles": ("g_patent", ["patent_id", "patent_title"]),
+    "titles": ("g_patent", ["patent_id", "patent_title", "patent_date"]),
     "abstracts": ("g_patent_abstract", ["patent_id", "patent_abstract"]),
     "applications": ("g_application", ["patent_id", "filing_date"]),
     "locations": ("g_location_disambiguated", ["location_id", "disambig_country"]),
@@ -44,13 +44,13 @@ AWKWARD_TEXT = [
 
 
 def write_corpus(folder: Path, text: bool = False, events: Sequence[tuple] = (), **records: Sequence[tuple]) -> str:
-    """Write all extracts, each record's place in its list being its place in the file.
+    """Write all extracts, each record's place in its list being its place in the file; short ones are padded.
 
     Parquet extracts are stored in reverse with a ``line_no``; ``text`` ones are tab-separated without.
     """
     folder.mkdir(parents=True, exist_ok=True)
     for keyword, (name, columns) in LAYOUTS.items():
-        rows = records.get(keyword, [])
+        rows = [row + (None,) * (len(columns) - len(row)) for row in records.get(keyword, [])]
         if text:
             with open(folder / f"{name}.tsv", "w", newline="", encoding="utf-8") as file:
                 csv.writer(file, delimiter="\t", lineterminator="\n").writerows([columns, *rows])
@@ -85,12 +85,12 @@ def messy_records(size: int = 600, seed: int = 7) -> dict[str, list[tuple]]:
     dates = [f"{year}-06-15" for year in [*range(1974, 2026), *range(2005, 2023), *range(2010, 2020)]]
     dates += ["1990-02-30", "04/12/1985", "1074-08-14", "1879-01-01", "2001-1-1"]
     people = [f"i{n}" for n in range(80)] + ["i0"] * 30
-    first_names, last_names = ["Ada", " Bo", "　", "None", "Çe\t"], ["Kay", "Lo\xa0", "", "NA "]
+    first_names, last_names = ["Ada", " Bo", "\u3000", "None", "Çe\t"], ["Kay", "Lo\xa0", "", "NA "]
     places = [f"l{n}" for n in range(len(countries) + 1)]
     owner_ids = [f"c{n}" for n in range(len(owners))]
     classes = draw(3 * size, ids, subclasses, ["inventional"] * 8 + ["additional", "Inventional"])
     return {
-        "titles": draw(2 * size, ids, AWKWARD_TEXT),
+        "titles": draw(2 * size, ids, AWKWARD_TEXT, dates),
         "abstracts": draw(size, ids, AWKWARD_TEXT),
         "applications": draw(3 * size, ids, dates),
         "locations": [*zip(places, countries), *draw(6, places[:-1], countries)],

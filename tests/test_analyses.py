@@ -13,7 +13,7 @@ from patentloom.jobs import etl
 from patentloom.plans import citations, countries, leaderboards, rivalries, tables, volume
 from patentloom.statements import statement, statement_names
 from tests.corpus import write_corpus
-from tests.support import assert_matches_sql, assert_rows, connect
+from tests.support import assert_matches_sql, assert_rows
 
 # The statements use the sample corpus's thresholds and rivals.
 CANDIDATES = cli.analyses() | dict(inspect.getmembers(sample_corpus, inspect.isfunction))
@@ -45,16 +45,10 @@ def test_a_stored_warehouse_gives_the_same_results(spark, messy, tmp_path):
         assert_matches_sql(ANALYSES[name](spark, stored), messy, statement(name))
 
 
-def test_wide_rivalry_tables_hold_the_long_series(spark, messy):
-    with connect(messy) as database:
-        long_form = database.sql(statement("rivalry_series"))
-        points = [dict(zip(long_form.columns, row)) for row in long_form.fetchall()]
+def test_rivalries_computed_together_equal_each_on_its_own(spark, messy):
     series = rivalries.rivalry_series(spark, messy, rivalries.RIVALRIES).cache()
     for rivalry in rivalries.RIVALRIES:
-        at = {(point["series"], point["year"]): point for point in points if point["analysis"] == rivalry.name}
-        picks = [(one.name, "patents") for one in rivalry.series] + list(rivalry.columns.values())
-        expected = [(year, *(at[name, year][column] for name, column in picks)) for year in {year for _, year in at}]
-        assert_rows(rivalries.widen(series, rivalry), expected)
+        assert_matches_sql(rivalries.widen(series, rivalry), messy, statement(rivalry.name.partition("_")[2]))
     series.unpersist()
 
 
@@ -71,6 +65,13 @@ def test_a_new_rivalry_is_only_data(spark, tmp_path):
     assert_rows(table, [(2000, 1, 0), (2003, 0, 2)])
 
 
+def test_a_reversed_range_is_put_in_order_and_cut_after_growth_is_computed(spark, messy):
+    in_range = f"{statement('growth_rate')} WHERE year BETWEEN 1900 AND 2010"
+    assert_matches_sql(volume.trend_window(spark, messy, start=2010, end="1800"), messy, in_range)
+    figures = volume.headline_kpis(spark, messy, start=1901, end=1902).first()
+    assert figures.peak_year > 1902 and figures.latest_year is None
+
+
 def test_the_preview_is_the_start_of_the_flat_table(spark, messy):
     first_rows = f"SELECT * FROM ({statement('flat_links')}) ORDER BY patent_id, inventor_id, company_id LIMIT 25"
     assert_matches_sql(tables.flat_links_preview(spark, messy, n=25), messy, first_rows)

@@ -82,8 +82,9 @@ def _number(value: object, kind: type = float):
 
 
 def _trend(document: dict) -> list[tuple]:
+    figures = ("patents", "growth_pct", "rolling_5yr_avg")
     points = [
-        (_number(record["year"], int), *(_number(record[name]) for name in ("patents", "growth_pct", "rolling_5yr_avg")))
+        (_number(record["year"], int), *(_number(record[name]) for name in figures))
         for record in _records(document, "yearly_trends")
     ]
     return [point for point in points if None not in point[:2]]

@@ -56,15 +56,16 @@ def test_the_first_failed_analysis_stops_the_run(spark, messy, tmp_path, monkeyp
 
 
 def test_rivals_name_their_report_and_columns(messy, tmp_path, command):
-    command("report", "--source", messy, "--reports", tmp_path, "--analysis", "company", "--rivals", "x=Twin", "y=plain")
+    rivals = ["--rivals", "x=Twin", "y=plain"]
+    command("report", "--source", messy, "--reports", tmp_path, "--analysis", "company", *rivals)
     header, first_row, *_ = (tmp_path / "company_x_vs_y.csv").read_text().splitlines()
     assert header == "year,x_patents,y_patents,x_avg_citations,y_avg_citations"
     assert first_row.startswith("199")
 
 
 def test_an_analysis_takes_parameters_and_writes_csv(messy, tmp_path, command):
-    command("analyze", "top_countries", "--source", messy, "--param", "k=2", "--output", tmp_path / "out")
-    lines = [line for part in sorted((tmp_path / "out").glob("part-*")) for line in part.read_text().splitlines()]
+    command("analyze", "top_countries", "--source", messy, "--param", "k=2", "--output", tmp_path)
+    lines = [line for part in sorted(tmp_path.glob("result.csv/part-*")) for line in part.read_text().splitlines()]
     assert [line.split(",")[0] for line in lines] == ["position", "1", "2"]
 
 

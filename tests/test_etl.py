@@ -99,7 +99,8 @@ def test_the_flat_export_survives_csv(spark, messy, tmp_path):
 def test_deliveries_are_read_leniently(spark, tmp_path):
     # Made-up deliveries; the last one is corrupted on purpose.
     (tmp_path / "titles_1.tsv").write_text(
-        f'{HEADER}1\tu\t2020\t"a\tb\n""c"""\t3\n\n1\tu\n2\tu\t"NA"\t back\\slash \t3\tsurplus\nnull\tu\td\tt\t1\n3\tu\td\t""'
+        f'{HEADER}1\tu\t2020\t"a\tb\n""c"""\t3\n\n1\tu\n'
+        '2\tu\t"NA"\t back\\slash \t3\tsurplus\nnull\tu\td\tt\t1\n3\tu\td\t""'
     )
     (tmp_path / "titles_2.tsv").write_text(HEADER)
     (tmp_path / "titles_3.tsv").write_text("")

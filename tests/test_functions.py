@@ -49,8 +49,9 @@ def test_markers_can_be_chosen(spark):
 
 
 def test_full_name_strips_only_outer_white_space(spark):
-    first_names = ["Ada", None, "\t　Ada\xa0", "\n"]
-    assert evaluate(spark, text.full_name("x", F.lit("Kay\xa0")), first_names) == ["Ada Kay", "Kay", "Ada\xa0 Kay", "Kay"]
+    first_names = ["Ada", None, "\t\u3000Ada\xa0", "\n"]
+    with_last_name = text.full_name("x", F.lit("Kay\xa0"))
+    assert evaluate(spark, with_last_name, first_names) == ["Ada Kay", "Kay", "Ada\xa0 Kay", "Kay"]
     assert evaluate(spark, text.full_name("x", F.lit(None)), first_names) == ["Ada", None, "Ada", None]
 
 
@@ -106,7 +107,8 @@ def test_sanitizing_agrees_with_a_full_json_parser(spark):
     for document in documents[:400]:
         cut = rng.randrange(len(document))
         documents += [document[:cut], document[:cut] + rng.choice('"[]{},:-N \\') + document[cut:]]
-    documents += ["", " ", "{} {}", "{},{}", "{}] [", "1],[2", "{'a': 1}", '{"a": 1, "a": NaN}', "[-NaN]", "[+Infinity]"]
+    documents += ["", " ", "{} {}", "{},{}", "{}] [", "1],[2", "{'a': 1}", '{"a": 1, "a": NaN}']
+    documents += ["[-NaN]", "[+Infinity]"]
     documents.append(json.dumps({"long": 'NaN \\ " ' * 100_000, "many": [math.nan] * 100_000}))
 
     frame = spark.createDataFrame(list(enumerate(documents)), "number int, content string")

@@ -28,7 +28,8 @@ def _exact_pagerank(edges: list[tuple[str, str]], damping: float) -> dict[str, t
     nodes = sorted({node for link in links for node in link})
     cites = np.array([[(source, target) in links for source in nodes] for target in nodes], float)
     spread = np.where(cites.any(axis=0), cites, 1.0)
-    scores = np.linalg.solve(np.eye(len(nodes)) - damping * spread / spread.sum(axis=0), np.full(len(nodes), 1 - damping))
+    passed_on = damping * spread / spread.sum(axis=0)
+    scores = np.linalg.solve(np.eye(len(nodes)) - passed_on, np.full(len(nodes), 1 - damping))
     return dict(zip(nodes, zip(cites.sum(axis=1), scores)))
 
 
@@ -106,6 +107,6 @@ def test_network_sizes_add_up_on_the_sample(spark, sample):
     assert all(row.network_size == sizes[row.network_id] and row.network_id <= row.inventor_id for row in rows)
 
 
-@pytest.mark.parametrize("analysis", [networks.citation_pagerank, networks.citation_reach, networks.coinventor_networks])
+@pytest.mark.parametrize("analysis", ["citation_pagerank", "citation_reach", "coinventor_networks"])
 def test_empty_graphs(spark, empty, analysis):
-    assert analysis(spark, empty).count() == 0
+    assert getattr(networks, analysis)(spark, empty).count() == 0

@@ -111,7 +111,7 @@ def test_documents_carry_findings_and_events(published):
     assert guard["drone_inflection_year"] == published.findings["fin"].where("series = 'drone'").first().inflection_year
 
     forecast = _strict(published.folder / "forecast" / "predictive_report.json")
-    assert (forecast["methodology"]["training_window"], forecast["methodology"]["forecast_to"]) == ("1995 to 2019", 2035)
+    assert forecast["methodology"].items() >= {"training_window": "1995 to 2019", "forecast_to": 2035}.items()
     assert [point["year"] for point in forecast["p1_ai_race"]["projection"]] == list(range(2020, 2036))
 
 
@@ -149,4 +149,5 @@ class TestDashboard:
         (tmp_path / "report.json").write_text('{"top_companies": [{"name": "cut off", "patents": 1}], "top')
         (tmp_path / "energy_battery_vs_oil.csv").write_text("")
         (tmp_path / "country_china_growth.csv").write_text("year,cn_patents\n1990.0,5\ntbd,6\n1992,n/a\n")
-        assert_rows(dashboard_datasets(spark, str(tmp_path)), [("china_growth", 1, "1990", None, 1990, "cn_patents", 5.0)])
+        only_good_point = ("china_growth", 1, "1990", None, 1990, "cn_patents", 5.0)
+        assert_rows(dashboard_datasets(spark, str(tmp_path)), [only_good_point])

@@ -104,6 +104,6 @@ def test_each_forecast_starts_after_its_own_last_year_and_stops_at_zero(yearly):
 def test_the_crossover_range_widens_with_a_poor_fit(spark):
     lines = [("won", True, 1.0, -2000.0, 0.5), ("won", False, 0.0, 29.5, 0.8)]
     lines += [("lost", True, 0.0, 5.0, 1.0), ("lost", False, 0.0, 5.9, 1.0)]
-    models = spark.createDataFrame(lines, ["race", "new", "slope", "intercept", "r2"]).withColumn("model", F.lit(LINEAR))
-    result = forecast.race_outcome(models, ["race"], F.col("new"), (2020, 2035))
+    models = spark.createDataFrame(lines, ["race", "new", "slope", "intercept", "r2"])
+    result = forecast.race_outcome(models.withColumn("model", F.lit(LINEAR)), ["race"], F.col("new"), (2020, 2035))
     assert_rows(result, [("won", 0.5, 0.8, 2030, "2027 to 2033"), ("lost", 1.0, 1.0, None, None)])

@@ -10,8 +10,8 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from patentloom.sources import delimited, extracts, files, scratch, tables
 from patentloom.sources.delimited import RECORD_ORDER, TAB
@@ -62,7 +62,7 @@ class TestDelimitedFiles:
             (AWKWARD_TEXT, csv.QUOTE_ALL, "\r\n"),
         ],
     )
-    def test_large_files_are_split_without_changing_a_record(self, spark, settings, tmp_path, caplog, texts, quoting, line_end):
+    def test_splitting_changes_no_record(self, spark, settings, tmp_path, caplog, texts, quoting, line_end):
         settings(SMALL_SPLITS)
         rng = random.Random(2)
         rows = [(rng.choice(texts), str(n), rng.choice(texts)) for n in range(120)]

@@ -57,7 +57,8 @@ def test_a_stream_that_crashes_after_writing_resumes_exactly_once(spark, setting
 
 
 def test_a_late_first_application_moves_its_patent_out_of_a_year(spark, tmp_path):
-    applications = [("moved", "1990-01-01"), ("undated", "1990-02-30"), ("moved", "2000-01-01"), ("undated", "2001-01-01")]
+    applications = [("moved", "1990-01-01"), ("undated", "1990-02-30")]
+    applications += [("moved", "2000-01-01"), ("undated", "2001-01-01")]
     corpus = write_corpus(tmp_path / "raw", titles=[("moved", "t"), ("undated", "t")], applications=applications)
     latest_first = pq.read_table(f"{corpus}/g_application.parquet")
     arrivals = tmp_path / "inbox" / "g_application"
