@@ -152,7 +152,8 @@ def refresh_dashboard(
 ) -> DataFrame:
     """Publish the reports that the dashboard shows, side by side, and return its datasets."""
     folder, jobs = open_reports(spark, output), report_jobs(options)
-    shared = ("authorship", "ownership", "inventors", "inventor_names", "companies", "patent_years", "patent_citations")
-    with open_warehouse(spark, source).sharing(*shared, "cpc", "cpc_detail") as warehouse:
+    tables = ("inventors", "companies", "cpc", "cpc_detail", "patent_citations")
+    views = ("authorship", "ownership", "inventor_names", "patent_titles", "patent_years")
+    with open_warehouse(spark, source).sharing(*views, *tables) as base, base.sharing("origins") as warehouse:
         run_together(spark, lambda key: jobs[key](spark, warehouse, folder), DASHBOARD_ANALYSES)
     return dashboard_datasets(spark, folder.path, start, end, options.rivals)

@@ -143,7 +143,7 @@ def weighted_report(spark: SparkSession, source: Source, output: Output = None)
 def geopolitical_report(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Country rivalries. Returns when China first led the US, and how Korea's chip share mirrors Japan's."""
     folder = open_reports(spark, output)
-    with open_warehouse(spark, source).sharing(*_LINKS, "inventors", "patent_years") as warehouse:
+    with open_warehouse(spark, source).sharing("origins", "patent_years") as warehouse:
         tables = _run_all(
             folder,
             warehouse,
@@ -162,7 +162,7 @@ def country_report(
 ) -> DataFrame:
     """China's growth, section leaders and efficiency. Returns China's filings before and after two policies."""
     folder = open_reports(spark, output)
-    with open_warehouse(spark, source).sharing(*_LINKS, "inventors", "patent_years") as warehouse:
+    with open_warehouse(spark, source).sharing("origins", "patent_years") as warehouse:
         tables = _run_all(
             folder,
             warehouse,
@@ -194,7 +194,8 @@ def company_report(
 ) -> DataFrame:
     """Two rivals, the largest companies and Korea against China. Returns whether volume goes against quality."""
     folder = open_reports(spark, output)
-    with open_warehouse(spark, source).sharing(*_LINKS, "companies", "patent_years", "patent_citations") as warehouse:
+    shared = ("ownership", "companies", "patent_years", "patent_citations")
+    with open_warehouse(spark, source).sharing(*shared) as warehouse:
         analyses = {
             f"company_{rivals.title}": partial(companies.company_rivalry, rivals=rivals),
             "company_volume_vs_quality": partial(companies.company_volume_vs_quality, min_patents=min_patents),

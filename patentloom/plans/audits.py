@@ -21,13 +21,12 @@ def fractional_country_shares(spark: SparkSession, source: Source) -> DataFrame:
     Counting links favours countries whose patents list many inventors or owners; the gap shows by how much.
     """
     warehouse = open_warehouse(spark, source)
-    teams = warehouse.authorship.groupBy("patent_id").agg(F.count("*").alias("team"))
 
     def share_of_year(column: str) -> Column:
         return F.col(column) / F.sum(column).over(Window.partitionBy("year")) * 100
 
     return (
-        warehouse.country_links(teams.join(warehouse.patent_years, "patent_id"))
+        warehouse.country_links(warehouse.teams.join(warehouse.patent_years, "patent_id"))
         .groupBy("year", "country")
         .agg(F.sum("links").alias("links"), F.sum(1 / F.col("team")).alias("fractional_patents"))
         .withColumn("link_share_pct", share_of_year("links"))
@@ -42,7 +41,7 @@ def company_self_citations(spark: SparkSession, raw: Raw) -> DataFrame:
     """
     folder = open_extracts(spark, raw)
     warehouse = DerivedWarehouse(folder)
-    owners = warehouse.ownership
+    owners = build.owner_pairs(folder.records(extracts.ASSIGNEES))
     pairs = folder.records(extracts.CITATION_PAIRS).groupBy("patent_id", "citation_patent_id").count()
     own = (
         lookup_join(pairs, owners, "patent_id")

@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patentloom.operators.joins import lookup_join
 from patentloom.operators.sketches import approx_distinct, heavy_hitters
 from patentloom.sources import extracts
 from patentloom.sources.extracts import Raw, open_extracts
 from patentloom.warehouse import Source, open_warehouse
+from patentloom.warehouse.schema import UNKNOWN_COUNTRY
 
 
 def approx_country_section_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Roughly how many distinct linked patents and inventors every known country has in every section."""
     warehouse = open_warehouse(spark, source)
+    located = warehouse.inventors.where(F.col("country") != UNKNOWN_COUNTRY)
     return (
-        warehouse.known_country_links(warehouse.cpc)
+        lookup_join(warehouse.inventor_links(warehouse.cpc), located, "inventor_id")
         .groupBy("country", "cpc_section")
         .agg(
             approx_distinct("patent_id").alias("approx_patents"),

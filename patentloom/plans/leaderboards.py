@@ -16,23 +16,17 @@ def _link_totals(links: DataFrame, entities: DataFrame, key: str) -> DataFrame:
     return links.groupBy(key).agg(F.sum("links").alias("patents")).join(entities, key)
 
 
-def _inventor_totals(warehouse: Warehouse) -> DataFrame:
-    return _link_totals(warehouse.inventor_links(), warehouse.known_inventors, "inventor_id")
-
-
-def _company_totals(warehouse: Warehouse) -> DataFrame:
-    return _link_totals(warehouse.company_links(), warehouse.known_companies, "company_id")
-
-
 def top_inventors(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
     """The known inventors with most links. Namesakes stay apart."""
-    totals = _inventor_totals(open_warehouse(spark, source))
+    warehouse = open_warehouse(spark, source)
+    totals = _link_totals(warehouse.authorship, warehouse.known_inventors, "inventor_id")
     return top_k(totals, k, [F.desc("patents"), "inventor_id"]).select("position", "name", "patents")
 
 
 def top_companies(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
     """The known companies with most links. Ids that share a name stay apart."""
-    totals = _company_totals(open_warehouse(spark, source))
+    warehouse = open_warehouse(spark, source)
+    totals = _link_totals(warehouse.ownership, warehouse.known_companies, "company_id")
     return top_k(totals, k, [F.desc("patents"), "company_id"]).select("position", "name", "patents")
 
 
@@ -51,14 +45,18 @@ def inventor_company_pairs(spark: SparkSession, source: Source, k: int = 10) ->
     Pairings are told apart by names and totals, so namesakes with equal totals merge.
     """
     warehouse = open_warehouse(spark, source)
-    people = _inventor_totals(warehouse).withColumnsRenamed({"name": "inventor_name", "patents": "inventor_patents"})
-    owners = _company_totals(warehouse).withColumnsRenamed({"name": "company_name", "patents": "company_patents"})
-    pairs = warehouse.relationships.groupBy("inventor_id", "company_id").count()
+    pairs = warehouse.relationships.groupBy("inventor_id", "company_id").agg(F.count("*").alias("links"))
+
+    def with_side(rows: DataFrame, side: str, entities: DataFrame) -> DataFrame:
+        totals = _link_totals(pairs, entities, f"{side}_id")
+        named = totals.withColumnsRenamed({"name": f"{side}_name", "patents": f"{side}_patents"})
+        return lookup_join(rows, named, f"{side}_id")
+
     identity = ["inventor_name", "company_name", "inventor_patents", "company_patents"]
     pairings = (
-        lookup_join(lookup_join(pairs, people, "inventor_id"), owners, "company_id")
+        with_side(with_side(pairs, "inventor", warehouse.known_inventors), "company", warehouse.known_companies)
         .groupBy(*identity)
-        .agg(F.sum("count").alias("shared_patents"))
+        .agg(F.sum("links").alias("shared_patents"))
     )
     return top_k(pairings, k, [F.desc("shared_patents"), *identity]).select(
         "position", "inventor_name", "company_name", "shared_patents", "inventor_patents", "company_patents"
@@ -67,7 +65,7 @@ def inventor_company_pairs(spark: SparkSession, source: Source, k: int = 10) ->
 
 def _country_leaders(warehouse: Warehouse, ranks: int) -> DataFrame:
     known = warehouse.inventors.where(F.col("name") != UNKNOWN_INVENTOR).withColumnRenamed("name", "inventor_name")
-    totals = _link_totals(warehouse.inventor_links(), known, "inventor_id")
+    totals = _link_totals(warehouse.authorship, known, "inventor_id")
     return rank_top(totals, ["country"], "patents", ranks, dense=True)
 
 

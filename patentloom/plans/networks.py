@@ -10,7 +10,7 @@ from patentloom.operators.joins import lookup_join
 from patentloom.plans.countries import ARTIFICIAL_INTELLIGENCE
 from patentloom.sources import extracts
 from patentloom.sources.extracts import Raw, open_extracts
-from patentloom.warehouse import DerivedWarehouse
+from patentloom.warehouse import DerivedWarehouse, build
 
 
 def citation_pagerank(spark: SparkSession, raw: Raw, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -36,7 +36,7 @@ def citation_reach(spark: SparkSession, raw: Raw, subclass: str = ARTIFICIAL_INT
 
 def coinventor_networks(spark: SparkSession, raw: Raw) -> DataFrame:
     """Every inventor's collaboration network: all who are connected through chains of shared patents."""
-    authors = DerivedWarehouse(open_extracts(spark, raw)).authorship
+    authors = build.inventor_pairs(open_extracts(spark, raw).records(extracts.INVENTORS))
     # Tying everyone to one member connects a team of n with n edges instead of all its pairs.
     anchors = authors.groupBy("patent_id").agg(F.min("inventor_id").alias("target"))
     ties = lookup_join(authors, anchors, "patent_id").withColumnRenamed("inventor_id", "source")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,23 +58,28 @@ def run_sql(spark: SparkSession, source: Source, statement: str) -> DataFrame:
 def flat_links(spark: SparkSession, source: Source) -> DataFrame:
     """Every link of a dated patent with its title, year, inventor, country and owner. Placeholders stay."""
     warehouse = open_warehouse(spark, source)
-    return _describe_links(warehouse, warehouse.relationships)
+    return _describe_links(warehouse, warehouse.relationships, lookup_join)
 
 
 def flat_links_preview(spark: SparkSession, source: Source, n: int = 1000) -> DataFrame:
     """The ``n`` rows of :func:`flat_links` with the lowest ids, picked before any text is joined."""
+
+    def join_few(at_most_n: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+        return F.broadcast(at_most_n).join(lookup, key)
+
     warehouse = open_warehouse(spark, source)
-    dated_owners = lookup_join(warehouse.ownership, warehouse.patent_years, "patent_id", "left_semi")
-    dated_links = lookup_join(warehouse.authorship, dated_owners, "patent_id")
-    return _describe_links(warehouse, dated_links.orderBy(*RELATIONSHIPS.key).limit(n))
+    # Each of these pairs has a link, so the first n links cannot involve a later one.
+    first_owners = warehouse.company_links(warehouse.patent_years).orderBy("patent_id", "company_id").limit(n)
+    links = join_few(first_owners, warehouse.authorship, "patent_id").select(*RELATIONSHIPS.key)
+    return _describe_links(warehouse, links.orderBy(*RELATIONSHIPS.key).limit(n), join_few)
 
 
-def _describe_links(warehouse: Warehouse, links: DataFrame) -> DataFrame:
+def _describe_links(warehouse: Warehouse, links: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
     people = warehouse.inventors.withColumnsRenamed({"name": "inventor_name", "country": "inventor_country"})
     owners = warehouse.companies.select("company_id", F.col("name").alias("company_name"))
     dated = warehouse.patent_titles.join(warehouse.patent_years, "patent_id")
-    # Titles are the widest column, so they join last and pass through no further shuffle.
-    named = lookup_join(lookup_join(links, people, "inventor_id"), owners, "company_id")
-    return lookup_join(named, dated, "patent_id").select(
+    # Titles are the widest column, so they join last and are not shuffled once per link.
+    named = join(join(links, people, "inventor_id"), owners, "company_id")
+    return join(named, dated, "patent_id").select(
         *RELATIONSHIPS.key, "title", "year", "inventor_name", "inventor_country", "company_name"
     )

@@ -94,13 +94,11 @@ def company_growth_series(spark: SparkSession, source: Source) -> DataFrame:
 def solo_vs_team(spark: SparkSession, source: Source) -> DataFrame:
     """Linked patents by the size of their team. Shares are of all patents, so they need not add up to 100."""
     warehouse = open_warehouse(spark, source)
-    owned = warehouse.ownership.select("patent_id").distinct()
-    teams = warehouse.authorship.groupBy("patent_id").count().join(owned, "patent_id")
-    size = F.col("count")
+    size = F.col("team")
     kind = bucket_label({"Solo": size == 1, "Small Team (2-4)": size <= 4}, default="Large Team (5+)")
     share = F.try_divide(F.col("patents") * 100.0, row_total(warehouse.patent_titles))
     return (
-        teams.groupBy(kind.alias("inventor_type"))
+        warehouse.teams.groupBy(kind.alias("inventor_type"))
         .agg(F.count("*").alias("patents"))
         .withColumn("share_pct", round_half_up(share, 2))
     )

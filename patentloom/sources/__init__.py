@@ -1 +1 @@
-"""Readers and writers. Every path may be on any file system that Spark can reach."""
+"""Readers and writers of extracts, tables and reports, on local or cluster storage."""

@@ -7,6 +7,7 @@ value costs that value, and an incomplete document costs that document.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator, Mapping
 from urllib.parse import quote
 
@@ -38,8 +39,9 @@ def read_documents(spark: SparkSession, folder: str, pattern: str = "*") -> Data
 def write_documents(documents: DataFrame, folder: str, path: Column, content: Column) -> None:
     """Write one UTF-8 file per row, from the executors. ``path`` is an array of folder names and a file name.
 
-    Names come from data, so whatever could lead out of ``folder`` is percent-encoded. A task that
-    runs again writes the same bytes to the same files.
+    Names come from data, so whatever could lead out of ``folder`` is percent-encoded. Files are
+    renamed into place, so a lost or repeated task leaves none half written. Spark's writers cannot
+    name files, so this goes through Arrow's file systems: local, HDFS, S3, GCS or Azure.
     """
     files.make_folder(documents.sparkSession, folder)
     root = re.sub(r"^s3[an]:", "s3:", files.qualified(documents.sparkSession, folder))
@@ -53,10 +55,12 @@ def write_documents(documents: DataFrame, folder: str, path: Column, content: Co
         system, base = FileSystem.from_uri(root)
         for batch in batches:
             for names, text in zip(batch["path"].to_pylist(), batch["content"]):
-                target = "/".join([base, *map(safe, names)])
-                system.create_dir(target.rpartition("/")[0])
-                with system.open_output_stream(target, compression=None) as stream:
+                parent = "/".join([base, *map(safe, names[:-1])])
+                draft = f"{parent}/.{uuid.uuid4().hex}"
+                system.create_dir(parent)
+                with system.open_output_stream(draft) as stream:
                     stream.write(text.as_buffer())
+                system.move(draft, f"{parent}/{safe(names[-1])}")
             yield batch.select(["path"])
 
     written = documents.select(path.alias("path"), content.alias("content")).mapInArrow(write, "path array<string>")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from os import PathLike
+from os import PathLike, fspath
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,7 +108,7 @@ Raw = str | PathLike | ExtractFolder
 
 def open_extracts(spark: SparkSession, raw: Raw) -> ExtractFolder:
     """The folder of extracts, with default options if it is given by path."""
-    return raw if isinstance(raw, ExtractFolder) else ExtractFolder(spark, str(raw))
+    return raw if isinstance(raw, ExtractFolder) else ExtractFolder(spark, fspath(raw))
 
 
 def read_year_events(spark: SparkSession, folder: str) -> DataFrame:

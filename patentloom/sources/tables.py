@@ -12,10 +12,21 @@ from pyspark.sql import types as T
 from patentloom.operators.records import constant_rows, last_record
 from patentloom.sources import files
 
-# Every so many batches, one also carries the rows of those before it, which readers then skip.
 ROLLUP_INTERVAL = 16
 
 
+def _first_covered(batch: int) -> int:
+    """The earliest batch whose rows this one carries too, so that readers can skip them.
+
+    Every 16th batch covers 16, every 256th covers 256, and so on. Both the batches to read and the
+    times that a row is rewritten then grow only with the logarithm of the number of batches.
+    """
+    span = 1
+    while (batch + 1) % (span * ROLLUP_INTERVAL) == 0:
+        span *= ROLLUP_INTERVAL
+    return batch + 1 - span
+
+
 class DuplicateKeyError(ValueError):
     """Two rows share a key that must be unique."""
 
@@ -81,8 +92,8 @@ class StoredTable:
         if batch is None:
             batch = max(self._live_batches(), default=-1) + 1
         rows = self.table.conform(rows)
-        if batch % ROLLUP_INTERVAL == 0 and (earlier := self._live_batches(before=batch)):
-            rows = self._latest(self._scan_batches(earlier).unionByName(rows.withColumn("batch", F.lit(batch))))
+        if covered := [earlier for earlier in self._live_batches(batch) if earlier >= _first_covered(batch)]:
+            rows = self._latest(self._scan_batches(covered).unionByName(rows.withColumn("batch", F.lit(batch))))
         self._write(rows, f"{self._upserts}/batch={batch}", "overwrite")
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
@@ -108,12 +119,18 @@ class StoredTable:
     def _live_batches(self, before: int | None = None) -> list[int]:
         markers = files.matching(self.spark, f"{self._upserts}/batch=*/_SUCCESS")
         complete = (int(re.search(r"batch=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
-        batches = [batch for batch in complete if before is None or batch < before]
-        last_rollup = max((batch for batch in batches if batch % ROLLUP_INTERVAL == 0), default=0)
-        return [batch for batch in batches if batch >= last_rollup]
+        live = []
+        for batch in sorted(complete, reverse=True):
+            if before is None or batch < before:
+                live.append(batch)
+                before = _first_covered(batch)
+        return live
 
     def _scan_batches(self, batches: list[int]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.table.schema}, batch bigint").option("basePath", self._upserts)
+        schema = f"{self.table.schema}, batch bigint"
+        if not batches:
+            return constant_rows(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self._upserts)
         return reader.parquet(*(f"{self._upserts}/batch={batch}" for batch in batches))
 
     def _latest(self, changes: DataFrame) -> DataFrame:

@@ -97,19 +97,19 @@ def inventors(records: DataFrame, places: DataFrame) -> DataFrame:
     return describe_inventors(first_inventor_records(records), locations(places)).drop(LINE_NO)
 
 
-def authorship(inventor_records: DataFrame) -> DataFrame:
-    """Distinct pairs of patent and inventor."""
+def inventor_pairs(inventor_records: DataFrame) -> DataFrame:
+    """Distinct pairs of patent and inventor. Works on streams too."""
     return inventor_records.select("patent_id", "inventor_id").distinct()
 
 
-def ownership(assignees: DataFrame) -> DataFrame:
-    """Distinct pairs of patent and company."""
+def owner_pairs(assignees: DataFrame) -> DataFrame:
+    """Distinct pairs of patent and company. Works on streams too."""
     return assignees.select("patent_id", F.col("assignee_id").alias("company_id")).distinct()
 
 
 def relationships(authors: DataFrame, owners: DataFrame) -> DataFrame:
     """The links: every inventor of a patent with every owner of it. Both sides must be distinct."""
-    return lookup_join(authors, owners, "patent_id")
+    return lookup_join(authors, owners, "patent_id").select("patent_id", "inventor_id", "company_id")
 
 
 def cpc(classes: DataFrame, cpc_type: str = INVENTIONAL) -> DataFrame:

@@ -1,14 +1,13 @@
 """The warehouse as analyses see it, whether stored or derived from the raw extracts on the fly.
 
 Most analyses count *links*: three inventors and two owners make six links of one patent. The link
-views here never multiply them out. They give one side's pairs with the size of the other side as
-a weight, ``links``, so their cost grows with the sum of both sides and not with their product.
+views give one row per patent and inventor, company or country, with its number of ``links`` as a
+weight. Their cost thus grows with the sum of inventors and owners, and not with their product.
 """
 
 from __future__ import annotations
 
 import copy
-from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 from functools import cached_property
@@ -27,16 +26,8 @@ from patentloom.sources.tables import StoredTable, Table
 from patentloom.warehouse import build, schema
 
 
-def _weighted_pairs(pairs: DataFrame, other_side: DataFrame, patents: DataFrame | None, how: str) -> DataFrame:
-    # Everything known per patent is gathered first, so the pairs are shuffled by patent only once.
-    per_patent = other_side.groupBy("patent_id").agg(F.count("*").alias("links"))
-    if patents is not None:
-        per_patent = per_patent.join(patents, "patent_id", how)
-    return lookup_join(pairs, per_patent, "patent_id")
-
-
-class Warehouse(ABC):
-    """The seven tables, and narrow views of them, as lazy DataFrames."""
+class Warehouse:
+    """The seven tables, and narrow views of them, as lazy DataFrames. Subclasses supply those declared here."""
 
     patents: DataFrame
     inventors: DataFrame
@@ -46,42 +37,33 @@ class Warehouse(ABC):
     cpc_detail: DataFrame
     patent_citations: DataFrame
 
+    patent_titles: DataFrame  # patent_id, title
+    patent_years: DataFrame  # patent_id, year; dated patents only
+    inventor_names: DataFrame  # inventor_id, name
+    authorship: DataFrame  # patent_id, inventor_id, links (the patent's owners)
+    ownership: DataFrame  # patent_id, company_id, links (the patent's inventors)
+
     def __init__(self, spark: SparkSession, events_folder: str, on_storage: Iterable[str] = ()):
         self.spark = spark
         self.events_folder = events_folder
         self._on_storage = frozenset(on_storage)
         self._scratch: Scratch | None = None
 
-    @property
-    @abstractmethod
-    def patent_titles(self) -> DataFrame:
-        """``patent_id`` and ``title`` of every patent."""
-
-    @property
-    @abstractmethod
-    def patent_years(self) -> DataFrame:
-        """``patent_id`` and filing ``year`` of every dated patent."""
-
-    @property
-    @abstractmethod
-    def inventor_names(self) -> DataFrame:
-        """``inventor_id`` and ``name`` of every inventor."""
-
-    @property
-    @abstractmethod
-    def authorship(self) -> DataFrame:
-        """Distinct ``patent_id`` and ``inventor_id``, of every linked patent and perhaps others."""
-
-    @property
-    @abstractmethod
-    def ownership(self) -> DataFrame:
-        """Distinct ``patent_id`` and ``company_id``, of every linked patent and perhaps others."""
-
     @cached_property
     def year_events(self) -> DataFrame:
         """The ``event`` of each notable ``topic`` and ``year``."""
         return read_year_events(self.spark, self.events_folder)
 
+    @cached_property
+    def origins(self) -> DataFrame:
+        """One row per linked ``patent_id`` and inventor ``country``, with their ``links``."""
+        return self.country_links().groupBy("patent_id", "country").agg(F.sum("links").alias("links"))
+
+    @property
+    def teams(self) -> DataFrame:
+        """Every linked ``patent_id`` and its ``team``, the number of its inventors."""
+        return self.ownership.groupBy("patent_id").agg(F.max("links").alias("team"))
+
     @property
     def known_inventors(self) -> DataFrame:
         """``inventor_id`` and ``name`` of the inventors that have a real name."""
@@ -102,21 +84,23 @@ class Warehouse(ABC):
         return detail.join(self.filed_in(years), "patent_id")
 
     def with_citations(self, patents: DataFrame) -> DataFrame:
-        """Add ``citation_count``, 0 for the uncited, to a table with a few rows per patent at most."""
+        """Add ``citation_count``, 0 for the uncited, to a table with one row per patent, or per patent and class."""
         return patents.join(self.patent_citations, "patent_id", "left").fillna({"citation_count": 0})
 
     def inventor_links(self, patents: DataFrame | None = None, how: str = "inner") -> DataFrame:
-        """``patent_id``, ``inventor_id`` and their number of ``links``, joined to ``patents`` if given."""
-        return _weighted_pairs(self.authorship, self.ownership, patents, how)
+        """``authorship``, joined to ``patents`` if given: a table with one row per patent, or per patent and class."""
+        return self._links("authorship", patents, how)
 
     def company_links(self, patents: DataFrame | None = None, how: str = "inner") -> DataFrame:
-        """``patent_id``, ``company_id`` and their number of ``links``, joined to ``patents`` if given."""
-        return _weighted_pairs(self.ownership, self.authorship, patents, how)
+        """``ownership``, joined to ``patents`` if given."""
+        return self._links("ownership", patents, how)
 
     def country_links(self, patents: DataFrame | None = None, how: str = "inner") -> DataFrame:
-        """:meth:`inventor_links` with each inventor's ``country``."""
+        """Like ``origins`` joined to ``patents``, but a patent's links from one country may take several rows."""
+        if "origins" in self._on_storage:
+            return self._links("origins", patents, how)
         countries = self.inventors.select("inventor_id", "country")
-        return lookup_join(self.inventor_links(patents, how), countries, "inventor_id")
+        return lookup_join(self.inventor_links(patents, how), countries, "inventor_id").drop("inventor_id")
 
     def known_country_links(self, patents: DataFrame | None = None, how: str = "inner") -> DataFrame:
         """:meth:`country_links` of the inventors whose country is known."""
@@ -140,6 +124,10 @@ class Warehouse(ABC):
             shared._on_storage |= set(pending)
             yield shared
 
+    def _links(self, view: str, patents: DataFrame | None, how: str) -> DataFrame:
+        pairs = getattr(self, view)
+        return pairs if patents is None else lookup_join(pairs, patents, "patent_id", how)
+
 
 class DerivedWarehouse(Warehouse):
     """Tables derived from raw extracts as part of each query, which reads only the extracts it needs."""
@@ -163,7 +151,7 @@ class DerivedWarehouse(Warehouse):
 
     @cached_property
     def relationships(self) -> DataFrame:
-        return build.relationships(self.authorship, self.ownership)
+        return build.relationships(self._inventor_pairs, self._owner_pairs)
 
     @cached_property
     def cpc(self) -> DataFrame:
@@ -191,11 +179,30 @@ class DerivedWarehouse(Warehouse):
 
     @cached_property
     def authorship(self) -> DataFrame:
-        return build.authorship(self._records(extracts.INVENTORS))
+        return self.inventor_links()
 
     @cached_property
     def ownership(self) -> DataFrame:
-        return build.ownership(self._records(extracts.ASSIGNEES))
+        return self.company_links()
+
+    @cached_property
+    def _inventor_pairs(self) -> DataFrame:
+        return build.inventor_pairs(self._records(extracts.INVENTORS))
+
+    @cached_property
+    def _owner_pairs(self) -> DataFrame:
+        return build.owner_pairs(self._records(extracts.ASSIGNEES))
+
+    def _links(self, view: str, patents: DataFrame | None, how: str) -> DataFrame:
+        if view in self._on_storage:
+            return super()._links(view, patents, how)
+        sides = self._inventor_pairs, self._owner_pairs
+        pairs, other_side = sides if view == "authorship" else reversed(sides)
+        # Everything known per patent is gathered first, so the pairs are shuffled by patent only once.
+        per_patent = other_side.groupBy("patent_id").agg(F.count("*").alias("links"))
+        if patents is not None:
+            per_patent = per_patent.join(patents, "patent_id", how)
+        return lookup_join(pairs, per_patent, "patent_id")
 
 
 def _stored(table: Table) -> cached_property:
@@ -232,11 +239,11 @@ class StoredWarehouse(Warehouse):
 
     @cached_property
     def authorship(self) -> DataFrame:
-        return self.relationships.select("patent_id", "inventor_id").distinct()
+        return self.relationships.groupBy("patent_id", "inventor_id").agg(F.count("*").alias("links"))
 
     @cached_property
     def ownership(self) -> DataFrame:
-        return self.relationships.select("patent_id", "company_id").distinct()
+        return self.relationships.groupBy("patent_id", "company_id").agg(F.count("*").alias("links"))
 
 
 # What an analysis runs on: a warehouse folder, a folder of raw extracts, or an open warehouse.

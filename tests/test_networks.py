@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from collections.abc import Collection
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+from patentloom.functions.text import MISSING_MARKERS
 from patentloom.operators import graph
 from patentloom.plans import networks
 from tests.corpus import write_corpus
@@ -33,6 +36,27 @@ def _exact_pagerank(edges: list[tuple[str, str]], damping: float) -> dict[str, t
     return dict(zip(nodes, zip(cites.sum(axis=1), scores)))
 
 
+def _exact_hops(edges: Collection[tuple], origins: list[str]) -> list[tuple]:
+    best, before = {node: (0, node) for node in origins}, None
+    while best != before:
+        before = dict(best)
+        for source, target in edges:
+            if source in best:
+                via = (best[source][0] + 1, best[source][1])
+                best[target] = min(best.get(target, via), via)
+    return [(node, *path) for node, path in best.items()]
+
+
+def _exact_components(edges: Collection[tuple]) -> list[tuple]:
+    smallest, before = {node: node for edge in edges for node in edge}, None
+    while smallest != before:
+        before = dict(smallest)
+        for a, b in edges:
+            smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    sizes = Counter(smallest.values())
+    return [(node, component, sizes[component]) for node, component in smallest.items()]
+
+
 def _assert_ranks(frame, exact: dict[str, tuple[int, float]]) -> None:
     rows = frame.collect()
     assert sorted(row[0] for row in rows) == sorted(exact)
@@ -58,15 +82,9 @@ def test_citation_pagerank_ignores_incomplete_records(spark, tmp_path):
 
 def test_shortest_hops_equal_brute_force(spark):
     edges, origins = [(target, source) for source, target in _tangle(seed=2)], ["9", "10", "25", "alone"]
-    best = {node: (0, node) for node in origins}
-    for _ in edges:
-        for source, target in edges:
-            if source in best:
-                via = (best[source][0] + 1, best[source][1])
-                best[target] = min(best.get(target, via), via)
     starts = spark.createDataFrame([(node,) for node in origins * 2], ["node"])
     reached = graph.shortest_hops(spark.createDataFrame(edges, EDGES), starts, list_size=3)
-    assert_rows(reached, [(node, *path) for node, path in best.items()])
+    assert_rows(reached, _exact_hops(edges, origins))
 
 
 def test_reach_follows_citations_backwards(spark, tmp_path):
@@ -85,13 +103,8 @@ def test_components_equal_brute_force(spark, settings, edges_in_memory):
     chain = rng.sample(range(1000, 1300), 300)
     pairs = [*zip(chain, chain[1:]), *((rng.randrange(200), rng.randrange(200)) for _ in range(110)), (555, 555)]
     edges = [(str(a), str(b)) for a, b in pairs + [(2000, n) for n in range(2001, 2200)]]
-
-    group = defaultdict(set)
-    for a, b in edges:
-        merged = group[a] | group[b] | {a, b}
-        group.update(dict.fromkeys(merged, merged))
     result = graph.connected_components(spark.createDataFrame(edges, EDGES), edges_in_memory)
-    assert_rows(result, [(node, min(members), len(members)) for node, members in group.items()])
+    assert_rows(result, _exact_components(edges))
 
 
 def test_networks_span_shared_patents(spark, tmp_path):
@@ -101,10 +114,36 @@ def test_networks_span_shared_patents(spark, tmp_path):
     assert_rows(networks.coinventor_networks(spark, folder), expected)
 
 
-def test_network_sizes_add_up_on_the_sample(spark, sample):
-    rows = networks.coinventor_networks(spark, sample).collect()
-    sizes = Counter(row.network_id for row in rows)
-    assert all(row.network_size == sizes[row.network_id] and row.network_id <= row.inventor_id for row in rows)
+def _complete_records(folder: str, extract: str, *columns: str) -> set[tuple]:
+    records = zip(*pq.read_table(f"{folder}/{extract}.parquet", columns=list(columns)).to_pydict().values())
+    return {record for record in records if not set(record) & {None, *MISSING_MARKERS}}
+
+
+def test_pagerank_on_the_sample_equals_a_long_power_iteration(spark, sample):
+    pairs = _complete_records(sample, "g_us_patent_citation", "patent_id", "citation_patent_id")
+    nodes, numbers = np.unique([pair for pair in pairs if pair[0] != pair[1]], return_inverse=True)
+    citing, cited = numbers.reshape(-1, 2).T
+    out_degree, scores = np.bincount(citing, minlength=len(nodes)), np.ones(len(nodes))
+    for _ in range(300):
+        received = np.bincount(cited, scores[citing] / out_degree[citing], len(nodes))
+        scores = 0.15 + 0.85 * (received + scores[out_degree == 0].sum() / len(nodes))
+    exact = dict(zip(nodes, zip(np.bincount(cited, minlength=len(nodes)), scores)))
+    _assert_ranks(networks.citation_pagerank(spark, sample), exact)
+
+
+def test_reach_on_the_sample_equals_brute_force(spark, sample):
+    edges = _complete_records(sample, "g_us_patent_citation", "citation_patent_id", "patent_id")
+    classes = _complete_records(sample, "g_cpc_current", "patent_id", "cpc_section", "cpc_subclass", "cpc_type")
+    origins = [record[0] for record in classes if record[2:] == ("G06N", "inventional")]
+    assert_rows(networks.citation_reach(spark, sample), _exact_hops(edges, origins))
+
+
+def test_networks_on_the_sample_equal_brute_force(spark, sample):
+    teams = defaultdict(list)
+    for patent, inventor in _complete_records(sample, "g_inventor_disambiguated", "patent_id", "inventor_id"):
+        teams[patent].append(inventor)
+    edges = [(a, b) for team in teams.values() for a in team for b in team]
+    assert_rows(networks.coinventor_networks(spark, sample), _exact_components(edges))
 
 
 @pytest.mark.parametrize("analysis", ["citation_pagerank", "citation_reach", "coinventor_networks"])

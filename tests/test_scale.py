@@ -31,8 +31,7 @@ def _plan(frame: DataFrame) -> str:
 
 def test_no_analysis_leaves_the_jvm_or_pairs_all_rows_or_forces_a_large_broadcast(spark, settings, messy):
     settings(AS_IF_LARGE)
-    warehouse = open_warehouse(spark, messy)
-    plans = run_together(spark, lambda analysis: _plan(analysis(spark, warehouse)), ANALYSES.values())
+    plans = run_together(spark, lambda analysis: _plan(analysis(spark, messy)), ANALYSES.values())
     for name, plan in zip(ANALYSES, plans):
         assert not re.search("CartesianProduct|NestedLoop|EvalPython|InPandas|InArrow|ExistingRDD", plan), name
         assert "BroadcastExchange" not in plan or name == "most_cited_patents", name

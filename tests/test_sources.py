@@ -117,7 +117,7 @@ class TestStoredTables:
 
     def test_append_matches_columns_by_name_and_replace_starts_over(self, table, counts):
         table.create()
-        assert table.read().isEmpty()
+        assert table.read().isEmpty() and table.upserted().isEmpty()
         table.append(counts(a=1))
         table.append(counts(b=2))
         table.upsert(counts(c=3))
@@ -142,11 +142,11 @@ class TestStoredTables:
         assert_rows(table.read(), [("a", 1), ("b", 3)])
 
     def test_rollups_bound_the_batches_that_are_read(self, table, counts, monkeypatch):
-        monkeypatch.setattr(tables, "ROLLUP_INTERVAL", 3)
-        for batch in (0, 1, 2, 3, 3, 4):
+        monkeypatch.setattr(tables, "ROLLUP_INTERVAL", 2)
+        for batch in (0, 1, 2, 3, 3, 4, 5, 6):
             table.upsert(counts(latest=batch + 1, **{f"k{batch}": 1}), batch)
-        assert_rows(table.read(), [("latest", 5), *((f"k{batch}", 1) for batch in range(5))])
-        assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=3", "batch=4"}
+        assert_rows(table.read(), [("latest", 7), *((f"k{batch}", 1) for batch in range(7))])
+        assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=3", "batch=5", "batch=6"}
 
     def test_repeated_keys_are_reported(self, counts):
         self.COUNTS.check_key(counts(a=1, b=1))
