@@ -350,8 +350,7 @@ def media_energy_report(spark: SparkSession, source: Source, output: Output = No
 
 def impact_forecast_report(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Citation-weighted projections of the AI and energy races. Returns their fit and predicted crossovers."""
-    with open_warehouse(spark, source).sharing("patent_years", "patent_citations") as warehouse:
-        models = _computed(forecasts.impact_models(spark, warehouse))
+    models = _computed(forecasts.impact_models(spark, source))
     _write_all(
         open_reports(spark, output),
         ai_race_projections=forecasts.impact_projection(models, forecasts.AI_IMPACT),
@@ -363,13 +362,12 @@ def impact_forecast_report(spark: SparkSession, source: Source, output: Output =
 def linear_forecast_report(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Straight-line projections of AI and energy filings. Returns slopes, fit, crossovers and recent growth."""
     folder = open_reports(spark, output)
-    with open_warehouse(spark, source).sharing("patent_years") as warehouse:
-        ai, energy = _run_all(
-            folder,
-            warehouse,
-            pred_ai_historical=countries.pred_ai_historical,
-            pred_energy_historical=forecasts.pred_energy_historical,
-        ).values()
+    ai, energy = _run_all(
+        folder,
+        open_warehouse(spark, source),
+        pred_ai_historical=countries.pred_ai_historical,
+        pred_energy_historical=forecasts.pred_energy_historical,
+    ).values()
     models = _computed(forecasts.filings_models(ai, energy))
     ai_projection, energy_projection = _write_all(
         folder,

@@ -47,14 +47,14 @@ def geo_us_vs_china_overall(spark: SparkSession, source: Source, years: Years =
 
 def geo_trade_war_semiconductors(spark: SparkSession, source: Source, years: Years = (2010, 2022)) -> DataFrame:
     """Yearly semiconductor links of the five chip-making economies."""
-    warehouse = open_warehouse(spark, source)
+    warehouse = open_warehouse(spark, source).focused_on(SEMICONDUCTORS)
     chips = warehouse.subclasses_filed_in(years, SEMICONDUCTORS)
     return _yearly_links(warehouse, chips, ["US", "CN", "KR", "TW", "JP"], "h01l")
 
 
 def geo_korea_vs_japan_h01l(spark: SparkSession, source: Source, years: Years = (1985, 2022)) -> DataFrame:
     """Japan's and Korea's yearly semiconductor links over their distinct patents, so shares can exceed 100."""
-    warehouse = open_warehouse(spark, source)
+    warehouse = open_warehouse(spark, source).focused_on(SEMICONDUCTORS)
     chips = warehouse.subclasses_filed_in(years, SEMICONDUCTORS)
     yearly = _yearly_links(warehouse, chips, ["JP", "KR"], "h01l", F.count_distinct("patent_id").alias("total_h01l"))
     return yearly.withColumns(_shares(["jp", "kr"], "h01l", "total_h01l"))
@@ -79,7 +79,7 @@ def geo_diagnostics(spark: SparkSession, source: Source) -> DataFrame:
 
 def pred_ai_historical(spark: SparkSession, source: Source, years: Years = (1995, 2022)) -> DataFrame:
     """Yearly AI links of five countries, with the US and Chinese shares of those two's joint total."""
-    warehouse = open_warehouse(spark, source)
+    warehouse = open_warehouse(spark, source).focused_on(ARTIFICIAL_INTELLIGENCE)
     patents = warehouse.subclasses_filed_in(years, ARTIFICIAL_INTELLIGENCE)
     return (
         _yearly_links(warehouse, patents, ["US", "CN", "KR", "JP", "DE"], "ai_patents")

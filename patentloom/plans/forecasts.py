@@ -112,7 +112,7 @@ def _us_and_cn_impact(warehouse: Warehouse, patents: DataFrame, *by: str) -> Dat
 
 def ai_impact_history(spark: SparkSession, source: Source, years: Years = HISTORY) -> DataFrame:
     """The yearly impact of US and Chinese links to AI patents, for every year with such a link from anywhere."""
-    warehouse = open_warehouse(spark, source)
+    warehouse = open_warehouse(spark, source).focused_on(ARTIFICIAL_INTELLIGENCE)
     patents = warehouse.subclasses_filed_in(years, ARTIFICIAL_INTELLIGENCE)
     return _us_and_cn_impact(warehouse, patents, "year").toDF("year", "us_ai_impact", "cn_ai_impact")
 

@@ -8,7 +8,7 @@ weight. Their cost thus grows with the sum of inventors and owners, and not with
 from __future__ import annotations
 
 import copy
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 from functools import cached_property
 from os import PathLike
@@ -21,10 +21,13 @@ from patentloom.operators.series import Years, within
 from patentloom.session import run_together
 from patentloom.sources import extracts, files
 from patentloom.sources.extracts import ExtractFolder, read_year_events
-from patentloom.sources.scratch import Scratch
+from patentloom.sources.scratch import Scratch, materialize
 from patentloom.sources.tables import StoredTable, Table
 from patentloom.warehouse import build, schema
 
+# As a hash table, this many patent ids take about 100 MB.
+MAX_BROADCAST_IDS = 1_000_000
+
 
 class Warehouse:
     """The seven tables, and narrow views of them, as lazy DataFrames. Subclasses supply those declared here."""
@@ -106,6 +109,21 @@ class Warehouse:
         """:meth:`country_links` of the inventors whose country is known."""
         return self.country_links(patents, how).where(F.col("country") != schema.UNKNOWN_COUNTRY)
 
+    def focused_on(self, subclass: str) -> Warehouse:
+        """A warehouse for analysing one subclass, which may leave out the patents of all others.
+
+        The subclass is selected and counted now. If its ids are few enough to broadcast, other patents
+        are dropped at the scans, before any shuffle; if not, they drop out in the joins as usual.
+        """
+        if self._scratch is not None:
+            return self
+        focused = copy.copy(self)
+        focused.cpc_detail = materialize(self.cpc_detail.where(F.col("cpc_subclass") == subclass))
+        if focused.cpc_detail.count() <= MAX_BROADCAST_IDS:
+            ids = F.broadcast(focused.cpc_detail.select("patent_id"))
+            focused._filter_scans(lambda rows: rows.join(ids, "patent_id", "left_semi"))
+        return focused
+
     @contextmanager
     def sharing(self, *views: str) -> Iterator[Warehouse]:
         """A warehouse in which the named tables and views are computed once, for use inside the block.
@@ -128,6 +146,10 @@ class Warehouse:
         pairs = getattr(self, view)
         return pairs if patents is None else lookup_join(pairs, patents, "patent_id", how)
 
+    def _filter_scans(self, keep: Callable[[DataFrame], DataFrame]) -> None:
+        self.patent_years = keep(self.patent_years)
+        self.authorship, self.ownership = keep(self.authorship), keep(self.ownership)
+
 
 class DerivedWarehouse(Warehouse):
     """Tables derived from raw extracts as part of each query, which reads only the extracts it needs."""
@@ -204,6 +226,11 @@ class DerivedWarehouse(Warehouse):
             per_patent = per_patent.join(patents, "patent_id", how)
         return lookup_join(pairs, per_patent, "patent_id")
 
+    def _filter_scans(self, keep: Callable[[DataFrame], DataFrame]) -> None:
+        titles, applications = self._records(extracts.TITLES), self._records(extracts.APPLICATIONS)
+        self.patent_years = build.patent_years(keep(titles), keep(applications))
+        self._inventor_pairs, self._owner_pairs = keep(self._inventor_pairs), keep(self._owner_pairs)
+
 
 def _stored(table: Table) -> cached_property:
     return cached_property(lambda warehouse: StoredTable(warehouse.spark, warehouse.folder, table).read())

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.plans import citations, leaderboards, rivalries, volume
+from patentloom.plans import citations, countries, leaderboards, rivalries, volume
 from patentloom.session import run_together
-from patentloom.warehouse import open_warehouse
+from patentloom.statements import statement
+from patentloom.warehouse import open_warehouse, views
 from tests.corpus import write_corpus
+from tests.support import assert_matches_sql
 from tests.test_analyses import ANALYSES
 
 # Makes a few thousand rows behave like a table that is too large to broadcast.
@@ -29,8 +31,9 @@ def _plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-def test_no_analysis_leaves_the_jvm_or_pairs_all_rows_or_forces_a_large_broadcast(spark, settings, messy):
+def test_no_analysis_uses_python_or_a_cross_join_or_forces_a_large_broadcast(spark, settings, messy, monkeypatch):
     settings(AS_IF_LARGE)
+    monkeypatch.setattr(views, "MAX_BROADCAST_IDS", 0)
     plans = run_together(spark, lambda analysis: _plan(analysis(spark, messy)), ANALYSES.values())
     for name, plan in zip(ANALYSES, plans):
         assert not re.search("CartesianProduct|NestedLoop|EvalPython|InPandas|InArrow|ExistingRDD", plan), name
@@ -63,6 +66,14 @@ def test_scans_read_only_the_columns_and_classes_that_are_needed(spark, settings
     assert re.search(r"PushedFilters: .*In\(cpc_subclass, \[H04M,H04W\]\)", wireless)
 
 
+@pytest.mark.parametrize(("limit", "filtered_scans"), [(10_000, 4), (10, 0)])
+def test_a_subclass_filters_the_scans_only_while_it_is_small(spark, monkeypatch, messy, limit, filtered_scans):
+    monkeypatch.setattr(views, "MAX_BROADCAST_IDS", limit)
+    chips = countries.geo_trade_war_semiconductors(spark, messy)
+    assert len(re.findall(r"LeftSemi.*\n(?:.*(?:Project|Filter) .*\n)*.*FileScan", _plan(chips))) == filtered_scans
+    assert_matches_sql(chips, messy, statement("geo_trade_war_semiconductors"))
+
+
 def test_rankings_are_cut_before_they_are_shuffled(spark, messy):
     assert "TakeOrderedAndProject(limit=10" in _plan(citations.weighted_inventors_hindex(spark, messy))
     assert re.search("WindowGroupLimit .*Partial", _plan(leaderboards.inventors_by_country(spark, messy)))
