@@ -37,6 +37,8 @@ def _sending_along(edges: DataFrame, list_size: int) -> Iterator[tuple[DataFrame
         )
         hub_degree = F.sum(F.size("targets")).alias("hub_degree")
         hubs = scratch.materialize(written.where(F.col("parts") > 1).groupBy("node", "parts").agg(hub_degree))
+        if hubs.isEmpty():
+            hubs = hubs.limit(0)  # Lets the optimiser leave their join out of every iteration.
 
         key = ["node", "part"]
         lists = written.drop("parts").repartition(len(written.inputFiles()), *key).sortWithinPartitions(*key)

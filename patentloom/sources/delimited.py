@@ -21,16 +21,22 @@ logger = logging.getLogger(__name__)
 TAB = "\t"
 COMMA = ","
 
+# Quotes are escaped by doubling. Without the second option Spark takes a NUL character for an escape.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 # A sort key that puts records in reading order, taking parts in the order of their names.
 RECORD_ORDER = "record_order"
 
+# Spark's ``from_csv`` always takes this character for the end of a record.
+_FROM_CSV_LINE_END = "\uffff"
+
 
 def dialect(separator: str) -> dict[str, str]:
     """Reader and writer options of the format."""
     return {
         "sep": separator,
         "header": "true",
-        "escape": '"',
+        **QUOTING,
         "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
@@ -52,9 +58,9 @@ def require_columns(path: str, header: Sequence[str], columns: Sequence[str]) ->
 def scan_text(spark: SparkSession, path: str, separator: str) -> DataFrame:
     """Every column as text, plus ``record_order``. Short records are padded with null, surplus fields ignored.
 
-    Spark gives a whole file to one task as soon as fields may hold line breaks. That is kept only
-    for files that it would not split anyway. Larger ones are checked first: without such fields
-    they are split as usual, and otherwise they are read as lines that are stitched back together.
+    Spark gives a whole file to one task as soon as fields may hold line breaks. That suits many
+    parts of similar size. A file that would hold up the job is checked first: without such fields
+    it is split as usual, and otherwise it is read as lines that are stitched back together.
     """
     header = read_header(spark, path, separator)
     schema = T.StructType([T.StructField(name, T.StringType()) for name in header])
@@ -63,16 +69,18 @@ def scan_text(spark: SparkSession, path: str, separator: str) -> DataFrame:
         records = spark.read.options(**dialect(separator)).csv(path, schema, multiLine=multiline, enforceSchema=False)
         return records.withColumn(RECORD_ORDER, _reading_order())
 
-    if not _has_splittable_file(spark, path):
+    if not _needs_splitting(spark, path):
         return scan(multiline=True)
     lines = spark.read.text(path, lineSep="\n").select("value", _reading_order().alias(RECORD_ORDER))
-    if lines.where(_ends_in_quotes(F.col("value"), separator)).isEmpty():
+    line = F.col("value")
+    has_inner_return = line.contains("\r") & line.rlike(r"\r(?!\z)")
+    if lines.where(_ends_in_quotes(line, separator) | has_inner_return).isEmpty():
         return scan(multiline=False)
     records = _stitch(lines, separator)
     if records is None:
-        logger.warning("%s has stray quotes or differing headers, so each file is read by a single task", path)
+        logger.warning("%s is too irregular to split safely, so each file is read by a single task", path)
         return scan(multiline=True)
-    fields = F.from_csv("value", schema.toDDL(), {"sep": separator, "escape": '"'})
+    fields = F.from_csv("value", schema.toDDL(), {"sep": separator, **QUOTING})
     return records.select(F.inline(F.array(fields)), RECORD_ORDER)
 
 
@@ -80,10 +88,12 @@ def _reading_order() -> Column:
     return F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
 
 
-def _has_splittable_file(spark: SparkSession, path: str) -> bool:
+def _needs_splitting(spark: SparkSession, path: str) -> bool:
+    """Whether an uncompressed file is larger than a split, and than twice one core's share of all files."""
     split_size = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    listing = spark.read.format("binaryFile").load(path)
-    return not listing.where((F.col("length") > split_size) & ~F.col("path").endswith(".gz")).isEmpty()
+    listing = spark.read.format("binaryFile").load(path).where(~F.col("path").endswith(".gz"))
+    largest, total = listing.agg(F.max("length"), F.sum("length")).first()
+    return largest is not None and largest > max(split_size, 2 * total / spark.sparkContext.defaultParallelism)
 
 
 def _ends_in_quotes(line: Column, separator: str) -> Column:
@@ -115,9 +125,10 @@ def _stitch(lines: DataFrame, separator: str) -> DataFrame | None:
     )
 
     continued = F.when((marks - is_mark) % 2 == 1, F.concat(F.lit('"'), text)).otherwise(text)
-    miscounted = numbered.where(_ends_in_quotes(continued, separator) != (marks % 2 == 1))
+    miscounted = _ends_in_quotes(continued, separator) != (marks % 2 == 1)
+    unsafe = numbered.where(miscounted | text.contains(_FROM_CSV_LINE_END))
     headers = numbered.where("is_header").select(text).distinct().limit(2).collect()
-    if len(headers) != 1 or not headers[0].value.strip() or not miscounted.isEmpty():
+    if len(headers) != 1 or not headers[0].value.strip() or not unsafe.isEmpty():
         return None
 
     body, is_whole = numbered.where(~F.col("is_header")), (is_mark == 0) & (marks % 2 == 0)

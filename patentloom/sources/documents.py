@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from patentloom.functions.strict_json import is_strict_document, strict_text
 from patentloom.functions.text import null_if_missing, to_number
 from patentloom.sources import files
+from patentloom.sources.delimited import QUOTING
 
 # Field names and their Spark types, in order.
 Fields = Mapping[str, str]
@@ -118,7 +119,7 @@ def scan_csv_documents(documents: DataFrame, fields: Fields) -> DataFrame:
     """
 
     def parse(record: Column) -> Column:
-        return F.from_csv(record, _text_schema(fields), {"escape": '"'})
+        return F.from_csv(record, _text_schema(fields), QUOTING)
 
     def typed(name: str) -> Column:
         return null_if_missing(name) if fields[name] == "string" else to_number(F.col(name), fields[name])

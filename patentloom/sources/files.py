@@ -49,8 +49,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file, taking the place of an earlier file of that name."""
     system, destination = locate(spark, target)
+    _, origin = locate(spark, source)
+    if not system.exists(destination) and system.rename(origin, destination):
+        return
     rename = _hadoop(spark, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE
     context = _hadoop(spark, "FileContext").getFileContext(system.getUri(), system.getConf())
-    context.rename(locate(spark, source)[1], destination, options)
+    context.rename(origin, destination, options)

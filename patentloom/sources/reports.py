@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator, Mapping
 from os import PathLike
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patentloom.functions.strict_json import null_non_finite
@@ -24,6 +24,8 @@ from patentloom.sources.scratch import Scratch, new_folder
 # A file's row order says the same as these columns, so they are not written.
 _POSITIONS = ("position", "quality_position")
 
+_KEEP_NULLS = {"ignoreNullFields": "false"}
+
 
 class Entries(NamedTuple):
     """Rows to publish as one JSON object, with a member per row."""
@@ -53,12 +55,15 @@ class ReportFolder:
 
     def write_document(self, name: str, layout: Mapping[str, object]) -> None:
         """Write ``<name>.json``. In ``layout``, a table from :meth:`write_table` stands for its list of records."""
-        pieces = list(enumerate(_pieces(layout, "\n")))
-        literals = [{"piece": number, "text": piece} for number, piece in pieces if isinstance(piece, str)]
+        pieces = list(enumerate(_lines(layout)))
+        literals = [{"piece": number, "line": piece} for number, piece in pieces if isinstance(piece, str)]
         tables = [piece.withColumn("piece", F.lit(number)) for number, piece in pieces if not isinstance(piece, str)]
-        fragments = union_all([constant_rows(self.spark, literals, "piece int, position int, text string"), *tables])
-        text = fragments.repartition(1).sortWithinPartitions("piece", "position").select("text")
-        self._publish(f"{name}.json", lambda path: text.write.text(path, lineSep=" "))
+        lines = union_all([constant_rows(self.spark, literals, "piece int, position int, line string"), *tables])
+
+        line, next_line = F.col("line"), F.lead("line").over(Window.orderBy("piece", "position"))
+        needs_comma = ~line.rlike(r"[\[{]\z") & ~next_line.rlike(r"\A *[\]}]")
+        text = lines.withColumn("line", F.when(needs_comma, F.concat(line, F.lit(","))).otherwise(line))
+        self._publish(f"{name}.json", text.sortWithinPartitions("piece", "position").select(line).write.text)
 
     def read_document(self, name: str, schema: str) -> DataFrame:
         """The declared parts of ``<name>.json`` as one row."""
@@ -89,30 +94,24 @@ def _numbered(single_partition: DataFrame) -> DataFrame:
     return single_partition.withColumn("position", (F.monotonically_increasing_id() + 1).cast("int"))
 
 
-def _pieces(node: object, margin: str) -> Iterator[str | DataFrame]:
-    """The JSON text of a layout in order: literal text, and tables with one ``text`` per row."""
-    inner = f"{margin}  "
+def _lines(node: object, indent: str = "", label: str = "") -> Iterator[str | DataFrame]:
+    """The lines of a layout's JSON text, without their commas: literal ones, and tables with a ``line`` per row."""
+    inner = f"{indent}  "
+
+    def one_per_row(rows: DataFrame, text: Column) -> DataFrame:
+        return null_non_finite(rows).select("position", F.concat(F.lit(inner), text).alias("line"))
+
     if isinstance(node, Mapping):
-        yield "{"
-        for number, (key, value) in enumerate(node.items()):
-            yield f"{',' if number else ''}{inner}{json.dumps(key, ensure_ascii=False)}:"
-            yield from _pieces(value, inner)
-        yield f"{margin}}}"
+        yield f"{indent}{label}{{"
+        for key, value in node.items():
+            yield from _lines(value, inner, f"{json.dumps(str(key), ensure_ascii=False)}: ")
+        yield f"{indent}}}"
     elif isinstance(node, DataFrame):
-        record = F.struct(*(column for column in node.columns if column not in _POSITIONS))
-        yield from ("[", _listed(null_non_finite(node), _json(record), inner), f"{margin}]")
+        record = F.to_json(F.struct(*(name for name in node.columns if name not in _POSITIONS)), _KEEP_NULLS)
+        yield from (f"{indent}{label}[", one_per_row(node, record), f"{indent}]")
     elif isinstance(node, Entries):
-        numbered = _numbered(node.rows.repartition(1).sortWithinPartitions(node.key))
-        member = F.regexp_replace(_json(F.create_map(node.key, node.value)), r"\A\{|\}\z", "")
-        yield from ("{", _listed(null_non_finite(numbered), member, inner), f"{margin}}}")
+        by_key = _numbered(node.rows.repartition(1).sortWithinPartitions(node.key))
+        member = F.regexp_replace(F.to_json(F.create_map(node.key, node.value)), r"\A\{|\}\z", "")
+        yield from (f"{indent}{label}{{", one_per_row(by_key, member), f"{indent}}}")
     else:
-        yield json.dumps(node, ensure_ascii=False, allow_nan=False)
-
-
-def _json(value: Column) -> Column:
-    return F.to_json(value, {"ignoreNullFields": "false"})
-
-
-def _listed(rows: DataFrame, text: Column, margin: str) -> DataFrame:
-    separator = F.when(F.col("position") > 1, f",{margin}").otherwise(margin)
-    return rows.select("position", F.concat(separator, text).alias("text"))
+        yield f"{indent}{label}{json.dumps(node, ensure_ascii=False, allow_nan=False)}"

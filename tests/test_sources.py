@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import gzip
+import itertools
 import random
 from datetime import date
 from pathlib import Path
@@ -37,6 +38,16 @@ class TestDelimitedFiles:
             delimited.write_delimited(spark.createDataFrame(rows, schema), path)
         assert_rows(delimited.scan_csv(spark, path, schema), rows)
 
+    @pytest.mark.parametrize("split_size", ["128m", "50k"])
+    def test_every_mix_of_special_characters_survives(self, spark, settings, tmp_path, split_size):
+        settings({"spark.sql.files.maxPartitionBytes": split_size})
+        mixes = ("".join(mix) for size in range(1, 5) for mix in itertools.product('"\n\r\t\\ #\0a', repeat=size))
+        rows = [(mix, str(n), mix) for n, mix in enumerate(mixes)]
+        delimited.write_delimited(spark.createDataFrame(rows, ["a", "n", "b"]).coalesce(1), str(tmp_path), TAB)
+        assert _in_reading_order(spark, tmp_path) == rows
+        with open(next(tmp_path.glob("part-*")), newline="") as file:
+            assert list(map(tuple, csv.reader(file, delimiter="\t")))[1:] == rows
+
     def test_typed_columns_are_matched_by_name(self, spark, tmp_path):
         path = tmp_path / "table.csv"
         path.write_text("extra,n,id\nx,5,007\n")
@@ -58,6 +69,7 @@ class TestDelimitedFiles:
         ("texts", "quoting", "line_end"),
         [
             (["plain", 'a "quoted"\tword'], csv.QUOTE_MINIMAL, "\n"),
+            (["plain", "carriage\rreturn"], csv.QUOTE_ALL, "\n"),
             ([*AWKWARD_TEXT, "longer than a block\n" * 100], csv.QUOTE_MINIMAL, "\n"),
             (AWKWARD_TEXT, csv.QUOTE_ALL, "\r\n"),
         ],
