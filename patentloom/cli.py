@@ -18,6 +18,7 @@ from patentloom.plans import companies, countries, dashboard, tables
 from patentloom.session import build_session, size_shuffles
 from patentloom.sources import files
 from patentloom.sources.delimited import write_delimited
+from patentloom.sources.tables import DuplicateKeyError
 from patentloom.streaming.follow import LIVE_TABLES, follow
 from patentloom.warehouse import open_warehouse
 
@@ -128,8 +129,8 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _sanitize(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rewrite JSON reports as strict JSON."""
     if args.archive:
-        return sanitize.sanitize_reports(spark, args.reports, args.target).drop("strict_json")
-    return sanitize.sanitize_folder(spark, args.reports, args.target)
+        return sanitize.sanitize_reports(spark, args.reports, args.target or args.reports).drop("strict_json")
+    return sanitize.sanitize_folder(spark, args.reports, args.target or args.reports)
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -191,7 +192,8 @@ def build_parser() -> argparse.ArgumentParser:
     for sub in (run, report, datasets):
         sub.add_argument("--rivals", nargs=2, type=_assignment, metavar="PREFIX=NAME", help="two companies to compare")
 
-    strict = command(_sanitize, "reports", "target")
+    strict = command(_sanitize, "reports")
+    strict.add_argument("--target", help="folder to write to (default: the reports folder)")
     strict.add_argument("--archive", action="store_true", help="the reports folder holds report_files.parquet")
 
     live = command(_follow, "inbox", "target")
@@ -207,9 +209,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("patentloom").setLevel(logging.INFO)
     spark = build_session()
-    if inputs := getattr(args, "source", None) or getattr(args, "raw", None):
-        size_shuffles(spark, files.total_size(spark, inputs))
-    result = args.job(spark, args)
+    try:
+        if inputs := getattr(args, "source", None) or getattr(args, "raw", None):
+            size_shuffles(spark, files.total_size(spark, inputs))
+        result = args.job(spark, args)
+    except (FileNotFoundError, DuplicateKeyError) as problem:
+        raise SystemExit(f"patentloom: {problem}") from problem
     if args.output:
         write_delimited(result, f"{args.output}/result.csv")
     else:

@@ -47,6 +47,6 @@ def sanitize_reports(spark: SparkSession, archive: str, output: str | None = Non
 
 
 def sanitize_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """Write every readable JSON file of a folder to another as strict JSON."""
+    """Write every readable JSON file of a folder to ``output``, which may be the same, as strict JSON."""
     outcome = _rewrite(read_documents(spark, folder, "*.json"), output, F.array("file_name"))
     return outcome.select("file_name", "readable", "replaced")

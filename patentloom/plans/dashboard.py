@@ -23,121 +23,115 @@ from patentloom.sources.documents import read_documents
 class Dataset(NamedTuple):
     """Where a dataset's records are, and which of their fields it shows.
 
+    ``origin`` is a CSV file, ``<JSON file>#<dotted path>``, or one of the prepared tables below.
     ``label`` names a record and ``detail`` says more about it; ``values`` are its numbers. A record
     is dropped if it lacks its label or one of the first ``required`` values.
     """
 
     dataset: str
     origin: str
-    section: str | None
     values: Sequence[str]
     label: str = "year"
     detail: str | None = None
     required: int = 0
 
 
-_DATASET_SCHEMA = (
-    "dataset string, origin string, section string, values array<string>, label string, detail string, required int"
-)
-
-_HEADLINES = (
-    "total_patents",
-    "peak_year",
-    "peak_year_patents",
-    "latest_year",
-    "latest_year_patents",
-    "latest_rolling_5yr_avg",
-)
+_DATASET_SCHEMA = "dataset string, origin string, values array<string>, label string, detail string, required int"
 
 DATASETS = (
-    Dataset("headlines", "headlines", None, _HEADLINES, "origin"),
-    Dataset("trend", "trend", None, ["patents", "rolling_5yr_avg", "growth_pct"]),
-    Dataset("cpc_sections", "sections", "cpc_sections", ["patents"], "title", "cpc_section"),
-    Dataset("cpc_growth_by_decade", "sections", "cpc_growth_by_decade", ["patents"], "title", "cpc_section"),
-    Dataset("cpc_top_companies", "section_leaders", None, ["patents"], "company_name", "cpc_section_label"),
-    Dataset("top_companies_raw", "report.json", "top_companies", ["patents"], "name", required=1),
-    Dataset("top_inventors_raw", "report.json", "top_inventors", ["patents"], "name", required=1),
-    Dataset("top_countries", "report.json", "top_countries", ["patents"], "country", required=1),
+    Dataset("overall_figures", "headlines", ["total_patents", "peak_year", "peak_year_patents"], label="origin"),
+    Dataset("latest_figures", "headlines", ["latest_year_patents", "latest_rolling_5yr_avg"], label="latest_year"),
+    Dataset("trend", "trend", ["patents", "rolling_5yr_avg", "growth_pct"]),
+    Dataset("cpc_sections", "cpc_sections", ["patents"], label="title", detail="cpc_section"),
+    Dataset("cpc_growth_by_decade", "cpc_growth_by_decade", ["patents"], label="title", detail="cpc_section"),
+    Dataset("cpc_top_companies", "section_leaders", ["patents"], label="company_name", detail="cpc_section_label"),
+    Dataset("top_companies_raw", "report.json#top_companies", ["patents"], label="name", required=1),
+    Dataset("top_inventors_raw", "report.json#top_inventors", ["patents"], label="name", required=1),
+    Dataset("top_countries", "report.json#top_countries", ["patents"], label="country", required=1),
     Dataset(
         "inventor_company_pairs",
-        "report.json",
-        "inventor_company_pairs",
+        "report.json#inventor_company_pairs",
         ["shared_patents", "inventor_patents", "company_patents"],
-        "inventor_name",
-        "company_name",
+        label="inventor_name",
+        detail="company_name",
     ),
     Dataset(
-        "top_inventor_per_country", "report.json", "top_inventor_per_country", ["patents"], "inventor_name", "country"
+        "top_inventor_per_country",
+        "report.json#top_inventor_per_country",
+        ["patents"],
+        label="inventor_name",
+        detail="country",
     ),
     Dataset(
         "top_companies_weighted",
-        "weighted_report.json",
-        "weighted_companies_citations",
+        "weighted_report.json#weighted_companies_citations",
         ["avg_citations_per_patent"],
-        "name",
+        label="name",
         required=1,
     ),
     Dataset(
-        "top_inventors_weighted", "weighted_report.json", "weighted_inventors_hindex", ["h_index"], "name", required=1
+        "top_inventors_weighted",
+        "weighted_report.json#weighted_inventors_hindex",
+        ["h_index"],
+        label="name",
+        required=1,
     ),
-    *(
-        Dataset(section, "displacement_report.json", section, values)
-        for section, values in {
-            "diag_smartphones_vs_telephony": ["wireless_patents", "telephony_patents"],
-            "diag_ev_vs_combustion": ["ev_patents", "combustion_patents"],
-            "diag_ai_vs_software": ["ai_patents", "software_patents"],
-        }.items()
+    Dataset(
+        "smartphones_vs_telephony",
+        "displacement_report.json#diag_smartphones_vs_telephony",
+        ["wireless_patents", "telephony_patents"],
     ),
-    *(
-        Dataset(section, "geopolitical_report.json", section, values)
-        for section, values in {
-            "geo_us_vs_china_overall": ["us_patents", "cn_patents"],
-            "geo_korea_vs_japan_h01l": ["jp_h01l", "kr_h01l"],
-            "geo_trade_war_semiconductors": ["us_h01l", "cn_h01l", "kr_h01l", "tw_h01l", "jp_h01l"],
-        }.items()
+    Dataset("ev_vs_combustion", "displacement_report.json#diag_ev_vs_combustion", ["ev_patents", "combustion_patents"]),
+    Dataset("ai_vs_software", "displacement_report.json#diag_ai_vs_software", ["ai_patents", "software_patents"]),
+    Dataset("us_vs_china", "geopolitical_report.json#geo_us_vs_china_overall", ["us_patents", "cn_patents"]),
+    Dataset("korea_vs_japan", "geopolitical_report.json#geo_korea_vs_japan_h01l", ["jp_h01l", "kr_h01l"]),
+    Dataset(
+        "trade_war",
+        "geopolitical_report.json#geo_trade_war_semiconductors",
+        ["us_h01l", "cn_h01l", "kr_h01l", "tw_h01l", "jp_h01l"],
     ),
     Dataset(
-        "trend_streaming_vs_optical",
+        "streaming_vs_optical",
         "media_streaming_vs_optical.csv",
-        None,
         ["streaming_patents", "optical_disc_patents"],
         required=2,
     ),
     Dataset(
-        "trend_renewables_vs_fossil",
+        "renewables_vs_fossil",
         "energy_renewables_vs_fossil.csv",
-        None,
         ["total_renewable_patents", "fossil_extraction_patents"],
         required=2,
     ),
-    Dataset(
-        "trend_battery_vs_oil",
-        "energy_battery_vs_oil.csv",
-        None,
-        ["battery_patents", "oil_extraction_patents"],
-        required=2,
-    ),
-    Dataset("china_growth", "country_china_growth.csv", None, ["cn_patents"], required=1),
+    Dataset("battery_vs_oil", "energy_battery_vs_oil.csv", ["battery_patents", "oil_extraction_patents"], required=2),
+    Dataset("china_growth", "country_china_growth.csv", ["cn_patents"], required=1),
     Dataset(
         "innovation_efficiency",
         "country_innovation_efficiency.csv",
-        None,
         ["total_patents", "avg_citations_per_patent", "total_citations", "max_citations"],
-        "country",
-        "quadrant",
+        label="country",
+        detail="quadrant",
         required=2,
     ),
-    *(
-        Dataset(dataset, "predictive_report.json", *shown)
-        for dataset, shown in {
-            "predictive_method": ("methodology", ["forecast_to"], "model", "training_window"),
-            "predictive_ai_crossover": ("p1_ai_race", ["predicted_crossover_year"], "description"),
-            "predictive_ai_history": ("p1_ai_race.historical", ["us_ai_patents", "cn_ai_patents"]),
-            "predictive_ai_forecast": ("p1_ai_race.projection", ["us_projected", "cn_projected"]),
-            "predictive_energy_crossover": ("p2_energy_future", ["predicted_crossover_year"], "description"),
-            "predictive_energy_history": ("p2_energy_future.historical", ["fossil_patents", "total_renewable_patents"]),
-            "predictive_energy_forecast": ("p2_energy_future.projection", ["fossil_projected", "renewable_projected"]),
-        }.items()
+    Dataset("method", "predictive_report.json#methodology", ["forecast_to"], label="model", detail="training_window"),
+    Dataset("method_limitation", "predictive_report.json#methodology", [], label="limitation"),
+    Dataset("ai_crossover", "predictive_report.json#p1_ai_race", ["predicted_crossover_year"], label="description"),
+    Dataset("ai_history", "predictive_report.json#p1_ai_race.historical", ["us_ai_patents", "cn_ai_patents"]),
+    Dataset("ai_projection", "predictive_report.json#p1_ai_race.projection", ["us_projected", "cn_projected"]),
+    Dataset(
+        "energy_crossover",
+        "predictive_report.json#p2_energy_future",
+        ["predicted_crossover_year"],
+        label="description",
+    ),
+    Dataset(
+        "energy_history",
+        "predictive_report.json#p2_energy_future.historical",
+        ["fossil_patents", "total_renewable_patents"],
+    ),
+    Dataset(
+        "energy_projection",
+        "predictive_report.json#p2_energy_future.projection",
+        ["fossil_projected", "renewable_projected"],
     ),
 )
 
@@ -151,72 +145,67 @@ def dashboard_datasets(
     its numbers as ``series`` and ``value``. The range of years cuts the trend and its latest figures.
     """
     volumes = [f"{prefix}_patents" for prefix in rivals.prefixes]
-    datasets = [*DATASETS, Dataset("company_rivalry", f"company_{rivals.title}.csv", None, volumes, required=2)]
-    layout = constant_rows(spark, (dataset._asdict() for dataset in datasets), _DATASET_SCHEMA)
+    datasets = [*DATASETS, Dataset("company_rivalry", f"company_{rivals.title}.csv", volumes, required=2)]
+    layout = F.broadcast(constant_rows(spark, (dataset._asdict() for dataset in datasets), _DATASET_SCHEMA))
     documents = read_documents(spark, reports, "{*.json,cpc_top_companies.csv}")
     tables = [dataset.origin for dataset in datasets if dataset.origin.endswith(".csv")]
-    records = union_all(
-        [
-            _json_records(documents, layout),
-            *_prepared_records(documents.withColumns({"run_id": F.lit(0), "file_id": F.lit(0)}), start, end),
-            *(_csv_records(spark, reports, name) for name in tables if files.exists(spark, f"{reports}/{name}")),
-        ]
-    )
+    records = [
+        _json_records(documents, layout),
+        *_prepared_records(documents, start, end),
+        *(_csv_records(spark, reports, name) for name in tables if files.exists(spark, f"{reports}/{name}")),
+    ]
+    return _points(union_all(records).join(layout, "origin"))
 
-    def field(name: Column | str) -> Column:
-        return F.col("record")[name]
 
-    year = to_number(F.coalesce(field("year"), field("decade")), "int")
-    points = F.transform("values", lambda name: F.struct(name.alias("series"), to_number(field(name)).alias("value")))
+def _points(records: DataFrame) -> DataFrame:
+    """Pick and type the fields of each ``record``, a map of text, that its dataset names."""
+    record = F.col("record")
+    year = to_number(F.coalesce(record["year"], record["decade"]), "int")
+    label = F.when(F.col("label") == "year", year.cast("string")).otherwise(record[F.col("label")])
+    points = F.transform("values", lambda name: F.struct(name.alias("series"), to_number(record[name]).alias("value")))
     complete = F.forall(F.slice("points", 1, F.col("required")), lambda point: point["value"].isNotNull())
     return (
-        records.fillna({"section": ""})
-        .join(F.broadcast(layout.fillna({"section": ""})), ["origin", "section"])
-        .withColumns(
-            {
-                "label": F.when(F.col("label") == "year", year.cast("string")).otherwise(field(F.col("label"))),
-                "detail": field(F.col("detail")),
-                "year": year,
-                "points": points,
-            }
-        )
+        records.withColumns({"label": label, "detail": record[F.col("detail")], "year": year, "points": points})
         .where(F.col("label").isNotNull() & complete)
-        .select("dataset", F.col("position").cast("int"), "label", "detail", "year", F.inline("points"))
+        .select("dataset", F.col("position").cast("int"), "label", "detail", "year", F.inline_outer("points"))
     )
 
 
 def _json_records(documents: DataFrame, layout: DataFrame) -> DataFrame:
-    strict = documents.select(F.col("file_name").alias("origin"), strict_text(F.col("content")).alias("content"))
-    section = F.call_function("get_json_object", F.col("content"), F.concat(F.lit("$."), F.col("section")))
+    wanted = layout.select("origin", F.substring_index("origin", "#", 1).alias("file_name")).distinct()
+    section = F.expr("get_json_object(content, '$.' || substring_index(origin, '#', -1))")
     as_list = F.when(section.startswith("{"), F.concat(F.lit("["), section, F.lit("]"))).otherwise(section)
     return (
-        strict.where(is_strict_document(F.col("content")))
-        .join(F.broadcast(layout), "origin")
-        .select("origin", "section", F.posexplode(F.from_json(as_list, "array<map<string, string>>")))
-        .select("origin", "section", (F.col("pos") + 1).alias("position"), F.col("col").alias("record"))
+        documents.withColumn("content", strict_text(F.col("content")))
+        .where(is_strict_document(F.col("content")))
+        .join(wanted, "file_name")
+        .select("origin", F.posexplode(F.from_json(as_list, "array<map<string, string>>")).alias("index", "record"))
+        .select("origin", (F.col("index") + 1).alias("position"), "record")
     )
 
 
-def _as_records(rows: DataFrame, origin: str) -> DataFrame:
-    if "position" not in rows.columns:
-        rows = rows.coalesce(1).withColumn("position", F.monotonically_increasing_id() + 1)
-    rows = rows.withColumn("origin", F.lit(origin))
-    record = F.from_json(F.to_json(F.struct("*")), "map<string, string>").alias("record")
-    return rows.select(*(name for name in ("origin", "section", "position") if name in rows.columns), record)
-
-
 def _csv_records(spark: SparkSession, reports: str, file_name: str) -> DataFrame:
     table = spark.read.options(**dialect(COMMA)).csv(f"{reports}/{file_name}")
-    return _as_records(table.withColumns({name: null_if_missing(name) for name in table.columns}), file_name)
+    return _as_records(table.withColumns({name: null_if_missing(name) for name in table.columns}), F.lit(file_name))
 
 
 def _prepared_records(documents: DataFrame, start: Bound, end: Bound) -> list[DataFrame]:
-    """The datasets that need more than a lookup: year ranges, fallbacks between reports, section titles."""
+    """The origins that take more than a lookup: year ranges, the fallback between reports, section titles."""
+    one_run = documents.withColumns({"run_id": F.lit(0), "file_id": F.lit(0)})
     code = F.col("cpc_section")
     title = F.when(code == "", "Unknown").otherwise(section_label_or_code(code, SECTION_TITLES))
     return [
-        _as_records(archive.headlines(documents, start, end), "headlines"),
-        _as_records(archive.stored_trend(documents, start, end), "trend"),
-        _as_records(archive.technology_sections(documents).withColumn("title", title), "sections"),
-        _as_records(archive.section_leaders(documents), "section_leaders"),
+        _as_records(archive.headlines(one_run, start, end), F.lit("headlines")),
+        _as_records(archive.stored_trend(one_run, start, end).orderBy("year"), F.lit("trend")),
+        _as_records(archive.technology_sections(one_run).withColumn("title", title), F.col("section")),
+        _as_records(archive.section_leaders(one_run), F.lit("section_leaders")),
     ]
+
+
+def _as_records(one_report: DataFrame, origin: Column) -> DataFrame:
+    """A table out of a single report as maps of text, numbered in row order unless it has a ``position``."""
+    rows = one_report.withColumn("origin", origin)
+    if "position" not in rows.columns:
+        rows = rows.coalesce(1).withColumn("position", F.monotonically_increasing_id() + 1)
+    record = F.from_json(F.to_json(F.struct("*")), "map<string, string>")
+    return rows.select("origin", "position", record.alias("record"))

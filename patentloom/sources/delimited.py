@@ -10,11 +10,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from patentloom.sources.scratch import materialize
+from patentloom.sources import stitching
 
 logger = logging.getLogger(__name__)
 
@@ -24,12 +24,6 @@ COMMA = ","
 # Quotes are escaped by doubling. Without the second option Spark takes a NUL character for an escape.
 QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
-# A sort key that puts records in reading order, taking parts in the order of their names.
-RECORD_ORDER = "record_order"
-
-# Spark's ``from_csv`` always takes this character for the end of a record.
-_FROM_CSV_LINE_END = "\uffff"
-
 
 def dialect(separator: str) -> dict[str, str]:
     """Reader and writer options of the format."""
@@ -67,25 +61,19 @@ def scan_text(spark: SparkSession, path: str, separator: str) -> DataFrame:
 
     def scan(multiline: bool) -> DataFrame:
         records = spark.read.options(**dialect(separator)).csv(path, schema, multiLine=multiline, enforceSchema=False)
-        return records.withColumn(RECORD_ORDER, _reading_order())
+        return records.select("*", stitching.reading_order())
 
     if not _needs_splitting(spark, path):
         return scan(multiline=True)
-    lines = spark.read.text(path, lineSep="\n").select("value", _reading_order().alias(RECORD_ORDER))
-    line = F.col("value")
-    has_inner_return = line.contains("\r") & line.rlike(r"\r(?!\z)")
-    if lines.where(_ends_in_quotes(line, separator) | has_inner_return).isEmpty():
+    lines = stitching.read_lines(spark, path)
+    if not stitching.has_line_breaks_in_fields(lines, separator):
         return scan(multiline=False)
-    records = _stitch(lines, separator)
+    records = stitching.stitch(lines, separator)
     if records is None:
         logger.warning("%s is too irregular to split safely, so each file is read by a single task", path)
         return scan(multiline=True)
-    fields = F.from_csv("value", schema.toDDL(), {"sep": separator, **QUOTING})
-    return records.select(F.inline(F.array(fields)), RECORD_ORDER)
-
-
-def _reading_order() -> Column:
-    return F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    fields = F.from_csv("text", schema.toDDL(), {"sep": separator, **QUOTING})
+    return records.select(F.inline(F.array(fields)), stitching.RECORD_ORDER)
 
 
 def _needs_splitting(spark: SparkSession, path: str) -> bool:
@@ -96,52 +84,6 @@ def _needs_splitting(spark: SparkSession, path: str) -> bool:
     return largest is not None and largest > max(split_size, 2 * total / spark.sparkContext.defaultParallelism)
 
 
-def _ends_in_quotes(line: Column, separator: str) -> Column:
-    """True if a line that starts a record stops inside a quoted field."""
-    opened = '"(?:[^"]++|"")*+'
-    field = f'(?:{opened}"|(?!"))[^{separator}]*+'
-    return line.contains('"') & line.rlike(rf"\A(?:{field}{separator})*+{opened}\z")
-
-
-def _stitch(lines: DataFrame, separator: str) -> DataFrame | None:
-    """Lines joined into records, without headers; None if counting quotes cannot find the records.
-
-    A record that spans lines starts and ends on a line with an odd number of quotes, a *mark*. Each
-    block of a file counts its own marks, and adds those of the blocks before it.
-    """
-    text, is_mark, marks = F.col("value"), F.col("is_mark"), F.col("marks")
-    block = ["file_name", "file_block_start"]
-    flagged = lines.select("*", f"{RECORD_ORDER}.*", (F.regexp_count(text, F.lit('"')) % 2).alias("is_mark"))
-    earlier_blocks = F.sum(F.sum(is_mark)).over(Window.partitionBy("file_name").orderBy(*block)) - F.sum(is_mark)
-    in_block = Window.partitionBy(*block).orderBy("row")
-    numbered = materialize(
-        flagged.join(flagged.groupBy(*block).agg(earlier_blocks.alias("carried")), block).select(
-            RECORD_ORDER,
-            text,
-            is_mark,
-            (F.col("carried") + F.sum(is_mark).over(in_block)).alias("marks"),
-            ((F.col("file_block_start") == 0) & (F.row_number().over(in_block) == 1)).alias("is_header"),
-        )
-    )
-
-    continued = F.when((marks - is_mark) % 2 == 1, F.concat(F.lit('"'), text)).otherwise(text)
-    miscounted = _ends_in_quotes(continued, separator) != (marks % 2 == 1)
-    unsafe = numbered.where(miscounted | text.contains(_FROM_CSV_LINE_END))
-    headers = numbered.where("is_header").select(text).distinct().limit(2).collect()
-    if len(headers) != 1 or not headers[0].value.strip() or not unsafe.isEmpty():
-        return None
-
-    body, is_whole = numbered.where(~F.col("is_header")), (is_mark == 0) & (marks % 2 == 0)
-    pieces = F.array_sort(F.collect_list(F.struct(RECORD_ORDER, text)))
-    joined = (
-        body.where(~is_whole)
-        .groupBy(f"{RECORD_ORDER}.file_name", F.ceil(marks / 2))
-        .agg(F.min(RECORD_ORDER).alias(RECORD_ORDER), F.array_join(pieces["value"], "\n").alias("value"))
-    )
-    records = body.where(is_whole).unionByName(joined, allowMissingColumns=True)
-    return records.select(RECORD_ORDER, F.regexp_replace(text, r"\r\z", "").alias("value")).where(text != "")
-
-
 def scan_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A CSV table with declared types. Columns are matched by name, and a bad value is an error."""
     declared = {field.name: field for field in T.StructType.fromDDL(schema)}

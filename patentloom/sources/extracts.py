@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from patentloom.functions.text import MISSING_MARKERS
 from patentloom.operators.records import clean_records, constant_rows, last_record
 from patentloom.sources import files
-from patentloom.sources.delimited import RECORD_ORDER, TAB, require_columns, scan_csv, scan_text
+from patentloom.sources.delimited import TAB, require_columns, scan_csv, scan_text
+from patentloom.sources.stitching import RECORD_ORDER
 
 # A record's place in its extract. Where ids repeat, the first record counts.
 LINE_NO = "line_no"

@@ -31,6 +31,8 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 def total_size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files under a folder."""
     system, location = locate(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(f"{path} does not exist")
     return system.getContentSummary(location).getLength()
 
 

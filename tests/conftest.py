@@ -30,20 +30,19 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture
 def settings(spark):
-    """Change session settings for one test."""
+    """Change session settings for one test; None unsets one."""
     earlier = {}
 
-    def change(values: dict[str, str]) -> None:
+    def change(values: dict[str, str | None]) -> None:
         for key, value in values.items():
             earlier.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
     yield change
-    for key, value in earlier.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    change(earlier)
 
 
 @pytest.fixture(scope="session")

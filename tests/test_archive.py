@@ -170,7 +170,7 @@ def test_file_names_cannot_leave_the_output_folder(spark, tmp_path):
 def test_sanitizing_again_replaces_nothing(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a b+é.json").write_text('{"name": "é NaN", "x": [NaN, -Infinity]}', encoding="utf-8")
-    first, second = str(tmp_path / "first pass"), str(tmp_path / "second")
-    assert_rows(sanitize_folder(spark, str(tmp_path / "in"), first), [("a b+é.json", True, 2)])
-    assert_rows(sanitize_folder(spark, first, second), [("a b+é.json", True, 0)])
-    assert (tmp_path / "second" / "a b+é.json").read_text(encoding="utf-8") == '{"name": "é NaN", "x": [null, null]}'
+    folder, copy = str(tmp_path / "in"), tmp_path / "second pass"
+    assert_rows(sanitize_folder(spark, folder, folder), [("a b+é.json", True, 2)])
+    assert_rows(sanitize_folder(spark, folder, str(copy)), [("a b+é.json", True, 0)])
+    assert (copy / "a b+é.json").read_text(encoding="utf-8") == '{"name": "é NaN", "x": [null, null]}'

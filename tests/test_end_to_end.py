@@ -6,6 +6,7 @@ import pytest
 
 from patentloom import cli, sample_corpus
 from patentloom.jobs import end_to_end, reports
+from patentloom.session import size_shuffles
 from patentloom.statements import statement
 from tests.corpus import messy_records, write_corpus
 from tests.support import assert_matches_sql
@@ -69,5 +70,33 @@ def test_an_analysis_takes_parameters_and_writes_csv(messy, tmp_path, command):
     assert [line.split(",")[0] for line in lines] == ["position", "1", "2"]
 
 
+def test_the_steps_of_a_run_work_one_by_one(spark, tmp_path, command):
+    raw = write_corpus(tmp_path / "raw", text=True, titles=[("1", "old")], citations=[("2", "1")])
+    paths = ["--raw", raw, "--workspace", tmp_path]
+    assert "staged_rows" in command("clean", *paths)
+    assert command("load", *paths) == command("load", "--direct", *paths)
+    assert "citation_count" in command("refresh", "citations", *paths)
+    (tmp_path / "titles_1.tsv").write_text("patent_id\tpatent_type\tpatent_date\tpatent_title\n1\t\t\tcorrected\n")
+    assert "updated" in command("merge-titles", "--deliveries", tmp_path, "--workspace", tmp_path)
+    assert "corrected" in command("analyze", "most_cited_patents", "--source", tmp_path / "warehouse")
+
+
+def test_shuffles_are_sized_by_the_input_unless_the_user_has_chosen(spark, settings):
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    settings({setting: None})
+    size_shuffles(spark, 2**40)
+    assert spark.conf.get(setting, None) is None
+    settings({"spark.sql.shuffle.partitions": None})
+    size_shuffles(spark, 2**40)
+    assert spark.conf.get(setting) == "4096"
+
+
+def test_absent_input_is_reported_in_one_line(tmp_path, command):
+    with pytest.raises(SystemExit, match="nowhere does not exist"):
+        command("analyze", "top_companies", "--source", tmp_path / "nowhere")
+    with pytest.raises(SystemExit, match="has no extract"):
+        command("analyze", "top_companies", "--source", tmp_path)
+
+
 def test_sql_from_the_command_line(messy, command):
     assert "Twin" in command("sql", "SELECT name FROM companies", "--source", messy)

@@ -13,6 +13,7 @@ import pytest
 from patentloom.functions.text import MISSING_MARKERS
 from patentloom.operators import graph
 from patentloom.plans import networks
+from patentloom.sources.scratch import Scratch
 from tests.corpus import write_corpus
 from tests.support import assert_rows
 
@@ -87,6 +88,21 @@ def test_shortest_hops_equal_brute_force(spark):
     assert_rows(reached, _exact_hops(edges, origins))
 
 
+def test_iterations_survive_losing_every_cached_block_and_shuffle_file(spark, monkeypatch):
+    environment, write = spark._jvm.org.apache.spark.SparkEnv.get(), Scratch.materialize
+
+    def lose_the_executor_and_write(scratch, rows):
+        for cached in spark._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cached, True)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        return write(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "materialize", lose_the_executor_and_write)
+    edges = _tangle(seed=3)
+    reached = graph.shortest_hops(spark.createDataFrame(edges, EDGES), spark.createDataFrame([("120",)], ["node"]))
+    assert_rows(reached, _exact_hops(edges, ["120"]))
+
+
 def test_reach_follows_citations_backwards(spark, tmp_path):
     folder = write_corpus(
         tmp_path,

@@ -139,7 +139,7 @@ class TestDashboard:
         report = _strict(tmp_path / "report.json")
         trend = [(str(row["year"]), row["patents"]) for row in report["yearly_trends"] if 2000 <= row["year"] <= 2015]
         assert shown("trend", "patents") == trend
-        assert shown("headlines", "latest_year_patents") == [("headlines", trend[-1][1])]
+        assert shown("latest_figures", "latest_year_patents") == trend[-1:]
         assert shown("top_companies_raw", "patents") == [tuple(row.values()) for row in report["top_companies"]]
         assert shown("cpc_sections", "patents")[0][0] == "Electricity"
 
