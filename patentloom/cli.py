@@ -213,7 +213,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         if inputs := getattr(args, "source", None) or getattr(args, "raw", None):
             size_shuffles(spark, files.total_size(spark, inputs))
         result = args.job(spark, args)
-    except (FileNotFoundError, DuplicateKeyError) as problem:
+    except (FileNotFoundError, DuplicateKeyError, files.UnfinishedWriteError) as problem:
         raise SystemExit(f"patentloom: {problem}") from problem
     if args.output:
         write_delimited(result, f"{args.output}/result.csv")

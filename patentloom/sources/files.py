@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class UnfinishedWriteError(RuntimeError):
+    """A table is still being rewritten, or its last rewrite was interrupted."""
+
+
 def _hadoop(spark: SparkSession, name: str) -> JavaObject:
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
 
@@ -59,3 +66,18 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     options[0] = rename.OVERWRITE
     context = _hadoop(spark, "FileContext").getFileContext(system.getUri(), system.getConf())
     context.rename(origin, destination, options)
+
+
+@contextmanager
+def rewriting(spark: SparkSession, path: str) -> Iterator[None]:
+    """Put a marker file beside the path, and take it away again only if the block completes."""
+    system, marker = locate(spark, f"{path}.unfinished")
+    system.create(marker).close()
+    yield
+    system.delete(marker, False)
+
+
+def require_finished(spark: SparkSession, path: str) -> None:
+    """Raise :class:`UnfinishedWriteError` rather than let half a table pass for a whole one."""
+    if exists(spark, f"{path}.unfinished"):
+        raise UnfinishedWriteError(f"{path} has not been written to the end; run the job that writes it again")

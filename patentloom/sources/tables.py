@@ -75,13 +75,17 @@ class StoredTable:
         """Whether the table has been created."""
         return files.exists(self.spark, self.path)
 
-    def create(self) -> None:
-        """Make the table exist and be empty."""
-        self.replace(constant_rows(self.spark, [], self.table.schema))
+    def create(self, *batches: DataFrame) -> None:
+        """Start the table over, empty, and append any batches. Until all are in, it cannot be read."""
+        with files.rewriting(self.spark, self.path):
+            self._write(constant_rows(self.spark, [], self.table.schema), self.path, "overwrite")
+            for rows in batches:
+                self.append(rows)
 
     def replace(self, rows: DataFrame) -> None:
         """Make the table hold exactly these rows, creating it if it is absent."""
-        self._write(rows, self.path, "overwrite")
+        with files.rewriting(self.spark, self.path):
+            self._write(rows, self.path, "overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name."""
@@ -102,11 +106,14 @@ class StoredTable:
         if not batches:
             return self.loaded(keys)
         changes = self._matching(self._scan_batches(batches), keys)
-        untouched = self.loaded(keys).join(changes, list(self.table.key), "left_anti")
-        return untouched.unionByName(self._latest(changes).where(self.table.present))
+        current = self._latest(changes).where(self.table.present)
+        if not self.loaded().inputFiles():
+            return self.table.conform(current)
+        return self.loaded(keys).join(changes, list(self.table.key), "left_anti").unionByName(current)
 
     def loaded(self, keys: DataFrame | None = None) -> DataFrame:
         """The rows as last loaded, before any upsert."""
+        files.require_finished(self.spark, self.path)
         return self._matching(self.spark.read.schema(self.table.schema).parquet(self.path), keys)
 
     def upserted(self) -> DataFrame:

@@ -8,11 +8,15 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from patentloom.jobs import etl
 from patentloom.jobs.titles import merge_title_files
 from patentloom.jobs.workspace import Workspace
+from patentloom.plans.volume import total_patents
 from patentloom.sources.deliveries import scan_title_files
+from patentloom.sources.files import UnfinishedWriteError
 from patentloom.sources.tables import DuplicateKeyError
 from patentloom.statements import statement
 from patentloom.warehouse import schema
@@ -65,6 +69,19 @@ def test_absent_staged_tables_are_skipped_and_repeated_keys_fail(spark, workspac
     assert_rows(workspace.stored(schema.COMPANIES).read(), [("007", "NA")])
 
 
+def test_an_interrupted_load_is_refused_until_it_is_run_again(spark, workspace, tmp_path):
+    header = "patent_id,title,abstract,filing_date,year\n"
+    _stage(workspace, schema.PATENTS, f"{header}1,t,a,2001-01-01,not a year\n")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        etl.load_warehouse(spark, tmp_path, workspace.root)
+    with pytest.raises(UnfinishedWriteError):
+        total_patents(spark, workspace.warehouse)
+
+    _stage(workspace, schema.PATENTS, f"{header}1,t,a,2001-01-01,2001\n")
+    etl.load_warehouse(spark, tmp_path, workspace.root)
+    assert_rows(total_patents(spark, workspace.warehouse), [(1,)])
+
+
 def test_a_refresh_replaces_only_its_own_table(spark, raw, messy, workspace, tmp_path):
     older = write_corpus(tmp_path / "older", classes=[("old", "A", "A01B", "inventional")])
     etl.refresh_cpc(spark, older, workspace.root)
