@@ -1,23 +1,72 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+``how`` is an inner, left, left semi or left anti join. Neither input is hinted: one that Spark
+measures to be small enough is broadcast, and any other is shuffled.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_LOOKUP_KEY = "_lookup_key"
+from patentloom.sources.scratch import materialize
+
+ROWS_PER_LANE = 1_000_000
+
+# With fewer partitions than this, waiting for a hot one is cheaper than a pass to find the hot keys.
+MIN_PARTITIONS_TO_SALT = 100
+
+# Beyond this many partitions Spark averages their sizes, which hides a hot one unless told otherwise.
+_MAX_EXACTLY_MEASURED_PARTITIONS = 2000
+
+_MAX_BROADCAST_KEYS = 1_000_000
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join on a text key in a way that lets adaptive execution spread a hot key over many tasks.
+    """Join on a text key, spreading the rows of a hot key over many tasks.
 
-    Spark splits a skewed join only if both inputs come straight from a shuffle and nothing after
-    it relies on the join's partitioning. A lookup table that was just aggregated by the same key
-    silently breaks that. Joining on a copy of the key gives both sides a shuffle of their own.
-    No side is hinted: one that Spark measures to be small enough is still broadcast.
+    Adaptive execution does that for free, but only if both inputs come straight from a shuffle and
+    nothing after the join relies on its partitioning. A lookup table that was just aggregated by the
+    same key silently breaks that, so the join is on a copy of the key. In a session that would not
+    notice a hot key anyway, the join is salted instead.
     """
-    same_key = F.concat(key) == F.concat(_LOOKUP_KEY)
-    return rows.join(lookup.withColumnRenamed(key, _LOOKUP_KEY), same_key, how).drop(_LOOKUP_KEY)
+    if _overlooks_hot_keys(rows.sparkSession):
+        return salted_join(rows, lookup, key, how)
+    same_key = F.concat(key) == F.concat("_lookup_key")
+    return rows.join(lookup.withColumnRenamed(key, "_lookup_key"), same_key, how).drop("_lookup_key")
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join with each hot key's rows dealt out over lanes, and its lookup rows copied to every lane.
+
+    The hot keys are counted now, which takes one more pass over ``rows``.
+    """
+    lanes = F.ceil(F.count("*") / ROWS_PER_LANE).alias("_lanes")
+    hot = materialize(rows.groupBy(F.col(key).alias("_hot_key")).agg(lanes).where(F.col("_lanes") > 1))
+    if hot.count() <= _MAX_BROADCAST_KEYS:
+        hot = F.broadcast(hot)
+
+    def with_lane(side: DataFrame, lane: Column) -> DataFrame:
+        is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
+        return side.join(hot, is_hot, "left").select(*side.columns, lane.alias("_lane"))
+
+    count = F.coalesce("_lanes", F.lit(1))
+    dealt = with_lane(rows, F.pmod(F.xxhash64(*rows.columns), count))
+    copied = with_lane(lookup, F.explode(F.sequence(F.lit(0), count - 1)))
+    joined = dealt.join(copied, [key, "_lane"], how).drop("_lane")
+    return joined.select(*dict.fromkeys(rows.columns + joined.columns))
+
+
+def _overlooks_hot_keys(spark: SparkSession) -> bool:
+    setting = spark.conf.get
+    initial = setting("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(initial or setting("spark.sql.shuffle.partitions"))
+    if partitions < MIN_PARTITIONS_TO_SALT:
+        return False
+    if any(setting(f"spark.sql.{switch}.enabled").lower() != "true" for switch in ("adaptive", "adaptive.skewJoin")):
+        return True
+    measures_skew = float(setting("spark.shuffle.accurateBlockSkewedFactor", "-1")) > 0
+    return partitions > _MAX_EXACTLY_MEASURED_PARTITIONS and not measures_skew
 
 
 def row_total(rows: DataFrame) -> Column:

@@ -15,7 +15,8 @@ Result = TypeVar("Result")
 # These only affect speed: every result is the same in a session without them.
 SETTINGS = {
     "spark.ui.enabled": "false",
-    # Split hot keys in every join, and hash instead of sorting where all partitions are measured to be small.
+    # Notice and split hot keys in every join, and hash instead of sorting where all partitions are small.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Ids compress well, so even a small shuffle has rows enough for several cores.

@@ -8,8 +8,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from patentloom.operators import aggregates, impact, ranking, records
-from patentloom.operators.joins import lookup_join
+from patentloom.operators import aggregates, impact, joins, ranking, records
 from tests.support import assert_rows, rows_of
 
 
@@ -24,11 +23,16 @@ def test_clean_records(spark):
     assert_rows(records.clean_records(rows, ["id"], ["name"]), [("1", None), (" ", "x")])
 
 
+@pytest.mark.parametrize("join", [joins.lookup_join, joins.salted_join])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_join_equals_a_plain_join(spark, how):
-    rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4), ("", 5)], "key string, x int")
-    lookup = spark.createDataFrame([("a", 10), ("c", 30), (None, 40), ("", 50)], "key string, y int")
-    assert rows_of(lookup_join(rows, lookup, "key", how)) == rows_of(rows.join(lookup, "key", how))
+def test_balanced_joins_equal_a_plain_join(spark, monkeypatch, join, how):
+    monkeypatch.setattr(joins, "ROWS_PER_LANE", 2)
+    keys = ["a"] * 9 + ["unmatched"] * 5 + [None] * 5 + ["", "b"]
+    rows = spark.createDataFrame([*enumerate(keys), (0, "a")], "x int, key string")
+    lookup = spark.createDataFrame([("a", 10), ("a", 11), ("c", 30), (None, 40), ("", 50)], "key string, y int")
+    joined = join(rows, lookup, "key", how)
+    assert joined.columns[:2] == rows.columns
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key", how).select(joined.columns))
 
 
 def test_ranks_keep_ties_and_limits_cut_them(spark):

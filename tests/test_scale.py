@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patentloom.operators import joins
 from patentloom.plans import citations, countries, leaderboards, rivalries, volume
 from patentloom.session import run_together
 from patentloom.statements import statement
@@ -40,9 +41,9 @@ def test_no_analysis_uses_python_or_a_cross_join_or_forces_a_large_broadcast(spa
         assert "BroadcastExchange" not in plan or name == "most_cited_patents", name
 
 
-@pytest.mark.parametrize("hot", ["patent", "inventor"])
-def test_a_key_with_a_third_of_the_rows_is_split(spark, settings, tmp_path, hot):
-    settings(AS_IF_LARGE)
+@pytest.mark.parametrize(("hot", "partitions"), [("patent", "8"), ("inventor", "8"), ("patent", "2500")])
+def test_a_key_with_a_third_of_the_rows_is_split(spark, settings, tmp_path, hot, partitions):
+    settings({**AS_IF_LARGE, "spark.sql.shuffle.partitions": partitions})
 
     def key(kind: str, n: int) -> str:
         return "hot" if kind == hot and n % 3 == 0 else f"{kind}{n * 7919}"
@@ -59,6 +60,24 @@ def test_a_key_with_a_third_of_the_rows_is_split(spark, settings, tmp_path, hot)
     assert re.search(rf"Join\(skew=true\) \[concat\({hot}_id", _plan(totals))
 
 
+def test_a_hot_key_is_salted_where_spark_would_not_split_it(spark, settings, monkeypatch):
+    settings({**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "100"})
+    monkeypatch.setattr(joins, "ROWS_PER_LANE", 200)
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 'hot', string(id)) AS key", "id")
+    joined = joins.lookup_join(rows, rows.groupBy("key").count(), "key")
+    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 30_000 and max(per_task) < 1_500
+    assert not re.search(r"hashpartitioning\(coalesce\(key", _plan(joined))
+
+
+def test_salting_changes_no_result(spark, settings, monkeypatch, messy):
+    settings({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    monkeypatch.setattr(joins, "MIN_PARTITIONS_TO_SALT", 1)
+    monkeypatch.setattr(joins, "ROWS_PER_LANE", 5)
+    for name in ("flat_links", "country_china_growth", "weighted_companies_normalized"):
+        assert_matches_sql(ANALYSES[name](spark, messy), messy, statement(name))
+
+
 def test_scans_read_only_the_columns_and_classes_that_are_needed(spark, settings, messy):
     settings({"spark.sql.maxMetadataStringLength": "5000"})
     assert not re.search("patent_title|abstract", _plan(volume.growth_rate(spark, messy)))
