@@ -16,9 +16,9 @@ from patentloom import plans
 from patentloom.jobs import end_to_end, etl, sanitize, titles
 from patentloom.plans import companies, countries, dashboard, tables
 from patentloom.session import build_session, size_shuffles
-from patentloom.sources import files
 from patentloom.sources.delimited import write_delimited
 from patentloom.sources.tables import DuplicateKeyError
+from patentloom.storage import files
 from patentloom.streaming.follow import LIVE_TABLES, follow
 from patentloom.warehouse import open_warehouse
 

@@ -16,7 +16,7 @@ from patentloom.plans import citations, companies, countries, forecasts, leaderb
 from patentloom.plans.tables import flat_links_preview
 from patentloom.session import run_together
 from patentloom.sources.reports import Entries, Output, ReportFolder, open_reports
-from patentloom.sources.scratch import materialize
+from patentloom.storage.scratch import materialize
 from patentloom.warehouse import Source, Warehouse, open_warehouse
 
 Analysis = Callable[[SparkSession, Source], DataFrame]

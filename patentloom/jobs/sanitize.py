@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from patentloom.functions.strict_json import count_non_finite, is_strict_document, strict_text
 from patentloom.plans.archive import read_archive
 from patentloom.sources.documents import read_documents, write_documents
-from patentloom.sources.scratch import materialize, new_folder
+from patentloom.storage.scratch import materialize, new_folder
 
 logger = logging.getLogger(__name__)
 

@@ -9,7 +9,7 @@ from patentloom.functions.labels import bucket_label
 from patentloom.jobs.workspace import Root, Workspace
 from patentloom.operators.records import last_record
 from patentloom.sources.deliveries import read_deliveries
-from patentloom.sources.scratch import Scratch
+from patentloom.storage.scratch import Scratch
 from patentloom.warehouse.schema import NO_ABSTRACT, NO_TITLE, PATENTS
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from patentloom.operators.joins import lookup_join
 from patentloom.operators.records import union_all
-from patentloom.sources.scratch import Scratch, materialize
+from patentloom.storage.scratch import Scratch, materialize
 
 
 @contextmanager

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patentloom.sources.scratch import materialize
+from patentloom.storage.scratch import materialize
 
 ROWS_PER_LANE = 1_000_000
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.sources.scratch import materialize
+from patentloom.storage.scratch import materialize
 
 BUCKETS = 2**19
 

@@ -12,7 +12,7 @@ from patentloom.operators.joins import lookup_join
 from patentloom.operators.ranking import rank_top, top_k
 from patentloom.operators.records import union_all
 from patentloom.plans.leaderboards import top_inventors
-from patentloom.sources.scratch import materialize
+from patentloom.storage.scratch import materialize
 from patentloom.warehouse import Source, Warehouse, open_warehouse
 
 

@@ -15,9 +15,9 @@ from patentloom.operators.records import constant_rows, union_all
 from patentloom.operators.series import Bound
 from patentloom.plans import archive
 from patentloom.plans.companies import IBM_VS_SAMSUNG, Rivals
-from patentloom.sources import files
 from patentloom.sources.delimited import COMMA, dialect
 from patentloom.sources.documents import read_documents
+from patentloom.storage import files
 
 
 class Dataset(NamedTuple):

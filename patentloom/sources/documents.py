@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from patentloom.functions.strict_json import is_strict_document, strict_text
 from patentloom.functions.text import null_if_missing, to_number
-from patentloom.sources import files
 from patentloom.sources.delimited import QUOTING
+from patentloom.storage import files
 
 # Field names and their Spark types, in order.
 Fields = Mapping[str, str]

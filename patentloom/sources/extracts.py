@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Hashable, Sequence
 from dataclasses import dataclass
 from os import PathLike, fspath
 from threading import Lock
@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from patentloom.functions.text import MISSING_MARKERS
 from patentloom.operators.records import clean_records, constant_rows, last_record
-from patentloom.sources import files
 from patentloom.sources.delimited import TAB, require_columns, scan_csv, scan_text
 from patentloom.sources.stitching import RECORD_ORDER
+from patentloom.storage import files
 
 # A record's place in its extract. Where ids repeat, the first record counts.
 LINE_NO = "line_no"
@@ -69,8 +69,8 @@ class ExtractFolder:
         self.spark = spark
         self.folder = folder
         self.missing_markers = missing_markers
-        self._text_scans: dict[str, DataFrame] = {}
-        self._locks: dict[str, Lock] = {}
+        self._scans: dict[Hashable, DataFrame] = {}
+        self._locks: dict[Hashable, Lock] = {}
 
     def path(self, extract: Extract) -> str | None:
         """Where the extract is, or None if it is absent."""
@@ -84,7 +84,7 @@ class ExtractFolder:
             raise FileNotFoundError(f"{self.folder} has no extract {extract.name}")
         if path.endswith(".parquet"):
             return self.spark.read.schema(extract.schema).parquet(path)
-        records = self._text_scan(path)
+        records = self._once(path, lambda: scan_text(self.spark, path, TAB))
         require_columns(path, records.columns, extract.columns)
         if not extract.ordered:
             return records.select(*extract.columns)
@@ -93,14 +93,14 @@ class ExtractFolder:
 
     def records(self, extract: Extract) -> DataFrame:
         """The records that have every required field, with other missing values as null."""
-        return extract.clean(self.raw(extract), self.missing_markers)
-
-    def _text_scan(self, path: str) -> DataFrame:
-        """Opening a large file takes a pass over it, so tables that are built side by side share one scan."""
-        with self._locks.setdefault(path, Lock()):
-            if path not in self._text_scans:
-                self._text_scans[path] = scan_text(self.spark, path, TAB)
-            return self._text_scans[path]
+        return self._once(extract, lambda: extract.clean(self.raw(extract), self.missing_markers))
+
+    def _once(self, key: Hashable, open_scan: Callable[[], DataFrame]) -> DataFrame:
+        """Opening an extract lists its files and may take a pass over them, so all its users share one scan."""
+        with self._locks.setdefault(key, Lock()):
+            if key not in self._scans:
+                self._scans[key] = open_scan()
+            return self._scans[key]
 
 
 # A folder of raw extracts, by path or with reading options.

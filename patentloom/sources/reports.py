@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from patentloom.functions.strict_json import null_non_finite
 from patentloom.operators.ranking import Order
 from patentloom.operators.records import constant_rows, union_all
-from patentloom.sources import files
 from patentloom.sources.delimited import COMMA, dialect, write_delimited
-from patentloom.sources.scratch import Scratch, new_folder
+from patentloom.storage import files
+from patentloom.storage.scratch import Scratch, new_folder
 
 # A file's row order says the same as these columns, so they are not written.
 _POSITIONS = ("position", "quality_position")

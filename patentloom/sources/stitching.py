@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patentloom.sources.scratch import materialize
+from patentloom.storage.scratch import materialize
 
 # A sort key that puts records in reading order, taking the parts of a folder in the order of their names.
 RECORD_ORDER = "record_order"

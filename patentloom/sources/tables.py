@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from patentloom.operators.records import constant_rows, last_record
-from patentloom.sources import files
+from patentloom.storage import files
 
 ROLLUP_INTERVAL = 16
 

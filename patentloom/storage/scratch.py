@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from patentloom.sources import files
+from patentloom.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from patentloom.operators.joins import lookup_join
 from patentloom.operators.series import Years, within
 from patentloom.session import run_together
-from patentloom.sources import extracts, files
+from patentloom.sources import extracts
 from patentloom.sources.extracts import ExtractFolder, read_year_events
-from patentloom.sources.scratch import Scratch, materialize
 from patentloom.sources.tables import StoredTable, Table
+from patentloom.storage import files
+from patentloom.storage.scratch import Scratch, materialize
 from patentloom.warehouse import build, schema
 
 # As a hash table, this many patent ids take about 100 MB.

@@ -16,9 +16,9 @@ from patentloom.jobs.titles import merge_title_files
 from patentloom.jobs.workspace import Workspace
 from patentloom.plans.volume import total_patents
 from patentloom.sources.deliveries import scan_title_files
-from patentloom.sources.files import UnfinishedWriteError
 from patentloom.sources.tables import DuplicateKeyError
 from patentloom.statements import statement
+from patentloom.storage.files import UnfinishedWriteError
 from patentloom.warehouse import schema
 from tests.corpus import messy_records, write_corpus
 from tests.support import assert_matches_sql, assert_rows, rows_of

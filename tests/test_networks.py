@@ -13,7 +13,7 @@ import pytest
 from patentloom.functions.text import MISSING_MARKERS
 from patentloom.operators import graph
 from patentloom.plans import networks
-from patentloom.sources.scratch import Scratch
+from patentloom.storage.scratch import Scratch
 from tests.corpus import write_corpus
 from tests.support import assert_rows
 

@@ -14,11 +14,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from patentloom.sources import delimited, extracts, files, scratch, tables
+from patentloom.sources import delimited, extracts, tables
 from patentloom.sources.delimited import TAB
 from patentloom.sources.extracts import ExtractFolder
 from patentloom.sources.stitching import RECORD_ORDER
 from patentloom.sources.tables import DuplicateKeyError, StoredTable, Table
+from patentloom.storage import files, scratch
 from patentloom.warehouse import DerivedWarehouse
 from tests.corpus import AWKWARD_TEXT, write_corpus
 from tests.support import assert_rows
