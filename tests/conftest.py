@@ -18,6 +18,8 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Thousands of tiny stages never repay the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
             "spark.default.parallelism": "8",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
