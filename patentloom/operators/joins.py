@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from patentloom.storage.scratch import materialize
 
@@ -23,7 +24,7 @@ _MAX_BROADCAST_KEYS = 1_000_000
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join on a text key, spreading the rows of a hot key over many tasks.
+    """Join on a text, binary or integer key, spreading the rows of a hot key over many tasks.
 
     Adaptive execution does that for free, but only if both inputs come straight from a shuffle and
     nothing after the join relies on its partitioning. A lookup table that was just aggregated by the
@@ -32,7 +33,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     """
     if _overlooks_hot_keys(rows.sparkSession):
         return salted_join(rows, lookup, key, how)
-    same_key = F.concat(key) == F.concat("_lookup_key")
+    copy = F.bitwise_not if isinstance(rows.schema[key].dataType, IntegralType) else F.concat
+    same_key = copy(key) == copy("_lookup_key")
     return rows.join(lookup.withColumnRenamed(key, "_lookup_key"), same_key, how).drop("_lookup_key")
 
 
