@@ -23,6 +23,11 @@ def text_key() -> Column:
     return F.substring(F.unhex(F.sha2(whole_text(), 256)), 1, 16)
 
 
+def category_key(name: str) -> Column:
+    """A join key of fixed width for a column such as the source or language, which null has too."""
+    return F.coalesce(F.unhex(F.sha2(F.col(name).cast("string"), 256)), F.lit(b""))
+
+
 def uniform(*values: Column | str) -> Column:
     """A number strictly between 0 and 1 that looks random but depends on the values alone."""
     return (F.shiftrightunsigned(F.xxhash64(*values), 12) + 0.5) / float(2**52)

@@ -2,12 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.operators.joins import lookup_join
+from patentloom.storage.scratch import Scratch
+
+MAX_BROADCAST_ROWS = 1_000_000
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
-MAX_BROADCAST_ROWS = 2_000_000
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Scratch]:
+    """Scratch space for a job of many steps. Each step's shuffle files are freed as soon as it has ended."""
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        with Scratch(spark) as scratch:
+            yield scratch
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
 
 
 def packed(docs: DataFrame, **columns: Column) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patentloom.llm.columns import positions, uniform, whole_text, words
+from patentloom.llm.columns import category_key, positions, uniform, whole_text, words
 from patentloom.llm.frames import attach, packed, unpacked
 from patentloom.storage.scratch import Scratch, materialize
 
@@ -40,11 +40,11 @@ def mix_sources(
     """
     rows = packed(
         docs,
-        source=_source_key(),
+        source=category_key("source"),
         size=F.size(words(whole_text())).cast("long"),
         draw=uniform(F.lit(seed), "doc_id", whole_text()),
     ).withColumn("appeal", F.pow("size", F.lit(length_bias)))
-    weights = weights.groupBy(_source_key().alias("source")).agg(F.sum("weight").cast("double").alias("weight"))
+    weights = weights.groupBy(category_key("source").alias("source")).agg(F.sum("weight").cast("double").alias("weight"))
 
     with Scratch(docs.sparkSession) as scratch:
         measured = scratch.materialize(rows.drop("row"))
@@ -83,11 +83,6 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataF
     return ranges.join(offsets, "range").select("source", F.lit(list(map(float, cycle)))[turn].alias("weight"))
 
 
-def _source_key() -> Column:
-    """A key of fixed width, which the null source has too."""
-    return F.coalesce(F.unhex(F.md5(F.col("source").cast("string"))), F.lit(b""))
-
-
 def _quotas(sources: DataFrame, share: float, max_copies: int) -> DataFrame:
     """Each source's ``target``, split into ``certain`` copies and the words of its ``sample``."""
     size, weight = F.col("source_size"), F.col("weight")

@@ -5,14 +5,26 @@ Every query returns one row per document, and digests in place of long outputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patentloom.llm.bpe import Vocabulary, decode_documents, encode_documents
+from patentloom.llm.columns import whole_text, words
 from patentloom.llm.exact_dedup import mark_exact_duplicates
 from patentloom.llm.frames import attach
+from patentloom.llm.language_id import identify_languages, train_language_model
 from patentloom.llm.line_dedup import drop_recurring_lines
 from patentloom.llm.mixing import cyclic_weights, mix_sources
+from patentloom.llm.near_dedup import Similarity, mark_near_duplicates
+from patentloom.llm.perplexity import score_perplexity, threshold_by_language, train_kneser_ney
 from patentloom.llm.quality_rules import apply_quality_rules, fit_log_ratios
+from patentloom.llm.substring_dedup import remove_repeated_passages
+from patentloom.llm.toxicity import SubwordBag, score_toxicity, train_toxicity_model
+
+TOXIC_FROM = 0.7
+RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,6 +48,29 @@ def _with_trust(docs: DataFrame, folder: str) -> DataFrame:
     return attach(docs, good, "doc_id", "left").withColumn("trusted", F.col("label").isNotNull()).drop("label")
 
 
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document is kept from training, to measure accuracy on. One without an id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> SubwordBag:
+    """The classifier learned from the labelled documents, less a held-out third."""
+    labels = _labels(spark, folder, "toxic").where(~_held_out(3, 1))
+    return train_toxicity_model(attach(_texts(spark, folder), labels, "doc_id"), "label")
+
+
+def default_vocabulary(tokenizers: str | None = None) -> Vocabulary:
+    """The vocabulary of 50,000 tokens in a folder, by default the one that ``TOKENIZER_DIR`` names."""
+    return Vocabulary.from_file(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANKS_FILE))
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score, and 1 as ``predicted`` if that rejects it."""
+    scored = score_toxicity(_texts(spark, folder), toxicity_model(spark, folder))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", _held_out(3, 1), "score", predicted)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words ``taken`` from each document when the sources weigh 1, 2 and 3 in turn."""
     docs = _texts(spark, folder, "source")
@@ -43,18 +78,42 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(docs, cyclic_weights(docs)).select("doc_id", "size", "source_size", "target", taken, "copies")
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's component of texts that share 80% of their four-word shingles."""
+    return mark_near_duplicates(_texts(spark, folder), Similarity(shingle_words=4)).drop("text")
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of equal texts, and whether it is the one that stays."""
     marked = mark_exact_duplicates(_texts(spark, folder))
     return marked.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
 
 
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of what they decode to."""
+    vocabulary = default_vocabulary()
+    encoded = encode_documents(_texts(spark, folder), vocabulary).drop("text")
+    return decode_documents(encoded, vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, its likeness to the documents of good quality, and the verdict."""
     docs = _texts(spark, folder)
     return apply_quality_rules(docs, fit_log_ratios(_with_trust(docs, folder), F.col("trusted"))).drop("text")
 
 
+def perplexity_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's perplexity under a model of the good ones, and whether that is usual for its language."""
+    docs = _with_trust(_texts(spark, folder, "lang"), folder)
+    scored = score_perplexity(docs, train_kneser_ney(docs.where("trusted")))
+    return threshold_by_language(scored, F.col("trusted")).drop("trusted")
+
+
 def recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The boilerplate lines that each document loses, and a digest of what is left."""
     return drop_recurring_lines(_texts(spark, folder)).select(
@@ -62,5 +121,18 @@ def recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
         "n_lines",
         F.size("dropped_lines").cast("long").alias("n_removed"),
         "dropped_lines",
-        F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"),
+        F.sha2(whole_text(), 256).alias("kept_sha256"),
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that each document loses to repeated windows of 35, and a digest of the others."""
+    kept = F.sha2(F.array_join(words(whole_text()), " "), 256).alias("kept_sha256")
+    cleaned = remove_repeated_passages(_texts(spark, folder))
+    return cleaned.select("doc_id", "n_words", "n_removed", kept)
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's predicted language, learned from all but a held-out quarter."""
+    model = train_language_model(_texts(spark, folder, "lang").where(~_held_out(4, 2)))
+    return identify_languages(_texts(spark, folder), model).select("doc_id", _held_out(4, 2), "lang_pred", "score")
