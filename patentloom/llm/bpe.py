@@ -162,7 +162,8 @@ class _PairTable:
     def as_dict(self) -> dict[tuple[int, int], int]:
         """The same pairs, for looking up one at a time."""
         filled = self._ranks != _NO_MERGE
-        return {divmod(key, 2**32): rank for key, rank in zip(self._keys[filled].tolist(), self._ranks[filled].tolist())}
+        keys, ranks = self._keys[filled].tolist(), self._ranks[filled].tolist()
+        return {divmod(key, 2**32): rank for key, rank in zip(keys, ranks)}
 
     def _hashed(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         keys = left.astype(np.int64) << 32 | right

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,18 +16,30 @@ from patentloom.storage.scratch import Scratch
 MAX_BROADCAST_ROWS = 1_000_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup_users: Counter[SparkSession] = Counter()
+_cleanup_lock = Lock()
 
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Scratch]:
-    """Scratch space for a job of many steps. Each step's shuffle files are freed as soon as it has ended."""
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    """Scratch space for a job of many steps.
+
+    While any is open, each step's shuffle files are freed as soon as it ends, unless the session has
+    its own setting for that. Otherwise they would pile up until the next garbage collection.
+    """
+    with _cleanup_lock:
+        in_charge = _cleanup_users[spark] > 0 or spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+        if in_charge:
+            _cleanup_users[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         with Scratch(spark) as scratch:
             yield scratch
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+        with _cleanup_lock:
+            _cleanup_users[spark] -= in_charge
+            if in_charge and not _cleanup_users[spark]:
+                spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
 def packed(docs: DataFrame, **columns: Column) -> DataFrame:

@@ -142,7 +142,8 @@ class ByteConvNet:
             votes[batch] = self.probabilities(_windows(data, starts[batch], ends[batch]))
         totals = run_sums(votes * np.minimum(ends - starts, WINDOW_BYTES)[:, None], offsets_of(counts))
         scores = totals.max(axis=1) / np.maximum(totals.sum(axis=1), 1e-9)
-        return pa.StructArray.from_arrays([pa.array(self.languages).take(totals.argmax(axis=1)), scores], ["lang", "score"])
+        winners = pa.array(self.languages).take(totals.argmax(axis=1))
+        return pa.StructArray.from_arrays([winners, scores], ["lang", "score"])
 
 
 def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

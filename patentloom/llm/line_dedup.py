@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.llm.columns import let, positions, text_key, whole_text, words
+from patentloom.llm.columns import let, positions, text_key, words
 from patentloom.llm.frames import packed, unpacked
 from patentloom.operators.joins import lookup_join
 from patentloom.storage.scratch import Scratch, materialize
@@ -49,15 +49,16 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, depth: int = 3, sim
     rows = lookup_join(packed(docs, key=text_key()), dropped, "key", "left")
     text, gone = F.col("row.text"), F.coalesce("dropped", F.array().cast("array<int>"))
     all_lines = F.split(F.coalesce(text, F.lit("")), "\n")
-    remaining = let(all_lines, lambda each: F.transform(F.array_except(positions(F.size(each)), gone), lambda n: each[n]))
+    remaining = let(all_lines, lambda own: F.transform(F.array_except(positions(F.size(own)), gone), lambda n: own[n]))
     cleaned = F.when(F.col("dropped").isNull(), text).otherwise(F.array_join(remaining, "\n"))
     return unpacked(rows, text=cleaned, n_lines=F.size(all_lines).cast("long"), dropped_lines=gone)
 
 
 def _parsed_lines(docs: DataFrame, depth: int) -> DataFrame:
-    """Per line with a word: the ``key`` of its text, its ``number``, and hashes of its ``leaf``, ``line`` and ``fields``."""
+    """Per line with a word: its text's ``key``, its ``number``, and hashes of its ``leaf``, ``line`` and ``fields``."""
     texts = docs.select(text_key().alias("key"), "text")
-    lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("number", "raw")).where(F.col("raw").rlike(r"\S"))
+    lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
+    lines = lines.where(F.col("raw").rlike(r"\S"))
     tokens = F.col("tokens")
     count = F.size(tokens)
     n_fields = F.least(count, F.lit(FIELDS))
@@ -89,7 +90,7 @@ def _masked_tokens(line: Column) -> Column:
 
 
 def _generalise(lines: DataFrame, min_docs: int, depth: int, similarity: float, scratch: Scratch) -> DataFrame:
-    """The ``template`` of every ``line`` that shares enough fields with ``min_docs`` lines of its leaf, itself included."""
+    """The ``template`` of every ``line`` with enough fields that ``min_docs`` different lines of its leaf have."""
     leaves = lines.groupBy("leaf").agg(F.count_distinct("line").alias("variants"))
     varied = lookup_join(lines, leaves.where(F.col("variants") >= min_docs), "leaf", "left_semi")
     variants = scratch.materialize(varied.select("leaf", "line", "fields").distinct())

@@ -44,7 +44,8 @@ def mix_sources(
         size=F.size(words(whole_text())).cast("long"),
         draw=uniform(F.lit(seed), "doc_id", whole_text()),
     ).withColumn("appeal", F.pow("size", F.lit(length_bias)))
-    weights = weights.groupBy(category_key("source").alias("source")).agg(F.sum("weight").cast("double").alias("weight"))
+    weight = F.sum("weight").cast("double").alias("weight")
+    weights = weights.groupBy(category_key("source").alias("source")).agg(weight)
 
     with Scratch(docs.sparkSession) as scratch:
         measured = scratch.materialize(rows.drop("row"))

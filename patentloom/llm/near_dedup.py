@@ -76,7 +76,7 @@ class Similarity:
                 reached = np.flatnonzero(linked[reached].any(axis=0) & (roots < 0))
         nodes = tile["node"].to_numpy()
         joined = nodes[roots] != nodes
-        return pa.table({"group": tile["group"].to_numpy()[joined], "node": nodes[joined], "root": nodes[roots][joined]})
+        return pa.table({"group": tile["group"], "node": nodes, "root": nodes[roots]}).filter(joined)
 
 
 def mark_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -90,7 +90,7 @@ def mark_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Exactly one unchanged row per component, even if several tie for the smallest id. Texts without words all stay."""
+    """One unchanged row per component, even if several tie for the smallest id. Texts without words all stay."""
     winners = _with_components(docs, similarity).where("kept")
     return one_row_per(winners, "component", may_repeat=(F.col("component_size") > 1) & (F.col("n_shingles") > 0))
 
@@ -113,7 +113,9 @@ def _with_components(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _nodes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     sketch = sliced_udf(similarity.sketch, "n_shingles long, buckets array<long>")
     copies = texts.select("key", "doc_id", sketch("text").alias("sketch")).groupBy("key")
-    nodes = copies.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("sketch").alias("sketch"))
+    nodes = copies.agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("sketch").alias("sketch")
+    )
     return nodes.select(F.monotonically_increasing_id().alias("node"), "key", "first_id", "copies", "sketch.*")
 
 
@@ -163,7 +165,8 @@ def _with_pivots(seats: DataFrame, candidates: DataFrame, similarity: Similarity
     hopeful = scratch.materialize(seats.join(own, "node", "left").where(100 * shared >= percent * size))
     pivot = F.max_by("node", F.struct(shared / size, size, "node"))
     groups = hopeful.groupBy("group").agg(F.min(size).alias("smallest"), pivot.alias("pivot"))
-    viable = lookup_join(hopeful, groups, "group").where((100 + percent) * shared >= percent * (size + F.col("smallest")))
+    within_reach = (100 + percent) * shared >= percent * (size + F.col("smallest"))
+    viable = lookup_join(hopeful, groups, "group").where(within_reach)
     return scratch.materialize(viable.select("group", "node", "n_shingles", "pivot"))
 
 
@@ -171,7 +174,8 @@ def _verified(seats: DataFrame, candidates: DataFrame, similarity: Similarity, s
     """Compare every ``open`` node with all others of its group."""
     tiles = lookup_join(_tiles(seats, similarity.block_seats), candidates.select("node", "text"), "node")
     by_tile = tiles.groupBy("group", "low", "high")
-    return scratch.materialize(by_tile.applyInArrow(lambda tile: similarity.verify(tile), "group long, node long, root long"))
+    links = by_tile.applyInArrow(lambda tile: similarity.verify(tile), "group long, node long, root long")
+    return scratch.materialize(links)
 
 
 def _tiles(seats: DataFrame, block_seats: int) -> DataFrame:
@@ -202,5 +206,7 @@ def _components(nodes: DataFrame, links: DataFrame, scratch: Scratch) -> DataFra
     members = scratch.materialize(
         labelled.select("key", "n_shingles", "first_id", "copies", F.coalesce("component", "node").alias("component"))
     )
-    totals = members.groupBy("component").agg(F.min("first_id").alias("smallest_id"), F.sum("copies").alias("component_size"))
+    totals = members.groupBy("component").agg(
+        F.min("first_id").alias("smallest_id"), F.sum("copies").alias("component_size")
+    )
     return lookup_join(members.select("key", "n_shingles", "component"), totals, "component")

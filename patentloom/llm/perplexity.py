@@ -92,7 +92,9 @@ def score_perplexity(docs: DataFrame, model: KneserNey, lot_bytes: int = LOT_BYT
     return unpacked(scored, n_symbols=F.col("n_symbols"), perplexity=F.col("perplexity"))
 
 
-def threshold_by_language(scored: DataFrame, trusted: Column, quantile: float = 0.99, min_trusted: int = 20) -> DataFrame:
+def threshold_by_language(
+    scored: DataFrame, trusted: Column, quantile: float = 0.99, min_trusted: int = 20
+) -> DataFrame:
     """Add ``threshold``, the perplexity that this quantile of a language's trusted rows stays within, and ``kept``.
 
     The threshold is rounded up by at most 0.1%, so ties are kept. Null is a language like any other. One

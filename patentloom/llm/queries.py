@@ -24,6 +24,7 @@ from patentloom.llm.substring_dedup import remove_repeated_passages
 from patentloom.llm.toxicity import SubwordBag, score_toxicity, train_toxicity_model
 
 TOXIC_FROM = 0.7
+MAX_LABELS_PER_CLASS = 10_000
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 
@@ -53,10 +54,14 @@ def _held_out(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
 
 
-def toxicity_model(spark: SparkSession, folder: str) -> SubwordBag:
-    """The classifier learned from the labelled documents, less a held-out third."""
+def toxicity_model(spark: SparkSession, folder: str, max_labels: int = MAX_LABELS_PER_CLASS) -> SubwordBag:
+    """The classifier learned from the labelled documents, less a held-out third.
+
+    Its sample is drawn from at most ``max_labels`` ids per class, so fetching their texts needs no shuffle.
+    """
     labels = _labels(spark, folder, "toxic").where(~_held_out(3, 1))
-    return train_toxicity_model(attach(_texts(spark, folder), labels, "doc_id"), "label")
+    clean, toxic = (labels.where(F.col("label") == n).orderBy(F.xxhash64("doc_id")).limit(max_labels) for n in (0, 1))
+    return train_toxicity_model(_texts(spark, folder).join(F.broadcast(clean.union(toxic)), "doc_id"), "label")
 
 
 def default_vocabulary(tokenizers: str | None = None) -> Vocabulary:
@@ -109,9 +114,9 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def perplexity_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's perplexity under a model of the good ones, and whether that is usual for its language."""
-    docs = _with_trust(_texts(spark, folder, "lang"), folder)
-    scored = score_perplexity(docs, train_kneser_ney(docs.where("trusted")))
-    return threshold_by_language(scored, F.col("trusted")).drop("trusted")
+    docs = _texts(spark, folder, "lang")
+    scored = score_perplexity(docs, train_kneser_ney(_with_trust(docs, folder).where("trusted")))
+    return threshold_by_language(_with_trust(scored, folder), F.col("trusted")).drop("trusted")
 
 
 def recurring_lines(spark: SparkSession, folder: str) -> DataFrame:

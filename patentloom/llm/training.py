@@ -21,7 +21,8 @@ def balanced_sample(docs: DataFrame, label: str, max_bytes: int) -> tuple[list[s
     Rows without a label or without a word are left out. The choice and the order follow from a hash of
     the texts, so they do not depend on ids or on partitioning.
     """
-    rows = docs.select(F.col(label).alias("label"), "text").where(F.col("label").isNotNull() & F.col("text").rlike(r"\S"))
+    usable = docs.where(F.col(label).isNotNull() & F.col("text").rlike(r"\S"))
+    rows = usable.select(F.col(label).alias("label"), "text")
     cost, draw = F.octet_length("text").cast("long") + _ROW_BYTES, uniform("text")
     distinct = rows.select("label", draw.alias("draw"), cost.alias("cost")).distinct()
     totals = distinct.groupBy("label").sum("cost").limit(MAX_CLASSES + 1).collect()

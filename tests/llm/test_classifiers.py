@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patentloom.llm import queries
-from patentloom.llm.language_id import FILTER_WIDTHS, WINDOW_BYTES, ByteConvNet, identify_languages, train_language_model
+from patentloom.llm.language_id import WINDOW_BYTES, ByteConvNet, identify_languages, train_language_model
 from patentloom.llm.toxicity import SubwordBag, drop_toxic, score_toxicity, train_toxicity_model
 from patentloom.llm.training import balanced_sample
 from tests.llm.support import by_id, documents, prose, table
@@ -36,7 +36,8 @@ def abuse_model():
 def language_model(spark):
     rng = random.Random(18)
     rows = [(" ".join(prose(rng, 30, letters)), lang) for lang, letters in ALPHABETS.items() for _ in range(20)]
-    return train_language_model(spark.createDataFrame([*rows, ("abc", None), (None, "none")], "text string, lang string"))
+    rows += [("abc", None), (None, "none")]
+    return train_language_model(spark.createDataFrame(rows, "text string, lang string"))
 
 
 def test_the_sample_is_bounded_balanced_and_independent_of_partitioning(spark):
@@ -87,7 +88,7 @@ def test_the_networks_gradients_equal_finite_differences():
     model = ByteConvNet(["a", "b", "c"], filters=3, random=rng)
     for name in ("embeddings", "filters", "filter_bias", "output", "output_bias"):
         setattr(model, name, getattr(model, name).astype(np.float64))
-    windows, classes = rng.integers(256, size=(6, WINDOW_BYTES + max(FILTER_WIDTHS) - 1)), np.arange(6) % 3
+    windows, classes = rng.integers(256, size=(6, WINDOW_BYTES + 4)), np.arange(6) % 3
 
     def loss():
         return -np.log(model.probabilities(windows)[np.arange(6), classes]).mean()

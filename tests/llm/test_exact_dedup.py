@@ -48,7 +48,7 @@ def test_one_row_stays_of_repeated_rows_and_of_rows_without_ids(spark):
 
 def test_a_text_that_is_a_third_of_all_rows_is_counted_whole(spark):
     text = F.when(F.col("id") % 3 == 2, "again").otherwise(F.col("id").cast("string"))
-    marked = mark_exact_duplicates(spark.range(30_000, numPartitions=12).select(F.col("id").alias("doc_id"), text.alias("text")))
+    marked = mark_exact_duplicates(spark.range(30_000, numPartitions=12).select("id", text).toDF("doc_id", "text"))
     assert_rows(marked.where("group_size > 1").groupBy("keep_id", "group_size").count(), [(2, 10_000, 10_000)])
 
 

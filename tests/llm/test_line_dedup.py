@@ -28,7 +28,8 @@ def brute_force(texts):
     def template(cells):
         required = min(len(cells), 3 + math.ceil((len(cells) - 3) * 0.6))
         bar = sorted((support[cell] for cell in cells), reverse=True)[required - 1]
-        return frozenset(cell for cell in cells if support[cell] >= 3 and 2 * support[cell] > bar) if bar >= 3 else cells
+        constant = frozenset(cell for cell in cells if support[cell] >= 3 and 2 * support[cell] > bar)
+        return constant if bar >= 3 else cells
 
     templates = {line: template(cells) for line, cells in parsed.items()}
     holders = defaultdict(set)

@@ -32,7 +32,8 @@ class TextbookModel:
             seen = Counter(counts.values())
             for times in (1, 2, 3):
                 known = seen[times] and seen[1] + seen[2]
-                value = known and times - (times + 1) * seen[1] / (seen[1] + 2 * seen[2]) * seen[times + 1] / seen[times]
+                ratio = known and seen[1] / (seen[1] + 2 * seen[2])
+                value = known and times - (times + 1) * ratio * seen[times + 1] / seen[times]
                 self.discounts[length, times] = value if 0 < value < times else times / 2
             for gram, count in counts.items():
                 self.followers[gram[:-1]][gram[-1]] = count
