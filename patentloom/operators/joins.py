@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import AtomicType, IntegralType
 
 from patentloom.storage.scratch import materialize
 
@@ -53,7 +53,9 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
         return side.join(hot, is_hot, "left").select(*side.columns, lane.alias("_lane"))
 
     count = F.coalesce("_lanes", F.lit(1))
-    dealt = with_lane(rows, F.pmod(F.xxhash64(*rows.columns), count))
+    # The partition tells exact repeats apart, and unlike a row's position it is the same when a task is retried.
+    values = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    dealt = with_lane(rows, F.pmod(F.xxhash64(*values, F.spark_partition_id()), count))
     copied = with_lane(lookup, F.explode(F.sequence(F.lit(0), count - 1)))
     joined = dealt.join(copied, [key, "_lane"], how).drop("_lane")
     return joined.select(*dict.fromkeys(rows.columns + joined.columns))

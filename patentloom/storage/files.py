@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -13,6 +14,13 @@ class UnfinishedWriteError(RuntimeError):
     """A table is still being rewritten, or its last rewrite was interrupted."""
 
 
+class FilePart(NamedTuple):
+    """The first ``length`` bytes of a file."""
+
+    path: str
+    length: int
+
+
 def _hadoop(spark: SparkSession, name: str) -> JavaObject:
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
 
@@ -35,6 +43,26 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
+def parts(spark: SparkSession, folder: str) -> list[FilePart]:
+    """The files that a Spark job wrote to a folder, in the order of their partitions, less empty ones."""
+    system, pattern = locate(spark, f"{folder}/part-*")
+    found = [FilePart(status.getPath().toString(), status.getLen()) for status in system.globStatus(pattern)]
+    return sorted((part for part in found if part.length), key=lambda part: (len(part.path), part.path))
+
+
+def concatenate(spark: SparkSession, pieces: Iterable[str | FilePart], target: str) -> None:
+    """Write texts and parts of other files as one file. Bytes are streamed and never held."""
+    system, location = locate(spark, target)
+    copy = getattr(spark._jvm, "org.apache.commons.io.IOUtils").copyLarge
+    with closing(system.create(location)) as output:
+        for piece in pieces:
+            if isinstance(piece, str):
+                output.write(piece.encode())
+            else:
+                with closing(system.open(_hadoop(spark, "Path")(piece.path))) as source:
+                    copy(source, output, 0, piece.length)
+
+
 def total_size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files under a folder."""
     system, location = locate(spark, path)
@@ -56,7 +84,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file, taking the place of an earlier file of that name."""
+    """Rename a file or folder, taking the place of an earlier file of that name."""
     system, destination = locate(spark, target)
     _, origin = locate(spark, source)
     if not system.exists(destination) and system.rename(origin, destination):

@@ -34,14 +34,32 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder in the shared one, which is removed when the application ends."""
+    path = new_folder(spark, purpose)
+    system, own_folder = files.locate(spark, path)
+    system.mkdirs(own_folder)
+    system.deleteOnExit(own_folder)
+    return path
+
+
+def _written(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, mode="append")
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once. Their files stay in the shared folder, as the result is read lazily."""
-    return _written(rows, new_folder(rows.sparkSession, "result"))
+    """Compute the rows once. The result is read lazily, so its files stay until the application ends."""
+    return _written(rows.sparkSession, rows, temporary_folder(rows.sparkSession, "result"))
+
+
+def pinned(rows: DataFrame) -> DataFrame:
+    """The rows with their physical plan fixed, without storing them.
+
+    Every later job sees the same partitions, and reuses the shuffles that led to them.
+    """
+    spark, plan = rows.sparkSession, rows._jdf.queryExecution()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(plan.toRdd(), rows._jdf.schema(), False), spark)
 
 
 class Scratch:
@@ -64,8 +82,11 @@ class Scratch:
         return f"{self._folder}/{uuid.uuid4().hex}"
 
     def materialize(self, rows: DataFrame) -> DataFrame:
-        """Compute the rows once; the result can be read until the block ends."""
-        return _written(rows, self.new_path())
+        """Compute the rows once; the result can be read until the block ends.
+
+        It belongs to this folder's session, so a stream's batch comes back with adaptive execution on.
+        """
+        return _written(self._spark, rows, self.new_path())
 
     def all_tables(self, schema: StructType) -> DataFrame:
         """Everything materialized so far as one table. Unlike a union, its plan does not grow with their number."""
