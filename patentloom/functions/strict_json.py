@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +18,25 @@ STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 # inside a string are never seen. The quantifiers are possessive, which keeps the scan linear.
 _UP_TO_NON_FINITE = r'(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"NI-]++|-(?!Infinity))*+)(?:NaN|-?Infinity)'
 
+# A string, another scalar, or any other character except white space.
+_TOKEN = re.compile(
+    r'(?P<string>"[^"\\\x00-\x1f]*(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*)*")'
+    r"|(?P<scalar>true|false|null|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)|[^ \t\r\n]"
+)
+
+# JSON's grammar: for what is expected next, the tokens that may come and what each expects in turn.
+_VALUE = {"string": [], "scalar": [], "[": ["element"], "{": ["member"]}
+_GRAMMAR = {
+    "value": _VALUE,
+    "element": {"]": [], **{token: [*rest, "next element"] for token, rest in _VALUE.items()}},
+    "next element": {"]": [], ",": ["value", "next element"]},
+    "member": {"}": [], "string": ["colon", "value", "next member"]},
+    "next member": {"}": [], ",": ["key", "colon", "value", "next member"]},
+    "key": {"string": []},
+    "colon": {":": []},
+    "end": {},
+}
+
 
 def strict_text(document: Column) -> Column:
     """JSON text with every bare NaN, Infinity and -Infinity turned into null, and nothing else changed."""
@@ -27,7 +49,7 @@ def count_non_finite(document: Column) -> Column:
 
 
 def is_strict_document(text: Column) -> Column:
-    """True where the text is exactly one complete, strict JSON value.
+    """True where the text is exactly one complete, strict JSON value that Spark's parser can read.
 
     Spark's parser stops after the first value and ignores what follows. So the text is placed in a
     list, once alone and once before another element: only a single value gives lengths 1 and 2.
@@ -39,6 +61,29 @@ def is_strict_document(text: Column) -> Column:
     return length_with("]").eqNullSafe(1) & length_with(",0]").eqNullSafe(2)
 
 
+def is_strict_at_any_size(text: Column) -> Column:
+    """Like :func:`is_strict_document`, but without the parser's limits on depth and on the length of keys and numbers.
+
+    Only the texts that Spark rejects are checked again, in Python.
+    """
+
+    # Nested, so that they are shipped to the executors by value.
+    def is_valid(document: str) -> bool:
+        expected = ["end", "value"]
+        for token in _TOKEN.finditer(document):
+            following = _GRAMMAR[expected.pop()].get(token.lastgroup or token[0])
+            if following is None:
+                return False
+            expected += reversed(following)
+        return expected == ["end"]
+
+    @F.arrow_udf("boolean")
+    def recheck(documents: pa.Array) -> pa.Array:
+        return pa.array([is_valid(document or "") for document in documents.to_pylist()], pa.bool_())
+
+    return recheck(F.when(is_strict_document(text), "true").otherwise(text))
+
+
 def null_non_finite(rows: DataFrame) -> DataFrame:
     """The table with NaN and the infinities turned into null at any depth, and map keys into text."""
     return rows.withColumns({field.name: _json_safe(rows[f"`{field.name}`"], field.dataType) for field in rows.schema})

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patentloom.functions.strict_json import count_non_finite, is_strict_document, strict_text
+from patentloom.functions.strict_json import count_non_finite, is_strict_at_any_size, strict_text
 from patentloom.plans.archive import read_archive
 from patentloom.sources.documents import read_documents, write_documents
 from patentloom.storage.scratch import materialize, new_folder
@@ -24,7 +24,7 @@ def sanitize(documents: DataFrame) -> DataFrame:
     content, strict, readable = F.col("content"), F.col("strict_json"), F.col("readable")
     return (
         documents.withColumn("strict_json", strict_text(content))
-        .withColumn("readable", is_strict_document(strict))
+        .withColumn("readable", is_strict_at_any_size(strict))
         .withColumns({"replaced": F.when(readable, count_non_finite(content)), "strict_json": F.when(readable, strict)})
         .drop("content")
     )

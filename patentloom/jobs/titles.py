@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from patentloom.functions.labels import bucket_label
 from patentloom.jobs.workspace import Root, Workspace
-from patentloom.operators.records import last_record
+from patentloom.operators.records import first_record
 from patentloom.sources.deliveries import read_deliveries
+from patentloom.sources.stitching import RECORD_ORDER
 from patentloom.storage.scratch import Scratch
 from patentloom.warehouse.schema import NO_ABSTRACT, NO_TITLE, PATENTS
 
@@ -22,10 +23,10 @@ def merge_title_files(spark: SparkSession, deliveries: str, root: Root) -> DataF
     """
     table = Workspace.at(spark, root).stored(PATENTS)
     title = F.col("patent_title")
-    precedence = F.struct(title.isNotNull(), "file_id", -F.col("record_no")).alias("precedence")
+    precedence = F.struct(title.isNull(), -F.col("file_id"), RECORD_ORDER).alias("precedence")
     records = read_deliveries(spark, deliveries, ["patent_title"]).select("patent_id", title, precedence)
     with Scratch(spark) as scratch:
-        delivered = scratch.materialize(last_record(records, ["patent_id"], "precedence").drop("precedence"))
+        delivered = scratch.materialize(first_record(records, ["patent_id"], "precedence").drop("precedence"))
         table.upsert(
             delivered.join(table.read(keys=delivered), "patent_id", "left")
             .where(F.col("title").isNull() | (F.col("title") != title))

@@ -7,22 +7,20 @@ A path is a single file or a folder of parts, each with its own header.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from patentloom.sources import stitching
-
-logger = logging.getLogger(__name__)
+from patentloom.functions.quoting import unquote
+from patentloom.sources.stitching import RECORD_ORDER, read_records
 
 TAB = "\t"
 COMMA = ","
 
 # Quotes are escaped by doubling. Without the second option Spark takes a NUL character for an escape.
-QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def dialect(separator: str) -> dict[str, str]:
@@ -30,7 +28,7 @@ def dialect(separator: str) -> dict[str, str]:
     return {
         "sep": separator,
         "header": "true",
-        **QUOTING,
+        **_QUOTING,
         "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
@@ -50,42 +48,21 @@ def require_columns(path: str, header: Sequence[str], columns: Sequence[str]) ->
 
 
 def scan_text(spark: SparkSession, path: str, separator: str) -> DataFrame:
-    """Every column as text, plus ``record_order``. Short records are padded with null, surplus fields ignored.
+    """Every column of a delivered file as text, plus ``record_order``. An empty field is null.
 
-    Spark gives a whole file to one task as soon as fields may hold line breaks. That suits many
-    parts of similar size. A file that would hold up the job is checked first: without such fields
-    it is split as usual, and otherwise it is read as lines that are stitched back together.
+    Short records are padded with null and surplus fields are ignored. Line ends may be mixed. Of
+    columns with the same name the first counts, and parts with different headers are an error.
     """
-    header = read_header(spark, path, separator)
-    schema = T.StructType([T.StructField(name, T.StringType()) for name in header])
-
-    def scan(multiline: bool) -> DataFrame:
-        records = spark.read.options(**dialect(separator)).csv(path, schema, multiLine=multiline, enforceSchema=False)
-        return records.select("*", stitching.reading_order())
-
-    if not _needs_splitting(spark, path):
-        return scan(multiline=True)
-    lines = stitching.read_lines(spark, path)
-    if not stitching.has_line_breaks_in_fields(lines, separator):
-        return scan(multiline=False)
-    records = stitching.stitch(lines, separator)
-    if records is None:
-        logger.warning("%s is too irregular to split safely, so each file is read by a single task", path)
-        return scan(multiline=True)
-    fields = F.from_csv("text", schema.toDDL(), {"sep": separator, **QUOTING})
-    return records.select(F.inline(F.array(fields)), stitching.RECORD_ORDER)
-
-
-def _needs_splitting(spark: SparkSession, path: str) -> bool:
-    """Whether an uncompressed file is larger than a split, and than twice one core's share of all files."""
-    split_size = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    listing = spark.read.format("binaryFile").load(path).where(~F.col("path").endswith(".gz"))
-    largest, total = listing.agg(F.max("length"), F.sum("length")).first()
-    return largest is not None and largest > max(split_size, 2 * total / spark.sparkContext.defaultParallelism)
+    headers, rows = read_records(spark, path, separator)
+    header = next(iter(headers.values()), [])
+    if any(other != header for other in headers.values()):
+        raise ValueError(f"the parts of {path} have different headers")
+    columns = (unquote(F.get("fields", header.index(name))).alias(name) for name in dict.fromkeys(header) if name)
+    return rows.select(*columns, RECORD_ORDER)
 
 
 def scan_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A CSV table with declared types. Columns are matched by name, and a bad value is an error."""
+    """A table from :func:`write_delimited`, in declared types. Columns are matched by name; a bad value is an error."""
     declared = {field.name: field for field in T.StructType.fromDDL(schema)}
     header = read_header(spark, path, COMMA)
     require_columns(path, header, list(declared))

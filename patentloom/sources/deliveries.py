@@ -7,28 +7,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patentloom.functions.quoting import unquote
 from patentloom.operators.records import clean_records
-from patentloom.sources.delimited import TAB, dialect
+from patentloom.sources.delimited import TAB
+from patentloom.sources.stitching import RECORD_ORDER, read_records
 
-_LAYOUT = "patent_id string, patent_type string, patent_date string, patent_title string, num_claims string"
+_LAYOUT = ("patent_id", "patent_type", "patent_date", "patent_title", "num_claims")
 
 
 def read_deliveries(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
     """``patent_id`` and the named columns of every record that has an id, all as text.
 
-    ``file_id`` is the number in the file's name, higher for newer deliveries, and ``record_no``
+    ``file_id`` is the number in the file's name, higher for newer deliveries, and ``record_order``
     rises within a file. Each file is parsed on its own, so a broken one cannot harm the others.
     """
-    records = spark.read.options(**dialect(TAB)).csv(folder, _LAYOUT, pathGlobFilter="*[0-9].tsv")
-    numbered = records.select(
-        F.regexp_extract("_metadata.file_name", r"((?<=_)-\d+|\d+)\.tsv$", 1).cast("long").alias("file_id"),
-        F.monotonically_increasing_id().alias("record_no"),
-        "patent_id",
-        *columns,
+    number = F.regexp_extract(f"{RECORD_ORDER}.file_name", r"((?<=_)-\d+|\d+)\.tsv$", 1)
+    records = read_records(spark, folder, TAB, "*[0-9].tsv").rows.select(
+        number.cast("long").alias("file_id"),
+        RECORD_ORDER,
+        *(unquote(F.get("fields", _LAYOUT.index(name))).alias(name) for name in ("patent_id", *columns)),
     )
-    return clean_records(numbered, ["patent_id"], columns)
+    return clean_records(records, ["patent_id"], columns)
 
 
 def scan_title_files(spark: SparkSession, folder: str) -> DataFrame:
     """Id, grant date and title of every delivered record, with its ``file_id``. Repeats stay."""
-    return read_deliveries(spark, folder, ["patent_date", "patent_title"]).drop("record_no")
+    return read_deliveries(spark, folder, ["patent_date", "patent_title"]).drop(RECORD_ORDER)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -16,17 +17,17 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patentloom.functions.quoting import field_values, split_records
 from patentloom.functions.strict_json import is_strict_document, strict_text
 from patentloom.functions.text import null_if_missing, to_number
-from patentloom.sources.delimited import QUOTING
+from patentloom.sources.delimited import COMMA
 from patentloom.storage import files
 
 # Field names and their Spark types, in order.
 Fields = Mapping[str, str]
 
-# A line break ends a record unless it stands in a quoted field.
-_CSV_FIELD = r'(?:"[^"]*+")*+[^,\r\n]*+'
-_CSV_RECORD = rf"(?=[^\r\n]){_CSV_FIELD}(?:,{_CSV_FIELD})*+"
+# Writing a small file is mostly waiting for the file system.
+_WRITERS_PER_TASK = 8
 
 
 def read_documents(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -54,15 +55,20 @@ def write_documents(documents: DataFrame, folder: str, path: Column, content: Co
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = FileSystem.from_uri(root)
-        for batch in batches:
-            for names, text in zip(batch["path"].to_pylist(), batch["content"]):
-                parent = "/".join([base, *map(safe, names[:-1])])
-                draft = f"{parent}/.{uuid.uuid4().hex}"
-                system.create_dir(parent)
-                with system.open_output_stream(draft) as stream:
-                    stream.write(text.as_buffer())
-                system.move(draft, f"{parent}/{safe(names[-1])}")
-            yield batch.select(["path"])
+
+        def store(parent: str, names: list[str], text: pa.Scalar) -> None:
+            draft = f"{parent}/.{uuid.uuid4().hex}"
+            with system.open_output_stream(draft) as stream:
+                stream.write(text.as_buffer())
+            system.move(draft, f"{parent}/{safe(names[-1])}")
+
+        with ThreadPoolExecutor(_WRITERS_PER_TASK) as pool:
+            for batch in batches:
+                paths = batch["path"].to_pylist()
+                parents = ["/".join([base, *map(safe, names[:-1])]) for names in paths]
+                list(pool.map(system.create_dir, set(parents)))
+                list(pool.map(store, parents, paths, batch["content"]))
+                yield batch.select(["path"])
 
     written = documents.select(path.alias("path"), content.alias("content")).mapInArrow(write, "path array<string>")
     written.write.format("noop").mode("append").save()
@@ -77,13 +83,11 @@ def parse_documents(documents: DataFrame, schema: str) -> DataFrame:
     return documents.withColumn("content", strict_text(content)).withColumn("content", parsed)
 
 
-def _section_schema(path: str) -> str:
-    """The schema that keeps only the list at a dotted path, with its elements as JSON text."""
-    *parents, name = path.split(".")
-    schema = f"struct<`{name}`: array<string>>"
-    for parent in reversed(parents):
-        schema = f"struct<`{parent}`: {schema}>"
-    return schema
+def section_schema(path: str, data_type: str) -> str:
+    """The schema that keeps only the value at a dotted path."""
+    for name in reversed(path.split(".")):
+        data_type = f"struct<`{name}`: {data_type}>"
+    return data_type
 
 
 def _text_schema(fields: Fields) -> str:
@@ -108,7 +112,7 @@ def scan_section(documents: DataFrame, path: str, fields: Fields) -> DataFrame:
 
     A document that is incomplete or lacks the list gives no rows.
     """
-    parsed = parse_documents(documents, _section_schema(path))
+    parsed = parse_documents(documents, section_schema(path, "array<string>"))
     return parsed.select("*", F.inline(parse_records(F.col(f"content.{path}"), fields))).drop("content")
 
 
@@ -118,17 +122,15 @@ def scan_csv_documents(documents: DataFrame, fields: Fields) -> DataFrame:
     Missing-value markers become null. An empty document, or one with another header, gives no rows.
     """
 
-    def parse(record: Column) -> Column:
-        return F.from_csv(record, _text_schema(fields), QUOTING)
-
     def typed(name: str) -> Column:
         return null_if_missing(name) if fields[name] == "string" else to_number(F.col(name), fields[name])
 
-    has_header = parse(F.get("content", 0)) == F.struct(*(F.lit(name).alias(name) for name in fields))
+    records = split_records(F.ltrim("content", F.lit("\ufeff")), COMMA)
+    has_header = F.get("content", 0) == F.lit(list(fields))
     return (
-        documents.withColumn("content", F.regexp_extract_all("content", F.lit(_CSV_RECORD), 0))
+        documents.withColumn("content", F.transform(records, lambda record: field_values(record, COMMA)))
         .withColumn("content", F.explode(F.when(has_header, F.slice("content", 2, F.size("content")))))
-        .select("*", F.inline(F.array(parse(F.col("content")))))
+        .withColumns({name: F.get("content", place) for place, name in enumerate(fields)})
         .withColumns({name: typed(name) for name in fields})
         .drop("content")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from patentloom.functions.text import MISSING_MARKERS
 from patentloom.operators.records import clean_records, constant_rows, last_record
-from patentloom.sources.delimited import TAB, require_columns, scan_csv, scan_text
+from patentloom.sources.delimited import COMMA, TAB, require_columns, scan_text
 from patentloom.sources.stitching import RECORD_ORDER
 from patentloom.storage import files
 
@@ -96,7 +96,7 @@ class ExtractFolder:
         return self._once(extract, lambda: extract.clean(self.raw(extract), self.missing_markers))
 
     def _once(self, key: Hashable, open_scan: Callable[[], DataFrame]) -> DataFrame:
-        """Opening an extract lists its files and may take a pass over them, so all its users share one scan."""
+        """Opening an extract lists its files, and for text takes a pass over them, so its users share a scan."""
         with self._locks.setdefault(key, Lock()):
             if key not in self._scans:
                 self._scans[key] = open_scan()
@@ -118,7 +118,8 @@ def read_year_events(spark: SparkSession, folder: str) -> DataFrame:
     if files.exists(spark, f"{folder}/year_events.parquet"):
         events = spark.read.schema(schema).parquet(f"{folder}/year_events.parquet")
     elif files.exists(spark, f"{folder}/year_events.csv"):
-        events = scan_csv(spark, f"{folder}/year_events.csv", schema)
+        typed = ["bigint(event_id) AS event_id", "topic", "int(event_year) AS event_year", "ifnull(label, '') AS label"]
+        events = scan_text(spark, f"{folder}/year_events.csv", COMMA).selectExpr(*typed)
     else:
         events = constant_rows(spark, [], schema)
     latest = last_record(events, ["topic", "event_year"], "event_id")

@@ -1,87 +1,123 @@
-"""Putting delimited records back together after a file has been split at its line breaks.
+"""The records of delimited files, read in parallel blocks although fields may hold line breaks.
 
-A record that spans lines starts and ends on a line with an odd number of quotes, a *mark*. So the
-number of marks up to a line tells which record it belongs to. Each block of a file counts its own
-marks in parallel, and then adds those of the blocks before it.
+A block cannot know whether it starts inside a quoted field. So a first pass works out how each
+block would end in either case, and chaining those answers settles it. Each task then joins the lines
+of its own records. Only records that cross an edge are shuffled, and nothing is copied to storage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patentloom.storage.scratch import materialize
+from patentloom.functions.quoting import ends_in_quotes, field_values, split_fields, split_records
+from patentloom.storage.scratch import pinned
 
 # A sort key that puts records in reading order, taking the parts of a folder in the order of their names.
 RECORD_ORDER = "record_order"
 
-_BLOCK = ["file_name", "file_block_start"]
-
-# Spark's ``from_csv`` always takes this character for the end of a record.
-_FROM_CSV_LINE_END = "￿"
-
 
-def reading_order() -> Column:
-    """The ``record_order`` of the rows of a file scan."""
-    row = F.monotonically_increasing_id().alias("row")
-    return F.struct(*(f"_metadata.{name}" for name in _BLOCK), row).alias(RECORD_ORDER)
+class Records(NamedTuple):
+    """The header of every file that has one, and the other records' ``fields`` and ``record_order``."""
 
+    headers: dict[str, list[str | None]]
+    rows: DataFrame
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line's ``text`` and ``record_order``. Carriage returns stay."""
-    return spark.read.text(path, lineSep="\n").select(F.col("value").alias("text"), reading_order())
 
-
-def has_line_breaks_in_fields(lines: DataFrame, separator: str) -> bool:
-    """Whether reading line by line would cut a record apart. Stops at the first such line."""
+def read_records(spark: SparkSession, path: str, separator: str, pattern: str = "*") -> Records:
+    """Read a file, or those files of a folder whose names match a glob pattern. No file affects another."""
     text = F.col("text")
-    has_inner_return = text.contains("\r") & text.rlike(r"\r(?!\z)")
-    return not lines.where(_ends_in_quotes(text, separator) | has_inner_return).isEmpty()
-
-
-def stitch(lines: DataFrame, separator: str) -> DataFrame | None:
-    """The ``text`` and ``record_order`` of whole records, without headers and blank lines.
-
-    Every line is checked against the quoting rules. The result is None if that shows the count to
-    be misleading, as after a quote in an unquoted field, or if the files' headers differ.
-    """
-    counted = _count_marks(lines)
-    text, is_mark, marks = F.col("text"), F.col("is_mark"), F.col("marks")
-    starts_in_quotes, ends_in_quotes = (marks - is_mark) % 2 == 1, marks % 2 == 1
-
-    reopened = F.when(starts_in_quotes, F.concat(F.lit('"'), text)).otherwise(text)
-    unsafe = (_ends_in_quotes(reopened, separator) != ends_in_quotes) | text.contains(_FROM_CSV_LINE_END)
-    headers = counted.where("is_header").select(text).distinct().head(2)
-    if len(headers) != 1 or not headers[0].text.strip() or not counted.where(unsafe).isEmpty():
-        return None
-
-    body, is_fragment = counted.where(~F.col("is_header")), starts_in_quotes | ends_in_quotes
-    fragments = F.array_sort(F.collect_list(F.struct(RECORD_ORDER, text)))
-    joined = (
-        body.where(is_fragment)
-        .groupBy("file_name", F.ceil(marks / 2))
-        .agg(F.min(RECORD_ORDER).alias(RECORD_ORDER), F.array_join(fragments["text"], "\n").alias("text"))
+    scan = spark.read.text(path, lineSep="\n", pathGlobFilter=pattern)
+    place = ("_metadata.file_path file", "_metadata.file_block_start block", "monotonically_increasing_id() row")
+    # Both passes must see the same blocks, even if the cluster changes size between them.
+    lines = pinned(scan.selectExpr(*place, "value AS text")).withColumns(
+        {"if_outside": ends_in_quotes(text, separator, False), "if_inside": ends_in_quotes(text, separator, True)}
     )
-    records = body.where(~is_fragment).unionByName(joined, allowMissingColumns=True)
-    return records.select(F.regexp_replace(text, r"\r\z", "").alias("text"), RECORD_ORDER).where(text != "")
-
 
-def _count_marks(lines: DataFrame) -> DataFrame:
-    """Add ``is_mark`` (0 or 1), the file's ``marks`` up to and including the line, and ``is_header``."""
-    in_block = Window.partitionBy(*_BLOCK).orderBy("row")
-    flagged = lines.select("*", f"{RECORD_ORDER}.*", (F.regexp_count("text", F.lit('"')) % 2).alias("is_mark"))
-    is_header = (F.col("file_block_start") == 0) & (F.row_number().over(in_block) == 1)
-    # Writing the lines also fixes their blocks: a second scan might split the files elsewhere.
-    local = materialize(flagged.withColumns({"marks": F.sum("is_mark").over(in_block), "is_header": is_header}))
-
-    earlier_blocks = Window.partitionBy("file_name").orderBy(*_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.coalesce(F.sum(F.sum("is_mark")).over(earlier_blocks), F.lit(0)).alias("carried")
-    blocks = materialize(local.groupBy(*_BLOCK).agg(carried))
-    return local.join(blocks, _BLOCK).withColumn("marks", F.col("marks") + F.col("carried"))
-
-
-def _ends_in_quotes(line: Column, separator: str) -> Column:
-    """True if a line that starts a record stops inside a quoted field."""
-    opened = '"(?:[^"]++|"")*+'
-    field = f'(?:{opened}"|(?!"))[^{separator}]*+'
-    return line.contains('"') & line.rlike(rf"\A(?:{field}{separator})*+{opened}\z")
+    blocks = _survey(lines, separator)
+    first_blocks = {block.file: block for block in reversed(blocks) if block.first_row is not None}
+    if any(block.opens_quotes for block in blocks):
+        lines = _stitch(lines, _starting_in_quotes(blocks))
+    header_rows = ", ".join(str(block.first_row) for block in first_blocks.values()) or "-1"
+    records = lines.select("*", F.posexplode(split_records(text, separator)).alias("part", "record"))
+    order = F.struct(F.substring_index("file", "/", -1).alias("file_name"), "block", "row", "part")
+    # Exploding keeps Spark from splitting a record again for every filter on one of its fields.
+    fields = F.explode(F.array(split_fields(F.col("record"), separator)))
+    body = records.where(f"part > 0 OR row NOT IN ({header_rows})")
+    rows = body.select(fields.alias("fields"), order.alias(RECORD_ORDER))
+    return Records({file: block.first_record for file, block in first_blocks.items()}, rows)
+
+
+def _survey(lines: DataFrame, separator: str) -> list[Row]:
+    """One row per block, in reading order: its first record, and whether it ends in quotes for either start."""
+    if_outside, if_inside = F.col("if_outside"), F.col("if_inside")
+    turns = F.sort_array(F.collect_list(F.when(if_outside | ~if_inside, F.struct("row", if_outside, if_inside))))
+
+    def advance(inside: Column, line: Column) -> Column:
+        return F.when(inside, line["if_inside"]).otherwise(line["if_outside"])
+
+    unless_blank = F.when(F.ltrim("text", F.lit("\r")) != "", F.col("row"))
+    first_record = F.get(split_records(F.min_by("text", unless_blank), separator), 0)
+    blocks = lines.groupBy("file", "block").agg(
+        F.min(unless_blank).alias("first_row"),
+        field_values(first_record, separator).alias("first_record"),
+        F.exists(turns, lambda line: line["if_outside"]).alias("opens_quotes"),
+        F.aggregate(turns, F.lit(False), advance).alias("if_outside"),
+        F.aggregate(turns, F.lit(True), advance).alias("if_inside"),
+    )
+    return sorted(blocks.collect())
+
+
+def _starting_in_quotes(blocks: list[Row]) -> set[tuple[str, int]]:
+    found, inside = set(), False
+    for block, following in pairwise(blocks):
+        inside = following.file == block.file and (block.if_inside if inside else block.if_outside)
+        if inside:
+            found.add((following.file, following.block))
+    return found
+
+
+def _stitch(lines: DataFrame, starting_in_quotes: set[tuple[str, int]]) -> DataFrame:
+    """Join every line that ends in quotes to the next."""
+
+    # Nested, so that they are shipped to the executors by value.
+    def join_run(run: pa.RecordBatch, inside: bool) -> pa.RecordBatch:
+        # A line either ends the same way from both starts, or it keeps or flips the state.
+        if_outside, if_inside = (run[name].to_numpy(zero_copy_only=False) for name in ("if_outside", "if_inside"))
+        flips = np.cumsum(np.append(inside, if_outside))
+        forgotten = np.maximum.accumulate(np.where(if_outside == if_inside, flips[:-1], 0))
+        states = np.append(inside, (flips[1:] - forgotten) % 2 == 1)
+        edges = np.concatenate([[0], np.flatnonzero(~states[1:-1]) + 1, [len(run)]])
+        text = pc.binary_join(pa.ListArray.from_arrays(edges, run["text"]), pa.scalar("\n", run["text"].type))
+        places = run.select(["file", "block", "row"]).take(edges[:-1])
+        pieces = [*places.columns, text, states[edges[:-1]], states[edges[1:]]]
+        return pa.record_batch(pieces, [*places.column_names, "text", "continues", "unfinished"])
+
+    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, inside = None, False
+        for batch in batches:
+            files, blocks = batch["file"].dictionary_encode().indices.to_numpy(), batch["block"].to_numpy()
+            for start, end in pairwise([0, *np.flatnonzero(np.diff(files) | np.diff(blocks)) + 1, len(batch)]):
+                block = batch["file"][start].as_py(), int(blocks[start])
+                pieces = join_run(batch[start:end], inside if block == current else block in starting_in_quotes)
+                current, inside = block, pieces["unfinished"][-1].as_py()
+                yield pieces
+
+    schema = "file string, block long, row long, text string, continues boolean, unfinished boolean"
+    pieces, is_fragment = lines.mapInArrow(join_lines, schema), F.col("continues") | F.col("unfinished")
+    number = F.count_if(~F.col("continues")).over(Window.partitionBy("file").orderBy("block", "row"))
+    parts = F.sort_array(F.collect_list(F.struct("block", "row", "text")))
+    across_edges = (
+        pieces.where(is_fragment)
+        .withColumn("number", number)
+        .groupBy("file", "number")
+        .agg(parts[0]["block"], parts[0]["row"], F.array_join(parts["text"], "\n"))
+    )
+    return pieces.where(~is_fragment).select("file", "block", "row", "text").union(across_edges.drop("number"))

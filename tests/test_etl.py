@@ -130,6 +130,15 @@ def test_deliveries_are_read_leniently(spark, tmp_path):
     )
 
 
+def test_deliveries_keep_every_record_whatever_their_line_ends_and_widths(spark, tmp_path):
+    windows_header, surplus = HEADER.replace("\n", "\r\n"), "\tsurplus" * 21_000
+    (tmp_path / "titles_1.tsv").write_bytes((windows_header + "1\tu\td\tt\t1\n" * 5).encode())
+    (tmp_path / "titles_2.tsv").write_bytes(f'{windows_header}2\tu\td\t"x\r\ny"\t1\r\n3\tu\td\tlast\r\n'.encode())
+    (tmp_path / "titles_3.tsv").write_text(f'{HEADER}4\tu\td\t"wide"\t1{surplus}\n')
+    expected = [(1, "1", "d", "t")] * 5 + [(2, "2", "d", "x\r\ny"), (2, "3", "d", "last"), (3, "4", "d", "wide")]
+    assert_rows(scan_title_files(spark, str(tmp_path)), expected)
+
+
 def test_merging_titles_upserts_and_can_be_repeated(spark, workspace, tmp_path):
     day = date(2001, 2, 3)
     loaded = [(patent, "old", "text", day, 2001) for patent in ("fixed", "same", "blank", "untouched")]
