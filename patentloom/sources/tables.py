@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-import re
+import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from patentloom.operators.records import constant_rows, last_record
+from patentloom.operators.records import constant_rows, last_record, union_all
 from patentloom.storage import files
+from patentloom.storage.scratch import Scratch
 
 ROLLUP_INTERVAL = 16
 
@@ -31,12 +33,17 @@ class DuplicateKeyError(ValueError):
     """Two rows share a key that must be unique."""
 
 
+class OccupiedTableError(ValueError):
+    """A job was asked to maintain a table whose rows it cannot carry on from."""
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's name, schema and key.
 
     Files are sorted by ``sort_by``, so that filters on it skip pages. An upserted row that fails
-    the SQL condition ``present`` removes its key from the table.
+    the SQL condition ``present`` removes its key from the table. With ``buckets``, rows are kept in
+    that many folders by a hash of the key's first column, and a lookup reads only those that it needs.
     """
 
     name: str
@@ -44,6 +51,16 @@ class Table:
     key: tuple[str, ...]
     sort_by: tuple[str, ...] = ()
     present: str = "true"
+    buckets: int = 0
+
+    @property
+    def stored_schema(self) -> str:
+        """The schema with the column that names a bucket's folder."""
+        return f"{self.schema}, bucket int" if self.buckets else self.schema
+
+    def bucket(self) -> Column:
+        """The bucket of a row."""
+        return F.pmod(F.xxhash64(self.key[0]), F.lit(self.buckets)).cast("int")
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns, picked by name and cast to their declared types."""
@@ -61,90 +78,154 @@ class StoredTable:
     """A table in its own subfolder.
 
     The rows last loaded are plain Parquet files. An upsert never rewrites them: it adds a numbered
-    batch under ``_upserts``, which :meth:`read` lays over them. A batch counts once it is complete,
-    so an interrupted upsert changes nothing and can simply be run again.
+    batch under ``_upserts``, which :meth:`read` lays over them. New contents and batches count only once
+    they are complete, so an interrupted write changes nothing and can simply be run again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, table: Table):
         self.spark = spark
         self.table = table
-        self.path = f"{folder}/{table.name}"
-        self._upserts = f"{self.path}/_upserts"
+        self._folder = folder
+        self._home, self._outgoing = f"{folder}/{table.name}", f"{folder}/{table.name}.outgoing"
+        stopped_while_swapping = files.exists(spark, self._outgoing) and not files.exists(spark, self._home)
+        self.path = self._outgoing if stopped_while_swapping else self._home
+        self._own_batches: set[int] = set()
 
     def exists(self) -> bool:
         """Whether the table has been created."""
         return files.exists(self.spark, self.path)
 
     def create(self, *batches: DataFrame) -> None:
-        """Start the table over, empty, and append any batches. Until all are in, it cannot be read."""
-        with files.rewriting(self.spark, self.path):
-            self._write(constant_rows(self.spark, [], self.table.schema), self.path, "overwrite")
-            for rows in batches:
-                self.append(rows)
+        """Start the table over with these batches, appended by column name.
+
+        They are written beside the table, which stays readable, and then take its place. The earlier
+        contents are never deleted: they move to ``_replaced`` in the same folder.
+        """
+        with files.rewriting(self.spark, self._home), Scratch(self.spark, self._folder) as scratch:
+            draft = scratch.new_path()
+            for rows in batches or [constant_rows(self.spark, [], self.table.schema)]:
+                self._write(rows, draft, "append")
+            if files.exists(self.spark, self._home):
+                self._retire_outgoing()
+                files.move(self.spark, self._home, self._outgoing)
+            files.move(self.spark, draft, self._home)
+            self.path = self._home
+            self._retire_outgoing()
 
     def replace(self, rows: DataFrame) -> None:
         """Make the table hold exactly these rows, creating it if it is absent."""
-        with files.rewriting(self.spark, self.path):
-            self._write(rows, self.path, "overwrite")
+        self.create(rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name."""
         self._write(rows, self.path, "append")
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Insert or replace rows, one per key. Writing a ``batch`` number again replaces that batch."""
-        if batch is None:
-            batch = max(self._live_batches(), default=-1) + 1
-        rows = self.table.conform(rows)
-        if covered := [earlier for earlier in self._live_batches(batch) if earlier >= _first_covered(batch)]:
-            rows = self._latest(self._scan_batches(covered).unionByName(rows.withColumn("batch", F.lit(batch))))
-        self._write(rows, f"{self._upserts}/batch={batch}", "overwrite")
+        """Insert or replace rows, one per key. Writing the latest ``batch`` number again replaces that batch."""
+        batch = self.next_batch() if batch is None else batch
+        earlier = self._live_batches(batch)
+        self._write(self._rolled_up(rows, batch, earlier), self._batch_path(batch), "overwrite")
+        # A replay of this batch would need those before it. Any other that this writer made is obsolete.
+        for superseded in self._own_batches - {batch, *earlier}:
+            system, own_folder = files.locate(self.spark, self._batch_path(superseded))
+            system.delete(own_folder, True)
+        self._own_batches = self._own_batches.intersection(earlier) | {batch}
+
+    def upsert_once(self, label: str, rows: DataFrame) -> int:
+        """Upsert the rows unless a batch with this label is in already. Returns that batch's number."""
+        marker = f"_label={label.encode().hex()}"
+        if done := self._batch_numbers(f"/{marker}"):
+            return done[0]
+        batch = max(self._batch_numbers(""), default=-1) + 1
+        with Scratch(self.spark, f"{self.path}/_upserts") as scratch:
+            draft = scratch.new_path()
+            self._write(self._rolled_up(rows, batch, self._live_batches(batch)), draft, "append")
+            files.make_folder(self.spark, f"{draft}/{marker}")
+            files.move(self.spark, draft, self._batch_path(batch))
+        return batch
+
+    def next_batch(self) -> int:
+        """The number after that of the latest complete batch."""
+        return max(self._live_batches(), default=-1) + 1
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those from ``before`` a batch; with ``keys``, only the rows that match."""
-        batches = self._live_batches(before)
+        """The current rows, or those from ``before`` a batch; with ``keys``, only the rows that match.
+
+        ``keys`` has all columns of the key, or only the first few.
+        """
+        loaded, batches, matching = self._scan_loaded(), self._live_batches(before), self._matcher(keys)
         if not batches:
-            return self.loaded(keys)
-        changes = self._matching(self._scan_batches(batches), keys)
+            return matching(loaded)
+        changes = matching(self._scan_batches(batches))
         current = self._latest(changes).where(self.table.present)
-        if not self.loaded().inputFiles():
+        if not loaded.inputFiles():
             return self.table.conform(current)
-        return self.loaded(keys).join(changes, list(self.table.key), "left_anti").unionByName(current)
+        return matching(loaded).join(changes, list(self.table.key), "left_anti").unionByName(current)
 
     def loaded(self, keys: DataFrame | None = None) -> DataFrame:
         """The rows as last loaded, before any upsert."""
-        files.require_finished(self.spark, self.path)
-        return self._matching(self.spark.read.schema(self.table.schema).parquet(self.path), keys)
+        return self._matcher(keys)(self._scan_loaded())
 
-    def upserted(self) -> DataFrame:
-        """The latest row of every key that has been upserted since the last load."""
-        return self._latest(self._scan_batches(self._live_batches()))
+    def upserted(self, batch: int | None = None) -> DataFrame:
+        """The latest row of every key that has been upserted since the last load, or that one batch holds."""
+        return self.table.conform(self._latest(self._scan_batches(self._live_batches() if batch is None else [batch])))
 
-    def _matching(self, rows: DataFrame, keys: DataFrame | None) -> DataFrame:
-        return rows if keys is None else rows.join(keys, list(self.table.key), "left_semi")
+    def _matcher(self, keys: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
+        if keys is None:
+            return lambda rows: rows.drop("bucket")
+        touched = F.lit(True)
+        if self.table.buckets:
+            touched = F.col("bucket").isin([row[0] for row in keys.select(self.table.bucket()).distinct().collect()])
+        columns = [column for column in self.table.key if column in keys.columns]
+        return lambda rows: rows.where(touched).join(keys, columns, "left_semi").drop("bucket")
+
+    def _retire_outgoing(self) -> None:
+        if files.exists(self.spark, self._outgoing):
+            files.make_folder(self.spark, f"{self._folder}/_replaced")
+            files.move(self.spark, self._outgoing, f"{self._folder}/_replaced/{self.table.name}-{time.time_ns()}")
+
+    def _batch_path(self, batch: int | str) -> str:
+        return f"{self.path}/_upserts/batch={batch}"
+
+    def _batch_numbers(self, having: str) -> list[int]:
+        paths = files.matching(self.spark, self._batch_path("*") + having)
+        return [int(path.removesuffix(having).rpartition("=")[2]) for path in paths]
 
     def _live_batches(self, before: int | None = None) -> list[int]:
-        markers = files.matching(self.spark, f"{self._upserts}/batch=*/_SUCCESS")
-        complete = (int(re.search(r"batch=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
         live = []
-        for batch in sorted(complete, reverse=True):
+        for batch in sorted(self._batch_numbers("/_SUCCESS"), reverse=True):
             if before is None or batch < before:
                 live.append(batch)
                 before = _first_covered(batch)
         return live
 
+    def _rolled_up(self, rows: DataFrame, batch: int, earlier: list[int]) -> DataFrame:
+        covered = [number for number in earlier if number >= _first_covered(batch)]
+        if not covered:
+            return rows
+        newest = self.table.conform(rows).withColumn("batch", F.lit(batch))
+        return self._latest(union_all([self._scan_batches(covered), newest]))
+
+    def _scan_loaded(self) -> DataFrame:
+        if not self.exists():
+            files.require_finished(self.spark, self.path)
+        return self.spark.read.schema(self.table.stored_schema).parquet(self.path)
+
     def _scan_batches(self, batches: list[int]) -> DataFrame:
-        schema = f"{self.table.schema}, batch bigint"
+        schema = f"{self.table.stored_schema}, batch bigint"
         if not batches:
             return constant_rows(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self._upserts)
-        return reader.parquet(*(f"{self._upserts}/batch={batch}" for batch in batches))
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/_upserts")
+        return reader.parquet(*map(self._batch_path, batches))
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         return last_record(changes, self.table.key, "batch").drop("batch")
 
     def _write(self, rows: DataFrame, path: str, mode: str) -> None:
-        rows = self.table.conform(rows)
+        rows, folders = self.table.conform(rows), []
+        if self.table.buckets:
+            rows, folders = rows.withColumn("bucket", self.table.bucket()).hint("rebalance", "bucket"), ["bucket"]
         if self.table.sort_by:
-            rows = rows.sortWithinPartitions(*self.table.sort_by)
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path, mode=mode)
+            rows = rows.sortWithinPartitions(*folders, *self.table.sort_by)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(path, mode=mode, partitionBy=folders or None)

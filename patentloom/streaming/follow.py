@@ -31,11 +31,13 @@ def follow(
     output: str,
     interval: str | None = None,
     files_per_batch: int | None = None,
+    buckets: int = tables.BUCKETS,
 ) -> DataFrame:
     """Bring the named table under ``output`` up to date with the inbox, and return its rows.
 
     It resumes where the last run stopped. With an ``interval`` it keeps polling until interrupted.
     ``raw`` holds the static extracts: locations for inventors, and patents for the yearly counts.
+    Only the citation counts can carry on from a loaded table; the others refuse one.
     """
 
     def arriving(extract: Extract) -> DataFrame:
@@ -51,15 +53,16 @@ def follow(
             query = tables.maintain_citation_counts(arriving(extracts.CITATIONS), output, interval)
         case schema.RELATIONSHIPS:
             sides = arriving(extracts.INVENTORS), arriving(extracts.ASSIGNEES)
-            query = tables.maintain_relationships(*sides, output, interval)
+            query = tables.maintain_relationships(*sides, output, interval, buckets)
         case tables.INVENTORS_WITH_ORDER:
             places = static().records(extracts.LOCATIONS)
             query = tables.maintain_inventors(arriving(extracts.INVENTORS), places, output, interval)
         case tables.FILINGS_PER_YEAR:
             patents = static().records(extracts.TITLES)
-            query = tables.maintain_filings_per_year(arriving(extracts.APPLICATIONS), patents, output, interval)
+            applications = arriving(extracts.APPLICATIONS)
+            query = tables.maintain_filings_per_year(applications, patents, output, interval, buckets)
         case tables.SUBCLASS_YEARS:
             years = DerivedWarehouse(static()).patent_years
-            query = tables.maintain_subclass_years(arriving(extracts.SUBCLASSES), years, output, interval)
+            query = tables.maintain_subclass_years(arriving(extracts.SUBCLASSES), years, output, interval, buckets)
     query.awaitTermination()
     return StoredTable(spark, output, LIVE_TABLES[name]).read()

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from patentloom.sources.extracts import Extract
-from patentloom.sources.tables import StoredTable
+from patentloom.sources.tables import OccupiedTableError, StoredTable, Table
+from patentloom.storage import files
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
@@ -44,6 +46,28 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def live_table(spark: SparkSession, output: str, table: Table, adopts_loaded_rows: bool = False) -> StoredTable:
+    """Open a table for a stream, refusing one whose rows the stream would overwrite or miscount."""
+    stored = StoredTable(spark, output, table)
+    files.make_folder(spark, stored.path)
+    changed_by_others = stored.next_batch() > 0 and not files.exists(spark, _checkpoint(stored))
+    if changed_by_others or not (adopts_loaded_rows or stored.loaded().isEmpty()):
+        raise OccupiedTableError(f"{stored.path} holds rows that no stream wrote; follow into a folder of its own")
+    return stored
+
+
+def side_table(owner: StoredTable, table: Table, buckets: int) -> StoredTable:
+    """A bucketed table of a stream's working rows. It keeps the number of buckets that it started with."""
+    spark, prefix = owner.spark, f"{owner.path}/_state/{table.name}-"
+    buckets = next((int(path.rpartition("-")[2]) for path in files.matching(spark, f"{prefix}*")), buckets)
+    files.make_folder(spark, f"{prefix}{buckets}")
+    return StoredTable(spark, f"{owner.path}/_state", replace(table, name=f"{table.name}-{buckets}", buckets=buckets))
+
+
+def _checkpoint(table: StoredTable) -> str:
+    return f"{table.path}/_checkpoint"
+
+
 def start(
     changes: DataFrame,
     table: StoredTable,
@@ -60,4 +84,4 @@ def start(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = changes.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(apply or table.upsert)
     with _state_on_disk(changes.sparkSession):
-        return writer.option("checkpointLocation", f"{table.path}/_checkpoint").start()
+        return writer.option("checkpointLocation", _checkpoint(table)).start()

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import csv
+import dataclasses
 import gzip
+import io
 import itertools
 import random
 from datetime import date
@@ -13,6 +15,7 @@ from types import SimpleNamespace
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from patentloom.sources import delimited, extracts, tables
 from patentloom.sources.delimited import TAB
@@ -76,7 +79,7 @@ class TestDelimitedFiles:
             (AWKWARD_TEXT, csv.QUOTE_ALL, "\r\n"),
         ],
     )
-    def test_splitting_changes_no_record(self, spark, settings, tmp_path, caplog, texts, quoting, line_end):
+    def test_splitting_changes_no_record(self, spark, settings, tmp_path, texts, quoting, line_end):
         settings(SMALL_SPLITS)
         rng = random.Random(2)
         rows = [(rng.choice(texts), str(n), rng.choice(texts)) for n in range(120)]
@@ -85,14 +88,45 @@ class TestDelimitedFiles:
                 writer = csv.writer(file, delimiter="\t", quoting=quoting, lineterminator=line_end)
                 writer.writerows([("a", "n", "b"), *rows[60 * part : 60 * (part + 1)]])
         assert _in_reading_order(spark, tmp_path) == rows
-        assert "single task" not in caplog.text
 
-    def test_stray_quotes_fall_back_on_whole_files(self, spark, settings, tmp_path, caplog):
+    def test_stray_quotes_are_read_by_several_tasks_without_a_copy(self, spark, settings, tmp_path):
         settings(SMALL_SPLITS)
-        path = tmp_path / "stray.tsv"
-        path.write_text("a\tb\n" + '5" disk\tx\n"two\nlines"\ty\n' * 50)
-        assert _in_reading_order(spark, path) == [('5" disk', "x"), ("two\nlines", "y")] * 50
-        assert "single task" in caplog.text
+        path, shared = tmp_path / "stray.tsv", f"{scratch.shared_folder(spark)}/*"
+        path.write_text("a\tb\n" + '5" disk\tx\n"two\nlines"\ty\n' * 200)
+        before = files.matching(spark, shared)
+        assert _in_reading_order(spark, path) == [('5" disk', "x"), ("two\nlines", "y")] * 200
+        per_task = delimited.scan_text(spark, str(path), TAB).groupBy(F.spark_partition_id()).count()
+        assert per_task.agg(F.max("count")).first()[0] < 100
+        assert files.matching(spark, shared) == before
+
+    @pytest.mark.parametrize("split", [False, True])
+    def test_any_text_gives_the_records_of_pythons_reader(self, spark, settings, tmp_path, split):
+        settings({**SMALL_SPLITS, "spark.sql.execution.arrow.maxRecordsPerBatch": "17"} if split else {})
+        rng = random.Random(3)
+        bodies = [
+            "\r\n" + "1\tx\n" * 400,
+            "\n" + "1\tx\n" * 400 + "\t\n \t\n",
+            "\nx\t7\r\ny\t8\r\nz\t9\n",
+            '\r\n1\t"a\r\nb"\r\n',
+            "\ra\tb\r1\t\uffff\r",
+            "\n1\t2" + "\tsurplus" * 21_000 + "\n3\t4",
+            *("\n" + "".join(rng.choices('""\n\n\r\t\\ ab', k=2500)) + "." for _ in range(3)),
+        ]
+        expected = []
+        for part, body in enumerate(bodies):
+            (tmp_path / f"part-{part}.tsv").write_bytes(f"a\tb{body}".encode())
+            records = filter(None, csv.reader(io.StringIO(body, newline=""), delimiter="\t"))
+            expected += [tuple(field or None for field in [*record, ""][:2]) for record in records]
+        assert _in_reading_order(spark, tmp_path) == expected
+        assert _in_reading_order(spark, tmp_path / "part-[012].tsv") == expected[:805]
+
+    def test_parts_must_agree_on_their_header(self, spark, tmp_path):
+        for part, text in enumerate(["a\tb\n1\t2\n", "", '\ufeff\r\n"a"\tb\r\n3\t4']):
+            (tmp_path / f"part-{part}.tsv").write_bytes(text.encode())
+        assert _in_reading_order(spark, tmp_path) == [("1", "2"), ("3", "4")]
+        (tmp_path / "part-3.tsv").write_text("b\ta\n")
+        with pytest.raises(ValueError, match="different headers"):
+            delimited.scan_text(spark, str(tmp_path), TAB)
 
 
 class TestExtracts:
@@ -162,6 +196,46 @@ class TestStoredTables:
         assert_rows(table.read(), [("latest", 7), *((f"k{batch}", 1) for batch in range(7))])
         assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=3", "batch=5", "batch=6"}
 
+    def test_a_writer_removes_the_batches_it_made_once_they_are_superseded(self, spark, tmp_path, counts, monkeypatch):
+        monkeypatch.setattr(tables, "ROLLUP_INTERVAL", 2)
+        earlier_run, this_run = (StoredTable(spark, str(tmp_path), self.COUNTS) for _ in range(2))
+        earlier_run.upsert(counts(k0=1))
+        for batch in range(1, 5):
+            this_run.upsert(counts(**{f"k{batch}": 1}))
+        assert {path.name for path in Path(this_run.path, "_upserts").iterdir()} == {"batch=0", "batch=3", "batch=4"}
+        assert this_run.read().count() == 5
+
+    def test_a_labelled_upsert_is_applied_once(self, table, counts):
+        table.replace(counts(a=1))
+        assert [table.upsert_once(label, counts(a=n)) for n, label in enumerate(["x/1", "*", "x/1"], 2)] == [0, 1, 0]
+        assert_rows(table.read(), [("a", 3)])
+
+    def test_a_failed_replacement_leaves_the_old_rows_readable(self, spark, tmp_path, table, counts, monkeypatch):
+        table.replace(counts(a=1))
+        table.upsert(counts(b=2))
+        with pytest.raises((PySparkException, Py4JJavaError)):
+            table.replace(counts(z=9).withColumn("n", F.raise_error("lost the source")))
+        assert_rows(table.read(), [("a", 1), ("b", 2)])
+
+        move = files.move
+        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+            patch.setattr(files, "move", lambda *paths: 1 / 0 if paths[2] == table.path else move(*paths))
+            table.replace(counts(z=9))
+        reopened = StoredTable(spark, str(tmp_path), self.COUNTS)
+        assert_rows(reopened.read(), [("a", 1), ("b", 2)])
+        reopened.replace(reopened.read().where("n = 2"))
+        assert_rows(table.read(), [("b", 2)])
+
+    def test_a_lookup_reads_only_the_buckets_of_its_keys(self, spark, tmp_path, counts):
+        table = StoredTable(spark, str(tmp_path), dataclasses.replace(self.COUNTS, buckets=8))
+        table.replace(counts(**{f"k{n}": 1 for n in range(40)}))
+        table.upsert(counts(**{f"k{n}": 2 for n in range(20)}))
+        own = f"bucket={counts(k3=0).select(table.table.bucket()).first()[0]}"
+        for file in tmp_path.rglob("*.parquet"):
+            if file.parent.name != own:
+                file.write_text("corrupted on purpose")
+        assert_rows(table.read(keys=counts(k3=0)), [("k3", 2)])
+
     def test_repeated_keys_are_reported(self, counts):
         self.COUNTS.check_key(counts(a=1, b=1))
         with pytest.raises(DuplicateKeyError, match="'id': 'a'"):

@@ -9,11 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from patentloom.sources.tables import StoredTable
+from patentloom.jobs import etl
+from patentloom.sources.tables import OccupiedTableError, StoredTable
 from patentloom.statements import statement
 from patentloom.streaming.follow import follow
 from tests.corpus import write_corpus
 from tests.support import assert_matches_sql, assert_rows
+from tests.test_scale import AS_IF_LARGE
 
 # Each table's streamed extracts, and the statement of its final rows.
 TABLES = {
@@ -66,3 +68,30 @@ def test_a_late_first_application_moves_its_patent_out_of_a_year(spark, tmp_path
     for start, expected in ((0, [(2000, 1), (2001, 1)]), (2, [(1990, 1)])):
         pq.write_table(latest_first.slice(start, 2), arrivals / f"{start}.parquet")
         assert_rows(follow(spark, "filings_per_year", str(arrivals.parent), corpus, str(tmp_path / "live")), expected)
+
+
+def test_citations_add_to_loaded_counts_and_other_loaded_tables_are_refused(spark, tmp_path):
+    parties = {"inventors": [("1", "a", "Ada")], "assignees": [("1", "x", "X")]}
+    loaded = write_corpus(tmp_path / "loaded", citations=[("9", "1")] * 100 + [("9", "2")], **parties)
+    warehouse, inbox = etl.build_warehouse(spark, loaded, tmp_path).folder, tmp_path / "inbox"
+    later = write_corpus(tmp_path / "later", citations=[("8", "1"), ("7", "1")], **parties)
+    for part in range(2):
+        _deliver(later, "g_us_patent_citation", inbox, part, parts=2)
+        assert_rows(follow(spark, "patent_citations", str(inbox), None, warehouse), [("1", 101 + part), ("2", 1)])
+
+    for extract in TABLES["relationships"][0]:
+        _deliver(later, extract, inbox, 0, parts=1)
+    for table in ("inventors", "relationships"):
+        with pytest.raises(OccupiedTableError):
+            follow(spark, table, str(inbox), later, warehouse)
+
+
+def test_the_links_of_a_hot_patent_are_made_by_many_tasks(spark, settings, tmp_path):
+    settings({**AS_IF_LARGE, "spark.sql.shuffle.partitions": "16"})
+    inventors = [("hot" if n % 3 == 0 else f"p{n}", f"i{n * 7919}") for n in range(45_000)]
+    corpus = write_corpus(tmp_path / "raw", inventors=inventors, assignees=[("hot", "x"), ("p1", "x")])
+    for extract in TABLES["relationships"][0]:
+        _deliver(corpus, extract, tmp_path / "inbox", 0, parts=1)
+    links = follow(spark, "relationships", str(tmp_path / "inbox"), None, str(tmp_path / "live"))
+    per_task = [pq.read_metadata(file).num_rows for file in links.inputFiles()]
+    assert sum(per_task) == 15_001 and max(per_task) < 3_000
