@@ -36,6 +36,21 @@ ROW_ORDER = {
     "company_quality_ranking": ("-avg_citations_per_patent", "position"),
 }
 
+# These rankings keep all ties, so nothing bounds their length.
+_LONG_TABLES = {
+    "inventors_by_country",
+    "top_company_per_decade",
+    "cpc_top_companies",
+    "weighted_companies_normalized",
+}
+
+# Per report, the topics whose event labels it carries, and where its document has them.
+EVENT_SECTIONS = {
+    "country_report": {"china": "country_china_events"},
+    "guard_report": {topic: f"policy_annotations.{topic}" for topic in ("fintech", "genomics", "ecommerce")},
+    "media_energy_report": {topic: f"policy_annotations.{topic}" for topic in ("media", "energy", "battery")},
+}
+
 _LINKS = ("authorship", "ownership")
 
 _SECTION_TABLES = {
@@ -47,7 +62,8 @@ _SECTION_TABLES = {
 
 def _write(folder: ReportFolder, name: str, rows: DataFrame) -> DataFrame:
     keys = ROW_ORDER.get(name, ["position" if "position" in rows.columns else "year"])
-    return folder.write_table(name, rows, [F.desc(key[1:]) if key.startswith("-") else key for key in keys])
+    write = folder.write_long_table if name in _LONG_TABLES else folder.write_table
+    return write(name, rows, [F.desc(key[1:]) if key.startswith("-") else key for key in keys])
 
 
 def _write_all(folder: ReportFolder, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -308,7 +324,7 @@ def guard_report(spark: SparkSession, source: Source, output: Output = None) ->
             "drone_inflection_year": found["drone"].inflection_year,
             "commerce_multiplier_post_amazon": found["commerce"].multiplier,
             "drone_multiplier_post_amazon": found["drone"].multiplier,
-            "policy_annotations": {topic: _events(warehouse, topic) for topic in ("fintech", "genomics", "ecommerce")},
+            "policy_annotations": {topic: _events(warehouse, topic) for topic in EVENT_SECTIONS["guard_report"]},
         },
     )
     return findings
@@ -342,7 +358,7 @@ def media_energy_report(spark: SparkSession, source: Source, output: Output = No
             "battery_crossover_year": found["battery"].crossover_year,
             "battery_multiplier_post_paris": found["battery"].multiplier,
             "oil_multiplier_post_paris": found["oil_extraction"].multiplier,
-            "policy_annotations": {topic: _events(warehouse, topic) for topic in ("media", "energy", "battery")},
+            "policy_annotations": {topic: _events(warehouse, topic) for topic in EVENT_SECTIONS["media_energy_report"]},
         },
     )
     return findings

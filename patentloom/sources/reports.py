@@ -1,34 +1,37 @@
 """A folder of published reports: single CSV files and strict JSON documents.
 
-Reports hold aggregated results for people and dashboards, so each is one ordered file, streamed by
-one task after the analysis has run in parallel. Bulk output belongs in ``write_delimited``.
+Reports are for people and dashboards, so each is one ordered file. Tasks sort and render the rows as
+parts, whose bytes are then joined in order. Bulk output belongs in ``write_delimited``.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from os import PathLike
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from patentloom.functions.strict_json import null_non_finite
 from patentloom.operators.ranking import Order
-from patentloom.operators.records import constant_rows, union_all
-from patentloom.sources.delimited import COMMA, dialect, write_delimited
+from patentloom.session import run_together
+from patentloom.sources.delimited import COMMA, dialect
 from patentloom.storage import files
-from patentloom.storage.scratch import Scratch, new_folder
+from patentloom.storage.files import FilePart
+from patentloom.storage.scratch import Scratch, new_folder, pinned
 
 # A file's row order says the same as these columns, so they are not written.
 _POSITIONS = ("position", "quality_position")
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
+_BETWEEN_ITEMS = ",\n"
 
 
 class Entries(NamedTuple):
-    """Rows to publish as one JSON object, with a member per row."""
+    """A few rows to publish as one JSON object, with a member per row."""
 
     rows: DataFrame
     key: str
@@ -46,36 +49,51 @@ class ReportFolder:
     def write_table(self, name: str, rows: DataFrame, order: Order) -> DataFrame:
         """Write ``<name>.csv`` in the given order. Returns it as read back, with each row's ``position``.
 
+        One task sorts it, so it suits tables of bounded length, such as a top ten or a row per year.
         Building documents and summaries on the returned table saves running the analysis again.
         """
         ordered = rows.repartition(1).sortWithinPartitions(*order).drop(*_POSITIONS)
-        path = self._publish(f"{name}.csv", lambda draft: write_delimited(ordered, draft))
-        self.tables_written.append(name)
-        return _numbered(self.spark.read.options(**dialect(COMMA)).csv(path, ordered.schema))
+        written = self.spark.read.options(**dialect(COMMA)).csv(self._write_csv(name, ordered), ordered.schema)
+        return written.withColumn("position", (F.monotonically_increasing_id() + 1).cast("int"))
+
+    def write_long_table(self, name: str, rows: DataFrame, order: Order) -> DataFrame:
+        """Write ``<name>.csv`` for a table of any length, sorting by ranges. Returns the sorted rows."""
+        ordered = pinned(rows.orderBy(*order).drop(*_POSITIONS))
+        self._write_csv(name, ordered)
+        return ordered
 
     def write_document(self, name: str, layout: Mapping[str, object]) -> None:
-        """Write ``<name>.json``. In ``layout``, a table from :meth:`write_table` stands for its list of records."""
-        pieces = list(enumerate(_lines(layout)))
-        literals = [{"piece": number, "line": piece} for number, piece in pieces if isinstance(piece, str)]
-        tables = [piece.withColumn("piece", F.lit(number)) for number, piece in pieces if not isinstance(piece, str)]
-        lines = union_all([constant_rows(self.spark, literals, "piece int, position int, line string"), *tables])
+        """Write ``<name>.json``. In ``layout``, a table that this folder returned stands for its list of records."""
+        with Scratch(self.spark, self.path) as scratch:
+
+            def render(piece: str | DataFrame) -> list[str | FilePart]:
+                if isinstance(piece, str):
+                    return [piece]
+                piece.write.text(folder := scratch.new_path(), lineSep=_BETWEEN_ITEMS)
+                if not (parts := files.parts(self.spark, folder)):
+                    return []
+                return [*parts[:-1], FilePart(parts[-1].path, parts[-1].length - len(_BETWEEN_ITEMS)), "\n"]
 
-        line, next_line = F.col("line"), F.lead("line").over(Window.orderBy("piece", "position"))
-        needs_comma = ~line.rlike(r"[\[{]\z") & ~next_line.rlike(r"\A *[\]}]")
-        text = lines.withColumn("line", F.when(needs_comma, F.concat(line, F.lit(","))).otherwise(line))
-        self._publish(f"{name}.json", text.sortWithinPartitions("piece", "position").select(line).write.text)
+            rendered = run_together(self.spark, render, [*_pieces(layout), "\n"])
+            self._publish(f"{name}.json", [part for parts in rendered for part in parts], scratch)
 
     def read_document(self, name: str, schema: str) -> DataFrame:
-        """The declared parts of ``<name>.json`` as one row."""
-        return self.spark.read.json(f"{self.path}/{name}.json", schema, multiLine=True, mode="FAILFAST")
+        """The declared parts of ``<name>.json`` as one row. The parser streams past all others."""
+        reader = self.spark.read.schema(StructType.fromDDL(schema))
+        return reader.json(f"{self.path}/{name}.json", multiLine=True, mode="FAILFAST")
 
-    def _publish(self, file_name: str, write: Callable[[str], None]) -> str:
-        target = f"{self.path}/{file_name}"
+    def _write_csv(self, name: str, ordered: DataFrame) -> str:
         with Scratch(self.spark, self.path) as scratch:
-            draft = scratch.new_path()
-            write(draft)
-            (part,) = files.matching(self.spark, f"{draft}/part-*")
-            files.move(self.spark, part, target)
+            ordered.write.options(**dialect(COMMA)).csv(folder := scratch.new_path(), header=False)
+            header = COMMA.join(ordered.columns) + "\n"
+            path = self._publish(f"{name}.csv", [header, *files.parts(self.spark, folder)], scratch)
+        self.tables_written.append(name)
+        return path
+
+    def _publish(self, file_name: str, pieces: list[str | FilePart], scratch: Scratch) -> str:
+        draft, target = scratch.new_path(), f"{self.path}/{file_name}"
+        files.concatenate(self.spark, pieces, draft)
+        files.move(self.spark, draft, target)
         return target
 
 
@@ -90,28 +108,25 @@ def open_reports(spark: SparkSession, output: Output) -> ReportFolder:
     return ReportFolder(spark, str(output or new_folder(spark, "reports")))
 
 
-def _numbered(single_partition: DataFrame) -> DataFrame:
-    return single_partition.withColumn("position", (F.monotonically_increasing_id() + 1).cast("int"))
-
-
-def _lines(node: object, indent: str = "", label: str = "") -> Iterator[str | DataFrame]:
-    """The lines of a layout's JSON text, without their commas: literal ones, and tables with a ``line`` per row."""
+def _pieces(node: object, indent: str = "") -> Iterator[str | DataFrame]:
+    """A layout's JSON text: literal pieces, and tables with the text of one list item or member per row."""
     inner = f"{indent}  "
 
     def one_per_row(rows: DataFrame, text: Column) -> DataFrame:
-        return null_non_finite(rows).select("position", F.concat(F.lit(inner), text).alias("line"))
+        return null_non_finite(rows).select(F.concat(F.lit(inner), text))
 
     if isinstance(node, Mapping):
-        yield f"{indent}{label}{{"
-        for key, value in node.items():
-            yield from _lines(value, inner, f"{json.dumps(str(key), ensure_ascii=False)}: ")
-        yield f"{indent}}}"
+        yield "{\n"
+        for number, (key, value) in enumerate(node.items()):
+            yield f"{_BETWEEN_ITEMS if number else ''}{inner}{json.dumps(str(key), ensure_ascii=False)}: "
+            yield from _pieces(value, inner)
+        yield f"\n{indent}}}"
     elif isinstance(node, DataFrame):
         record = F.to_json(F.struct(*(name for name in node.columns if name not in _POSITIONS)), _KEEP_NULLS)
-        yield from (f"{indent}{label}[", one_per_row(node, record), f"{indent}]")
+        yield from ("[\n", one_per_row(node, record), f"{indent}]")
     elif isinstance(node, Entries):
-        by_key = _numbered(node.rows.repartition(1).sortWithinPartitions(node.key))
+        by_key = node.rows.repartition(1).sortWithinPartitions(node.key)
         member = F.regexp_replace(F.to_json(F.create_map(node.key, node.value)), r"\A\{|\}\z", "")
-        yield from (f"{indent}{label}{{", one_per_row(by_key, member), f"{indent}}}")
+        yield from ("{\n", one_per_row(by_key, member), f"{indent}}}")
     else:
-        yield f"{indent}{label}{json.dumps(node, ensure_ascii=False, allow_nan=False)}"
+        yield json.dumps(node, ensure_ascii=False, allow_nan=False)
