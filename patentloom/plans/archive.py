@@ -6,6 +6,8 @@ folder that it was published to), ``file_name`` and ``content``. Any file may be
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,12 @@ from patentloom.warehouse.schema import FIRST_PLAUSIBLE_YEAR
 MAIN_REPORT = "report.json"
 SECTION_REPORT = "cpc_report.json"
 
+# The last selectable year of a report without a yearly trend.
+DEFAULT_LAST_YEAR = 2024
+
+# A viewer's start and end, as they come from the address bar: left out, the wrong way round, and not a number.
+TYPICAL_REQUESTS = {"none": (None, None), "reversed": ("2019", "1800"), "invalid": ("2022", "soon")}
+
 _TREND = {"year": "int", "patents": "double", "growth_pct": "double", "rolling_5yr_avg": "double"}
 _SECTION_COUNT = {"cpc_section": "string", "decade": "int", "patents": "bigint"}
 _SECTION_LEADER = {"cpc_section": "string", "company_name": "string", "patents": "bigint"}
@@ -40,9 +48,13 @@ def _main_reports(documents: DataFrame, *figures: str) -> DataFrame:
     return last_record(reports.select("run_id", "file_id", "content.*", usable.alias("trend")), ["run_id"], "file_id")
 
 
-def _with_year_range(reports: DataFrame, start: Bound, end: Bound) -> DataFrame:
+def _year_bounds() -> tuple[Column, Column]:
     first = F.greatest(F.array_min("trend.year"), F.lit(FIRST_PLAUSIBLE_YEAR))
-    start_year, end_year = clamp_years(start, end, first, F.array_max("trend.year"))
+    return first, F.coalesce(F.array_max("trend.year"), F.lit(DEFAULT_LAST_YEAR))
+
+
+def _with_year_range(reports: DataFrame, start: Bound, end: Bound) -> DataFrame:
+    start_year, end_year = clamp_years(start, end, *_year_bounds())
     return reports.withColumns({"start_year": start_year, "end_year": end_year})
 
 
@@ -77,6 +89,14 @@ def headlines(documents: DataFrame, start: Bound = None, end: Bound = None) -> D
     )
 
 
+def year_ranges(documents: DataFrame, requests: Mapping[str, tuple[Bound, Bound]]) -> DataFrame:
+    """Every run's selectable years, ``year_min`` to ``year_max``, and the range that each named ``request`` gets."""
+    first, last = _year_bounds()
+    ranges = [F.struct(F.lit(name), first, last, *clamp_years(*ends, first, last)) for name, ends in requests.items()]
+    layout = "array<struct<request: string, year_min: int, year_max: int, start_year: int, end_year: int>>"
+    return _main_reports(documents).select("run_id", F.inline(F.array(*ranges).cast(layout)))
+
+
 def technology_sections(documents: DataFrame) -> DataFrame:
     """Every run's patents per section, overall and by decade, from its main report if that has any."""
     lists = ("cpc_sections", "cpc_growth_by_decade")
@@ -118,6 +138,14 @@ def dashboard_headlines(spark: SparkSession, archive: str, start: Bound = 1900,
     return headlines(read_archive(spark, archive), start, end)
 
 
+def dashboard_controls(
+    spark: SparkSession, archive: str, requests: Mapping[str, tuple[Bound, Bound]] = TYPICAL_REQUESTS
+) -> DataFrame:
+    """The year selector of every archived run for each named start and end, and the legend of the sections."""
+    legend = F.lit(list(SECTION_TITLES.values()))
+    return year_ranges(read_archive(spark, archive), requests).withColumn("cpc_legend", legend)
+
+
 def scan_report_sections(spark: SparkSession, archive: str) -> DataFrame:
     """The technology sections of every archived run as rows."""
     return technology_sections(read_archive(spark, archive))

@@ -15,8 +15,9 @@ from patentloom.operators.records import constant_rows, union_all
 from patentloom.operators.series import Bound
 from patentloom.plans import archive
 from patentloom.plans.companies import IBM_VS_SAMSUNG, Rivals
-from patentloom.sources.delimited import COMMA, dialect
+from patentloom.sources.delimited import COMMA, scan_text
 from patentloom.sources.documents import read_documents
+from patentloom.sources.stitching import RECORD_ORDER
 from patentloom.storage import files
 
 
@@ -41,6 +42,8 @@ _DATASET_SCHEMA = "dataset string, origin string, values array<string>, label st
 DATASETS = (
     Dataset("overall_figures", "headlines", ["total_patents", "peak_year", "peak_year_patents"], label="origin"),
     Dataset("latest_figures", "headlines", ["latest_year_patents", "latest_rolling_5yr_avg"], label="latest_year"),
+    Dataset("year_range", "year_range", ["year_min", "year_max", "start_year", "end_year"], label="origin"),
+    Dataset("cpc_legend", "legend", [], label="title", detail="cpc_section"),
     Dataset("trend", "trend", ["patents", "rolling_5yr_avg", "growth_pct"]),
     Dataset("cpc_sections", "cpc_sections", ["patents"], label="title", detail="cpc_section"),
     Dataset("cpc_growth_by_decade", "cpc_growth_by_decade", ["patents"], label="title", detail="cpc_section"),
@@ -185,7 +188,8 @@ def _json_records(documents: DataFrame, layout: DataFrame) -> DataFrame:
 
 
 def _csv_records(spark: SparkSession, reports: str, file_name: str) -> DataFrame:
-    table = spark.read.options(**dialect(COMMA)).csv(f"{reports}/{file_name}")
+    records = scan_text(spark, f"{reports}/{file_name}", COMMA)
+    table = records.coalesce(1).sortWithinPartitions(RECORD_ORDER).drop(RECORD_ORDER)
     return _as_records(table.withColumns({name: null_if_missing(name) for name in table.columns}), F.lit(file_name))
 
 
@@ -194,7 +198,11 @@ def _prepared_records(documents: DataFrame, start: Bound, end: Bound) -> list[Da
     one_run = documents.withColumns({"run_id": F.lit(0), "file_id": F.lit(0)})
     code = F.col("cpc_section")
     title = F.when(code == "", "Unknown").otherwise(section_label_or_code(code, SECTION_TITLES))
+    year_range = archive.year_ranges(one_run, {"applied": (start, end)})
+    sections = year_range.select(F.explode(F.lit(list(SECTION_TITLES))).alias("cpc_section"))
     return [
+        _as_records(year_range, F.lit("year_range")),
+        _as_records(sections.withColumn("title", title), F.lit("legend")),
         _as_records(archive.headlines(one_run, start, end), F.lit("headlines")),
         _as_records(archive.stored_trend(one_run, start, end).orderBy("year"), F.lit("trend")),
         _as_records(archive.technology_sections(one_run).withColumn("title", title), F.col("section")),

@@ -34,6 +34,8 @@ ODD_FILES = [
     (1, "cpc_top_companies.csv", 'cpc_section,company_name,patents\r\nA,"two\nlines, ""x""",12.0\r\n\r\nz, a\\b ,1'),
     (2, "cpc_top_companies.csv", '"cpc_section",company_name,patents\nA,"NA",1\nA,x,"1,204"\nA,x\nB,x, 7 \nB,x,7\n'),
     (3, "cpc_top_companies.csv", ""),
+    (4, "cpc_top_companies.csv", "cpc_section,company_name,patents\nA,odd \uffff name,1\nA,wide,2" + ",x" * 21_000),
+    (5, "cpc_top_companies.csv", "cpc_section,company_name,patents\r\nB,ok,5\n"),
 ]
 
 
@@ -102,6 +104,16 @@ def test_trend_window(spark, folder, start, end):
     assert_rows(archive.dashboard_trend_window(spark, folder, start, end), expected)
 
 
+def test_controls(spark, folder):
+    expected, legend = [], list(SECTION_TITLES.values())
+    for run, document in _documents(folder, "report.json").items():
+        years = [point[0] for point in _trend(document)] or [1900, 2024]
+        first, last = max(min(years), 1900), max(years)
+        for request, bounds in {"none": (first, last), "reversed": (2019, 1800), "invalid": (2022, last)}.items():
+            expected.append((run, request, first, last, max(min(bounds), first), min(max(bounds), last), legend))
+    assert_rows(archive.dashboard_controls(spark, folder), expected)
+
+
 def test_headlines(spark, folder):
     expected = []
     for run, document in _documents(folder, "report.json").items():
@@ -162,6 +174,15 @@ def test_sanitizing_writes_exactly_the_readable_files(spark, folder, tmp_path):
             assert json.loads(row.strict_json) == json.loads(file["content"], parse_constant=lambda _: None)
 
 
+def test_documents_beyond_the_parsers_limits_are_sanitized_too(spark, tmp_path):
+    whole = ['[{"a": ' * 1100 + "NaN" + "}]" * 1100, '{"%s": NaN}' % ("k" * 60_000), f"[{'9' * 2000}, NaN]"]
+    broken = [whole[0][:-1], whole[0].replace("}]", "]}", 1), whole[1] + ","]
+    folder = _write_archive(tmp_path, [(run, "report.json", text) for run, text in enumerate(whole + broken)])
+    expected = [(n, True, 1, text.replace("NaN", "null")) for n, text in enumerate(whole)]
+    expected += [(n, False, None, None) for n in (3, 4, 5)]
+    assert_rows(sanitize_reports(spark, folder, str(tmp_path / "out")), expected)
+
+
 def test_file_names_cannot_leave_the_output_folder(spark, tmp_path):
     sanitize_reports(spark, _write_archive(tmp_path, [(1, "../../escape.json", "{}")]), str(tmp_path / "out"))
     assert [path.parent for path in tmp_path.rglob("*.json")] == [tmp_path / "out" / "1"]

@@ -12,11 +12,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from patentloom import sample_corpus
+from patentloom.functions.labels import SECTION_TITLES
 from patentloom.jobs.end_to_end import report_jobs
 from patentloom.plans.dashboard import DATASETS, dashboard_datasets
 from patentloom.session import run_together
 from patentloom.sources.reports import Entries, ReportFolder
 from patentloom.statements import statement
+from patentloom.storage import files
 from tests.support import assert_matches_sql, assert_rows, connect
 
 # The statement of what each report job returns.
@@ -125,6 +127,19 @@ def test_writing_again_replaces_a_report_and_nulls_what_json_cannot_hold(spark,
     assert _strict(tmp_path / "all.json") == {"nested": {"rows": records, "é": None}, "map": dict.fromkeys("abc")}
 
 
+def test_many_tied_rows_are_sorted_and_rendered_by_several_tasks(spark, settings, tmp_path, monkeypatch):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(20_000).selectExpr("'US' AS country", "concat(hash(id), ', \"x\"\\n') AS name", "1 AS rank")
+    part_counts, list_parts = [], files.parts
+    monkeypatch.setattr(files, "parts", lambda *at: part_counts.append(len(list_parts(*at))) or list_parts(*at))
+    folder = ReportFolder(spark, str(tmp_path))
+    for name, write in {"one_task": folder.write_table, "many_tasks": folder.write_long_table}.items():
+        folder.write_document(name, {"ties": write(name, rows, ["country", "rank", "name"])})
+    assert part_counts == [1, 1, 8, 8]
+    for suffix in ("csv", "json"):
+        assert (tmp_path / f"many_tasks.{suffix}").read_bytes() == (tmp_path / f"one_task.{suffix}").read_bytes()
+
+
 class TestDashboard:
     def test_every_dataset_is_assembled_from_the_reports(self, spark, published, tmp_path):
         for path in published.folder.glob("*/[a-z]*"):
@@ -142,6 +157,9 @@ class TestDashboard:
         assert shown("latest_figures", "latest_year_patents") == trend[-1:]
         assert shown("top_companies_raw", "patents") == [tuple(row.values()) for row in report["top_companies"]]
         assert shown("cpc_sections", "patents")[0][0] == "Electricity"
+        assert shown("cpc_legend", None) == [(title, None) for title in SECTION_TITLES.values()]
+        year_range = [shown("year_range", name)[0][1] for name in ("year_min", "start_year", "end_year", "year_max")]
+        assert year_range == [1900, 2000, 2015, report["yearly_trends"][-1]["year"]]
 
     def test_broken_and_absent_reports_give_no_rows(self, spark, tmp_path):
         assert dashboard_datasets(spark, str(tmp_path)).isEmpty()
