@@ -12,7 +12,7 @@ from patentloom.operators.records import first_record
 from patentloom.sources import extracts
 from patentloom.sources.extracts import LINE_NO, Raw, open_extracts
 from patentloom.warehouse import DerivedWarehouse, Source, build, open_warehouse
-from patentloom.warehouse.schema import FIRST_PLAUSIBLE_YEAR
+from patentloom.warehouse.schema import FIRST_PLAUSIBLE_YEAR, UNKNOWN_COUNTRY
 
 
 def fractional_country_shares(spark: SparkSession, source: Source) -> DataFrame:
@@ -25,10 +25,11 @@ def fractional_country_shares(spark: SparkSession, source: Source) -> DataFrame:
     def share_of_year(column: str) -> Column:
         return F.col(column) / F.sum(column).over(Window.partitionBy("year")) * 100
 
+    totals = warehouse.ownership.groupBy("patent_id").agg(F.sum("links").alias("patent_links"))
     return (
-        warehouse.country_links(warehouse.teams.join(warehouse.patent_years, "patent_id"))
+        warehouse.country_links(totals.join(warehouse.patent_years, "patent_id"))
         .groupBy("year", "country")
-        .agg(F.sum("links").alias("links"), F.sum(1 / F.col("team")).alias("fractional_patents"))
+        .agg(F.sum("links").alias("links"), F.sum(F.col("links") / F.col("patent_links")).alias("fractional_patents"))
         .withColumn("link_share_pct", share_of_year("links"))
         .withColumn("fractional_share_pct", share_of_year("fractional_patents"))
     )
@@ -42,11 +43,10 @@ def company_self_citations(spark: SparkSession, raw: Raw) -> DataFrame:
     folder = open_extracts(spark, raw)
     warehouse = DerivedWarehouse(folder)
     owners = build.owner_pairs(folder.records(extracts.ASSIGNEES))
-    pairs = folder.records(extracts.CITATION_PAIRS).groupBy("patent_id", "citation_patent_id").count()
     own = (
-        lookup_join(pairs, owners, "patent_id")
+        lookup_join(folder.records(extracts.CITATION_PAIRS), owners, "patent_id")
         .groupBy(F.col("citation_patent_id").alias("patent_id"), "company_id")
-        .agg(F.sum("count").alias("own"))
+        .agg(F.count("*").alias("own"))
     )
     return (
         lookup_join(owners, warehouse.patent_citations, "patent_id")
@@ -62,7 +62,8 @@ def company_self_citations(spark: SparkSession, raw: Raw) -> DataFrame:
 def inventor_relocations(spark: SparkSession, raw: Raw) -> DataFrame:
     """The inventors and filings that are credited to one country although they were filed from another.
 
-    The warehouse gives an inventor the country of their first record for their whole career.
+    The warehouse gives an inventor the country of their first record for their whole career. Those whose
+    country is unknown are credited to none and are left out, and codes that differ only in case are no move.
     """
     folder = open_extracts(spark, raw)
     places = build.locations(folder.records(extracts.LOCATIONS)).toDF("location_id", "filing_country")
@@ -72,7 +73,7 @@ def inventor_relocations(spark: SparkSession, raw: Raw) -> DataFrame:
         .groupBy("inventor_id", "filing_country")
         .agg(F.count_distinct("patent_id").alias("filings"))
         .join(DerivedWarehouse(folder).inventors, "inventor_id")
-        .where(F.col("filing_country") != F.col("country"))
+        .where((F.col("country") != UNKNOWN_COUNTRY) & (F.upper("filing_country") != F.upper("country")))
         .groupBy(F.col("country").alias("career_country"), "filing_country")
         .agg(F.count("*").alias("inventors"), F.sum("filings").alias("filings"))
     )
@@ -83,6 +84,8 @@ def grant_lag_by_year(spark: SparkSession, raw: Raw) -> DataFrame:
 
     Only granted patents are in the corpus, so a year is complete once its slow applications are
     through. Where the lags collapse towards the present, forecasts should stop training.
+    Patents that lack either date, were granted before they were filed, or were filed before 1900 have
+    mistyped dates, and are left out.
     """
     folder = open_extracts(spark, raw)
     dated = folder.records(extracts.GRANTS).withColumn("patent_date", iso_date(F.col("patent_date")))

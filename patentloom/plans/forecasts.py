@@ -204,7 +204,7 @@ def filings_outlook(ai_history: DataFrame, energy_history: DataFrame, models: Da
     )
     value = F.col("value")
     growth = change_pct(period_mean(value, (2019, 2019)), period_mean(value, (2015, 2015)))
-    multiplier = round_half_even(period_multiplier(value, *rivalries.AROUND_2015), 2)
+    multiplier = round_half_even(period_multiplier(value, (2010, 2014), (2016, 2019)), 2)
     recent = (
         union_all([race_series(ai_history, AI_FILINGS), race_series(energy_history, ENERGY_FILINGS)])
         .groupBy("race", "series")

@@ -5,7 +5,7 @@ FROM race_outcomes
 JOIN (
     SELECT kind, race, series,
            max(value) FILTER (year = 2019) / nullif(max(value) FILTER (year = 2015), 0) AS growth,
-           avg(value) FILTER (year BETWEEN 2016 AND 2020)
+           avg(value) FILTER (year BETWEEN 2016 AND 2019)
            / nullif(avg(value) FILTER (year BETWEEN 2010 AND 2014), 0) AS ratio
     FROM race_points WHERE kind = 'filings' GROUP BY ALL
 ) USING (kind, race, series)

@@ -6,5 +6,6 @@ WITH places AS (
 SELECT country AS career_country, disambig_country AS filing_country,
        count(DISTINCT inventor_id) AS inventors, count(DISTINCT (inventor_id, patent_id)) AS filings
 FROM inventor_records JOIN places USING (location_id) JOIN inventors USING (inventor_id)
-WHERE disambig_country NOT IN (FROM missing_markers) AND disambig_country <> country
+WHERE disambig_country NOT IN (FROM missing_markers)
+  AND country <> 'Unknown' AND upper(disambig_country) <> upper(country)
 GROUP BY ALL
