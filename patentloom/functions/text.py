@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
+from functools import reduce
+from itertools import product
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -73,6 +75,7 @@ def to_number(text: Column, data_type: str = "double") -> Column:
 
 def match_codes(code: Column, exact: Sequence[str], prefixes: Sequence[str] = ()) -> Column:
     """True where the code is one of ``exact``, or starts with one of ``prefixes`` in either ASCII case."""
-    if not prefixes:
-        return code.isin(*exact)
-    return code.isin(*exact) | code.rlike(rf"(?i)\A({'|'.join(map(re.escape, prefixes))})")
+    # Parquet can skip pages by a prefix, but not by a pattern, so every spelling is listed.
+    cases = [[{char.lower(), char.upper()} if char.isascii() else {char} for char in prefix] for prefix in prefixes]
+    spellings = sorted("".join(letters) for choices in cases for letters in product(*choices))
+    return reduce(or_, map(code.startswith, spellings), code.isin(*exact))

@@ -12,13 +12,16 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from patentloom.operators.joins import lookup_join
 from patentloom.operators.records import union_all
 from patentloom.storage.scratch import Scratch, materialize
 
+_HOPS_BETWEEN_PRUNING = 4
+_BYTES_PER_ENTRY = 80
+
 
 @contextmanager
 def _sending_along(edges: DataFrame, list_size: int) -> Iterator[tuple[DataFrame, Callable[[DataFrame], DataFrame]]]:
@@ -87,21 +90,62 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, l
     return totals.select("node", "in_degree", (F.col("total") / mean).alias("score"))
 
 
-def shortest_hops(edges: DataFrame, origins: DataFrame, list_size: int = 4096) -> DataFrame:
+def shortest_hops(edges: DataFrame, origins: DataFrame, broadcast_bytes: int = 32 * 2**20) -> DataFrame:
     """Every ``node`` that edges lead to from the nodes in ``origins``, by breadth-first search.
 
-    Gives the ``hops`` on the shortest path and the smallest ``origin`` at that distance.
+    Gives the ``hops`` on the shortest path and the smallest ``origin`` at that distance. A frontier that
+    measures at most ``broadcast_bytes`` is sent to the edges, and a larger one is shuffled with them.
+    Edges into reached nodes are dropped every few hops, so a hop scans only the edges that still matter,
+    and compares what it finds with only the last few frontiers.
     """
     nearest = [(F.min("hops") + 1).alias("hops"), F.min("origin").alias("origin")]
-    with _sending_along(edges, list_size) as (_, send), Scratch(edges.sparkSession) as levels:
+    with Scratch(edges.sparkSession) as scratch, Scratch(edges.sparkSession) as levels:
         start = origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")).distinct()
-        frontier = levels.materialize(start)
-        while not frontier.isEmpty():
-            reached = send(frontier).groupBy("node").agg(*nearest)
-            frontier = levels.materialize(reached.join(levels.all_tables(start.schema), "node", "left_anti"))
+        frontier, size = _measured(start, levels)
+        remaining, recent = None, [frontier]
+        while size:
+            if remaining is None or size > broadcast_bytes or len(recent) >= _HOPS_BETWEEN_PRUNING:
+                visited = union_all(recent).select(F.col("node").alias("target"))
+                unreached = lookup_join(edges if remaining is None else remaining, visited, "target", "left_anti")
+                remaining, recent = scratch.materialize(unreached.select("source", "target")), []
+            senders = frontier.withColumnRenamed("node", "source")
+            if size <= broadcast_bytes:
+                sent = remaining.join(F.broadcast(senders), "source")
+            else:
+                sent = lookup_join(remaining, senders, "source")
+            reached = sent.groupBy(F.col("target").alias("node")).agg(*nearest)
+            if recent:
+                reached = reached.join(union_all(recent), "node", "left_anti")
+            frontier, size = _measured(reached, levels)
+            recent.append(frontier)
         return materialize(levels.all_tables(start.schema))
 
 
+def _measured(frontier: DataFrame, levels: Scratch) -> tuple[DataFrame, int]:
+    """The written frontier and its bytes as a hash table, which are added up while it is written."""
+    size = F.sum(F.octet_length("node") + F.octet_length("origin") + _BYTES_PER_ENTRY).alias("size")
+    observation = Observation()
+    written = levels.materialize(frontier.observe(observation, size))
+    return written, observation.get.get("size") or 0
+
+
+def edges_with_common_target(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """Those of the distinct edges whose two ends both point at some third node.
+
+    Each edge goes through the targets of the end that has fewer, and looks them up for the other end.
+    So the targets of a hub are not repeated for each of its neighbours.
+    """
+    degrees = scratch.materialize(edges.groupBy("source").count())
+    known = lookup_join(edges, degrees.toDF("source", "source_degree"), "source")
+    known = lookup_join(known, degrees.toDF("target", "target_degree"), "target")
+    source_has_fewer = F.col("source_degree") < F.col("target_degree")
+    ends = F.when(source_has_fewer, F.array("source", "target")).otherwise(F.array("target", "source"))
+    oriented = known.select("source", "target", ends[0].alias("fewer"), ends[1].alias("other"))
+    paths = lookup_join(oriented, edges.select(F.col("source").alias("fewer"), F.col("target").alias("third")), "fewer")
+    closing = edges.select(F.col("source").alias("other"), F.col("target").alias("third"))
+    return paths.join(closing, ["other", "third"], "left_semi").select("source", "target").distinct()
+
+
 def connected_components(edges: DataFrame, edges_in_memory: int = 1_000_000) -> DataFrame:
     """Every ``node``'s ``component``, named after its smallest node, and the component's ``size``.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -109,29 +110,36 @@ def subclass_diagnostics(
 def subclass_pair_rivalries(spark: SparkSession, source: Source, years: Years = (1990, 2022)) -> DataFrame:
     """For every pair of subclasses: who led first, how far apart they peaked, and how they move together.
 
-    A pair's years are those in which either side filed. Patents are reduced to yearly counts before
-    anything is paired, so that step grows with the classification scheme and not with the corpus.
+    A pair's years are those in which either side filed. Patents are first reduced to one list of yearly
+    counts per subclass, and those are compared block against block. So that step grows with the
+    classification scheme and not with the corpus.
     """
-    year = F.col("year")
-    filled = (
+    by_year = F.map_from_entries(F.collect_list(F.struct("year", "patents")))
+    blocks = math.isqrt(4 * spark.sparkContext.defaultParallelism) + 1
+    series = (
         subclass_series(open_warehouse(spark, source), years)
         .groupBy("cpc_subclass")
-        .agg(
-            peak_year(F.col("patents")).alias("peak"),
-            F.map_from_entries(F.collect_list(F.struct(year, "patents"))).alias("by_year"),
+        .agg(peak_year(F.col("patents")).alias("peak"), by_year.alias("by_year"))
+        .select(
+            "cpc_subclass",
+            "peak",
+            F.transform(F.sequence(*map(F.lit, years)), lambda year: F.coalesce(F.col("by_year")[year], F.lit(0))),
+            F.pmod(F.hash("cpc_subclass"), F.lit(blocks)),
+            F.explode(F.lit(list(range(blocks)))),
         )
-        .withColumn("year", F.explode(F.sequence(*map(F.lit, years))))
-        .select(year, "cpc_subclass", "peak", F.coalesce(F.col("by_year")[year], F.lit(0)))
     )
-    side_a = filled.toDF("year", "subclass_a", "peak_a", "a")
-    side_b = filled.toDF("year", "subclass_b", "peak_b", "b")
-    a, b = F.col("a"), F.col("b")
+    # The series are so small that Spark would otherwise compare them all in one task.
+    side_a = series.toDF("subclass_a", "peak_a", "counts_a", "block_a", "block_b")
+    side_a = side_a.repartition(blocks**2, "block_a", "block_b")
+    side_b = series.toDF("subclass_b", "peak_b", "counts_b", "block_b", "block_a")
+    a, b = F.col("a"), F.col("counts_b")[F.col("offset")]
     return (
-        # The series are so small that Spark would otherwise compare them all in one task.
-        side_a.repartition(spark.sparkContext.defaultParallelism, "subclass_a")
-        .join(side_b, "year")
-        .where((F.col("subclass_a") < F.col("subclass_b")) & (a + b > 0))
-        .groupBy("subclass_a", "subclass_b")
+        side_a.join(side_b, ["block_a", "block_b"])
+        .where(F.col("subclass_a") < F.col("subclass_b"))
+        .select("*", F.posexplode("counts_a").alias("offset", "a"))
+        .withColumn("year", F.col("offset") + years[0])
+        .where(a + b > 0)
+        .groupBy("block_a", "block_b", "subclass_a", "subclass_b")
         .agg(
             F.count("*").cast("int").alias("years"),
             crossover_year(a, b).alias("a_leads_year"),
@@ -139,6 +147,7 @@ def subclass_pair_rivalries(spark: SparkSession, source: Source, years: Years =
             F.max(F.col("peak_b") - F.col("peak_a")).alias("peak_lag"),
             zero_below(correlation(a, b), 1e-9).alias("correlation"),
         )
+        .drop("block_a", "block_b")
     )
 
 

@@ -81,10 +81,11 @@ def test_citation_pagerank_ignores_incomplete_records(spark, tmp_path):
     _assert_ranks(networks.citation_pagerank(spark, folder), _exact_pagerank(edges, 0.85))
 
 
-def test_shortest_hops_equal_brute_force(spark):
+@pytest.mark.parametrize("broadcast_bytes", [1_000, 10**6])
+def test_shortest_hops_equal_brute_force(spark, broadcast_bytes):
     edges, origins = [(target, source) for source, target in _tangle(seed=2)], ["9", "10", "25", "alone"]
     starts = spark.createDataFrame([(node,) for node in origins * 2], ["node"])
-    reached = graph.shortest_hops(spark.createDataFrame(edges, EDGES), starts, list_size=3)
+    reached = graph.shortest_hops(spark.createDataFrame(edges, EDGES), starts, broadcast_bytes)
     assert_rows(reached, _exact_hops(edges, origins))
 
 
