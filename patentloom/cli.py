@@ -13,19 +13,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from patentloom import plans
-from patentloom.jobs import end_to_end, etl, sanitize, titles
+from patentloom.jobs import end_to_end, etl, releases, sanitize, titles
 from patentloom.plans import companies, countries, dashboard, tables
 from patentloom.session import build_session, size_shuffles
 from patentloom.sources.delimited import write_delimited
-from patentloom.sources.tables import DuplicateKeyError
+from patentloom.sources.extracts import read_year_events
+from patentloom.sources.tables import DuplicateKeyError, OccupiedTableError
 from patentloom.storage import files
 from patentloom.streaming.follow import LIVE_TABLES, follow
+from patentloom.streaming.tables import BUCKETS
 from patentloom.warehouse import open_warehouse
 
 REFRESHERS = {
     "citations": etl.refresh_citation_counts,
     "cpc": etl.refresh_cpc,
     "cpc-detail": etl.refresh_cpc_detail,
+    "quality-indicators": etl.refresh_quality_indicators,
 }
 
 
@@ -97,6 +100,11 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return REFRESHERS[args.table](spark, args.raw, args.workspace)
 
 
+def _update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge a release of further extract records into all warehouse tables."""
+    return releases.update_warehouse(spark, args.raw, args.workspace, args.release)
+
+
 def _merge_titles(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge deliveries of new and corrected titles into the patents table."""
     return titles.merge_title_files(spark, args.deliveries, args.workspace).groupBy("change").count()
@@ -105,7 +113,8 @@ def _merge_titles(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish reports from a warehouse, or straight from raw extracts."""
     warehouse = open_warehouse(spark, args.source)
-    warehouse.events_folder = args.events or warehouse.events_folder
+    if args.events:
+        warehouse.year_events = read_year_events(spark, args.events)
     return end_to_end.publish_reports(spark, warehouse, args.reports, args.analysis, _report_options(args))
 
 
@@ -135,7 +144,7 @@ def _sanitize(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep a table current from extract files that keep arriving."""
-    return follow(spark, args.table, args.inbox, args.raw, args.target, args.interval)
+    return follow(spark, args.table, args.inbox, args.raw, args.target, args.interval, buckets=args.buckets)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -164,7 +173,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     run, report = command(_run, "raw", "workspace"), command(_report, "source", "reports")
     run.add_argument("--skip-analysis", action="store_true", help="stop once the warehouse is loaded")
-    report.add_argument("--events", help="folder with the year_events lookup (default: the source)")
+    report.add_argument("--events", help="folder with the year_events lookup (default: the labels of the source)")
     for sub in (run, report):
         keys = ",".join(end_to_end.report_jobs())
         sub.add_argument("--analysis", type=_analysis_keys, help=f"reports to publish, in order, out of {keys}")
@@ -174,6 +183,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(_clean, "raw", "workspace")
     command(_load, "raw", "workspace").add_argument("--direct", action="store_true", help="bypass the staged tables")
     command(_refresh, "raw", "workspace").add_argument("table", choices=REFRESHERS)
+    command(_update, "raw", "workspace").add_argument("release", help="its name; each release counts once")
     command(_merge_titles, "deliveries", "workspace")
     command(_sql, "source").add_argument("statement")
 
@@ -200,6 +210,7 @@ def build_parser() -> argparse.ArgumentParser:
     live.add_argument("table", choices=LIVE_TABLES)
     live.add_argument("--raw", help="folder of the static extracts, for the tables that need one")
     live.add_argument("--interval", help="keep polling, such as every '10 minutes' (default: catch up and stop)")
+    live.add_argument("--buckets", type=int, default=BUCKETS, help="one per million patents (default: %(default)s)")
     return parser
 
 
@@ -213,7 +224,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         if inputs := getattr(args, "source", None) or getattr(args, "raw", None):
             size_shuffles(spark, files.total_size(spark, inputs))
         result = args.job(spark, args)
-    except (FileNotFoundError, DuplicateKeyError, files.UnfinishedWriteError) as problem:
+    except (FileNotFoundError, DuplicateKeyError, OccupiedTableError, files.UnfinishedWriteError) as problem:
         raise SystemExit(f"patentloom: {problem}") from problem
     if args.output:
         write_delimited(result, f"{args.output}/result.csv")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.jobs import reports
-from patentloom.jobs.etl import clean_extracts, load_warehouse
+from patentloom.jobs.etl import build_warehouse, clean_extracts, load_warehouse
 from patentloom.jobs.workspace import Root, Workspace
 from patentloom.operators.records import constant_rows, union_all
 from patentloom.operators.series import Bound
@@ -19,6 +19,7 @@ from patentloom.plans.companies import IBM_VS_SAMSUNG, MIN_COMPANY_PATENTS, Riva
 from patentloom.plans.countries import MIN_COUNTRY_PATENTS
 from patentloom.plans.dashboard import dashboard_datasets
 from patentloom.session import run_together
+from patentloom.sources.documents import section_schema
 from patentloom.sources.extracts import Raw, open_extracts
 from patentloom.sources.reports import Output, ReportFolder, open_reports
 from patentloom.warehouse import Source, StoredWarehouse, open_warehouse
@@ -128,7 +129,7 @@ def run_end_to_end(
     folder, workspace = open_extracts(spark, raw), Workspace.at(spark, root)
     clean_extracts(spark, folder, workspace.root)
     load_warehouse(spark, folder, workspace.root)
-    warehouse = StoredWarehouse(spark, workspace.warehouse, events_folder=folder.folder)
+    warehouse = StoredWarehouse(spark, workspace.warehouse)
     if skip_analysis:
         published = constant_rows(spark, [], _ACCOUNT)
     else:
@@ -142,6 +143,25 @@ def run_end_to_end(
     return union_all([published, *stored])
 
 
+def publish_event_labels(spark: SparkSession, source: Source, root: Root = None) -> DataFrame:
+    """Store the warehouse with its event labels, and publish the reports that carry them from that store alone.
+
+    Returns every ``label`` by ``report``, ``topic`` and ``year``, as read back from the documents.
+    """
+    workspace = Workspace.at(spark, root)
+    build_warehouse(spark, source, workspace.root)
+    jobs = (reports.country_report, reports.guard_report, reports.media_energy_report)
+    folder = ReportFolder(spark, workspace.reports)
+    run_together(spark, lambda job: job(spark, workspace.warehouse, folder), jobs)
+
+    def published(report: str, topic: str, path: str) -> DataFrame:
+        document = folder.read_document(report, section_schema(path, "map<string, string>"))
+        return document.select(F.lit(report), F.lit(topic), F.explode(path)).toDF("report", "topic", "year", "label")
+
+    sections = [(report, *section) for report, topics in reports.EVENT_SECTIONS.items() for section in topics.items()]
+    return union_all(published(*section) for section in sections).withColumn("year", F.col("year").cast("int"))
+
+
 def refresh_dashboard(
     spark: SparkSession,
     source: Source,

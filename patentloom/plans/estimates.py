@@ -18,7 +18,7 @@ def approx_country_section_counts(spark: SparkSession, source: Source) -> DataFr
     warehouse = open_warehouse(spark, source)
     located = warehouse.inventors.where(F.col("country") != UNKNOWN_COUNTRY)
     return (
-        lookup_join(warehouse.inventor_links(warehouse.cpc), located, "inventor_id")
+        lookup_join(warehouse.inventor_mentions(warehouse.cpc), located, "inventor_id")
         .groupBy("country", "cpc_section")
         .agg(
             approx_distinct("patent_id").alias("approx_patents"),

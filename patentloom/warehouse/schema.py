@@ -27,6 +27,15 @@ PATENT_CITATIONS = Table("patent_citations", "patent_id string, citation_count b
 
 TABLES = (PATENTS, INVENTORS, COMPANIES, RELATIONSHIPS, CPC, CPC_DETAIL, PATENT_CITATIONS)
 
+# Stored beside the seven tables.
+YEAR_EVENTS = Table("year_events", "topic string, year int, event string", ("topic", "year"))
+QUALITY_INDICATORS = Table(
+    "quality_indicators",
+    "patent_id string, year int, citer_count bigint, reference_count bigint, early_citers bigint, "
+    "cohort_score double, generality double, originality double, disruption double",
+    ("patent_id",),
+)
+
 # Earlier filing years are typing errors. They are stored as they are, but some analyses hide them.
 FIRST_PLAUSIBLE_YEAR = 1900
 

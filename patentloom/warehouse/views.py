@@ -26,8 +26,9 @@ from patentloom.storage import files
 from patentloom.storage.scratch import Scratch, materialize
 from patentloom.warehouse import build, schema
 
-# As a hash table, this many patent ids take about 100 MB.
+# As a hash table, patent ids within both bounds take at most about 100 MB.
 MAX_BROADCAST_IDS = 1_000_000
+MAX_BROADCAST_ID_BYTES = 16 * 2**20
 
 
 class Warehouse:
@@ -46,18 +47,13 @@ class Warehouse:
     inventor_names: DataFrame  # inventor_id, name
     authorship: DataFrame  # patent_id, inventor_id, links (the patent's owners)
     ownership: DataFrame  # patent_id, company_id, links (the patent's inventors)
+    year_events: DataFrame  # topic, year, event
 
-    def __init__(self, spark: SparkSession, events_folder: str, on_storage: Iterable[str] = ()):
+    def __init__(self, spark: SparkSession, on_storage: Iterable[str] = ()):
         self.spark = spark
-        self.events_folder = events_folder
         self._on_storage = frozenset(on_storage)
         self._scratch: Scratch | None = None
 
-    @cached_property
-    def year_events(self) -> DataFrame:
-        """The ``event`` of each notable ``topic`` and ``year``."""
-        return read_year_events(self.spark, self.events_folder)
-
     @cached_property
     def origins(self) -> DataFrame:
         """One row per linked ``patent_id`` and inventor ``country``, with their ``links``."""
@@ -95,6 +91,10 @@ class Warehouse:
         """``authorship``, joined to ``patents`` if given: a table with one row per patent, or per patent and class."""
         return self._links("authorship", patents, how)
 
+    def inventor_mentions(self, patents: DataFrame) -> DataFrame:
+        """:meth:`inventor_links` without weights and with repeats left in, which saves a shuffle."""
+        return lookup_join(self.relationships.drop("company_id"), patents, "patent_id")
+
     def company_links(self, patents: DataFrame | None = None, how: str = "inner") -> DataFrame:
         """``ownership``, joined to ``patents`` if given."""
         return self._links("ownership", patents, how)
@@ -120,7 +120,8 @@ class Warehouse:
             return self
         focused = copy.copy(self)
         focused.cpc_detail = materialize(self.cpc_detail.where(F.col("cpc_subclass") == subclass))
-        if focused.cpc_detail.count() <= MAX_BROADCAST_IDS:
+        count, size = focused.cpc_detail.agg(F.count("*"), F.sum(F.octet_length("patent_id"))).first()
+        if count <= MAX_BROADCAST_IDS and (size or 0) <= MAX_BROADCAST_ID_BYTES:
             ids = F.broadcast(focused.cpc_detail.select("patent_id"))
             focused._filter_scans(lambda rows: rows.join(ids, "patent_id", "left_semi"))
         return focused
@@ -156,9 +157,11 @@ class DerivedWarehouse(Warehouse):
     """Tables derived from raw extracts as part of each query, which reads only the extracts it needs."""
 
     def __init__(self, raw: ExtractFolder, cpc_type: str = build.INVENTIONAL):
-        super().__init__(raw.spark, raw.folder)
+        super().__init__(raw.spark)
+        self._raw_folder = raw.folder
         self._records = raw.records
         self._cpc_type = cpc_type
+        self._keep_cited: Callable[[DataFrame], DataFrame] = lambda cited: cited
 
     @cached_property
     def patents(self) -> DataFrame:
@@ -186,7 +189,8 @@ class DerivedWarehouse(Warehouse):
 
     @cached_property
     def patent_citations(self) -> DataFrame:
-        return build.citation_counts(self._records(extracts.CITATIONS))
+        cited = self._keep_cited(self._records(extracts.CITATIONS).toDF("patent_id"))
+        return build.citation_counts(cited.toDF("citation_patent_id"))
 
     @cached_property
     def patent_titles(self) -> DataFrame:
@@ -208,6 +212,14 @@ class DerivedWarehouse(Warehouse):
     def ownership(self) -> DataFrame:
         return self.company_links()
 
+    @cached_property
+    def year_events(self) -> DataFrame:
+        return read_year_events(self.spark, self._raw_folder)
+
+    def inventor_mentions(self, patents: DataFrame) -> DataFrame:
+        owned = patents.join(self._records(extracts.ASSIGNEES).select("patent_id").distinct(), "patent_id")
+        return lookup_join(self._records(extracts.INVENTORS).select("patent_id", "inventor_id"), owned, "patent_id")
+
     @cached_property
     def _inventor_pairs(self) -> DataFrame:
         return build.inventor_pairs(self._records(extracts.INVENTORS))
@@ -231,6 +243,7 @@ class DerivedWarehouse(Warehouse):
         titles, applications = self._records(extracts.TITLES), self._records(extracts.APPLICATIONS)
         self.patent_years = build.patent_years(keep(titles), keep(applications))
         self._inventor_pairs, self._owner_pairs = keep(self._inventor_pairs), keep(self._owner_pairs)
+        self._keep_cited = keep
 
 
 def _stored(table: Table) -> cached_property:
@@ -248,11 +261,16 @@ class StoredWarehouse(Warehouse):
     cpc_detail = _stored(schema.CPC_DETAIL)
     patent_citations = _stored(schema.PATENT_CITATIONS)
 
-    def __init__(self, spark: SparkSession, folder: str, events_folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         plain_scans = [*(table.name for table in schema.TABLES), "patent_titles", "patent_years", "inventor_names"]
-        super().__init__(spark, events_folder or folder, plain_scans)
+        super().__init__(spark, plain_scans)
         self.folder = folder
 
+    @cached_property
+    def year_events(self) -> DataFrame:
+        stored = StoredTable(self.spark, self.folder, schema.YEAR_EVENTS)
+        return stored.read() if stored.exists() else read_year_events(self.spark, self.folder)
+
     @cached_property
     def patent_titles(self) -> DataFrame:
         return self.patents.select("patent_id", "title")

@@ -41,7 +41,8 @@ def test_analysis_matches_its_statement(comparisons, name):
 
 def test_a_stored_warehouse_gives_the_same_results(spark, messy, tmp_path):
     stored = etl.build_warehouse(spark, messy, tmp_path).folder
-    for name in ("top_inventors", "solo_vs_team", "portfolio_hindex", "geo_korea_vs_japan_h01l", "flat_links"):
+    names = "top_inventors solo_vs_team portfolio_hindex geo_korea_vs_japan_h01l flat_links annotate_years"
+    for name in names.split():
         assert_matches_sql(ANALYSES[name](spark, stored), messy, statement(name))
 
 

@@ -33,6 +33,11 @@ def test_a_full_run_after_a_partial_one_doubles_nothing(spark, messy, tmp_path,
     assert "a law" in (workspace / "reports" / "country_report.json").read_text()
 
 
+def test_event_labels_are_published_from_the_store_alone(spark, messy, tmp_path):
+    labels = end_to_end.publish_event_labels(spark, messy, tmp_path)
+    assert_matches_sql(labels, messy, statement("published_event_labels"))
+
+
 def test_analysis_keys_keep_their_order():
     assert end_to_end.parse_analyses(" fin , core,") == ["fin", "core"]
     assert end_to_end.parse_analyses(None) == list(end_to_end.DEFAULT_ANALYSES)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.operators import joins
-from patentloom.plans import citations, countries, leaderboards, rivalries, volume
+from patentloom.plans import citations, countries, estimates, forecasts, leaderboards, rivalries, volume
 from patentloom.session import run_together
 from patentloom.statements import statement
 from patentloom.warehouse import open_warehouse, views
@@ -70,6 +70,15 @@ def test_a_hot_key_is_salted_where_spark_would_not_split_it(spark, settings, mon
     assert not re.search(r"hashpartitioning\(coalesce\(key", _plan(joined))
 
 
+def test_exact_repeats_of_a_hot_row_are_salted_too(spark, settings, monkeypatch):
+    settings({**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(joins, "ROWS_PER_LANE", 200)
+    rows = spark.range(16_000, numPartitions=16).selectExpr("'hot' AS key", "map(1, 2) AS unhashable")
+    joined = joins.salted_join(rows, rows.select("key").distinct(), "key")
+    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 16_000 and max(per_task) <= 6_000
+
+
 def test_salting_changes_no_result(spark, settings, monkeypatch, messy):
     settings({"spark.sql.adaptive.skewJoin.enabled": "false"})
     monkeypatch.setattr(joins, "MIN_PARTITIONS_TO_SALT", 1)
@@ -83,6 +92,26 @@ def test_scans_read_only_the_columns_and_classes_that_are_needed(spark, settings
     assert not re.search("patent_title|abstract", _plan(volume.growth_rate(spark, messy)))
     wireless = _plan(rivalries.smartphones_vs_telephony(spark, messy))
     assert re.search(r"PushedFilters: .*In\(cpc_subclass, \[H04M,H04W\]\)", wireless)
+    fossil = _plan(rivalries.displacement_series(spark, messy))
+    assert all(f"StringStartsWith(cpc_subclass,{prefix})" in fossil for prefix in ("F02", "f02", "C10", "c10"))
+
+
+def test_only_the_citations_of_a_small_subclass_are_counted(spark, messy):
+    plan = _plan(forecasts.ai_impact_history(spark, messy))
+    assert re.search(r"LeftSemi.*\n(?:.*(?:Project|Filter) .*\n)*.*FileScan parquet \[citation_patent_id", plan)
+
+
+@pytest.mark.parametrize(
+    ("analysis", "keys"),
+    [
+        (ANALYSES["subclass_pair_rivalries"], r"year#\d+, \d"),
+        (ANALYSES["company_self_citations"], r"patent_id#\d+, citation_patent_id"),
+        (estimates.approx_country_section_counts, r"patent_id#\d+, inventor_id"),
+    ],
+)
+def test_needless_and_lopsided_shuffles_stay_out_of_the_plans(spark, settings, messy, analysis, keys):
+    settings(AS_IF_LARGE)
+    assert not re.search(rf"hashpartitioning\({keys}", _plan(analysis(spark, messy)))
 
 
 @pytest.mark.parametrize(("limit", "filtered_scans"), [(10_000, 4), (10, 0)])
