@@ -31,7 +31,10 @@ from patentloom.llm.lots import deal_into_lots
 LOT_BYTES = 8 * 2**20
 
 # About two million blocks a shard, so one probe in 2,000 hits by chance. Its extensions then find no partner.
-_TEXT_BYTES_PER_SHARD = 256 * 2**20
+_TEXT_BYTES_PER_ANCHOR_SHARD = 256 * 2**20
+
+# About as many windows a shard, even if every one of them is extended.
+_TEXT_BYTES_PER_WINDOW_SHARD = 16 * 2**20
 
 _QUESTIONS = "lot int, shard int, probe boolean, prints array<{}>"
 _RESULT = "n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
@@ -47,7 +50,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, lot_bytes: int =
 
     Words are compared unchanged. A null text stays null, a text shorter than the window loses nothing,
     and a repeated row is another occurrence of its text. Windows count as equal if they agree in both
-    a 64-bit fingerprint and an independently hashed shard, so the chance of a false match is about
+    a 64-bit fingerprint and an independently hashed shard, so the chance of a false match is below
     1e-12 per window at any size of corpus.
     """
     if window < 1:
@@ -55,7 +58,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, lot_bytes: int =
     rows, total_bytes = deal_into_lots(packed(docs), lot_bytes)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     schema = StructType([rows.schema["row"], *StructType.fromDDL(_RESULT)])
-    search = _Search(window, max(total_bytes // _TEXT_BYTES_PER_SHARD, 4 * partitions), to_arrow_schema(schema))
+    search = _Search(
+        window,
+        anchor_shards=max(total_bytes // _TEXT_BYTES_PER_ANCHOR_SHARD, 4 * partitions),
+        window_shards=max(total_bytes // _TEXT_BYTES_PER_WINDOW_SHARD, 4 * partitions),
+        result_schema=to_arrow_schema(schema),
+    )
 
     lots = rows.groupBy("lot")
     hits = _look_up(lots.applyInArrow(lambda lot: search.probe(lot), _QUESTIONS.format("int")))
@@ -72,7 +80,8 @@ class _Search:
     """The three passes over a lot. Each derives its fingerprints anew, so none depends on the order of rows."""
 
     window: int
-    shards: int
+    anchor_shards: int
+    window_shards: int
     result_schema: pa.Schema
 
     @property
@@ -107,7 +116,7 @@ class _Search:
             starts = starts[hits_before[starts + self.window - self.block + 1] > hits_before[starts]]
             left, right = runs[starts], runs[starts + self.window - self.block]
             prints.append(_joined(left, right))
-            routes.append(self._shard(_joined(~right, left)))
+            routes.append(_shard(_joined(~right, left), self.window_shards))
         routes, prints = np.concatenate(routes), np.concatenate(prints)
         order = np.lexsort([prints, routes])
         return _questions(lot, routes[order], prints[order].view(np.int64), is_probe=False)
@@ -127,12 +136,9 @@ class _Search:
         rows = pa.StructArray.from_arrays(fields, rows.type.names)
         return pa.table([rows, *figures], self.result_schema.names).cast(self.result_schema)
 
-    def _shard(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> _HALF) * np.uint64(self.shards) >> _HALF
-
     def _anchors(self, hashes: np.ndarray) -> np.ndarray:
         """The shard in the upper half, and a short fingerprint in the lower."""
-        return self._shard(hashes) << _HALF | hashes.astype(np.uint32)
+        return _shard(hashes, self.anchor_shards) << _HALF | hashes.astype(np.uint32)
 
 
 def _texts(lot: pa.Table) -> Iterator[pa.Array]:
@@ -140,6 +146,10 @@ def _texts(lot: pa.Table) -> Iterator[pa.Array]:
     return slices(pc.struct_field(lot["row"], names.index("text")))
 
 
+def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
+    return (hashes >> _HALF) * np.uint64(shards) >> _HALF
+
+
 def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return scramble(left * ODD + right)
 
