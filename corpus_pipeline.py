@@ -6,16 +6,21 @@ input tables. All but the last return the columns that they were given, with the
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patentloom.llm.bpe import encode_documents
+from patentloom.llm.bpe import decode_documents, encode_documents
+from patentloom.llm.columns import whole_text
 from patentloom.llm.exact_dedup import drop_exact_duplicates
 from patentloom.llm.frames import packed, unpacked, workspace
 from patentloom.llm.mixing import cyclic_weights, mix_sources, repeat_copies
 from patentloom.llm.near_dedup import drop_near_duplicates
 from patentloom.llm.queries import TOXIC_FROM, default_vocabulary, read_documents, toxicity_model
 from patentloom.llm.toxicity import drop_toxic
+from patentloom.session import build_session, size_shuffles
+from patentloom.storage import files
 from patentloom.storage.scratch import materialize
 
 
@@ -41,9 +46,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and their number, ``n_tokens``."""
-    encoded = encode_documents(docs, default_vocabulary()).drop("text")
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Replace each text by its ``token_ids``, their number, ``n_tokens``, and whether they decode to it ``intact``."""
+    vocabulary = default_vocabulary()
+    rows = decode_documents(encode_documents(packed(docs, text=whole_text()), vocabulary), vocabulary)
+    ids, intact = F.col("token_ids"), F.col("decoded") == F.col("text").cast("binary")
+    return unpacked(rows, token_ids=ids, n_tokens=F.size(ids).cast("long"), intact=intact).drop("text")
 
 
 STAGES = [
@@ -63,3 +70,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = scratch.materialize(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the tokenised mix")
+    args = parser.parse_args()
+    spark = build_session()
+    size_shuffles(spark, files.total_size(spark, args.tables))
+    run(spark, args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
