@@ -37,5 +37,6 @@ def test_every_stage_takes_effect_and_survives_losing_all_shuffle_files(spark, t
     assert Counter(row.source for row in result) == {"a": 40, "b": 80, "c": 120}
     assert {row.doc_id for row in result if row.source != "a"} == {n for n in range(len(clean)) if n % 3}
     assert max(row.doc_id for row in result) < len(clean)
+    assert all(row.intact and row.n_tokens == len(row.token_ids) for row in result)
     decoded = queries.default_vocabulary().decode(pa.array([row.token_ids for row in result]))
     assert decoded.to_pylist() == [texts[row.doc_id].encode() for row in result]
