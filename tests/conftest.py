@@ -50,6 +50,8 @@ def settings(spark):
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The sample corpus of about 5,000 patents."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample corpus in sf0.01/", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
