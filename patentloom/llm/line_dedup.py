@@ -31,7 +31,8 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, depth: int = 3, sim
 
     Lines end at a line feed, and those without a word always stay. Identical texts count once, so
     neither repeated rows nor copies of a whole document make its lines boilerplate, and nor do repeats
-    within one text. A null text stays null and, like an empty one, has one line.
+    within one text. A null text stays null and, like an empty one, has one line. Lines and templates
+    are told apart by 64-bit hashes.
     """
     with Scratch(docs.sparkSession) as scratch:
         lines = scratch.materialize(_parsed_lines(docs, depth))

@@ -6,10 +6,10 @@
 3. A group is verified in *tiles* of bounded size, which return a spanning forest and never all pairs.
 4. The verified links are merged into connected components.
 
-Most groups fit one tile. A larger one, as a shared passage or a much-copied page makes, is thinned
-twice without losing a link. Nodes with too many shingles of their own to reach the threshold with
-anyone leave it. Nodes that link up with its most central one need no comparing with each other.
-Only the rest is compared with the whole group, block against block.
+Most groups fit one tile, and they go first. A larger one, as a shared passage or a much-copied page
+makes, is then thinned twice without losing a link. Nodes that share too little with anyone they are
+not yet linked to leave it. Nodes that link up with its most central one need no comparing with each
+other. Only the rest is compared with the whole group, block against block.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from patentloom.llm.frames import one_row_per, packed, unpacked, workspace
 from patentloom.llm.shingles import band_hashes, exact_overlaps, fast_sketches, hashed_sets
 from patentloom.operators.graph import connected_components
 from patentloom.operators.joins import lookup_join
+from patentloom.operators.records import union_all
 from patentloom.storage.scratch import Scratch, materialize
 
 # A longer text takes one seat in a block for every so many shingles.
@@ -133,36 +134,38 @@ def _links(seats: DataFrame, candidates: DataFrame, similarity: Similarity, scra
         seats.groupBy("group").agg(F.sum(_room()).alias("room")).where(F.col("room") > similarity.block_seats)
     )
     roomy = lookup_join(seats, crowded, "group", "left_anti").withColumn("open", F.lit(True))
+    known = _verified(roomy, candidates, similarity, scratch)
     if crowded.isEmpty():
-        return _verified(roomy, candidates, similarity, scratch)
+        return known
 
-    crowd = _with_pivots(lookup_join(seats, crowded, "group", "left_semi"), candidates, similarity, scratch)
+    crowd = scratch.materialize(lookup_join(seats, crowded, "group", "left_semi"))
+    roots = known.groupBy("node").agg(F.min("root").alias("root"))
+    texts = scratch.materialize(candidates.join(crowd, "node", "left_semi").join(roots, "node", "left"))
+    crowd = _with_pivots(crowd, texts, similarity, scratch)
     is_pivot = F.col("node") == F.col("pivot")
-    against_pivots = crowd.withColumn("open", is_pivot).drop("pivot")
-    first = _verified(roomy.unionByName(against_pivots), candidates, similarity, scratch)
+    around_pivots = _verified(crowd.withColumn("open", is_pivot), texts, similarity, scratch)
     unsettled = ~is_pivot & ~F.col("root").eqNullSafe(F.col("pivot"))
-    rest = crowd.join(first, ["group", "node"], "left").withColumn("open", unsettled)
-    return first.unionByName(_verified(rest, candidates, similarity, scratch))
+    rest = crowd.join(around_pivots, ["group", "node"], "left").withColumn("open", unsettled)
+    return union_all([known, around_pivots, _verified(rest, texts, similarity, scratch)])
 
 
 def _room() -> Column:
     return F.ceil(F.col("n_shingles") / _SHINGLES_PER_SEAT)
 
 
-def _with_pivots(seats: DataFrame, candidates: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """The seats of nodes that may have a link, with their group's ``pivot``: the node that shares most of its set.
+def _with_pivots(seats: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """The seats of nodes that may gain a link, with their group's ``pivot``: the node that shares most of its set.
 
-    A shingle that no other of these nodes holds is in no intersection. So the others bound a node's
-    intersections, and the smallest set in its group bounds its unions.
+    A shingle that only nodes of one ``root`` hold cannot lead to any other. So a node's remaining
+    shingles bound its new intersections, and the smallest set in its group bounds its unions.
     """
-    texts = candidates.join(seats.select("node"), "node", "left_semi")
-    shingles = texts.select("node", F.explode(sliced_udf(similarity.shingles, "array<long>")("text")).alias("shingle"))
-    holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("node"))
-    own = holders.where(F.col("holders") == 1).groupBy("node").agg(F.count("*").alias("own"))
-
-    size, percent = F.col("n_shingles"), similarity.min_percent
-    shared = size - F.coalesce("own", F.lit(0))
-    hopeful = scratch.materialize(seats.join(own, "node", "left").where(100 * shared >= percent * size))
+    shingle = F.explode(sliced_udf(similarity.shingles, "array<long>")("text")).alias("shingle")
+    shingles = texts.select("node", F.coalesce("root", "node").alias("root"), shingle)
+    widespread = shingles.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("is_shared")).where("is_shared")
+    counts = lookup_join(shingles, widespread, "shingle", "left_semi").groupBy("node").count()
+
+    size, shared, percent = F.col("n_shingles"), F.col("count"), similarity.min_percent
+    hopeful = scratch.materialize(seats.join(counts, "node").where(100 * shared >= percent * size))
     pivot = F.max_by("node", F.struct(shared / size, size, "node"))
     groups = hopeful.groupBy("group").agg(F.min(size).alias("smallest"), pivot.alias("pivot"))
     within_reach = (100 + percent) * shared >= percent * (size + F.col("smallest"))

@@ -88,23 +88,41 @@ def test_the_threshold_is_inclusive_and_one_row_stays_even_of_repeats(spark):
     assert_rows(kept, [(1, whole), (3, other), (4, at_79), (None, "NO ID"), (5, ""), (6, "")])
 
 
-def test_large_groups_cost_bounded_tiles_and_linear_work(spark, monkeypatch):
-    rng = random.Random(12)
-    page, passage = prose(rng, 60), prose(rng, 60)
-    texts = [page + prose(rng, 2) for _ in range(1500)] + [prose(rng, 25) + passage for _ in range(1500)]
-    tile_sizes, deal = [], near_dedup._tiles
+@pytest.fixture
+def tiles_per_pass(monkeypatch):
+    """The numbers of texts in the tiles that each pass of verification deals."""
+    passes, deal = [], near_dedup._tiles
 
     def recording(seats, block_seats):
         tiles = deal(seats, block_seats)
-        tile_sizes.extend(row["count"] for row in tiles.groupBy("group", "low", "high").count().collect())
+        passes.append([row["count"] for row in tiles.groupBy("group", "low", "high").count().collect()])
         return tiles
 
     monkeypatch.setattr(near_dedup, "_tiles", recording)
+    return passes
+
+
+def test_large_groups_cost_bounded_tiles_and_linear_work(spark, tiles_per_pass):
+    rng = random.Random(12)
+    page, passage = prose(rng, 60), prose(rng, 60)
+    texts = [page + prose(rng, 2) for _ in range(1500)] + [prose(rng, 25) + passage for _ in range(1500)]
     marked = mark_near_duplicates(documents(spark, map(" ".join, texts)), Similarity(block_seats=50))
     assert by_id(marked, "component_id") == [0] * 1500 + list(range(1500, 3000))
+    tile_sizes = sum(tiles_per_pass, [])
     assert max(tile_sizes) <= 100 and sum(tile_sizes) <= 2 * len(texts)
 
 
+def test_pairs_of_near_copies_that_share_a_passage_are_not_all_compared(spark, tiles_per_pass):
+    rng = random.Random(27)
+    passage = prose(rng, 80)
+    texts = [passage + own + [end] for own in (prose(rng, 40) for _ in range(500)) for end in "xy"]
+    marked = mark_near_duplicates(documents(spark, map(" ".join, texts)), Similarity(block_seats=20))
+    assert by_id(marked, "component_id") == [n - n % 2 for n in range(1000)]
+    # Only the pairs whose own buckets went into a large group, being its lowest nodes, are still unlinked.
+    _, around_pivots, rest = tiles_per_pass
+    assert sum(around_pivots + rest) < len(texts) / 4
+
+
 def test_the_query_equals_brute_force(spark, sample):
     expected = brute_force([doc["text"] for doc in table(sample, "documents")], 4)
     assert by_id(queries.near_duplicates(spark, sample), "n_shingles", "component_id", "kept") == expected
