@@ -14,6 +14,7 @@ from patentloom.operators.records import union_all
 from patentloom.plans.leaderboards import top_inventors
 from patentloom.storage.scratch import materialize
 from patentloom.warehouse import Source, Warehouse, open_warehouse
+from patentloom.warehouse.schema import UNKNOWN_COUNTRY
 
 
 def citation_summary(spark: SparkSession, source: Source) -> DataFrame:
@@ -133,9 +134,11 @@ def portfolio_hindex(spark: SparkSession, source: Source) -> DataFrame:
         return scores.select(F.lit(kind).alias("kind"), *columns)
 
     cited = warehouse.patent_citations
-    inventors = portfolios(warehouse.inventor_links(cited, "left"), "inventor_id")
+    authored = materialize(warehouse.inventor_links(cited, "left").drop("links"))
+    inventors = portfolios(authored, "inventor_id")
     companies = portfolios(warehouse.company_links(cited, "left"), "company_id")
-    national = warehouse.known_country_links(cited, "left").select("patent_id", "country", "citation_count").distinct()
+    located = warehouse.inventors.where(F.col("country") != UNKNOWN_COUNTRY)
+    national = lookup_join(authored, located, "inventor_id").select("patent_id", "country", "citation_count").distinct()
     return union_all(
         [
             of_kind("inventor", inventors.join(warehouse.known_inventors, "inventor_id"), "inventor_id"),
