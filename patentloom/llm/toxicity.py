@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from patentloom.llm.arrays import offsets_of, run_sums, sliced_udf, slices
+from patentloom.llm.arrays import SLICE_BYTES, offsets_of, run_sums, sliced_udf, slices
 from patentloom.llm.training import Adam, balanced_sample, softmax
 
 MAX_TRAINING_BYTES = 12 * 2**20
@@ -28,7 +28,7 @@ BUCKET_BITS = 22
 EMBEDDING_SIZE = 16
 MAX_VECTORS = 2**16 - 1
 
-_SIGNIFICANT = 10.83  # The G statistic that chance exceeds once in a thousand.
+_SIGNIFICANT = 3.84  # The G statistic that chance exceeds one time in twenty.
 _VECTOR_SCALE = 100  # Lets one word in a hundred move the mean by about one unit.
 _SPACE = 32
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -132,7 +132,7 @@ def _ngram_buckets(characters: np.ndarray) -> Iterator[np.ndarray]:
 
 def _bags(texts: pa.Array) -> Iterator[np.ndarray]:
     """Every text's buckets, repeats included."""
-    for characters, offsets in map(_characters, slices(texts)):
+    for characters, offsets in map(_characters, slices(texts, SLICE_BYTES // 4)):
         buckets = np.stack(list(_ngram_buckets(characters)))
         for start, end in pairwise(offsets):
             own = buckets[:, start:end]
@@ -164,7 +164,7 @@ def _shares(texts: pa.Array, rows: np.ndarray) -> Iterator[np.ndarray]:
     for number, bag in enumerate(_bags(texts)):
         own = rows[bag]
         row, count = np.unique(own[own > 0], return_counts=True)
-        entries.append((np.full(len(row), number), row.astype(np.int64), count / max(len(bag), 1)))
+        entries.append((np.full(len(row), number, np.int32), row, np.float32(count / max(len(bag), 1))))
     return map(np.concatenate, zip(*entries))
 
 
