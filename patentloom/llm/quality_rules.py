@@ -8,7 +8,9 @@ score is the log-likelihood ratio of the two, divided by its number of n-grams.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import string
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +22,10 @@ BUCKETS = 2**14
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 # Punctuation forms tokens of its own, so that markup shows up whichever word it clings to.
-_TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
-_SYMBOL = r"[#*$%&|<>]"
+# The characters are listed one by one, because Java then tests them with a single table lookup.
+_PUNCTUATION = "".join(f"\\{character}" for character in string.punctuation)
+_TOKEN = f"[^{string.whitespace}{_PUNCTUATION}]+|[{_PUNCTUATION}]+"
+_SYMBOLS = "#*$%&|<>"
 _REPEAT_WINDOW = 3
 
 
@@ -77,7 +81,7 @@ def _ngram_buckets(text: Column, buckets: int) -> Column:
 
     def both_orders(tokens: Column) -> Column:
         successors = F.slice(tokens, 2, F.size(tokens))
-        pairs = F.zip_with(tokens, successors, lambda token, successor: bucket(token, F.coalesce(successor, F.lit(" "))))
+        pairs = F.zip_with(tokens, successors, lambda token, after: bucket(token, F.coalesce(after, F.lit(" "))))
         return F.concat(F.transform(tokens, lambda token: bucket(token)), pairs)
 
     return let(F.regexp_extract_all(text, F.lit(_TOKEN), 0), both_orders)
@@ -96,12 +100,13 @@ def _mean_log_ratio(text: Column, log_ratios: Sequence[float]) -> Column:
 
 def _counts(text: Column) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
+    without_symbols = reduce(F.replace, map(F.lit, _SYMBOLS), text)
 
     def count(found: Column) -> Column:
         return F.struct(
             F.size(found).alias("n_words"),
             F.length(F.concat_ws("", found)).alias("word_chars"),
-            F.regexp_count(text, F.lit(_SYMBOL)).alias("n_symbols"),
+            (F.octet_length(text) - F.octet_length(without_symbols)).alias("n_symbols"),
             let(lines, lambda every: F.size(every) - F.size(F.array_distinct(every))).alias("n_dup_lines"),
             _repeated_words(found).alias("n_repeat_words"),
         )
@@ -110,21 +115,27 @@ def _counts(text: Column) -> Column:
 
 
 def _repeated_words(found: Column) -> Column:
-    """How many words lie in a repeated window. Sorting makes equal windows neighbours, in n log n."""
+    """How many words lie in a repeated window. Hashes rule out most windows, and the others are compared in full."""
 
-    def tagged(start: Column) -> Column:
-        window = F.concat_ws(" ", *(found[start + step] for step in range(_REPEAT_WINDOW)))
-        return F.concat_ws("\t", window, start.cast("string"))
+    def window(start: Column) -> list[Column]:
+        return [found[start], *(found[start + step] for step in range(1, _REPEAT_WINDOW))]
 
-    def covered(ordered: Column) -> Column:
-        def having_twin(windows: Column) -> Column:
-            return F.filter(
-                ordered, lambda _, at: (F.get(windows, at - 1) == windows[at]) | (F.get(windows, at + 1) == windows[at])
-            )
+    def hash_and_start(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start)
 
-        repeated = let(F.transform(ordered, lambda entry: F.substring_index(entry, "\t", 1)), having_twin)
-        starts = F.transform(repeated, lambda entry: F.substring_index(entry, "\t", -1).cast("int"))
-        spans = F.transform(starts, lambda start: F.sequence(start, start + _REPEAT_WINDOW - 1))
-        return F.size(F.array_distinct(F.flatten(spans)))
+    hashed = F.transform(positions(F.size(found) - _REPEAT_WINDOW + 1), hash_and_start)
+    suspects = _having_twins(hashed, lambda entry: F.shiftright(entry, 32))
+    starts = F.transform(suspects, lambda entry: entry.bitwiseAND(2**32 - 1).cast("int"))
+    spelled = F.transform(starts, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("start")))
+    repeated = _having_twins(spelled, lambda entry: entry["words"])["start"]
+    spans = F.transform(repeated, lambda start: F.sequence(start, start + _REPEAT_WINDOW - 1))
+    return F.size(F.array_distinct(F.flatten(spans)))
 
-    return let(F.sort_array(F.transform(positions(F.size(found) - _REPEAT_WINDOW + 1), tagged)), covered)
+
+def _having_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their key with another. They must sort by key first, which makes twins neighbours."""
+
+    def among(ordered: Column, keys: Column) -> Column:
+        return F.filter(ordered, lambda _, at: (F.get(keys, at - 1) == keys[at]) | (F.get(keys, at + 1) == keys[at]))
+
+    return let(F.sort_array(entries), lambda ordered: let(F.transform(ordered, key), lambda keys: among(ordered, keys)))
