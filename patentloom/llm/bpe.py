@@ -11,7 +11,6 @@ import base64
 import heapq
 import sys
 from collections.abc import Mapping
-from functools import cache
 from itertools import chain
 from pathlib import Path
 
@@ -113,7 +112,6 @@ class Vocabulary:
         return ids, starts, counts
 
 
-@cache
 def _too_new_characters() -> str:
     """A pattern for the letters and digits that ``regex`` knows and Arrow does not.
 
