@@ -9,6 +9,7 @@ import pyarrow as pa
 
 import corpus_pipeline
 from patentloom.llm import queries
+from patentloom.llm.frames import workspace
 from patentloom.storage.scratch import Scratch
 from tests.llm.support import SCHEMA, prose
 
@@ -40,3 +41,15 @@ def test_every_stage_takes_effect_and_survives_losing_all_shuffle_files(spark, t
     assert all(row.intact and row.n_tokens == len(row.token_ids) for row in result)
     decoded = queries.default_vocabulary().decode(pa.array([row.token_ids for row in result]))
     assert decoded.to_pylist() == [texts[row.doc_id].encode() for row in result]
+
+
+def test_shuffle_files_are_freed_only_while_a_workspace_is_open(spark, settings):
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with workspace(spark):
+        with workspace(spark):
+            pass
+        assert spark.conf.get(cleanup) == "true"
+    assert spark.conf.get(cleanup, None) is None
+    settings({cleanup: "false"})
+    with workspace(spark):
+        assert spark.conf.get(cleanup) == "false"
