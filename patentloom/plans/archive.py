@@ -24,7 +24,7 @@ SECTION_REPORT = "cpc_report.json"
 # The last selectable year of a report without a yearly trend.
 DEFAULT_LAST_YEAR = 2024
 
-# A viewer's start and end, as they come from the address bar: left out, the wrong way round, and not a number.
+# A viewer's start and end, as they come from the address bar: left out, reversed, and not a number.
 TYPICAL_REQUESTS = {"none": (None, None), "reversed": ("2019", "1800"), "invalid": ("2022", "soon")}
 
 _TREND = {"year": "int", "patents": "double", "growth_pct": "double", "rolling_5yr_avg": "double"}

@@ -41,7 +41,7 @@ def read_records(spark: SparkSession, path: str, separator: str, pattern: str =
         {"if_outside": ends_in_quotes(text, separator, False), "if_inside": ends_in_quotes(text, separator, True)}
     )
 
-    blocks = _survey(lines, separator)
+    blocks = _summarise_blocks(lines, separator)
     first_blocks = {block.file: block for block in reversed(blocks) if block.first_row is not None}
     if any(block.opens_quotes for block in blocks):
         lines = _stitch(lines, _starting_in_quotes(blocks))
@@ -55,7 +55,7 @@ def read_records(spark: SparkSession, path: str, separator: str, pattern: str =
     return Records({file: block.first_record for file, block in first_blocks.items()}, rows)
 
 
-def _survey(lines: DataFrame, separator: str) -> list[Row]:
+def _summarise_blocks(lines: DataFrame, separator: str) -> list[Row]:
     """One row per block, in reading order: its first record, and whether it ends in quotes for either start."""
     if_outside, if_inside = F.col("if_outside"), F.col("if_inside")
     turns = F.sort_array(F.collect_list(F.when(if_outside | ~if_inside, F.struct("row", if_outside, if_inside))))
