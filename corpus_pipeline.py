@@ -11,8 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patentloom.llm.bpe import decode_documents, encode_documents
-from patentloom.llm.columns import whole_text
+from patentloom.llm.bpe import round_trip
 from patentloom.llm.exact_dedup import drop_exact_duplicates
 from patentloom.llm.frames import packed, unpacked, workspace
 from patentloom.llm.mixing import cyclic_weights, mix_sources, repeat_copies
@@ -47,9 +46,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, their number, ``n_tokens``, and whether they decode to it ``intact``."""
-    vocabulary = default_vocabulary()
-    rows = decode_documents(encode_documents(packed(docs, text=whole_text()), vocabulary), vocabulary)
-    ids, intact = F.col("token_ids"), F.col("decoded") == F.col("text").cast("binary")
+    rows = packed(docs, tokens=round_trip(F.col("text"), default_vocabulary()))
+    ids, intact = F.col("tokens.token_ids"), F.col("tokens.intact")
     return unpacked(rows, token_ids=ids, n_tokens=F.size(ids).cast("long"), intact=intact).drop("text")
 
 

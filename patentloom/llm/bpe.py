@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from patentloom.llm.arrays import ODD, flat_bytes, lists, offsets_of, ranges, sliced_udf
 
@@ -44,6 +44,17 @@ def decode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return docs.withColumn("decoded", sliced_udf(vocabulary.decode, "binary")("token_ids"))
 
 
+def round_trip(text: Column, vocabulary: Vocabulary) -> Column:
+    """A text's ``token_ids``, and whether they decode to it ``intact``. One Python worker does both."""
+
+    def both_ways(texts: pa.Array) -> pa.StructArray:
+        ids = vocabulary.encode(texts)
+        intact = pc.equal(vocabulary.decode(ids), texts.fill_null("").cast(pa.binary()))
+        return pa.StructArray.from_arrays([ids, intact], ["token_ids", "intact"])
+
+    return sliced_udf(both_ways, "token_ids array<int>, intact boolean")(text)
+
+
 class Vocabulary:
     """Tokens with their ranks, which are both their ids and the order in which they are merged."""
 

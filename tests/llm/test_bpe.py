@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from patentloom.llm import queries
-from patentloom.llm.bpe import SPLIT_PATTERN, Vocabulary, decode_documents, encode_documents
+from patentloom.llm.bpe import SPLIT_PATTERN, Vocabulary, decode_documents, encode_documents, round_trip
 from tests.llm.support import AWKWARD_TEXTS, by_id, documents, sha256, table
 
 
@@ -80,6 +80,8 @@ def test_awkward_texts_survive_the_round_trip(spark, tokenizers):
     ours, _ = tokenizers
     decoded = decode_documents(encode_documents(documents(spark, AWKWARD_TEXTS), ours), ours)
     assert by_id(decoded, "decoded") == [(text or "").encode() for text in AWKWARD_TEXTS]
+    at_once = by_id(decoded.withColumn("both", round_trip(decoded.text, ours)), "token_ids", "both")
+    assert all(both == (ids, True) for ids, both in at_once)
 
 
 def test_the_query_equals_tiktoken(spark, sample, tokenizers):
