@@ -198,7 +198,7 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
 def _count_ngrams(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for fold in range(FOLDS):
-            for texts in slices(batch["text"].filter(batch["fold"].to_numpy() == fold), 4 * SLICE_BYTES):
+            for texts in slices(batch["text"].filter(batch["fold"].to_numpy() == fold)):
                 grams, counts = pa.array(_ngrams(texts, order)[0]).value_counts().flatten()
                 yield pa.record_batch({"fold": np.full(len(grams), fold, np.int32), "gram": grams, "count": counts})
 
