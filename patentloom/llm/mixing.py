@@ -36,7 +36,8 @@ def mix_sources(
     text and ``seed`` alone, so reruns agree however the rows are partitioned.
 
     Null is a source like any other. A source without a positive weight and a document without words
-    get no copies. Rows that agree in id and text tie, and are sampled like one longer document.
+    get no copies. Rows that agree in id and text tie in rank. If the sample fills up among them, it
+    takes only as many as it needs, in the order of the input.
     """
     rows = packed(
         docs,
@@ -58,13 +59,12 @@ def mix_sources(
         quotas = scratch.materialize(_quotas(sources, share, max_copies))
         plan = materialize(quotas.join(_cutoffs(measured, quotas, scratch), "source", "left"))
 
-    sampled = F.coalesce(_pareto_rank() <= F.col("cutoff"), F.lit(False)).cast("int")
     return unpacked(
-        attach(rows, plan, "source", "left"),
+        _with_sample(rows, plan),
         size=F.col("size"),
         source_size=F.col("source_size"),
         target=F.col("target"),
-        copies=F.when(F.col("size") > 0, F.col("certain") + sampled).otherwise(0),
+        copies=F.when(F.col("size") > 0, F.col("certain") + F.col("sampled").cast("int")).otherwise(0),
     )
 
 
@@ -76,12 +76,17 @@ def repeat_copies(mixed: DataFrame) -> DataFrame:
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
     """A ``weight`` per ``source``, repeating ``cycle`` over the sources in code point order, null last."""
     ordered = docs.select("source").distinct().orderBy(F.col("source").asc_nulls_last())
-    ranges = materialize(ordered.withColumn("range", F.spark_partition_id()))
-    before = F.sum("count").over(Window.orderBy("range")) - F.col("count")
-    offsets = ranges.groupBy("range").count().select("range", before.alias("before"))
-    within = F.row_number().over(Window.partitionBy("range").orderBy(F.col("source").asc_nulls_last()))
-    turn = ((F.col("before") + within - 1) % len(cycle)).cast("int")
-    return ranges.join(offsets, "range").select("source", F.lit(list(map(float, cycle)))[turn].alias("weight"))
+    turn = (F.col("number") % len(cycle)).cast("int")
+    return _numbered(ordered).select("source", F.lit(list(map(float, cycle)))[turn].alias("weight"))
+
+
+def _numbered(rows: DataFrame, *keys: str) -> DataFrame:
+    """Add each row's ``number`` from 0 among those with its keys, in order. No task gets more than one partition's."""
+    placed = materialize(rows.withColumns({"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}))
+    before = F.sum("count").over(Window.partitionBy(*keys).orderBy("part")) - F.col("count")
+    offsets = placed.groupBy(*keys, "part").count().select(*keys, "part", before.alias("before"))
+    within = F.row_number().over(Window.partitionBy(*keys, "part").orderBy("place"))
+    return placed.join(offsets, [*keys, "part"]).select(*rows.columns, (F.col("before") + within - 1).alias("number"))
 
 
 def _quotas(sources: DataFrame, share: float, max_copies: int) -> DataFrame:
@@ -121,9 +126,10 @@ def _pareto_rank() -> Column:
 
 
 def _cutoffs(measured: DataFrame, quotas: DataFrame, scratch: Scratch) -> DataFrame:
-    """The last rank that each source takes, found without sorting any source as a whole.
+    """Each source's ``cutoff``, the last rank that it takes in full, found without sorting any source as a whole.
 
     A histogram of about √n bins shows in which bin the sample is full, and only that bin is sorted.
+    If it fills up among tied rows, ``tie_rank`` is theirs and ``tie_rows`` says how many it takes.
     """
     ranked = (
         attach(measured.where(F.col("size") > 0), quotas.where(F.col("sample") > 0), "source")
@@ -141,7 +147,24 @@ def _cutoffs(measured: DataFrame, quotas: DataFrame, scratch: Scratch) -> DataFr
     )
 
     on_edge = attach(ranked, edges, "source").where(F.col("bin") == F.col("edge"))
-    ties = on_edge.groupBy("source", "room", "earlier", "rank").agg(F.sum("size").alias("size"))
-    midpoint = F.sum("size").over(Window.partitionBy("source").orderBy("rank")) - F.col("size") / 2
-    last_taken = F.when(midpoint <= F.col("room"), F.col("rank")).otherwise(F.col("earlier"))
-    return ties.withColumn("cutoff", last_taken).groupBy("source").agg(F.max("cutoff").alias("cutoff"))
+    ranks = on_edge.groupBy("source", "room", "earlier", "rank")
+    ties = ranks.agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+    left = F.col("room") - (F.sum("size").over(Window.partitionBy("source").orderBy("rank")) - F.col("size"))
+    ties = ties.withColumn("wanted", F.floor(left * F.col("rows") / F.col("size") + 0.5))
+    in_full, in_part = F.col("wanted") >= F.col("rows"), F.col("wanted").between(1, F.col("rows") - 1)
+    return ties.groupBy("source").agg(
+        F.max(F.when(in_full, F.col("rank")).otherwise(F.col("earlier"))).alias("cutoff"),
+        F.max(F.when(in_part, F.col("rank"))).alias("tie_rank"),
+        F.max(F.when(in_part, F.col("wanted"))).alias("tie_rows"),
+    )
+
+
+def _with_sample(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """The rows with their source's plan, and whether they are ``sampled``."""
+    rank = _pareto_rank()
+    rows = attach(rows, plan, "source", "left").withColumn("sampled", (rank <= F.col("cutoff")).eqNullSafe(True))
+    if plan.where(F.col("tie_rank").isNotNull()).isEmpty():
+        return rows
+    is_tied = (rank == F.col("tie_rank")).eqNullSafe(True)
+    tied = _numbered(rows.where(is_tied), "source").withColumn("sampled", F.col("number") < F.col("tie_rows"))
+    return rows.where(~is_tied).unionByName(tied.drop("number"))

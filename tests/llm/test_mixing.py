@@ -82,6 +82,15 @@ def test_reruns_agree_however_the_rows_are_partitioned(spark):
     assert by_id(mix_sources(docs, weights), "copies") == by_id(mix_sources(docs.repartition(5), weights), "copies")
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_a_much_repeated_row_is_taken_only_as_often_as_the_target_needs(spark, partitions):
+    rows = [(7, "a", "one two")] * 500 + [(None, None, "one two three four")] * 250 + [(8, "a", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string").repartition(partitions)
+    mixed = mix_sources(docs, weighted(spark, {"a": 3.0, None: 7.0}))
+    expected = [(7, 0, 200), (7, 1, 300), (None, 1, 150), (None, 2, 100), (8, 0, 1)]
+    assert_rows(mixed.groupBy("doc_id", "copies").count(), expected)
+
+
 def test_unweighted_sources_get_nothing_and_full_ones_are_repeated(spark):
     docs = corpus(spark, {"wanted": [1, 0], "zero": [50], "unlisted": [50], "empty": [0]})
     mixed = mix_sources(docs, weighted(spark, {"wanted": 1.0, "zero": 0.0, "empty": 1.0, "absent": 9.0}))
