@@ -15,6 +15,10 @@ from patentloom.storage.scratch import Scratch
 
 MAX_BROADCAST_ROWS = 1_000_000
 
+# With this many keys in each 64-bit word of a Bloom filter, about one absent key in a hundred passes it.
+_KEYS_PER_WORD = 4
+_MAX_FILTER_WORDS = 2**21
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _cleanup_users: Counter[SparkSession] = Counter()
 _cleanup_lock = Lock()
@@ -65,3 +69,38 @@ def attach(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") ->
     if lookup.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), key, how)
     return lookup_join(rows, lookup, key, how)
+
+
+def flag_listed(rows: DataFrame, listed: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add ``flag``: whether a row's key is among the listed ones. Null is not.
+
+    If those are too many to broadcast, only the rows that pass their Bloom filter are shuffled.
+    """
+    listed = listed.select(key).distinct().withColumn(flag, F.lit(True))
+    if listed.count() <= MAX_BROADCAST_ROWS:
+        flagged = rows.join(F.broadcast(listed), key, "left")
+    else:
+        likely, absent = sift(rows, listed, key)
+        flagged = lookup_join(likely, listed, key, "left").unionByName(absent, allowMissingColumns=True)
+    return flagged.withColumn(flag, F.col(flag).isNotNull())
+
+
+def sift(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be listed, and those whose key surely is not, without shuffling either.
+
+    The Bloom filter that is broadcast has at most two million words. Beyond eight million keys it lets
+    more absent ones through, and it never holds a listed one back.
+    """
+    n_words = min(listed.count() // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)
+    # Equal numbers of different widths hash differently, so both sides hash the type that a join would compare.
+    hashed = F.xxhash64(F.col(key).cast(rows.select(key).union(listed.select(key)).schema[0].dataType))
+    word = F.shiftrightunsigned(hashed, 18) % n_words
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, skip).bitwiseAND(63).cast("int"))
+        for skip in (0, 6, 12)
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    bloom = listed.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("known"))
+    probed = packed(rows, word=word, bits=bits).join(F.broadcast(bloom), "word", "left")
+    passes = F.col("known").bitwiseAND(F.col("bits")).eqNullSafe(F.col("bits"))
+    return unpacked(probed.where(passes)), unpacked(probed.where(~passes))

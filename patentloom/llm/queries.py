@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from patentloom.llm.bpe import Vocabulary, decode_documents, encode_documents
 from patentloom.llm.columns import whole_text, words
 from patentloom.llm.exact_dedup import mark_exact_duplicates
-from patentloom.llm.frames import attach
+from patentloom.llm.frames import attach, flag_listed
 from patentloom.llm.language_id import identify_languages, train_language_model
 from patentloom.llm.line_dedup import drop_recurring_lines
 from patentloom.llm.mixing import cyclic_weights, mix_sources
@@ -43,10 +43,9 @@ def _labels(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return labels.groupBy("doc_id").agg(F.max(name).alias("label"))
 
 
-def _with_trust(docs: DataFrame, folder: str) -> DataFrame:
-    """Add ``trusted``: whether the document is labelled as being of good quality."""
-    good = _labels(docs.sparkSession, folder, "quality").where(F.col("label") == 1)
-    return attach(docs, good, "doc_id", "left").withColumn("trusted", F.col("label").isNotNull()).drop("label")
+def _good(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``doc_id`` and ``label`` of the documents that are labelled as being of good quality."""
+    return _labels(spark, folder, "quality").where(F.col("label") == 1)
 
 
 def _held_out(folds: int, fold: int) -> Column:
@@ -109,14 +108,16 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, its likeness to the documents of good quality, and the verdict."""
     docs = _texts(spark, folder)
-    return apply_quality_rules(docs, fit_log_ratios(_with_trust(docs, folder), F.col("trusted"))).drop("text")
+    flagged = flag_listed(docs, _good(spark, folder), "doc_id", "trusted")
+    return apply_quality_rules(docs, fit_log_ratios(flagged, F.col("trusted"))).drop("text")
 
 
 def perplexity_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's perplexity under a model of the good ones, and whether that is usual for its language."""
-    docs = _texts(spark, folder, "lang")
-    scored = score_perplexity(docs, train_kneser_ney(_with_trust(docs, folder).where("trusted")))
-    return threshold_by_language(_with_trust(scored, folder), F.col("trusted")).drop("trusted")
+    docs, good = _texts(spark, folder, "lang"), _good(spark, folder)
+    model = train_kneser_ney(flag_listed(docs, good, "doc_id", "trusted").where("trusted"))
+    scored = attach(score_perplexity(docs, model), good, "doc_id", "left")
+    return threshold_by_language(scored, F.col("label").isNotNull()).drop("label")
 
 
 def recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
