@@ -20,7 +20,8 @@ def words(text: Column) -> Column:
 
 def text_key() -> Column:
     """128 bits of the text's SHA-256, which stand in for it where only its identity matters."""
-    return F.substring(F.unhex(F.sha2(whole_text(), 256)), 1, 16)
+    # Were the key nullable, joining on it would add a filter that hashes every text once more.
+    return F.coalesce(F.substring(F.unhex(F.sha2(whole_text(), 256)), 1, 16), F.lit(b""))
 
 
 def category_key(name: str) -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from patentloom.llm.arrays import lists, offsets_of, sliced_udf
 from patentloom.llm.columns import positions, text_key
-from patentloom.llm.frames import one_row_per, packed, unpacked, workspace
+from patentloom.llm.frames import one_row_per, packed, sift, unpacked, workspace
 from patentloom.llm.shingles import band_hashes, exact_overlaps, fast_sketches, hashed_sets
 from patentloom.operators.graph import connected_components
 from patentloom.operators.joins import lookup_join
@@ -101,10 +101,7 @@ def _with_components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     with workspace(docs.sparkSession) as scratch:
         nodes = scratch.materialize(_nodes(texts, similarity))
         seats = scratch.materialize(_seats(nodes))
-        wanted = nodes.join(seats.select("node").distinct(), "node").select("key", "node", "n_shingles")
-        distinct_texts = texts.groupBy("key").agg(F.first("text").alias("text"))
-        candidates = scratch.materialize(distinct_texts.join(wanted, "key").drop("key"))
-        links = _links(seats, candidates, similarity, scratch)
+        links = _links(seats, _candidates(texts, nodes, seats, scratch), similarity, scratch)
         verdicts = materialize(_components(nodes, links, scratch))
     rows = lookup_join(packed(docs, key=text_key(), doc_id=F.col("doc_id")), verdicts, "key", "left")
     smallest = F.when(F.col("n_shingles") > 0, F.col("smallest_id")).otherwise(F.col("doc_id"))
@@ -127,6 +124,15 @@ def _seats(nodes: DataFrame) -> DataFrame:
     return lookup_join(entries, buckets.where(F.col("members") > 1), "bucket").select("group", "node").distinct()
 
 
+def _candidates(texts: DataFrame, nodes: DataFrame, seats: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``text`` and ``n_shingles`` of every seated ``node``. Most other texts drop out before the shuffle."""
+    seated = nodes.join(seats.select("node").distinct(), "node")
+    wanted = scratch.materialize(seated.select("key", "node", "n_shingles"))
+    likely, _ = sift(texts, wanted, "key")
+    distinct_texts = likely.groupBy("key").agg(F.first("text").alias("text"))
+    return scratch.materialize(distinct_texts.join(wanted, "key").drop("key"))
+
+
 def _links(seats: DataFrame, candidates: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Pairs of a ``node`` and a ``root`` that connect exactly what all links within groups connect."""
     seats = seats.join(candidates.select("node", "n_shingles"), "node")
