@@ -1,7 +1,7 @@
 """Boilerplate lines, found with a log-template tree of fixed depth (after He et al., 2017).
 
 Words with a digit or an ``@`` are masked as variables. A line then goes to the leaf given by its
-number of tokens and its leading tokens. Within a leaf, a field that is much rarer than the rest of
+number of tokens and its leading tokens. Within a leaf, a token that is much rarer than the rest of
 its line becomes a wildcard too, so "Posted by user ann in the forum" and "Posted by user bob in the
 forum" share a template. Unlike a log parser that reads line by line, this does not depend on any order.
 """
@@ -12,13 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.llm.columns import let, positions, text_key, words
-from patentloom.llm.frames import packed, unpacked
+from patentloom.llm.frames import attach, packed, unpacked, workspace
 from patentloom.operators.joins import lookup_join
 from patentloom.storage.scratch import Scratch, materialize
 
-# In a line of more tokens than this, neighbouring tokens share a field.
-FIELDS = 16
-
 _WILDCARD = "<*>"
 _VARIABLE = "[0-9@]"
 
@@ -27,14 +24,14 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, depth: int = 3, sim
     """Remove from ``text`` every line whose template occurs in at least ``min_docs`` different texts.
 
     Adds ``n_lines`` and ``dropped_lines``, the numbers from 0 of the lines that went. ``depth`` leading
-    tokens choose the leaf, and a template keeps at least the share ``similarity`` of the fields after them.
+    tokens choose the leaf, and a template keeps at least the share ``similarity`` of the tokens after them.
 
     Lines end at a line feed, and those without a word always stay. Identical texts count once, so
     neither repeated rows nor copies of a whole document make its lines boilerplate, and nor do repeats
     within one text. A null text stays null and, like an empty one, has one line. Lines and templates
     are told apart by 64-bit hashes.
     """
-    with Scratch(docs.sparkSession) as scratch:
+    with workspace(docs.sparkSession) as scratch:
         lines = scratch.materialize(_parsed_lines(docs, depth))
         generalised = scratch.materialize(_generalise(lines, min_docs, depth, similarity, scratch))
         uses = scratch.materialize(
@@ -56,24 +53,17 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, depth: int = 3, sim
 
 
 def _parsed_lines(docs: DataFrame, depth: int) -> DataFrame:
-    """Per line with a word: its text's ``key``, its ``number``, and hashes of its ``leaf``, ``line`` and ``fields``."""
+    """Per line with a word: its text's ``key``, its ``number``, hashes of its ``leaf`` and ``line``, and ``tokens``."""
     texts = docs.select(text_key().alias("key"), "text")
     lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
     lines = lines.where(F.col("raw").rlike(r"\S"))
     tokens = F.col("tokens")
-    count = F.size(tokens)
-    n_fields = F.least(count, F.lit(FIELDS))
-
-    def field(number: Column) -> Column:
-        start, end = (F.floor(edge.cast("long") * count / n_fields).cast("int") for edge in (number, number + 1))
-        return F.hash(F.slice(tokens, start + 1, end - start))
-
     return lines.withColumn("tokens", _masked_tokens(F.col("raw"))).select(
         "key",
         "number",
-        F.xxhash64(count, F.slice(tokens, 1, depth)).alias("leaf"),
+        F.xxhash64(F.size(tokens), F.slice(tokens, 1, depth)).alias("leaf"),
         F.xxhash64(tokens).alias("line"),
-        F.transform(positions(n_fields), field).alias("fields"),
+        F.array_join(tokens, " ").alias("tokens"),
     )
 
 
@@ -91,21 +81,24 @@ def _masked_tokens(line: Column) -> Column:
 
 
 def _generalise(lines: DataFrame, min_docs: int, depth: int, similarity: float, scratch: Scratch) -> DataFrame:
-    """The ``template`` of every ``line`` with enough fields that ``min_docs`` different lines of its leaf have."""
+    """The ``template`` of every ``line`` with enough tokens that ``min_docs`` different lines of its leaf have."""
+    # No token can have that support in a leaf of fewer variants, so only the others' lines are taken apart.
     leaves = lines.groupBy("leaf").agg(F.count_distinct("line").alias("variants"))
-    varied = lookup_join(lines, leaves.where(F.col("variants") >= min_docs), "leaf", "left_semi")
-    variants = scratch.materialize(varied.select("leaf", "line", "fields").distinct())
-    cells = variants.select("leaf", "line", F.size("fields").alias("n_fields"), F.posexplode("fields")).select(
-        "line", "n_fields", F.xxhash64("leaf", "pos", "col").alias("cell")
+    varied = scratch.materialize(leaves.where(F.col("variants") >= min_docs).select("leaf"))
+    variants = scratch.materialize(attach(lines.drop("key", "number"), varied, "leaf", "left_semi").distinct())
+    split = variants.withColumn("tokens", F.split("tokens", " ")).withColumn("n_tokens", F.size("tokens"))
+    cells = split.select("leaf", "line", "n_tokens", F.posexplode("tokens")).select(
+        "line", "n_tokens", F.xxhash64("leaf", "pos", "col").alias("cell")
     )
-    common = cells.groupBy("cell").agg(F.count("*").alias("support")).where(F.col("support") >= min_docs)
+    counted = cells.groupBy("cell").agg(F.count("*").alias("support"))
+    common = scratch.materialize(counted.where(F.col("support") >= min_docs))
     commonest_first = F.sort_array(F.collect_list(F.struct("support", "cell")), asc=False)
-    supported = lookup_join(cells, common, "cell").groupBy("line", "n_fields").agg(commonest_first.alias("cells"))
+    supported = lookup_join(cells, common, "cell").groupBy("line", "n_tokens").agg(commonest_first.alias("cells"))
 
-    # The fields that a template must keep set the bar: any other with at most half their support varies.
-    n_fields = F.col("n_fields")
-    required = F.least(n_fields, depth + F.ceil((n_fields - depth) * similarity)).cast("int")
+    # The tokens that a template must keep set the bar: any other with at most half their support varies.
+    n_tokens = F.col("n_tokens")
+    required = F.least(n_tokens, depth + F.ceil((n_tokens - depth) * similarity)).cast("int")
     bar = F.get("cells", required - 1)["support"]
-    constant = F.filter("cells", lambda cell: 2 * cell["support"] > bar)
+    constant = let(bar, lambda least: F.filter("cells", lambda cell: 2 * cell["support"] > least))
     template = F.xxhash64(F.sort_array(constant["cell"]))
     return supported.where(F.size("cells") >= required).select("line", template.alias("template"))

@@ -7,8 +7,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from patentloom.llm import queries
-from patentloom.llm.line_dedup import FIELDS, drop_recurring_lines
+from patentloom.llm.line_dedup import drop_recurring_lines
 from tests.llm.support import AWKWARD_TEXTS, by_id, documents, prose, sha256, table, words_of
 
 
@@ -16,9 +18,7 @@ def cells_of(line):
     words = words_of(line)
     masked = ["<*>" if re.search("[0-9@]", word) else word for word in words]
     tokens = tuple(masked if 2 * masked.count("<*>") <= len(words) else words)
-    count = min(len(tokens), FIELDS)
-    edges = [n * len(tokens) // count for n in range(count + 1)]
-    return tuple((len(tokens), tokens[:3], n, tokens[edges[n] : edges[n + 1]]) for n in range(count))
+    return tuple((len(tokens), tokens[:3], n, token) for n, token in enumerate(tokens))
 
 
 def brute_force(texts):
@@ -54,6 +54,21 @@ def test_lines_that_differ_only_in_variable_fields_go(spark):
     assert by_id(cleaned, "text", "n_lines", "dropped_lines") == expected
 
 
+@pytest.mark.parametrize("length", [64, 50_000])
+def test_long_lines_are_compared_token_by_token(spark, length):
+    rng = random.Random(8)
+    template = prose(rng, length)
+
+    def line(step):
+        tokens = list(template)
+        tokens[4::step] = prose(rng, len(tokens[4::step]))
+        return " ".join(tokens)
+
+    alike, unlike = [line(10) for _ in range(5)], line(2)
+    cleaned = drop_recurring_lines(documents(spark, [*alike, unlike]))
+    assert by_id(cleaned, "dropped_lines") == [[0]] * 5 + [[]]
+
+
 def test_copies_repeats_within_a_text_and_rows_of_figures_stay(spark):
     texts = ["same\ntext"] * 4 + ["again\nagain\nagain", "twice\nx", "twice\ny", "1 2 3", "4 5 6", "7 8 9"]
     assert by_id(drop_recurring_lines(documents(spark, texts)), "text") == texts
