@@ -2,7 +2,9 @@
 
 The model predicts bytes, so it needs no vocabulary and suits any script. One change is made to the
 text first. A word that repeats the word before it becomes a single symbol, which trusted text rarely
-has, since an n-gram model would otherwise take such stuttering for fluent prose.
+has, since an n-gram model would otherwise take such stuttering for fluent prose. The symbol replaces the
+white space between the two as well, which is so easy to predict that it would halve the mean surprise.
+Further repeats in a row have a symbol of their own, so that a doubled word does not vouch for a long run.
 
 Texts fall into two folds by their hash, and each is scored with the counts of the other fold. So a
 trusted document has no advantage over a new one, and all of them can serve to set the thresholds.
@@ -37,8 +39,8 @@ SYMBOLS = 256
 FOLDS = 2
 LOT_BYTES = 96 * 2**20
 
-# Three bytes that no UTF-8 text has.
-REPEAT, END, START = 0xFD, 0xFE, 0xFF
+# Four bytes that no UTF-8 text has.
+STUTTER, REPEAT, END, START = 0xFC, 0xFD, 0xFE, 0xFF
 
 # Bounds the list of lots that wait for one n-gram.
 _LOTS_PER_LANE = 1024
@@ -185,8 +187,9 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     hashes = words.hashes()
     repeats = np.setdiff1d(np.flatnonzero(hashes[1:] == hashes[:-1]) + 1, words.first, assume_unique=True)
     symbols = words.data.copy()
-    symbols[words.starts[repeats]] = REPEAT
-    surplus = ranges(words.starts[repeats] + 1, (words.ends - words.starts)[repeats] - 1)
+    gaps = words.ends[repeats - 1]
+    symbols[gaps] = np.where(np.diff(repeats, prepend=-1) == 1, STUTTER, REPEAT)
+    surplus = ranges(gaps + 1, words.ends[repeats] - gaps - 1)
     offsets = words.offsets - np.searchsorted(surplus, words.offsets)
 
     boundary = [END] + [START] * (order - 1)

@@ -11,15 +11,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from patentloom.llm import queries
-from patentloom.llm.perplexity import END, REPEAT, START, fold_of_text, score_perplexity
+from patentloom.llm.perplexity import END, REPEAT, START, STUTTER, fold_of_text, score_perplexity
 from patentloom.llm.perplexity import threshold_by_language, train_kneser_ney
-from tests.llm.support import AWKWARD_TEXTS, by_id, documents, executed_plan, prose, table
+from tests.llm.support import AWKWARD_TEXTS, by_id, documents, executed_plan, prose, table, words_of
 
 
 def ngrams(text, order):
     parts = re.split(rb"([^\x20\x09-\x0D]+)", (text or "").encode())
     words = parts[1::2]
-    parts[1::2] = [bytes([REPEAT]) if word == before else word for word, before in zip(words, [None, *words])]
+    for n in range(1, len(words)):
+        if words[n] == words[n - 1]:
+            parts[2 * n : 2 * n + 2] = b"", bytes([STUTTER if n > 1 and words[n] == words[n - 2] else REPEAT])
     symbols = bytes([START] * (order - 1)) + b"".join(parts) + bytes([END])
     return [symbols[start : start + order] for start in range(len(symbols) - order + 1)]
 
@@ -93,3 +95,13 @@ def test_the_query_keeps_good_documents_and_drops_junk(spark, sample):
     kept = by_id(queries.perplexity_quality(spark, sample), "kept")
     junk, good = ([kept[row["doc_id"]] for row in table(sample, "labels") if row["quality"] == n] for n in (0, 1))
     assert sum(good) >= 0.98 * len(good) and sum(junk) <= 0.15 * len(junk)
+
+
+def test_the_query_drops_stuttering(spark, sample):
+    def stutters(text):
+        words = words_of(text or "")
+        return 2 * sum(word == before for word, before in zip(words[1:], words)) > len(words)
+
+    kept = by_id(queries.perplexity_quality(spark, sample), "kept")
+    stuttering = [kept[doc["doc_id"]] for doc in table(sample, "documents") if stutters(doc["text"])]
+    assert stuttering and not any(stuttering)
