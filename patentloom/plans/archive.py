@@ -29,7 +29,7 @@ TYPICAL_REQUESTS = {"none": (None, None), "reversed": ("2019", "1800"), "invalid
 
 _TREND = {"year": "int", "patents": "double", "growth_pct": "double", "rolling_5yr_avg": "double"}
 _SECTION_COUNT = {"cpc_section": "string", "decade": "int", "patents": "bigint"}
-_SECTION_LEADER = {"cpc_section": "string", "company_name": "string", "patents": "bigint"}
+SECTION_LEADER = {"cpc_section": "string", "company_name": "string", "patents": "bigint"}
 _AI_PROJECTION = {"year": "int", "us_projected": "bigint", "cn_projected": "bigint"}
 
 
@@ -124,7 +124,7 @@ def section_leaders(documents: DataFrame) -> DataFrame:
     """Every run's complete records of the leading company per section, with the section's full title."""
     tables = documents.where(F.col("file_name") == "cpc_top_companies.csv")
     label = section_label_or_code(F.col("cpc_section"), SECTION_TITLES).alias("cpc_section_label")
-    records = scan_csv_documents(tables, _SECTION_LEADER).dropna(subset=list(_SECTION_LEADER))
+    records = scan_csv_documents(tables, SECTION_LEADER).dropna(subset=list(SECTION_LEADER))
     return records.select("run_id", "cpc_section", label, "company_name", "patents")
 
 

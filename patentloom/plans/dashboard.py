@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,9 +17,11 @@ from patentloom.operators.series import Bound
 from patentloom.plans import archive
 from patentloom.plans.companies import IBM_VS_SAMSUNG, Rivals
 from patentloom.sources.delimited import COMMA, scan_text
-from patentloom.sources.documents import read_documents
+from patentloom.sources.documents import read_documents, typed_fields
+from patentloom.sources.reports import ReportFolder
 from patentloom.sources.stitching import RECORD_ORDER
 from patentloom.storage import files
+from patentloom.storage.scratch import pinned
 
 
 class Dataset(NamedTuple):
@@ -150,11 +153,12 @@ def dashboard_datasets(
     volumes = [f"{prefix}_patents" for prefix in rivals.prefixes]
     datasets = [*DATASETS, Dataset("company_rivalry", f"company_{rivals.title}.csv", volumes, required=2)]
     layout = F.broadcast(constant_rows(spark, (dataset._asdict() for dataset in datasets), _DATASET_SCHEMA))
-    documents = read_documents(spark, reports, "{*.json,cpc_top_companies.csv}")
+    documents = _documents(spark, reports)
     tables = [dataset.origin for dataset in datasets if dataset.origin.endswith(".csv")]
     records = [
         _json_records(documents, layout),
         *_prepared_records(documents, start, end),
+        *_section_leaders(spark, reports),
         *(_csv_records(spark, reports, name) for name in tables if files.exists(spark, f"{reports}/{name}")),
     ]
     return _points(union_all(records).join(layout, "origin"))
@@ -174,6 +178,14 @@ def _points(records: DataFrame) -> DataFrame:
     )
 
 
+def _documents(spark: SparkSession, reports: str) -> DataFrame:
+    """The JSON reports, if possible without their long tables, which no dataset takes from there."""
+    names = {dataset.origin.partition("#")[0] for dataset in DATASETS if "#" in dataset.origin}
+    present = [name for name in sorted({*names, archive.SECTION_REPORT}) if files.exists(spark, f"{reports}/{name}")]
+    paths = list(map(ReportFolder(spark, reports).without_long_tables, present))
+    return read_documents(spark, paths or reports, "*.json")
+
+
 def _json_records(documents: DataFrame, layout: DataFrame) -> DataFrame:
     wanted = layout.select("origin", F.substring_index("origin", "#", 1).alias("file_name")).distinct()
     section = F.expr("get_json_object(content, '$.' || substring_index(origin, '#', -1))")
@@ -193,6 +205,25 @@ def _csv_records(spark: SparkSession, reports: str, file_name: str) -> DataFrame
     return _as_records(table.withColumns({name: null_if_missing(name) for name in table.columns}), F.lit(file_name))
 
 
+def _section_leaders(spark: SparkSession, reports: str) -> list[DataFrame]:
+    """The leading companies, if they were published. They keep all ties, so many tasks read and number them."""
+    path, fields = f"{reports}/cpc_top_companies.csv", archive.SECTION_LEADER
+    if not files.exists(spark, path) or (table := scan_text(spark, path, COMMA)).columns != [*fields, RECORD_ORDER]:
+        return []
+    leaders = _numbered(table.withColumns(typed_fields(fields)).dropna(subset=list(fields)))
+    label = section_label_or_code(F.col("cpc_section"), SECTION_TITLES)
+    return [_as_records(leaders.withColumn("cpc_section_label", label), F.lit("section_leaders"))]
+
+
+def _numbered(records: DataFrame) -> DataFrame:
+    """A file's records with their ``position`` from 1. Only one count per sorted range is collected."""
+    ordered, part = pinned(records.orderBy(RECORD_ORDER).drop(RECORD_ORDER)), F.spark_partition_id()
+    sizes = dict(ordered.select(part.alias("part")).groupBy("part").count().collect())
+    firsts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1))
+    # The lower 33 bits of this id count the rows of a partition.
+    return ordered.withColumn("position", F.lit(firsts)[part] + F.monotonically_increasing_id() % 2**33)
+
+
 def _prepared_records(documents: DataFrame, start: Bound, end: Bound) -> list[DataFrame]:
     """The origins that take more than a lookup: year ranges, the fallback between reports, section titles."""
     one_run = documents.withColumns({"run_id": F.lit(0), "file_id": F.lit(0)})
@@ -206,7 +237,6 @@ def _prepared_records(documents: DataFrame, start: Bound, end: Bound) -> list[Da
         _as_records(archive.headlines(one_run, start, end), F.lit("headlines")),
         _as_records(archive.stored_trend(one_run, start, end).orderBy("year"), F.lit("trend")),
         _as_records(archive.technology_sections(one_run).withColumn("title", title), F.col("section")),
-        _as_records(archive.section_leaders(one_run), F.lit("section_leaders")),
     ]
 
 

@@ -30,8 +30,8 @@ Fields = Mapping[str, str]
 _WRITERS_PER_TASK = 8
 
 
-def read_documents(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """``file_name`` and whole ``content`` of the folder's files whose names match a glob pattern."""
+def read_documents(spark: SparkSession, folder: str | list[str], pattern: str = "*") -> DataFrame:
+    """``file_name`` and whole ``content`` of the folder's files, or of listed ones, whose names match a glob pattern."""
     texts = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern)
     # The metadata column is percent-encoded, but leaves plus signs as they are.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
@@ -116,21 +116,25 @@ def scan_section(documents: DataFrame, path: str, fields: Fields) -> DataFrame:
     return parsed.select("*", F.inline(parse_records(F.col(f"content.{path}"), fields))).drop("content")
 
 
+def typed_fields(fields: Fields) -> dict[str, Column]:
+    """The text columns of a CSV table in their declared types. Missing-value markers become null."""
+    return {
+        name: null_if_missing(name) if kind == "string" else to_number(F.col(name), kind)
+        for name, kind in fields.items()
+    }
+
+
 def scan_csv_documents(documents: DataFrame, fields: Fields) -> DataFrame:
     """One typed row per record of the CSV documents whose header is ``fields``, beside their other columns.
 
     Missing-value markers become null. An empty document, or one with another header, gives no rows.
     """
-
-    def typed(name: str) -> Column:
-        return null_if_missing(name) if fields[name] == "string" else to_number(F.col(name), fields[name])
-
     records = split_records(F.ltrim("content", F.lit("\ufeff")), COMMA)
     has_header = F.get("content", 0) == F.lit(list(fields))
     return (
         documents.withColumn("content", F.transform(records, lambda record: field_values(record, COMMA)))
         .withColumn("content", F.explode(F.when(has_header, F.slice("content", 2, F.size("content")))))
         .withColumns({name: F.get("content", place) for place, name in enumerate(fields)})
-        .withColumns({name: typed(name) for name in fields})
+        .withColumns(typed_fields(fields))
         .drop("content")
     )

@@ -2,14 +2,19 @@
 
 Reports are for people and dashboards, so each is one ordered file. Tasks sort and render the rows as
 parts, whose bytes are then joined in order. Bulk output belongs in ``write_delimited``.
+
+A document with long tables also gets an outline under ``.outlines``: the same text with those lists
+left empty, so that a reader of its other sections need not hold them.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Mapping
+from itertools import compress
 from os import PathLike
 from typing import NamedTuple
+from weakref import WeakSet
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +43,13 @@ class Entries(NamedTuple):
     value: str
 
 
+class _Items(NamedTuple):
+    """The ``texts`` of one list item or member per row of a ``table``."""
+
+    table: DataFrame
+    texts: DataFrame
+
+
 class ReportFolder:
     """Writes each file beside the folder's others and renames it into place, so readers never see half of one."""
 
@@ -45,6 +57,7 @@ class ReportFolder:
         self.spark = spark
         self.path = path
         self.tables_written: list[str] = []
+        self._long_tables: WeakSet[DataFrame] = WeakSet()
 
     def write_table(self, name: str, rows: DataFrame, order: Order) -> DataFrame:
         """Write ``<name>.csv`` in the given order. Returns it as read back, with each row's ``position``.
@@ -60,28 +73,44 @@ class ReportFolder:
         """Write ``<name>.csv`` for a table of any length, sorting by ranges. Returns the sorted rows."""
         ordered = pinned(rows.orderBy(*order).drop(*_POSITIONS))
         self._write_csv(name, ordered)
+        self._long_tables.add(ordered)
         return ordered
 
     def write_document(self, name: str, layout: Mapping[str, object]) -> None:
         """Write ``<name>.json``. In ``layout``, a table that this folder returned stands for its list of records."""
         with Scratch(self.spark, self.path) as scratch:
 
-            def render(piece: str | DataFrame) -> list[str | FilePart]:
+            def render(piece: str | _Items) -> list[str | FilePart]:
                 if isinstance(piece, str):
                     return [piece]
-                piece.write.text(folder := scratch.new_path(), lineSep=_BETWEEN_ITEMS)
+                piece.texts.write.text(folder := scratch.new_path(), lineSep=_BETWEEN_ITEMS)
                 if not (parts := files.parts(self.spark, folder)):
                     return []
                 return [*parts[:-1], FilePart(parts[-1].path, parts[-1].length - len(_BETWEEN_ITEMS)), "\n"]
 
-            rendered = run_together(self.spark, render, [*_pieces(layout), "\n"])
+            pieces = [*_pieces(layout), "\n"]
+            rendered = run_together(self.spark, render, pieces)
             self._publish(f"{name}.json", [part for parts in rendered for part in parts], scratch)
+            short = [isinstance(piece, str) or piece.table not in self._long_tables for piece in pieces]
+            if not all(short):
+                outline = self._outline(f"{name}.json")
+                files.make_folder(self.spark, f"{self.path}/{outline.rpartition('/')[0]}")
+                self._publish(outline, [part for parts in compress(rendered, short) for part in parts], scratch)
+
+    def without_long_tables(self, file_name: str) -> str:
+        """The path of a document's outline, or its own if it has none or was changed since."""
+        outline = f"{self.path}/{self._outline(file_name)}"
+        return outline if files.exists(self.spark, outline) else f"{self.path}/{file_name}"
 
     def read_document(self, name: str, schema: str) -> DataFrame:
         """The declared parts of ``<name>.json`` as one row. The parser streams past all others."""
         reader = self.spark.read.schema(StructType.fromDDL(schema))
         return reader.json(f"{self.path}/{name}.json", multiLine=True, mode="FAILFAST")
 
+    def _outline(self, file_name: str) -> str:
+        version = files.version(self.spark, f"{self.path}/{file_name}")
+        return f".outlines/{version}/{file_name}"
+
     def _write_csv(self, name: str, ordered: DataFrame) -> str:
         with Scratch(self.spark, self.path) as scratch:
             ordered.write.options(**dialect(COMMA)).csv(folder := scratch.new_path(), header=False)
@@ -108,12 +137,12 @@ def open_reports(spark: SparkSession, output: Output) -> ReportFolder:
     return ReportFolder(spark, str(output or new_folder(spark, "reports")))
 
 
-def _pieces(node: object, indent: str = "") -> Iterator[str | DataFrame]:
+def _pieces(node: object, indent: str = "") -> Iterator[str | _Items]:
     """A layout's JSON text: literal pieces, and tables with the text of one list item or member per row."""
     inner = f"{indent}  "
 
-    def one_per_row(rows: DataFrame, text: Column) -> DataFrame:
-        return null_non_finite(rows).select(F.concat(F.lit(inner), text))
+    def one_per_row(rows: DataFrame, text: Column) -> _Items:
+        return _Items(rows, null_non_finite(rows).select(F.concat(F.lit(inner), text)))
 
     if isinstance(node, Mapping):
         yield "{\n"

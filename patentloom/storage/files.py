@@ -71,6 +71,13 @@ def total_size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def version(spark: SparkSession, path: str) -> str:
+    """A file's length and time of change, which tell it from others that have had its name."""
+    system, location = locate(spark, path)
+    status = system.getFileStatus(location)
+    return f"{status.getLen()}-{status.getModificationTime()}"
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as an absolute URI, which means the same on every machine of the cluster."""
     system, location = locate(spark, path)

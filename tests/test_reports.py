@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from patentloom import sample_corpus
 from patentloom.functions.labels import SECTION_TITLES
 from patentloom.jobs.end_to_end import report_jobs
+from patentloom.jobs.reports import _LONG_TABLES
 from patentloom.plans.dashboard import DATASETS, dashboard_datasets
 from patentloom.session import run_together
 from patentloom.sources.reports import Entries, ReportFolder
@@ -161,6 +162,30 @@ class TestDashboard:
         year_range = [shown("year_range", name)[0][1] for name in ("year_min", "start_year", "end_year", "year_max")]
         assert year_range == [1900, 2000, 2015, report["yearly_trends"][-1]["year"]]
 
+    def test_long_tables_are_neither_held_as_one_value_nor_numbered_by_one_task(self, spark, settings, tmp_path):
+        settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+        names = [f'{n:04}, "x"\ny' for n in range(2000)]
+        tied = spark.createDataFrame([("H", name, 1) for name in names], ["cpc_section", "company_name", "patents"])
+        folder = ReportFolder(spark, str(tmp_path))
+        leaders = folder.write_long_table("cpc_top_companies", tied, ["company_name"])
+        folder.write_document("report", {"cpc_top_companies": leaders, "top_companies": [{"name": "a", "patents": 2}]})
+        assert len(_strict(tmp_path / "report.json")["cpc_top_companies"]) == len(names)
+
+        points = dashboard_datasets(spark, str(tmp_path))
+        (document,) = (Path(path.removeprefix("file:")) for path in points.inputFiles() if path.endswith(".json"))
+        assert document.stat().st_size < 200
+        rows = points.withColumn("task", F.spark_partition_id()).collect()
+        shown = [row for row in rows if row.dataset == "cpc_top_companies"]
+        assert sorted((row.position, row.label) for row in shown) == list(enumerate(names, start=1))
+        assert len({row.task for row in shown}) > 1
+        assert [(row.label, row.value) for row in rows if row.dataset == "top_companies_raw"] == [("a", 2.0)]
+
+        (tmp_path / "report.json").write_text("{}")
+        assert folder.without_long_tables("report.json") == str(tmp_path / "report.json")
+
+    def test_no_dataset_needs_a_section_that_outlines_leave_empty(self):
+        assert not {dataset.origin.partition("#")[2] for dataset in DATASETS} & _LONG_TABLES
+
     def test_broken_and_absent_reports_give_no_rows(self, spark, tmp_path):
         assert dashboard_datasets(spark, str(tmp_path)).isEmpty()
         # Made-up reports, corrupted on purpose.
