@@ -10,18 +10,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A line keeps or flips the state that it starts in, or it ends outside or inside quotes from either start.
+KEEPS, FLIPS, CLOSES, OPENS = range(4)
+
 _QUOTED_FIELD = r'(?s)\A"((?:[^"]++|"")*+)"?(.*)'
 
 
 def _field(separator: str) -> str:
-    return rf'(?:"[^"]*+"?+)*+[^{separator}\r\n]*+'
+    return rf'(?:"[^"]*"?)*+(?>[^{separator}\r\n]*)'
 
 
 def split_records(text: Column, separator: str) -> Column:
     """The records of a text, without their line ends. Empty lines are not records."""
     field = _field(separator)
     records = F.regexp_extract_all(text, F.lit(rf"(?=[^\r\n]){field}(?:{separator}{field})*+"), 0)
-    return F.when((text == "") | text.contains("\r") | text.contains("\n"), records).otherwise(F.array(text))
+    line = F.when(text.endswith("\r"), F.substring(text, 1, F.length(text) - 1)).otherwise(text)
+    return F.when((line == "") | line.contains("\r") | text.contains("\n"), records).otherwise(F.array(line))
 
 
 def split_fields(record: Column, separator: str) -> Column:
@@ -30,11 +34,23 @@ def split_fields(record: Column, separator: str) -> Column:
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, separator))
 
 
+def field_at(record: Column, separator: str, place: int) -> Column:
+    """One of :func:`split_fields`, counted from 0 and empty beyond the last. Later quotes are not parsed."""
+    field = _field(separator)
+    quoted = F.regexp_extract(record, rf"\A(?:{field}{separator}){{{place}}}+({field})", 1)
+    return F.when(record.contains('"'), quoted).otherwise(F.split_part(record, F.lit(separator), F.lit(place + 1)))
+
+
 def unquote(field: Column) -> Column:
     """The value of a field; null if it is empty."""
     inside, after = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
-    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
-    return F.when(field.isin("", '"', '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
+    up_to_second_quote = F.substring_index(field, '"', 2)
+    return (
+        F.when(field.isin("", '"', '""'), None)
+        .when(~field.startswith('"'), field)
+        .when(F.octet_length(up_to_second_quote) + 1 == F.octet_length(field), F.substr(up_to_second_quote, F.lit(2)))
+        .otherwise(F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after))
+    )
 
 
 def field_values(record: Column, separator: str) -> Column:
@@ -42,10 +58,20 @@ def field_values(record: Column, separator: str) -> Column:
     return F.transform(split_fields(record, separator), unquote)
 
 
-def ends_in_quotes(line: Column, separator: str, starts_in_quotes: bool) -> Column:
-    """Whether a line stops inside a quoted field, given whether it starts inside one."""
-    closed = rf'(?:"[^"]*+")*+(?!")[^{separator}\r]*+[{separator}\r]'
-    left_open = rf'\A(?:{closed})*+(?:"[^"]*+")*+"[^"]*+\z'
-    if starts_in_quotes:
-        return ~line.contains('"') | F.concat(F.lit('"'), line).rlike(left_open)
-    return line.contains('"') & line.rlike(left_open)
+def quote_effect(line: Column, separator: str) -> Column:
+    """What a line does to being inside a quoted field: ``KEEPS``, ``FLIPS``, ``CLOSES`` or ``OPENS``.
+
+    A doubled quote changes nothing. A lone one flips the state where a field could start, and anywhere
+    else it closes a field or is ordinary text. So the last quote of most lines settles the matter.
+    """
+    openers = (f'{separator}"', '\r"')
+    ending = F.substring_index(line, '"', -2)
+    marked = F.replace(F.concat(F.lit(separator), line), F.lit('""'))
+    for opener in openers:
+        marked = F.replace(marked, F.lit(opener), F.lit("\n"))
+    flips = F.regexp_count(F.substring_index(marked, '"', -1), F.lit("\n")) % 2
+    return (
+        F.when(~line.contains('"'), KEEPS)
+        .when(~ending.startswith('"') & ~ending.contains(openers[0]) & ~ending.contains(openers[1]), CLOSES)
+        .otherwise(F.when(marked.contains('"'), CLOSES).otherwise(KEEPS) + flips)
+    )

@@ -10,11 +10,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from patentloom.functions.quoting import unquote
-from patentloom.sources.stitching import RECORD_ORDER, read_records
+from patentloom.sources.stitching import read_records
 
 TAB = "\t"
 COMMA = ","
@@ -47,18 +45,29 @@ def require_columns(path: str, header: Sequence[str], columns: Sequence[str]) ->
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
 
 
+class TextTable:
+    """A delivered file, opened once for any number of scans. Parts with different headers are an error."""
+
+    def __init__(self, spark: SparkSession, path: str, separator: str):
+        self._path, self._records = path, read_records(spark, path, separator)
+        if not self._records.headers_agree:
+            raise ValueError(f"the parts of {path} have different headers")
+        self.columns = [name for name in dict.fromkeys(self._records.header) if name]
+
+    def scan(self, columns: Sequence[str]) -> DataFrame:
+        """The named columns as text, plus ``record_order``. An empty field is null.
+
+        Short records are padded with null and surplus fields are ignored. Line ends may be mixed. Of
+        columns with the same name the first counts.
+        """
+        require_columns(self._path, self.columns, columns)
+        return self._records.fields({name: self._records.header.index(name) for name in columns})
+
+
 def scan_text(spark: SparkSession, path: str, separator: str) -> DataFrame:
-    """Every column of a delivered file as text, plus ``record_order``. An empty field is null.
-
-    Short records are padded with null and surplus fields are ignored. Line ends may be mixed. Of
-    columns with the same name the first counts, and parts with different headers are an error.
-    """
-    headers, rows = read_records(spark, path, separator)
-    header = next(iter(headers.values()), [])
-    if any(other != header for other in headers.values()):
-        raise ValueError(f"the parts of {path} have different headers")
-    columns = (unquote(F.get("fields", header.index(name))).alias(name) for name in dict.fromkeys(header) if name)
-    return rows.select(*columns, RECORD_ORDER)
+    """Every column of a delivered file; see :meth:`TextTable.scan`."""
+    table = TextTable(spark, path, separator)
+    return table.scan(table.columns)
 
 
 def scan_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patentloom.functions.quoting import unquote
 from patentloom.operators.records import clean_records
 from patentloom.sources.delimited import TAB
 from patentloom.sources.stitching import RECORD_ORDER, read_records
@@ -22,11 +21,9 @@ def read_deliveries(spark: SparkSession, folder: str, columns: Sequence[str]) ->
     rises within a file. Each file is parsed on its own, so a broken one cannot harm the others.
     """
     number = F.regexp_extract(f"{RECORD_ORDER}.file_name", r"((?<=_)-\d+|\d+)\.tsv$", 1)
-    records = read_records(spark, folder, TAB, "*[0-9].tsv").rows.select(
-        number.cast("long").alias("file_id"),
-        RECORD_ORDER,
-        *(unquote(F.get("fields", _LAYOUT.index(name))).alias(name) for name in ("patent_id", *columns)),
-    )
+    places = {name: _LAYOUT.index(name) for name in ("patent_id", *columns)}
+    fields = read_records(spark, folder, TAB, "*[0-9].tsv").fields(places)
+    records = fields.select(number.cast("long").alias("file_id"), RECORD_ORDER, *places)
     return clean_records(records, ["patent_id"], columns)
 
 

@@ -6,13 +6,14 @@ from collections.abc import Callable, Hashable, Sequence
 from dataclasses import dataclass
 from os import PathLike, fspath
 from threading import Lock
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.functions.text import MISSING_MARKERS
 from patentloom.operators.records import clean_records, constant_rows, last_record
-from patentloom.sources.delimited import COMMA, TAB, require_columns, scan_text
+from patentloom.sources.delimited import COMMA, TAB, TextTable, scan_text
 from patentloom.sources.stitching import RECORD_ORDER
 from patentloom.storage import files
 
@@ -21,6 +22,8 @@ LINE_NO = "line_no"
 
 _SUFFIXES = (".parquet", ".tsv", ".tsv.gz")
 
+Opened = TypeVar("Opened", DataFrame, TextTable)
+
 
 @dataclass(frozen=True)
 class Extract:
@@ -69,7 +72,7 @@ class ExtractFolder:
         self.spark = spark
         self.folder = folder
         self.missing_markers = missing_markers
-        self._scans: dict[Hashable, DataFrame] = {}
+        self._scans: dict[Hashable, DataFrame | TextTable] = {}
         self._locks: dict[Hashable, Lock] = {}
 
     def path(self, extract: Extract) -> str | None:
@@ -84,18 +87,18 @@ class ExtractFolder:
             raise FileNotFoundError(f"{self.folder} has no extract {extract.name}")
         if path.endswith(".parquet"):
             return self.spark.read.schema(extract.schema).parquet(path)
-        records = self._once(path, lambda: scan_text(self.spark, path, TAB))
-        require_columns(path, records.columns, extract.columns)
+        table = self._once(path, lambda: TextTable(self.spark, path, TAB))
         if not extract.ordered:
-            return records.select(*extract.columns)
-        order = F.col(LINE_NO).cast("long") if LINE_NO in records.columns else F.col(RECORD_ORDER)
-        return records.select(order.alias(LINE_NO), *extract.columns)
+            return table.scan(extract.columns).drop(RECORD_ORDER)
+        if LINE_NO in table.columns:
+            return table.scan([LINE_NO, *extract.columns]).select(F.col(LINE_NO).cast("long"), *extract.columns)
+        return table.scan(extract.columns).select(F.col(RECORD_ORDER).alias(LINE_NO), *extract.columns)
 
     def records(self, extract: Extract) -> DataFrame:
         """The records that have every required field, with other missing values as null."""
         return self._once(extract, lambda: extract.clean(self.raw(extract), self.missing_markers))
 
-    def _once(self, key: Hashable, open_scan: Callable[[], DataFrame]) -> DataFrame:
+    def _once(self, key: Hashable, open_scan: Callable[[], Opened]) -> Opened:
         """Opening an extract lists its files, and for text takes a pass over them, so its users share a scan."""
         with self._locks.setdefault(key, Lock()):
             if key not in self._scans:

@@ -1,123 +1,171 @@
 """The records of delimited files, read in parallel blocks although fields may hold line breaks.
 
-A block cannot know whether it starts inside a quoted field. So a first pass works out how each
-block would end in either case, and chaining those answers settles it. Each task then joins the lines
-of its own records. Only records that cross an edge are shuffled, and nothing is copied to storage.
+A block cannot know whether it starts inside a quoted field. So a first pass reduces each block to the
+few lines that decide how it ends, and a window per file chains those. That table of blocks stays on
+the executors. Joins with it drop the headers and set aside the records that cross an edge. No other
+text is shuffled, and nothing is copied to storage.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patentloom.functions.quoting import ends_in_quotes, field_values, split_fields, split_records
+from patentloom.functions import quoting
+from patentloom.functions.quoting import CLOSES, FLIPS, OPENS
 from patentloom.storage.scratch import pinned
 
 # A sort key that puts records in reading order, taking the parts of a folder in the order of their names.
 RECORD_ORDER = "record_order"
 
+MAX_BROADCAST_BLOCKS = 500_000
+
+_NO_ROW = 2**63 - 1
+
 
 class Records(NamedTuple):
-    """The header of every file that has one, and the other records' ``fields`` and ``record_order``."""
+    """Every ``record`` but the headers, with its ``record_order``; one header; and whether all files have that one."""
 
-    headers: dict[str, list[str | None]]
     rows: DataFrame
+    separator: str
+    header: list[str | None]
+    headers_agree: bool
+
+    def fields(self, places: Mapping[str, int]) -> DataFrame:
+        """A named column for the field at each place, and ``record_order``. No other field is parsed."""
+        raw = {f"_{place}": quoting.field_at(F.col("record"), self.separator, place) for place in places.values()}
+        values = F.struct(*(quoting.unquote(F.col(f"_{place}")).alias(name) for name, place in places.items()))
+        parsed = self.rows.withColumns(raw).withColumn("values", F.array(values))
+        # Exploding keeps Spark from parsing a field again for every filter on it.
+        return parsed.select(F.inline_outer("values"), RECORD_ORDER) if places else self.rows.select(RECORD_ORDER)
 
 
 def read_records(spark: SparkSession, path: str, separator: str, pattern: str = "*") -> Records:
     """Read a file, or those files of a folder whose names match a glob pattern. No file affects another."""
-    text = F.col("text")
     scan = spark.read.text(path, lineSep="\n", pathGlobFilter=pattern)
     place = ("_metadata.file_path file", "_metadata.file_block_start block", "monotonically_increasing_id() row")
-    # Both passes must see the same blocks, even if the cluster changes size between them.
-    lines = pinned(scan.selectExpr(*place, "value AS text")).withColumns(
-        {"if_outside": ends_in_quotes(text, separator, False), "if_inside": ends_in_quotes(text, separator, True)}
+    # All passes must see the same blocks, even if the cluster changes size between them.
+    lines = pinned(scan.selectExpr(*place, "value AS text"))
+    blocks = pinned(_chained(_deciding_lines(lines, separator)))
+    n_headers, header_row, headers_agree, n_cut, has_line_breaks = blocks.selectExpr(
+        "count(header_row)", "min(header_row)", "min(header) <=> max(header)", "count_if(is_cut)", "any(opens_quotes)"
+    ).first()
+    records = quoting.split_records(F.col("text"), separator)
+    names = lines.where(F.col("row") == header_row).select(quoting.field_values(records[0], separator)).first()
+
+    if n_cut:
+        whole, crossing = _split_at_edges(lines, blocks.where("is_cut"), n_cut)
+        lines = _stitched(whole, separator).unionByName(crossing)
+    elif has_line_breaks:
+        lines = _stitched(lines, separator)
+    headers = blocks.select("header_row").dropna()
+    body = lines.select("*", F.posexplode(records).alias("part", "record")).join(
+        F.broadcast(headers) if n_headers <= MAX_BROADCAST_BLOCKS else headers,
+        F.expr("row = header_row AND part = 0"),
+        "left_anti",
     )
-
-    blocks = _summarise_blocks(lines, separator)
-    first_blocks = {block.file: block for block in reversed(blocks) if block.first_row is not None}
-    if any(block.opens_quotes for block in blocks):
-        lines = _stitch(lines, _starting_in_quotes(blocks))
-    header_rows = ", ".join(str(block.first_row) for block in first_blocks.values()) or "-1"
-    records = lines.select("*", F.posexplode(split_records(text, separator)).alias("part", "record"))
     order = F.struct(F.substring_index("file", "/", -1).alias("file_name"), "block", "row", "part")
-    # Exploding keeps Spark from splitting a record again for every filter on one of its fields.
-    fields = F.explode(F.array(split_fields(F.col("record"), separator)))
-    body = records.where(f"part > 0 OR row NOT IN ({header_rows})")
-    rows = body.select(fields.alias("fields"), order.alias(RECORD_ORDER))
-    return Records({file: block.first_record for file, block in first_blocks.items()}, rows)
-
-
-def _summarise_blocks(lines: DataFrame, separator: str) -> list[Row]:
-    """One row per block, in reading order: its first record, and whether it ends in quotes for either start."""
-    if_outside, if_inside = F.col("if_outside"), F.col("if_inside")
-    turns = F.sort_array(F.collect_list(F.when(if_outside | ~if_inside, F.struct("row", if_outside, if_inside))))
-
-    def advance(inside: Column, line: Column) -> Column:
-        return F.when(inside, line["if_inside"]).otherwise(line["if_outside"])
-
-    unless_blank = F.when(F.ltrim("text", F.lit("\r")) != "", F.col("row"))
-    first_record = F.get(split_records(F.min_by("text", unless_blank), separator), 0)
-    blocks = lines.groupBy("file", "block").agg(
-        F.min(unless_blank).alias("first_row"),
-        field_values(first_record, separator).alias("first_record"),
-        F.exists(turns, lambda line: line["if_outside"]).alias("opens_quotes"),
-        F.aggregate(turns, F.lit(False), advance).alias("if_outside"),
-        F.aggregate(turns, F.lit(True), advance).alias("if_inside"),
+    return Records(body.select("record", order.alias(RECORD_ORDER)), separator, names[0] if names else [], headers_agree)
+
+
+def _deciding_lines(lines: DataFrame, separator: str) -> DataFrame:
+    """Per block, the last line that surely ends outside quotes, and those after it that can open them.
+
+    Each has its ``row`` and ``effect``, and what else is needed about its block. There are seldom more than two.
+    """
+    row, text, effect = F.col("row"), F.col("text"), F.col("effect")
+    unless_blank = F.when((text != "") & (~text.startswith("\r") | (F.ltrim(text, F.lit("\r")) != "")), row)
+    names = F.array_join(quoting.split_fields(F.get(quoting.split_records(text, separator), 0), separator), "\n")
+    may_open = effect.isin(FLIPS, OPENS)
+    # Only fixed-width values are aggregated, so all lines that cannot open quotes fold into one row without a sort.
+    folded = (
+        lines.withColumn("effect", quoting.quote_effect(text, separator))
+        .groupBy("file", "block", F.when(may_open, row).alias("opening"))
+        .agg(
+            F.max(F.when(may_open | (effect == CLOSES), row).otherwise(-1)).alias("row"),
+            F.max(effect).alias("effect"),
+            F.min(F.when(effect.isin(FLIPS, CLOSES), row)).alias("first_close"),
+            F.min(unless_blank).alias("lead_row"),
+            F.min_by(F.xxhash64(F.replace(names, F.lit('"'))), unless_blank).alias("lead"),
+        )
     )
-    return sorted(blocks.collect())
-
-
-def _starting_in_quotes(blocks: list[Row]) -> set[tuple[str, int]]:
-    found, inside = set(), False
-    for block, following in pairwise(blocks):
-        inside = following.file == block.file and (block.if_inside if inside else block.if_outside)
-        if inside:
-            found.add((following.file, following.block))
-    return found
-
-
-def _stitch(lines: DataFrame, starting_in_quotes: set[tuple[str, int]]) -> DataFrame:
-    """Join every line that ends in quotes to the next."""
-
-    # Nested, so that they are shipped to the executors by value.
-    def join_run(run: pa.RecordBatch, inside: bool) -> pa.RecordBatch:
-        # A line either ends the same way from both starts, or it keeps or flips the state.
-        if_outside, if_inside = (run[name].to_numpy(zero_copy_only=False) for name in ("if_outside", "if_inside"))
-        flips = np.cumsum(np.append(inside, if_outside))
-        forgotten = np.maximum.accumulate(np.where(if_outside == if_inside, flips[:-1], 0))
-        states = np.append(inside, (flips[1:] - forgotten) % 2 == 1)
-        edges = np.concatenate([[0], np.flatnonzero(~states[1:-1]) + 1, [len(run)]])
-        text = pc.binary_join(pa.ListArray.from_arrays(edges, run["text"]), pa.scalar("\n", run["text"].type))
-        places = run.select(["file", "block", "row"]).take(edges[:-1])
-        pieces = [*places.columns, text, states[edges[:-1]], states[edges[1:]]]
-        return pa.record_batch(pieces, [*places.column_names, "text", "continues", "unfinished"])
-
-    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, inside = None, False
-        for batch in batches:
-            files, blocks = batch["file"].dictionary_encode().indices.to_numpy(), batch["block"].to_numpy()
-            for start, end in pairwise([0, *np.flatnonzero(np.diff(files) | np.diff(blocks)) + 1, len(batch)]):
-                block = batch["file"][start].as_py(), int(blocks[start])
-                pieces = join_run(batch[start:end], inside if block == current else block in starting_in_quotes)
-                current, inside = block, pieces["unfinished"][-1].as_py()
-                yield pieces
-
-    schema = "file string, block long, row long, text string, continues boolean, unfinished boolean"
-    pieces, is_fragment = lines.mapInArrow(join_lines, schema), F.col("continues") | F.col("unfinished")
-    number = F.count_if(~F.col("continues")).over(Window.partitionBy("file").orderBy("block", "row"))
-    parts = F.sort_array(F.collect_list(F.struct("block", "row", "text")))
-    across_edges = (
-        pieces.where(is_fragment)
-        .withColumn("number", number)
-        .groupBy("file", "number")
-        .agg(parts[0]["block"], parts[0]["row"], F.array_join(parts["text"], "\n"))
+    block = Window.partitionBy("file", "block")
+    return folded.withColumns(
+        {
+            "settled": F.max(F.when(F.col("opening").isNull(), row).otherwise(-1)).over(block),
+            "opens_quotes": F.count("opening").over(block) > 0,
+            "first_close": F.min("first_close").over(block),
+            "lead": F.min_by("lead", "lead_row").over(block),
+            "lead_row": F.min("lead_row").over(block),
+        }
+    ).where(row >= F.col("settled"))
+
+
+def _chained(deciding: DataFrame) -> DataFrame:
+    """One row per block, with the ``header_row`` and a hash of the ``header`` if it holds its file's.
+
+    Rows up to ``head_end`` finish the file's crossing record of that ``number``, and ``tail_start`` begins the next.
+    """
+    earlier = Window.partitionBy("file").orderBy("block", "row").rowsBetween(Window.unboundedPreceding, -1)
+    effect, inside = F.col("effect"), F.col("inside")
+    may_open, forgets = effect.isin(FLIPS, OPENS), effect.isin(CLOSES, OPENS)
+    forgotten = F.coalesce(F.max(F.when(forgets, F.col("flips"))).over(earlier), F.lit(0))
+    starts_inside, ends_inside = F.min_by(inside, "row"), F.max_by(may_open != (inside & ~forgets), "row")
+    blocks = (
+        deciding.withColumn("flips", F.count_if(may_open).over(earlier))
+        .withColumn("leads", F.count("lead_row").over(earlier) == 0)
+        .withColumn("inside", (F.col("flips") - forgotten) % 2 == 1)
+        .groupBy("file", "block", "opens_quotes")
+        .agg(
+            F.max("row").alias("row"),
+            F.max(F.when(F.col("leads"), F.col("lead_row"))).alias("header_row"),
+            F.max(F.when(F.col("leads"), F.col("lead"))).alias("header"),
+            (starts_inside | ends_inside).alias("is_cut"),
+            F.when(starts_inside, F.coalesce(F.min("first_close"), F.lit(_NO_ROW))).otherwise(-1).alias("head_end"),
+            F.when(ends_inside, F.max(F.when(may_open & ~inside, F.col("row")))).alias("tail_start"),
+        )
     )
-    return pieces.where(~is_fragment).select("file", "block", "row", "text").union(across_edges.drop("number"))
+    return blocks.withColumn("number", F.count("tail_start").over(earlier))
+
+
+def _split_at_edges(lines: DataFrame, cut_blocks: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """The lines of the records that lie within a block, still in order, and the other records whole."""
+    cuts, row = cut_blocks.select("file", "block", "head_end", "tail_start", "number"), F.col("row")
+    placed = lines.join(F.broadcast(cuts) if count <= MAX_BROADCAST_BLOCKS else cuts, ["file", "block"], "left")
+    crosses = F.coalesce((row <= F.col("head_end")) | (row >= F.col("tail_start")), F.lit(False))
+    whole = placed.where(~crosses).select(*lines.columns)
+    if count > MAX_BROADCAST_BLOCKS:
+        whole = whole.repartition("file", "block").sortWithinPartitions(row)
+    parts = F.sort_array(F.collect_list(F.struct("block", "row", "text")))
+    records = placed.where(crosses).groupBy("file", F.col("number") + (row > F.col("head_end")).cast("long"))
+    crossing = records.agg(parts[0].withField("text", F.array_join(parts["text"], "\n")).alias("record"))
+    return whole, crossing.select("file", "record.*")
+
+
+def _stitched(lines: DataFrame, separator: str) -> DataFrame:
+    """Move the further lines of every record into its first, leaving them blank. They must add up to whole records."""
+
+    # Nested, so that it is shipped to the executors by value.
+    def join_lines(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        unfinished = []
+        for text, effects in batches:
+            flips = np.cumsum(np.append(any(map(len, unfinished)), np.isin(effects, (FLIPS, OPENS))))
+            forgotten = np.maximum.accumulate(np.where(np.isin(effects, (CLOSES, OPENS)), flips[:-1], 0))
+            ends = np.flatnonzero((flips[1:] - forgotten) % 2 == 0) + 1
+            if len(ends):
+                done = pa.concat_arrays([*unfinished, text[: ends[-1]]])
+                edges = np.append(0, ends + len(done) - ends[-1])
+                records = pa.ListArray.from_arrays(np.append(0, np.repeat(edges[1:], np.diff(edges))), done)
+                yield pc.binary_join(records, pa.scalar("\n", done.type))
+                unfinished, text = [], text[ends[-1] :]
+            unfinished.append(text)
+
+    # Its result depends on the rows before, so the optimiser must neither repeat it nor move filters below it.
+    stitch = F.arrow_udf(join_lines, "string").asNondeterministic()
+    return lines.withColumn("text", stitch("text", quoting.quote_effect(F.col("text"), separator)))

@@ -8,6 +8,7 @@ import gzip
 import io
 import itertools
 import random
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -17,7 +18,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from patentloom.sources import delimited, extracts, tables
+from patentloom.sources import delimited, extracts, stitching, tables
 from patentloom.sources.delimited import TAB
 from patentloom.sources.extracts import ExtractFolder
 from patentloom.sources.stitching import RECORD_ORDER
@@ -99,9 +100,14 @@ class TestDelimitedFiles:
         assert per_task.agg(F.max("count")).first()[0] < 100
         assert files.matching(spark, shared) == before
 
-    @pytest.mark.parametrize("split", [False, True])
-    def test_any_text_gives_the_records_of_pythons_reader(self, spark, settings, tmp_path, split):
+    @pytest.mark.parametrize(("split", "broadcast"), [(False, True), (True, True), (True, False)])
+    def test_any_text_gives_the_records_of_pythons_reader(
+        self, spark, settings, tmp_path, monkeypatch, split, broadcast
+    ):
         settings({**SMALL_SPLITS, "spark.sql.execution.arrow.maxRecordsPerBatch": "17"} if split else {})
+        if not broadcast:
+            settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+            monkeypatch.setattr(stitching, "MAX_BROADCAST_BLOCKS", 0)
         rng = random.Random(3)
         bodies = [
             "\r\n" + "1\tx\n" * 400,
@@ -120,6 +126,28 @@ class TestDelimitedFiles:
         assert _in_reading_order(spark, tmp_path) == expected
         assert _in_reading_order(spark, tmp_path / "part-[012].tsv") == expected[:805]
 
+    def test_neither_the_plan_nor_what_is_collected_grows_with_the_files(self, spark, tmp_path, monkeypatch):
+        collected, frame_type = [], type(spark.range(0))
+        collect = frame_type.collect
+        monkeypatch.setattr(frame_type, "collect", lambda rows: collected.append(collect(rows)) or collected[-1])
+        for part in range(300):
+            (tmp_path / f"part-{part:03d}.tsv").write_text(f'a\tb\n{part}\t"two\nlines"\n')
+        few, many = (delimited.scan_text(spark, str(tmp_path / parts), TAB) for parts in ("part-00[0-3].tsv", ""))
+        assert list(map(len, collected)) == [1] * 4
+        small, large = (re.sub(r"\d+", "", rows._jdf.queryExecution().optimizedPlan().toJSON()) for rows in (few, many))
+        assert len(small) == len(large)
+        assert_rows(many.drop(RECORD_ORDER), [(str(part), "two\nlines") for part in range(300)])
+
+    def test_a_header_may_follow_whole_blocks_of_blank_lines_and_recur_as_a_record(self, spark, settings, tmp_path):
+        settings(SMALL_SPLITS)
+        (tmp_path / "late.tsv").write_text("\n" * 2000 + "a\tb\n1\t2\na\tb\n")
+        assert _in_reading_order(spark, tmp_path) == [("1", "2"), ("a", "b")]
+
+    def test_bytes_that_are_not_utf8_cost_no_record(self, spark, tmp_path):
+        # Corrupted on purpose.
+        (tmp_path / "latin.tsv").write_bytes(b'a\tb\n1\t"caf\xe9\nau lait"\n2\tplain\n')
+        assert _in_reading_order(spark, tmp_path) == [("1", "caf\ufffd\nau lait"), ("2", "plain")]
+
     def test_parts_must_agree_on_their_header(self, spark, tmp_path):
         for part, text in enumerate(["a\tb\n1\t2\n", "", '\ufeff\r\n"a"\tb\r\n3\t4']):
             (tmp_path / f"part-{part}.tsv").write_bytes(text.encode())
