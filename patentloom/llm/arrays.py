@@ -26,12 +26,14 @@ def slices(values: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Itera
                 yield chunk.slice(start, end - start)
 
 
-def sliced_udf(kernel: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
+def sliced_udf(
+    kernel: Callable[[pa.Array], pa.Array], result_type: str, size: int = SLICE_BYTES
+) -> Callable[[Column | str], Column]:
     """A column function that runs ``kernel`` on one slice after another."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(kernel, slices(batch))
+            yield from map(kernel, slices(batch, size))
 
     # The results never vary. Saying that they might keeps the optimiser from computing them twice.
     return F.arrow_udf(apply, result_type).asNondeterministic()

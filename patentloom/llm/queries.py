@@ -10,6 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patentloom.llm.alignment import align_tokens
 from patentloom.llm.bpe import Vocabulary, decode_documents, encode_documents
 from patentloom.llm.columns import whole_text, words
 from patentloom.llm.exact_dedup import mark_exact_duplicates
@@ -20,12 +21,20 @@ from patentloom.llm.mixing import cyclic_weights, mix_sources
 from patentloom.llm.near_dedup import Similarity, mark_near_duplicates
 from patentloom.llm.perplexity import score_perplexity, threshold_by_language, train_kneser_ney
 from patentloom.llm.quality_rules import apply_quality_rules, fit_log_ratios
+from patentloom.llm.sharding import assign_shards, number_slots, place, regular_layout
 from patentloom.llm.substring_dedup import remove_repeated_passages
+from patentloom.llm.tokenizing import ByteLevelTokenizer, SentencePieceTokenizer, Tokenizer
 from patentloom.llm.toxicity import SubwordBag, score_toxicity, train_toxicity_model
+from patentloom.storage.scratch import materialize
 
 TOXIC_FROM = 0.7
 MAX_LABELS_PER_CLASS = 10_000
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
+SENTENCEPIECE_FILE = "piece_bpe_32k.model"
+
+# What a stored document takes besides its text.
+RECORD_HEADER_BYTES = 16
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,6 +77,12 @@ def default_vocabulary(tokenizers: str | None = None) -> Vocabulary:
     return Vocabulary.from_file(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANKS_FILE))
 
 
+def default_tokenizers(tokenizers: str | None = None) -> tuple[Tokenizer, Tokenizer]:
+    """The byte-level and the SentencePiece tokenizer in a folder, by default the one that ``TOKENIZER_DIR`` names."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    return ByteLevelTokenizer(f"{folder}/{BYTE_LEVEL_FILE}"), SentencePieceTokenizer(f"{folder}/{SENTENCEPIECE_FILE}")
+
+
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity score, and 1 as ``predicted`` if that rejects it."""
     scored = score_toxicity(_texts(spark, folder), toxicity_model(spark, folder))
@@ -142,3 +157,24 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's predicted language, learned from all but a held-out quarter."""
     model = train_language_model(_texts(spark, folder, "lang").where(~_held_out(4, 2)))
     return identify_languages(_texts(spark, folder), model).select("doc_id", _held_out(4, 2), "lang_pred", "score")
+
+
+def shards(spark: SparkSession, folder: str, n_shards: int = 40) -> DataFrame:
+    """Each document's shard and slot, decided by its id, and the ``grown_shard`` that it has with one shard more."""
+    size = F.octet_length(whole_text()).cast("long") + RECORD_HEADER_BYTES
+    placed = assign_shards(_texts(spark, folder), regular_layout(n_shards)).select(
+        "doc_id",
+        size.alias("size"),
+        F.crc32(whole_text()).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        "shard",
+    )
+    grown = place(F.col("doc_id"), regular_layout(n_shards + 1))["shard"]
+    return number_slots(materialize(placed)).withColumn("grown_shard", grown)
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens of two tokenizers line up, with a digest of its groups if it has any."""
+    aligned = align_tokens(_texts(spark, folder), *default_tokenizers()).documents
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
