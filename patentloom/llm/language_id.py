@@ -15,9 +15,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.llm.arrays import flat_bytes, offsets_of, ranges, run_sums, sliced_udf
+from patentloom.llm.arrays import flat_bytes, ranges, sliced_udf
 from patentloom.llm.frames import packed, unpacked
-from patentloom.llm.training import Adam, balanced_sample, softmax
+from patentloom.llm.training import MAX_CLASSES, Adam, balanced_sample, softmax
 
 UNDETERMINED = "und"
 MAX_TRAINING_BYTES = 8 * 2**20
@@ -33,13 +33,20 @@ _SCORING_BATCH = 1024
 
 
 def train_language_model(
-    docs: DataFrame, max_bytes: int = MAX_TRAINING_BYTES, filters: int = 16, steps: int = 600, seed: int = 0
+    docs: DataFrame,
+    max_bytes: int = MAX_TRAINING_BYTES,
+    filters: int = 16,
+    steps: int = 600,
+    seed: int = 0,
+    max_languages: int = MAX_CLASSES,
 ) -> ByteConvNet:
-    """Learn the non-null values of ``lang`` from a sample of at most ``max_bytes`` of text.
+    """Learn the non-null values of ``lang`` from a :func:`balanced_sample` of about ``max_bytes`` of text.
 
+    Every language with a word is learned, however rare it is and however long its texts are. More than
+    ``max_languages`` are a ``ValueError``, since they bound the sample and the memory for scoring.
     ``filters`` is the number per width; raise it and ``steps`` for more than a dozen languages.
     """
-    texts, labels = balanced_sample(docs, "lang", max_bytes)
+    texts, labels = balanced_sample(docs, "lang", max_bytes, max_languages)
     random = np.random.default_rng(seed)
     model = ByteConvNet(sorted(set(labels)), filters, random)
     if len(model.languages) > 1:
@@ -135,12 +142,14 @@ class ByteConvNet:
         data = np.append(data, np.full(WINDOW_BYTES + _REACH, _PADDING, np.uint8))
         counts = -(-np.diff(offsets) // WINDOW_BYTES)
         starts = np.repeat(offsets[:-1], counts) + WINDOW_BYTES * ranges(np.zeros_like(counts), counts)
-        ends = np.repeat(offsets[1:], counts)
-        votes = np.empty((len(starts), len(self.languages)))
+        owner = np.repeat(np.arange(len(texts)), counts)
+        ends, totals = offsets[owner + 1], np.zeros((len(texts), len(self.languages)))
         for first in range(0, len(starts), _SCORING_BATCH):
             batch = slice(first, first + _SCORING_BATCH)
-            votes[batch] = self.probabilities(_windows(data, starts[batch], ends[batch]))
-        totals = run_sums(votes * np.minimum(ends - starts, WINDOW_BYTES)[:, None], offsets_of(counts))
+            weights = np.minimum(ends[batch] - starts[batch], WINDOW_BYTES)[:, None]
+            votes = self.probabilities(_windows(data, starts[batch], ends[batch])) * weights
+            voters, first_votes = np.unique(owner[batch], return_index=True)
+            totals[voters] += np.add.reduceat(votes, first_votes)
         scores = totals.max(axis=1) / np.maximum(totals.sum(axis=1), 1e-9)
         winners = pa.array(self.languages).take(totals.argmax(axis=1))
         return pa.StructArray.from_arrays([winners, scores], ["lang", "score"])

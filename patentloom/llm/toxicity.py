@@ -1,43 +1,47 @@
 """A toxicity classifier on bags of subwords (after Joulin et al., 2017).
 
-A text is the bag of its words' character n-grams. Their vectors are averaged and fed to a linear
-softmax, and both are trained together. A misspelling that was never seen still shares most of its
-n-grams, and so their vectors, with the word that it imitates.
+A text is the bag of its words' character n-grams. Each is hashed to a row of one embedding table.
+Their vectors are averaged and fed to a linear softmax, and table and softmax are trained together. A
+misspelling that was never seen still shares most of its n-grams, and so their vectors, with its word.
 
-Abuse is a word or two in a hundred, and the mean of all the others would drown it. So the n-grams are
-screened first: only those found in clearly more toxic than clean texts get a vector of their own,
-which learns the faster the more lopsided they are. All others share the zero vector.
+Abuse is a word or two in a hundred, and plain gradient steps would rather memorise the other words.
+So the table takes exponentiated steps, under which a vector that is pulled the same way again and
+again outgrows those that are pulled back and forth.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from patentloom.llm.arrays import SLICE_BYTES, offsets_of, run_sums, sliced_udf, slices
-from patentloom.llm.training import Adam, balanced_sample, softmax
+from patentloom.llm.training import balanced_sample, softmax
 
-MAX_TRAINING_BYTES = 12 * 2**20
+MAX_TRAINING_BYTES = 8 * 2**20
 NGRAM_LENGTHS = (3, 4, 5, 6)
-BUCKET_BITS = 22
-EMBEDDING_SIZE = 16
-MAX_VECTORS = 2**16 - 1
+BUCKET_BITS = 20
+EMBEDDING_SIZE = 8
 
-_SIGNIFICANT = 3.84  # The G statistic that chance exceeds one time in twenty.
-_VECTOR_SCALE = 100  # Lets one word in a hundred move the mean by about one unit.
+_BATCH_TEXTS = 64
+_OUTPUT_RATE = 0.02
+_BIAS_RATE = 0.5
 _SPACE = 32
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
 def train_toxicity_model(docs: DataFrame, label: str = "toxic", max_bytes: int = MAX_TRAINING_BYTES) -> SubwordBag:
-    """Learn a label of 1 for toxic and 0 for clean from a sample of at most ``max_bytes`` of text.
+    """Learn a label of 1 for toxic and 0 for clean from a :func:`balanced_sample` of about ``max_bytes`` of text.
 
-    Rows with a null label are ignored. Both classes weigh the same, however rare one is.
+    Rows with a null label are ignored, and repeated ones count once. Both classes weigh the same, however
+    rare one is and however long its texts are.
     """
     texts, labels = balanced_sample(docs, label, max_bytes)
     return SubwordBag.fit(texts, np.array(labels) == 1)
@@ -48,74 +52,136 @@ def score_toxicity(docs: DataFrame, model: SubwordBag) -> DataFrame:
 
     A text without words scores 0, as do all texts if the model has not seen both classes.
     """
-    return docs.withColumn("score", sliced_udf(model.scores, "double")("text"))
+    return docs.withColumn("score", sliced_udf(model.scores, "double", SLICE_BYTES // 4)("text"))
 
 
 def drop_toxic(docs: DataFrame, model: SubwordBag, threshold: float) -> DataFrame:
     """The unchanged rows that score below the threshold."""
-    return docs.where(sliced_udf(model.scores, "double")("text") < threshold)
+    return docs.where(sliced_udf(model.scores, "double", SLICE_BYTES // 4)("text") < threshold)
+
+
+class Bags(NamedTuple):
+    """Texts with words as a sparse matrix: from ``offsets[t]`` on, text ``t`` holds ``rows[picks]`` ``counts`` times."""
+
+    rows: np.ndarray
+    picks: np.ndarray
+    counts: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Sequence[str]) -> Bags:
+        """Count the buckets of every text."""
+        bags = []
+        for characters, offsets in map(_characters, slices(pa.array(texts, pa.large_string()), SLICE_BYTES // 4)):
+            buckets, valid = map(np.stack, zip(*_ngram_buckets(characters)))
+            bags += [np.unique(buckets[:, a:b][valid[:, a:b]], return_counts=True) for a, b in pairwise(offsets)]
+        buckets, counts = map(np.concatenate, zip(*bags))
+        picks, rows = pd.factorize(buckets, sort=True)
+        compact = (values.astype(np.min_scalar_type(values.max())) for values in (picks, counts))
+        return cls(rows, *compact, offsets_of([len(own) for own, _ in bags]))
 
 
 @dataclass(frozen=True)
 class SubwordBag:
-    """``rows`` gives each hash bucket's row of ``embeddings``. Row 0 is the shared zero vector."""
+    """A vector for every hash bucket, and the softmax over their mean, whose classes are clean and toxic."""
 
-    rows: np.ndarray
     embeddings: np.ndarray
     output: np.ndarray
     bias: np.ndarray
 
     @classmethod
-    def fit(cls, texts: Sequence[str], toxic: np.ndarray, steps: int = 300, decay: float = 1e-4) -> SubwordBag:
-        """Minimise the class-balanced cross-entropy of all the texts at once."""
+    def fit(cls, texts: Sequence[str], toxic: np.ndarray, min_steps: int = 400, min_epochs: int = 5) -> SubwordBag:
+        """Minimise the class-balanced cross-entropy. Each mini-batch updates just the rows that its texts hold."""
+        embeddings = np.zeros((2**BUCKET_BITS, EMBEDDING_SIZE), np.float32)
+        output = np.random.default_rng(0).normal(size=(EMBEDDING_SIZE, 2)).astype(np.float32)
         if toxic.all() or not toxic.any():
-            always_clean = np.array([0.0, -np.inf])
-            return cls(np.zeros(2**BUCKET_BITS, np.uint16), np.zeros((1, 1)), np.zeros((1, 2)), always_clean)
-        texts = pa.array(texts, pa.large_string())
-        rows, log_ratios = _screen(texts, toxic)
-        owner, row, share = _shares(texts, rows)
-        scale = _VECTOR_SCALE * log_ratios[:, None] / max(log_ratios.max(), 1)
-        targets = np.stack([~toxic, toxic], axis=1)
-        balance = 0.5 / (targets @ targets.sum(axis=0))[:, None]
-
-        vectors = np.zeros((len(scale), EMBEDDING_SIZE))
-        output, bias = np.random.default_rng(0).normal(0, 0.3, (EMBEDDING_SIZE, 2)), np.zeros(2)
-        optimiser = Adam([vectors, output, bias])
-        for step in range(steps):
-            # Averaging and the output layer are both linear, so the cheaper order gives the same logits.
-            logits = _weighted_sums(scale * vectors @ output, row, share, owner, len(texts)) + bias
-            error = (softmax(logits) - targets) * balance
-            row_error = scale * _weighted_sums(error, owner, share, row, len(vectors))
-            gradients = [row_error @ output.T + decay * vectors, vectors.T @ row_error + decay * output]
-            optimiser.step([*gradients, error.sum(axis=0)], rate=0.1 * (1 - step / steps))
-        return cls(rows, scale * vectors, output, bias)
-
-    def scores(self, texts: pa.Array) -> pa.Array:
-        """Every text's probability of being toxic."""
-        characters, offsets = _characters(texts)
-        sums, ngrams_at = np.zeros((len(texts), len(self.output))), np.zeros(offsets[-1], np.int32)
-        for buckets in _ngram_buckets(characters):
-            rows = self.rows.take(buckets)
-            places = np.flatnonzero(rows > 0)
-            owner = np.searchsorted(offsets, places, side="right") - 1
-            sums += _weighted_sums(self.embeddings, rows[places], 1.0, owner, len(texts))
-            ngrams_at += buckets > 0
-        sizes = run_sums(ngrams_at, offsets)
-        means = sums / np.maximum(sizes, 1)[:, None]
-        return pa.array(softmax(means @ self.output + self.bias)[:, 1] * (sizes > 0))
+            return cls(embeddings, output, np.array([0.0, -np.inf]))
+        model = cls(embeddings, output / np.linalg.norm(np.diff(output)), np.zeros(2))
+
+        n_batches, by_class = max(len(texts) // _BATCH_TEXTS, 1), np.argsort(toxic, kind="stable")
+        members = [by_class[first::n_batches] for first in range(n_batches)]
+        batches = [Bags.of([texts[member] for member in own]) for own in members]
+        weights = n_batches / (2 * np.where(toxic, toxic.sum(), (~toxic).sum()))
+        steps = _ExponentiatedSteps(embeddings)
+        for step in range(max(min_steps, min_epochs * n_batches)):
+            bags, own = batches[step % n_batches], members[step % n_batches]
+            by_row, by_output, by_bias, pulls = model.gradients(bags, toxic[own], weights[own])
+            steps.take(bags.rows, by_row, pulls)
+            model.output[:] -= _OUTPUT_RATE * by_output
+            model.bias[:] -= _BIAS_RATE * by_bias
+        return model
+
+    def gradients(self, bags: Bags, toxic: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The weighted cross-entropy's gradients for the bags' rows, the output and the bias, and each row's *pull*.
+
+        That is how long its gradient would be if its texts did not cancel each other out.
+        """
+        lengths, vectors = np.diff(bags.offsets), self.embeddings.take(bags.rows, axis=0)
+        sizes, direction = np.add.reduceat(bags.counts, bags.offsets[:-1], dtype=np.int64), np.diff(self.output)[:, 0]
+        leanings = run_sums((vectors @ direction).take(bags.picks) * bags.counts, bags.offsets) / sizes
+        errors = (_probabilities(leanings, self.bias) - toxic) * weights
+        shares = np.repeat(errors / sizes, lengths) * bags.counts
+        net, gross = (np.bincount(bags.picks, values).astype(vectors.dtype) for values in (shares, np.abs(shares)))
+        by_output, by_bias = np.outer(net @ vectors, [-1, 1]), errors.sum() * np.array([-1, 1])
+        return np.outer(net, direction), by_output, by_bias, gross * np.linalg.norm(direction)
+
+    @property
+    def scores(self) -> Callable[[pa.Array], pa.Array]:
+        """A function from texts to their probabilities of being toxic.
+
+        Averaging and the output layer are both linear, so each vector passes the output layer just once, here.
+        """
+        return partial(_scores, self.embeddings @ np.diff(self.output)[:, 0], self.bias)
+
+
+class _ExponentiatedSteps:
+    """Dual averaging with the hypentropy of Ghai, Hazan and Singer (2020), on the rows of a table.
+
+    A row points against the sum of its gradients. Its length grows as the hyperbolic sine of that sum's,
+    measured against the row's pulls so far, as in AdaGrad.
+    """
+
+    SCALE, RATE, LEAST_PULL, MAX_EXPONENT = 0.01, 3.0, 1e-4, 20
+
+    def __init__(self, table: np.ndarray):
+        self._table, self._sums = table, np.zeros(table.shape, table.dtype)
+        self._squares = np.full(len(table), self.LEAST_PULL**2, table.dtype)
+
+    def take(self, rows: np.ndarray, gradients: np.ndarray, pulls: np.ndarray) -> None:
+        """Update some distinct rows in place."""
+        self._sums[rows] = sums = self._sums.take(rows, axis=0) - gradients
+        self._squares[rows] = squares = self._squares[rows] + pulls**2
+        norms = np.sqrt(np.einsum("rd,rd->r", sums, sums)) + 1e-30
+        lengths = self.SCALE * np.sinh(np.minimum(self.RATE * norms / np.sqrt(squares), self.MAX_EXPONENT))
+        self._table[rows] = sums * (lengths / norms)[:, None]
+
+
+def _probabilities(leanings: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """The softmax's toxic share, given by how much a text's mean vector favours that class."""
+    return softmax(np.outer(leanings, [0, 1]) + bias)[:, 1]
+
+
+def _scores(leanings: np.ndarray, bias: np.ndarray, texts: pa.Array) -> pa.Array:
+    characters, offsets = _characters(texts)
+    sums, counts = np.zeros(len(characters)), np.zeros(len(characters), np.int32)
+    for buckets, valid in _ngram_buckets(characters):
+        sums += leanings.take(buckets) * valid
+        counts += valid
+    sizes = run_sums(counts, offsets)
+    return pa.array(_probabilities(run_sums(sums, offsets) / np.maximum(sizes, 1), bias) * (sizes > 0))
 
 
 def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The lowercase code points of all texts, each between spaces, and where each starts. Controls become spaces."""
+    """The lowercase code points of all texts, each between spaces, and where each starts. White space becomes spaces."""
     padded = [f" {text or ''} ".lower() for text in texts.to_pylist()]
     code_points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
-    return np.maximum(code_points, _SPACE), offsets_of(list(map(len, padded)))
+    return np.where(code_points - np.uint32(9) <= 4, _SPACE, code_points), offsets_of(list(map(len, padded)))
 
 
-def _ngram_buckets(characters: np.ndarray) -> Iterator[np.ndarray]:
-    """Per length, the bucket of the n-gram that starts at each character.
+def _ngram_buckets(characters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per length, the bucket of the n-gram that starts at each character, and whether it lies within one word.
 
-    An n-gram may include the space before and after its word. One that spans two words gets bucket 0.
+    An n-gram may include the space before and after its word.
     """
     total, longest = len(characters), max(NGRAM_LENGTHS)
     characters = np.pad(characters, (0, longest), constant_values=_SPACE)
@@ -125,51 +191,6 @@ def _ngram_buckets(characters: np.ndarray) -> Iterator[np.ndarray]:
         hashes += characters[length - 1 : total + length - 1]
         hashes *= _MULTIPLIER
         if length > 2:
-            valid &= in_word[length - 2 : total + length - 2]
+            valid = valid & in_word[length - 2 : total + length - 2]
         if length in NGRAM_LENGTHS:
-            yield (hashes >> np.uint32(32 - BUCKET_BITS)) * valid
-
-
-def _bags(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Every text's buckets, repeats included."""
-    for characters, offsets in map(_characters, slices(texts, SLICE_BYTES // 4)):
-        buckets = np.stack(list(_ngram_buckets(characters)))
-        for start, end in pairwise(offsets):
-            own = buckets[:, start:end]
-            yield own[own > 0]
-
-
-def _screen(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each bucket's row, and each row's smoothed log ratio of toxic to clean texts (Wang and Manning, 2012)."""
-    holders = np.zeros((2, 2**BUCKET_BITS), np.int32)
-    for bag, is_toxic in zip(_bags(texts), toxic):
-        holders[int(is_toxic), bag] += 1
-    seen = np.flatnonzero(holders[1] > 1)
-    present, totals = holders[:, seen], np.bincount(toxic)[:, None]
-    observed = np.stack([present, totals - present])
-    expected = observed.sum(axis=1, keepdims=True) * totals / len(toxic)
-    evidence = 2 * (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-9))).sum(axis=(0, 1))
-    in_clean, in_toxic = present / totals * totals[1]
-
-    chosen = np.flatnonzero((in_toxic > 2 * in_clean) & (evidence > _SIGNIFICANT))
-    chosen = chosen[np.argsort(-evidence[chosen], kind="stable")[:MAX_VECTORS]]
-    rows = np.zeros(2**BUCKET_BITS, np.uint16)
-    rows[seen[chosen]] = np.arange(1, len(chosen) + 1)
-    return rows, np.append(0, np.log((in_toxic[chosen] + 2) / (in_clean[chosen] + 2)))
-
-
-def _shares(texts: pa.Array, rows: np.ndarray) -> Iterator[np.ndarray]:
-    """The share that each row has in each text's bag, as a sparse matrix: texts, rows and shares."""
-    entries = []
-    for number, bag in enumerate(_bags(texts)):
-        own = rows[bag]
-        row, count = np.unique(own[own > 0], return_counts=True)
-        entries.append((np.full(len(row), number, np.int32), row, np.float32(count / max(len(bag), 1))))
-    return map(np.concatenate, zip(*entries))
-
-
-def _weighted_sums(
-    vectors: np.ndarray, picks: np.ndarray, weights: np.ndarray | float, groups: np.ndarray, n_groups: int
-) -> np.ndarray:
-    """Per group, the sum of ``weights * vectors[picks]``."""
-    return np.stack([np.bincount(groups, column.take(picks) * weights, n_groups) for column in vectors.T], axis=1)
+            yield hashes >> np.uint32(32 - BUCKET_BITS), valid

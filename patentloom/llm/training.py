@@ -5,41 +5,54 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patentloom.llm.columns import uniform
+from patentloom.operators.records import constant_rows
 
-MAX_CLASSES = 1000
+MAX_CLASSES = 2000
 
 _ROW_BYTES = 256
 
 
-def balanced_sample(docs: DataFrame, label: str, max_bytes: int) -> tuple[list[str], list]:
-    """Whole distinct texts of at most ``max_bytes`` together, and their labels, which share the bytes equally.
+def balanced_sample(docs: DataFrame, label: str, max_bytes: int, max_classes: int = MAX_CLASSES) -> tuple[list, list]:
+    """Whole distinct texts and their labels, which share ``max_bytes`` equally.
+
+    Each class takes texts until it has reached its share, so none is left out however long its texts are.
+    The sample thus exceeds ``max_bytes`` by less than one text per class. More than ``max_classes``
+    different labels are a ``ValueError``.
 
     Rows without a label or without a word are left out. The choice and the order follow from a hash of
     the texts, so they do not depend on ids or on partitioning.
     """
     usable = docs.where(F.col(label).isNotNull() & F.col("text").rlike(r"\S"))
-    rows = usable.select(F.col(label).alias("label"), "text")
+    rows = usable.select(F.col(label).alias("label"), F.xxhash64(label).alias("class"), "text")
     cost, draw = F.octet_length("text").cast("long") + _ROW_BYTES, uniform("text")
-    distinct = rows.select("label", draw.alias("draw"), cost.alias("cost")).distinct()
-    totals = distinct.groupBy("label").sum("cost").limit(MAX_CLASSES + 1).collect()
-    if len(totals) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} distinct values")
-    if not totals:
-        return [], []
-
-    # Thinning to twice the share before the shuffle keeps the window small, and the window makes the bound exact.
-    share = max_bytes // len(totals)
-    rates = F.create_map(*(F.lit(item) for name, total in totals for item in (name, 2 * share / total)))
-    thinned = rows.where((cost <= share) & (draw < rates[F.col("label")])).distinct()
-    used = F.sum(cost).over(Window.partitionBy("label").orderBy(draw))
-    chosen = sorted(thinned.select(used.alias("used"), "label", "text").where(F.col("used") <= share).collect())
+
+    # A histogram of the draws, of some 200 bins at most, tells how far each class has to go to fill its share.
+    distinct = rows.select("class", draw.alias("draw"), cost.alias("cost")).distinct()
+    bins = distinct.groupBy("class", _bin(F.col("draw")).alias("bin")).agg(F.sum("cost").alias("cost"))
+    by_class = bins.groupBy("class").agg(F.sort_array(F.collect_list(F.struct("bin", "cost"))))
+    histograms = by_class.limit(max_classes + 1).collect()
+    if len(histograms) > max_classes:
+        raise ValueError(f"{label} has more than max_classes={max_classes} distinct values")
+    share, limits = max(max_bytes // max(len(histograms), 1), 1), []
+    for name, histogram in histograms:
+        numbers, costs = zip(*histogram)
+        limits.append({"class": name, "last_bin": numbers[np.searchsorted(np.cumsum(costs[:-1]), share)]})
+
+    limited = rows.join(F.broadcast(constant_rows(docs.sparkSession, limits, "class long, last_bin long")), "class")
+    thinned = limited.where(_bin(draw) <= F.col("last_bin")).select("label", "text").distinct()
+    used = F.sum(cost).over(Window.partitionBy("label").orderBy(draw)) - cost
+    chosen = sorted(thinned.select(used.alias("used"), "label", "text").where(F.col("used") < share).collect())
     return [row.text for row in chosen], [row.label for row in chosen]
 
 
+def _bin(draw: Column) -> Column:
+    return F.ceil(4 * F.log2(draw))
+
+
 def softmax(logits: np.ndarray) -> np.ndarray:
     """Probabilities along the last axis."""
     powers = np.exp(logits - logits.max(axis=-1, keepdims=True))

@@ -4,17 +4,33 @@ from __future__ import annotations
 
 import random
 import zlib
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from patentloom.llm import queries
-from patentloom.llm.language_id import WINDOW_BYTES, ByteConvNet, identify_languages, train_language_model
-from patentloom.llm.toxicity import SubwordBag, drop_toxic, score_toxicity, train_toxicity_model
-from patentloom.llm.training import balanced_sample
-from tests.llm.support import by_id, documents, prose, table
+from patentloom.llm import language_id, queries
+from patentloom.llm.language_id import (
+    EMBEDDING_SIZE,
+    FILTER_WIDTHS,
+    WINDOW_BYTES,
+    ByteConvNet,
+    identify_languages,
+    train_language_model,
+)
+from patentloom.llm.toxicity import (
+    BUCKET_BITS,
+    NGRAM_LENGTHS,
+    Bags,
+    SubwordBag,
+    drop_toxic,
+    score_toxicity,
+    train_toxicity_model,
+)
+from patentloom.llm.training import balanced_sample, softmax
+from tests.llm.support import AWKWARD_TEXTS, by_id, documents, prose, table, words_of
 
 # Invented insults and invented languages.
 INSULTS = ("zorgwitty", "quxtrusty")
@@ -43,13 +59,63 @@ def language_model(spark):
 def test_the_sample_is_bounded_balanced_and_independent_of_partitioning(spark):
     rng = random.Random(19)
     rows = [(" ".join(prose(rng, 200)), int(n % 10 == 0)) for n in range(1000)]
-    docs = spark.createDataFrame([*rows, *rows[:1] * 500, ("x" * 99_000, 0), ("a", None)], "text string, label int")
+    docs = spark.createDataFrame([*rows, *rows[:1] * 500, ("a", None)], "text string, label int")
     texts, labels = balanced_sample(docs, "label", max_bytes=80_000)
     assert sum(map(len, texts)) <= 80_000 and len(set(texts)) == len(texts) > 50
     assert abs(labels.count(0) - labels.count(1)) <= 2
     assert balanced_sample(docs.repartition(5), "label", max_bytes=80_000) == (texts, labels)
 
 
+def test_every_class_has_a_place_in_the_sample_however_long_its_texts(spark):
+    rows = [(letter * 50_000, "long") for letter in "abc"] + [("x", "long"), *((f"w{n}", f"c{n}") for n in range(1200))]
+    docs = spark.createDataFrame(rows, "text string, label string")
+    texts, labels = balanced_sample(docs, "label", max_bytes=1_000_000)
+    assert set(labels) == {label for _, label in rows} and 50_000 < sum(map(len, texts)) < 60_000
+    with pytest.raises(ValueError, match="max_classes"):
+        balanced_sample(docs, "label", 1_000_000, max_classes=1200)
+
+
+def plain_score(model, text):
+    """The mean vector of every n-gram of every word, through the softmax."""
+    vectors = []
+    for word in (f" {word} " for word in words_of(text.lower())):
+        for gram in (word[start : start + n] for n in NGRAM_LENGTHS for start in range(len(word) - n + 1)):
+            hashed = reduce(lambda value, letter: (value + ord(letter)) * 0x9E3779B1 % 2**32, gram, 0)
+            vectors.append(model.embeddings[hashed >> (32 - BUCKET_BITS)])
+    return softmax(np.mean(vectors, axis=0, dtype=float) @ model.output + model.bias)[1] if vectors else 0
+
+
+def test_scores_equal_a_plain_loop(abuse_model):
+    rng = random.Random(37)
+    texts = [*AWKWARD_TEXTS[1:], *(" ".join(prose(rng, 2**n) + ["ZORGwitty"]) for n in range(13))]
+    expected = [plain_score(abuse_model, text) for text in texts]
+    assert abuse_model.scores(pa.array(texts)).to_pylist() == pytest.approx(expected, rel=1e-4)
+
+
+def test_the_bags_gradients_equal_finite_differences():
+    rng = np.random.default_rng(38)
+    model = SubwordBag(rng.normal(size=(2**BUCKET_BITS, 3)), rng.normal(size=(3, 2)), rng.normal(size=2))
+    texts, toxic, weights = ["one two two", "two three", "é"], np.array([True, False, True]), np.array([0.2, 0.5, 0.3])
+    bags = Bags.of(texts)
+
+    def loss():
+        return -np.log(np.abs(1 - toxic - np.array([plain_score(model, text) for text in texts]))) @ weights
+
+    parts = [(model.embeddings, bags.rows), (model.output, ...), (model.bias, ...)]
+    for (values, rows), gradient in zip(parts, model.gradients(bags, toxic, weights)):
+        before, nudge = loss(), 1e-7 * rng.normal(size=gradient.shape)
+        values[rows] += nudge
+        assert loss() - before == pytest.approx((gradient * nudge).sum(), rel=1e-3)
+
+
+def test_every_ngram_learns_a_vector_so_a_clean_word_alone_can_separate_the_classes():
+    rng, toxic = random.Random(39), np.arange(220) % 2 == 0
+    texts = [" ".join(prose(rng, 30) + ["kindly"] * (not flag)) for flag in toxic]
+    model = SubwordBag.fit(texts[:200], toxic[:200])
+    assert model.embeddings[Bags.of(texts[:200]).rows].any(axis=1).all()
+    assert list(model.scores(pa.array(texts[200:])).to_numpy() >= queries.TOXIC_FROM) == list(toxic[200:])
+
+
 def test_unseen_misspellings_are_caught_and_clean_texts_are_not(spark, abuse_model):
     rng = random.Random(20)
     rude = [" ".join(prose(rng, 40) + [word] * 2) for word in ("zorgwiitty", "ZORGWITT!", "quxtrrusty", "kuxtrusty")]
@@ -99,6 +165,36 @@ def test_the_networks_gradients_equal_finite_differences():
         assert loss() - before == pytest.approx((gradient * nudge).sum(), rel=1e-3)
 
 
+def plain_prediction(model, text):
+    """Every window, filter and position in turn. A window votes with the number of its bytes."""
+    data, totals = text.encode(), np.zeros(len(model.languages))
+    widths = np.repeat(FILTER_WIDTHS, len(model.filters) // len(FILTER_WIDTHS))
+    for start in range(0, len(data), WINDOW_BYTES):
+        vectors = model.embeddings[list(data[start:].ljust(2 * WINDOW_BYTES, b"\xff"))]
+        pooled = [
+            max(0, *(vectors[n : n + width].ravel() @ taps[: width * EMBEDDING_SIZE] + bias for n in range(WINDOW_BYTES)))
+            for width, taps, bias in zip(widths, model.filters, model.filter_bias)
+        ]
+        totals += softmax(pooled @ model.output + model.output_bias) * len(data[start : start + WINDOW_BYTES])
+    return {"lang": model.languages[totals.argmax()], "score": pytest.approx(totals.max() / totals.sum(), rel=1e-4)}
+
+
+def test_predictions_equal_a_plain_loop(language_model, monkeypatch):
+    monkeypatch.setattr(language_id, "_SCORING_BATCH", 3)
+    rng = random.Random(40)
+    texts = ["".join(rng.choices("abc αβ日", k=length)) for length in (1, 40, 41, 300)] + ["a" * n for n in (63, 64, 65)]
+    assert language_model.predict(pa.array(texts)).to_pylist() == [plain_prediction(language_model, t) for t in texts]
+
+
+def test_a_language_of_very_long_texts_is_learned_among_many_others(spark):
+    rng = random.Random(41)
+    rows = [(n, " ".join(prose(rng, 20_000, ALPHABETS["grk"])), "grk") for n in range(8)]
+    rows += [(n, " ".join(prose(rng, 50)), f"lat{n % 40}") for n in range(8, 208)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    predicted = by_id(identify_languages(docs, train_language_model(docs)), "lang_pred")
+    assert [lang == "grk" for lang in predicted] == [lang == "grk" for _, _, lang in rows]
+
+
 def test_the_language_of_most_of_a_text_wins_and_texts_without_letters_have_none(spark, language_model):
     rng = random.Random(23)
     mostly_greek = prose(rng, 3000, ALPHABETS["lat"]) + prose(rng, 20_000, ALPHABETS["grk"])
