@@ -1,15 +1,13 @@
 """Near duplicates: fast similarity sketches, banding, and exact verification on the full sets.
 
 1. Identical texts become one *node*, with a sketch of its shingles.
-2. Nodes that agree in a band share a bucket. Buckets with the same lowest node form a *group*, so
-   that texts which agree in many bands are not compared once for each.
-3. A group is verified in *tiles* of bounded size, which return a spanning forest and never all pairs.
-4. The verified links are merged into connected components.
-
-Most groups fit one tile, and they go first. A larger one, as a shared passage or a much-copied page
-makes, is then thinned twice without losing a link. Nodes that share too little with anyone they are
-not yet linked to leave it. Nodes that link up with its most central one need no comparing with each
-other. Only the rest is compared with the whole group, block against block.
+2. Nodes that agree in a band share a bucket. Buckets with the same lowest node form a *group*.
+3. Each node picks as its *partner* the lowest node of the group that it shares most bands with. It is verified
+   against that one and a block of the others that picked it. This settles nearly all groups, however large.
+4. The nodes of the other groups, such as pages of one template, are searched by their rarest shingles for
+   the links that are still missing. Just enough of those to connect them are verified in the same way.
+
+So a text is shuffled about as often in a large family of similar pages as in a pair, and nothing is capped.
 """
 
 from __future__ import annotations
@@ -18,12 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.llm.arrays import lists, offsets_of, sliced_udf
 from patentloom.llm.columns import positions, text_key
 from patentloom.llm.frames import one_row_per, packed, sift, unpacked, workspace
+from patentloom.llm.prefix_search import PrefixSearch
 from patentloom.llm.shingles import band_hashes, exact_overlaps, fast_sketches, hashed_sets
 from patentloom.operators.graph import connected_components
 from patentloom.operators.joins import lookup_join
@@ -33,6 +32,9 @@ from patentloom.storage.scratch import Scratch, materialize
 # A longer text takes one seat in a block for every so many shingles.
 _SHINGLES_PER_SEAT = 512
 
+# The search compares a few numbers instead of a text, so its blocks hold that many more.
+_SEARCHED_PER_SEAT = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -64,8 +66,8 @@ class Similarity:
         return lists(elements.view(np.int64), offsets_of(np.bincount(owner, minlength=len(texts))))
 
     def verify(self, tile: pa.Table) -> pa.Table:
-        """For each node that links within the tile lead to another: the ``root`` of them all, an open one if any."""
-        tile = tile.sort_by([("open", "descending"), ("node", "ascending")])
+        """The tile's seats, each with its ``root``: the lowest node that links within the tile lead to."""
+        tile = tile.sort_by("node")
         shared = exact_overlaps(tile["text"].combine_chunks(), self.shingle_words)
         sizes = shared.diagonal()
         linked = shared * (100 + self.min_percent) >= self.min_percent * np.add.outer(sizes, sizes)
@@ -75,9 +77,7 @@ class Similarity:
             while len(reached):
                 roots[reached] = start
                 reached = np.flatnonzero(linked[reached].any(axis=0) & (roots < 0))
-        nodes = tile["node"].to_numpy()
-        joined = nodes[roots] != nodes
-        return pa.table({"group": tile["group"], "node": nodes, "root": nodes[roots]}).filter(joined)
+        return tile.select(["partner", "block", "node"]).append_column("root", tile["node"].take(roots))
 
 
 def mark_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -101,8 +101,8 @@ def _with_components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     with workspace(docs.sparkSession) as scratch:
         nodes = scratch.materialize(_nodes(texts, similarity))
         seats = scratch.materialize(_seats(nodes))
-        links = _links(seats, _candidates(texts, nodes, seats, scratch), similarity, scratch)
-        verdicts = materialize(_components(nodes, links, scratch))
+        roots = _roots(seats, _candidates(texts, nodes, seats, scratch), similarity, scratch)
+        verdicts = materialize(_components(nodes, roots, scratch))
     rows = lookup_join(packed(docs, key=text_key(), doc_id=F.col("doc_id")), verdicts, "key", "left")
     smallest = F.when(F.col("n_shingles") > 0, F.col("smallest_id")).otherwise(F.col("doc_id"))
     return rows.withColumns({"component_id": smallest, "kept": F.col("doc_id").eqNullSafe(smallest)})
@@ -118,10 +118,11 @@ def _nodes(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _seats(nodes: DataFrame) -> DataFrame:
-    """Every ``group`` that a ``node`` is in. Any two nodes with a bucket in common have a group in common."""
+    """Every ``group`` that a ``node`` is in, and through how many ``bands``. Nodes that share a bucket share a group."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("group"), F.count("*").alias("members"))
-    return lookup_join(entries, buckets.where(F.col("members") > 1), "bucket").select("group", "node").distinct()
+    shared = lookup_join(entries, buckets.where(F.col("members") > 1), "bucket")
+    return shared.groupBy("group", "node").agg(F.count("*").alias("bands"))
 
 
 def _candidates(texts: DataFrame, nodes: DataFrame, seats: DataFrame, scratch: Scratch) -> DataFrame:
@@ -133,88 +134,65 @@ def _candidates(texts: DataFrame, nodes: DataFrame, seats: DataFrame, scratch: S
     return scratch.materialize(distinct_texts.join(wanted, "key").drop("key"))
 
 
-def _links(seats: DataFrame, candidates: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """Pairs of a ``node`` and a ``root`` that connect exactly what all links within groups connect."""
-    seats = seats.join(candidates.select("node", "n_shingles"), "node")
-    crowded = scratch.materialize(
-        seats.groupBy("group").agg(F.sum(_room()).alias("room")).where(F.col("room") > similarity.block_seats)
-    )
-    roomy = lookup_join(seats, crowded, "group", "left_anti").withColumn("open", F.lit(True))
-    known = _verified(roomy, candidates, similarity, scratch)
-    if crowded.isEmpty():
-        return known
-
-    crowd = scratch.materialize(lookup_join(seats, crowded, "group", "left_semi"))
-    roots = known.groupBy("node").agg(F.min("root").alias("root"))
-    texts = scratch.materialize(candidates.join(crowd, "node", "left_semi").join(roots, "node", "left"))
-    crowd = _with_pivots(crowd, texts, similarity, scratch)
-    is_pivot = F.col("node") == F.col("pivot")
-    around_pivots = _verified(crowd.withColumn("open", is_pivot), texts, similarity, scratch)
-    unsettled = ~is_pivot & ~F.col("root").eqNullSafe(F.col("pivot"))
-    rest = crowd.join(around_pivots, ["group", "node"], "left").withColumn("open", unsettled)
-    return union_all([known, around_pivots, _verified(rest, texts, similarity, scratch)])
-
-
-def _room() -> Column:
-    return F.ceil(F.col("n_shingles") / _SHINGLES_PER_SEAT)
-
-
-def _with_pivots(seats: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """The seats of nodes that may gain a link, with their group's ``pivot``: the node that shares most of its set.
-
-    A shingle that only nodes of one ``root`` hold cannot lead to any other. So a node's remaining
-    shingles bound its new intersections, and the smallest set in its group bounds its unions.
-    """
-    shingle = F.explode(sliced_udf(similarity.shingles, "array<long>")("text")).alias("shingle")
-    shingles = texts.select("node", F.coalesce("root", "node").alias("root"), shingle)
-    widespread = shingles.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("is_shared")).where("is_shared")
-    counts = lookup_join(shingles, widespread, "shingle", "left_semi").groupBy("node").count()
-
-    size, shared, percent = F.col("n_shingles"), F.col("count"), similarity.min_percent
-    hopeful = scratch.materialize(seats.join(counts, "node").where(100 * shared >= percent * size))
-    pivot = F.max_by("node", F.struct(shared / size, size, "node"))
-    groups = hopeful.groupBy("group").agg(F.min(size).alias("smallest"), pivot.alias("pivot"))
-    within_reach = (100 + percent) * shared >= percent * (size + F.col("smallest"))
-    viable = lookup_join(hopeful, groups, "group").where(within_reach)
-    return scratch.materialize(viable.select("group", "node", "n_shingles", "pivot"))
-
-
-def _verified(seats: DataFrame, candidates: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """Compare every ``open`` node with all others of its group."""
-    tiles = lookup_join(_tiles(seats, similarity.block_seats), candidates.select("node", "text"), "node")
-    by_tile = tiles.groupBy("group", "low", "high")
-    links = by_tile.applyInArrow(lambda tile: similarity.verify(tile), "group long, node long, root long")
-    return scratch.materialize(links)
-
-
-def _tiles(seats: DataFrame, block_seats: int) -> DataFrame:
-    """Deal each group's open and other nodes into blocks, and seat every open block beside each other block.
-
-    A tile compares all its nodes, so a block needs a tile to itself only if it is the only one.
-    """
-
-    def blocks(which: Column) -> Column:
-        return F.least(F.ceil(F.sum(F.when(which, _room()).otherwise(0)) / block_seats), F.count_if(which)).cast("int")
-
-    is_open, n_open, n_other = F.col("open"), F.col("n_open"), F.col("n_other")
-    layout = seats.groupBy("group").agg(blocks(is_open).alias("n_open"), blocks(~is_open).alias("n_other"))
-    draw = F.hash("node")
-    block = F.when(is_open, F.pmod(draw, n_open)).otherwise(n_open + F.pmod(draw, n_other))
-    partner = F.explode(positions(F.when(is_open, n_open + n_other).otherwise(n_open)))
-    paired = lookup_join(seats, layout, "group").withColumn("block", block).withColumn("partner", partner)
-    return paired.where((F.col("partner") != F.col("block")) | (n_open + n_other == 1)).select(
-        "group", "node", "open", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
-    )
-
-
-def _components(nodes: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+def _roots(seats: DataFrame, candidates: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """For every linked ``node``, the ``root`` that names its component."""
+    likeliest = F.max_by("group", F.struct("bands", -F.col("group"))).alias("partner")
+    picks = scratch.materialize(seats.where("group != node").groupBy("node").agg(likeliest))
+    passes = [_verified(picks, candidates, similarity, scratch)]
+    roots = _connected(passes[0])
+    unsettled = scratch.materialize(_unsettled(seats, passes[0], roots))
+    if unsettled.isEmpty():
+        return roots
+
+    search = PrefixSearch(similarity.min_percent, similarity.block_seats * _SEARCHED_PER_SEAT)
+    shingles = sliced_udf(similarity.shingles, "array<long>")("text")
+    index = search.index(candidates.join(unsettled, "node").withColumn("shingles", shingles), scratch)
+    refuted = picks.limit(0)
+    # Only colliding hashes can make a proposal fail, and the search is then repeated without it.
+    while not (proposals := search.propose(index, refuted, scratch)).isEmpty():
+        passes.append(_verified(proposals, candidates, similarity, scratch))
+        failed = passes[-1].where("root != partner").select("node", "partner")
+        if failed.isEmpty():
+            break
+        refuted = scratch.materialize(refuted.unionByName(failed))
+    return _connected(union_all(passes)) if len(passes) > 1 else roots
+
+
+def _unsettled(seats: DataFrame, verified: DataFrame, roots: DataFrame) -> DataFrame:
+    """The ``node`` and ``root`` of the members of every group that is neither connected nor was in one tile."""
+    members = seats.join(roots, "node", "left").select("group", "node", F.coalesce("root", "node").alias("root"))
+    groups = members.groupBy("group").agg(F.count("*").alias("count"), (F.min("root") < F.max("root")).alias("mixed"))
+    together = lookup_join(verified.drop("root"), seats, "node").groupBy("group", "partner", "block").count()
+    doubtful = groups.where("mixed").join(together.groupBy("group").agg(F.max("count").alias("most")), "group")
+    return lookup_join(members, doubtful.where("most < count"), "group", "left_semi").drop("group").distinct()
+
+
+def _verified(pairs: DataFrame, candidates: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """Compare the words of every ``node`` and its ``partner``. Returns each seat in a tile with its ``root`` there."""
+    seats = _tiles(pairs.join(candidates.select("node", "n_shingles"), "node"), similarity.block_seats)
+    by_tile = lookup_join(seats, candidates.select("node", "text"), "node").groupBy("partner", "block")
+    schema = "partner long, block int, node long, root long"
+    return scratch.materialize(by_tile.applyInArrow(lambda tile: similarity.verify(tile), schema))
+
+
+def _tiles(pairs: DataFrame, block_seats: int) -> DataFrame:
+    """Deal each partner's nodes into blocks of bounded size, and seat the partner in every one."""
+    room = F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_SEAT))
+    layout = pairs.groupBy("partner").agg(F.least(F.ceil(room / block_seats), F.count("*")).cast("int").alias("blocks"))
+    dealt = lookup_join(pairs, layout, "partner").select("partner", F.pmod(F.hash("node"), "blocks"), "node")
+    partners = layout.select("partner", F.explode(positions(F.col("blocks"))), F.col("partner").alias("node"))
+    return dealt.union(partners).toDF("partner", "block", "node")
+
+
+def _connected(verified: DataFrame) -> DataFrame:
+    edges = verified.where("node != root").selectExpr("string(node) AS source", "string(root) AS target")
+    return connected_components(edges).selectExpr("bigint(node) AS node", "bigint(component) AS root")
+
+
+def _components(nodes: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
     """Per ``key``: its ``n_shingles`` and ``component``, and that one's ``smallest_id`` and number of rows."""
-    name = F.col("node").cast("string")
-    edges = links.select(name.alias("source"), F.col("root").cast("string").alias("target"))
-    labelled = nodes.withColumn("node", name).join(connected_components(edges), "node", "left")
-    members = scratch.materialize(
-        labelled.select("key", "n_shingles", "first_id", "copies", F.coalesce("component", "node").alias("component"))
-    )
+    labelled = nodes.join(roots, "node", "left").withColumn("component", F.coalesce("root", "node"))
+    members = scratch.materialize(labelled.select("key", "n_shingles", "first_id", "copies", "component"))
     totals = members.groupBy("component").agg(
         F.min("first_id").alias("smallest_id"), F.sum("copies").alias("component_size")
     )

@@ -6,16 +6,18 @@ with fewer words has its whole sequence as its one shingle, and a text without w
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from patentloom.llm.arrays import ODD, Words, ranges, scramble
+from patentloom.llm.arrays import ODD, Words, offsets_of, ranges, scramble
 
 _EMPTY_BIN = np.iinfo(np.uint64).max
 _PASS_BITS = 12
-_DENSE_COLUMNS = 2048
+_STRIP_SETS = 64
 
 
 def _shingles(words: Words, values: np.ndarray, width: int) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -27,13 +29,15 @@ def _shingles(words: Words, values: np.ndarray, width: int) -> tuple[np.ndarray,
 
 
 def hashed_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sets of all texts, as parallel arrays of a text's number and a shingle's 64-bit hash."""
+    """The sets of all texts, as parallel arrays of a text's number and a shingle's 64-bit hash. Sizes are exact."""
     words = Words(pc.ascii_lower(texts))
     owner, columns = _shingles(words, words.hashes(), width)
     hashes = np.zeros(len(owner), np.uint64)
     for column in columns:
         hashes = scramble(hashes * ODD + column)
     first = ~pd.Index(hashes + owner.astype(np.uint64)).duplicated()
+    if (repeating := np.bincount(owner[~first], minlength=len(texts)) > 0).any():
+        first[repeating[owner]] = _spelled_shingles(texts.filter(repeating), width)[2]
     return owner[first], hashes[first]
 
 
@@ -71,39 +75,45 @@ def band_hashes(sketches: np.ndarray, bands: int) -> np.ndarray:
     return hashes
 
 
-def exact_overlaps(texts: pa.Array, width: int) -> np.ndarray:
-    """The matrix of the numbers of shingles that two texts share, with set sizes on its diagonal. Nothing is hashed."""
-    words, count = Words(pc.ascii_lower(texts)), len(texts)
+def _spelled_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every shingle's text, a number that is equal exactly where the words are, and whether it is new in its text."""
+    words = Words(pc.ascii_lower(texts))
     owner, columns = _shingles(words, words.codes() + 1, width)
     spelled = pa.Array.from_buffers(pa.binary(4 * width), len(owner), [None, pa.py_buffer(np.stack(columns, axis=1))])
-    postings = np.sort(spelled.dictionary_encode().indices.to_numpy().astype(np.int64) * count + owner)
-    shingle, owner = np.divmod(postings[np.diff(postings, prepend=-1) > 0], count)
-    holders = np.bincount(shingle)[shingle]
-
-    # Shingles that many texts hold are counted by a matrix product, and the others holder by holder.
-    popular = holders > max(count // 32, 1)
-    overlaps = _popular_overlaps(shingle[popular], owner[popular], count)
-    rare = (holders > 1) & ~popular
-    overlaps += _rare_overlaps(shingle[rare], owner[rare], count)
-    np.fill_diagonal(overlaps, np.bincount(owner, minlength=count))
-    return overlaps
+    shingle = spelled.dictionary_encode().indices.to_numpy()
+    return owner, shingle, ~pd.Index(owner * len(owner) + shingle).duplicated()
 
 
-def _popular_overlaps(shingle: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
-    overlaps = np.zeros((count, count), np.int64)
-    column = np.cumsum(np.diff(shingle, prepend=-1) > 0) - 1
-    for first in range(0, column.max(initial=-1) + 1, _DENSE_COLUMNS):
-        part = slice(*np.searchsorted(column, [first, first + _DENSE_COLUMNS]))
-        holds = np.zeros((count, column[part][-1] - first + 1), np.float32)
-        holds[owner[part], column[part] - first] = 1
-        overlaps += (holds @ holds.T).astype(np.int32)
+def exact_overlaps(texts: pa.Array, width: int) -> np.ndarray:
+    """The matrix of the numbers of shingles that two texts share, with set sizes on its diagonal. Nothing is hashed."""
+    owner, shingle, first = _spelled_shingles(texts, width)
+    overlaps = np.zeros((len(texts), len(texts)), np.int64)
+    for strip, counts in overlap_strips(owner[first], shingle[first], np.ones(first.sum(), np.int32), len(texts)):
+        overlaps[strip, : strip.stop], overlaps[: strip.stop, strip] = counts, counts.T
     return overlaps
 
 
-def _rare_overlaps(shingle: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
-    overlaps = np.zeros((count, count), np.int32)
-    followers = np.searchsorted(shingle, shingle, side="right") - np.arange(len(shingle)) - 1
-    for distance in range(1, followers.max(initial=0) + 1):
-        earlier = np.flatnonzero(followers >= distance)
-        np.add.at(overlaps.reshape(-1), owner[earlier] * count + owner[earlier + distance], np.int32(1))
-    return overlaps + overlaps.T
+def overlap_strips(
+    owner: np.ndarray, element: np.ndarray, weight: np.ndarray, n_sets: int
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """For a few sets at a time, the weight of their elements that each set up to the last of them holds too.
+
+    Owners rise, and elements are numbered from 0. Those that many sets hold are counted by a matrix product,
+    and the others holder by holder.
+    """
+    holders = np.bincount(element)
+    is_popular = holders > max(n_sets // 16, 1)
+    popular, rare = is_popular[element], np.flatnonzero(~is_popular[element])
+    weights = np.zeros((n_sets, is_popular.sum()), np.float32)
+    weights[owner[popular], (np.cumsum(is_popular) - 1)[element[popular]]] = weight[popular]
+    holds = np.sign(weights)
+    owner, element, weight = owner[rare], element[rare], weight[rare]
+    postings, first_posting = owner[np.argsort(element, kind="stable")], offsets_of(holders * ~is_popular)
+
+    for start in range(0, n_sets, _STRIP_SETS):
+        strip = slice(start, min(start + _STRIP_SETS, n_sets))
+        own = slice(*np.searchsorted(owner, [strip.start, strip.stop]))
+        times = holders[element[own]]
+        cells = np.repeat((owner[own] - start) * n_sets, times) + postings[ranges(first_posting[element[own]], times)]
+        sums = np.bincount(cells, np.repeat(weight[own], times), (strip.stop - start) * n_sets).reshape(-1, n_sets)
+        yield strip, sums[:, : strip.stop] + weights[strip] @ holds[: strip.stop].T

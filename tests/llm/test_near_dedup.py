@@ -10,7 +10,9 @@ import pyarrow as pa
 import pytest
 
 from patentloom.llm import near_dedup, queries
+from patentloom.llm.arrays import Words
 from patentloom.llm.near_dedup import Similarity, drop_near_duplicates, mark_near_duplicates
+from patentloom.llm.prefix_search import PrefixSearch
 from patentloom.llm.shingles import exact_overlaps, fast_sketches
 from tests.llm.support import AWKWARD_TEXTS, by_id, documents, prose, table, words_of
 from tests.support import assert_rows
@@ -74,7 +76,7 @@ def test_overlaps_are_exact():
     assert exact_overlaps(pa.array(texts), 4).tolist() == [[len(a & b) for b in sets] for a in sets]
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(shingle_words=4, block_seats=8)])
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(shingle_words=4, block_seats=2)])
 def test_components_equal_brute_force(spark, similarity):
     marked = mark_near_duplicates(documents(spark, families()), similarity)
     assert by_id(marked, "n_shingles", "component_id", "kept") == brute_force(families(), similarity.shingle_words)
@@ -89,38 +91,70 @@ def test_the_threshold_is_inclusive_and_one_row_stays_even_of_repeats(spark):
 
 
 @pytest.fixture
-def tiles_per_pass(monkeypatch):
-    """The numbers of texts in the tiles that each pass of verification deals."""
-    passes, deal = [], near_dedup._tiles
+def tiles(monkeypatch):
+    """The numbers of seats in all tiles that were dealt: those that hold texts, and those that hold tokens."""
+    sizes = {"texts": [], "tokens": []}
 
-    def recording(seats, block_seats):
-        tiles = deal(seats, block_seats)
-        passes.append([row["count"] for row in tiles.groupBy("group", "low", "high").count().collect()])
-        return tiles
+    def record(kind, owner, *key):
+        def recording(*arguments, deal=owner._tiles):
+            seats = deal(*arguments)
+            sizes[kind] += [row["count"] for row in seats.groupBy(*key).count().collect()]
+            return seats
 
-    monkeypatch.setattr(near_dedup, "_tiles", recording)
-    return passes
+        monkeypatch.setattr(owner, "_tiles", recording)
 
+    record("texts", near_dedup, "partner", "block")
+    record("tokens", PrefixSearch, "group", "low", "high")
+    return sizes
 
-def test_large_groups_cost_bounded_tiles_and_linear_work(spark, tiles_per_pass):
+
+def test_large_groups_cost_bounded_tiles_and_linear_work(spark, tiles):
     rng = random.Random(12)
     page, passage = prose(rng, 60), prose(rng, 60)
     texts = [page + prose(rng, 2) for _ in range(1500)] + [prose(rng, 25) + passage for _ in range(1500)]
     marked = mark_near_duplicates(documents(spark, map(" ".join, texts)), Similarity(block_seats=50))
     assert by_id(marked, "component_id") == [0] * 1500 + list(range(1500, 3000))
-    tile_sizes = sum(tiles_per_pass, [])
-    assert max(tile_sizes) <= 100 and sum(tile_sizes) <= 2 * len(texts)
+    assert max(tiles["texts"]) <= 100 and sum(tiles["texts"]) <= 2 * len(texts) and not tiles["tokens"]
 
 
-def test_pairs_of_near_copies_that_share_a_passage_are_not_all_compared(spark, tiles_per_pass):
+def test_pairs_of_near_copies_that_share_a_passage_are_not_all_compared(spark, tiles):
     rng = random.Random(27)
     passage = prose(rng, 80)
     texts = [passage + own + [end] for own in (prose(rng, 40) for _ in range(500)) for end in "xy"]
     marked = mark_near_duplicates(documents(spark, map(" ".join, texts)), Similarity(block_seats=20))
     assert by_id(marked, "component_id") == [n - n % 2 for n in range(1000)]
-    # Only the pairs whose own buckets went into a large group, being its lowest nodes, are still unlinked.
-    _, around_pivots, rest = tiles_per_pass
-    assert sum(around_pivots + rest) < len(texts) / 4
+    assert sum(tiles["texts"]) < 1.5 * len(texts) and sum(tiles["tokens"]) < len(texts) / 4
+
+
+def template_pages(count):
+    """Pages of 200 words with 13 slots of six values each, and their components: five other values still link two."""
+    page, slots = prose(random.Random(35), 200), np.random.default_rng(35).integers(6, size=(count, 13), dtype=np.int8)
+    template = " ".join(f"{word}{{}}" if place % 15 == 7 else word for place, word in enumerate(page))
+    components = np.arange(count)
+    for number, own in enumerate(slots):
+        linked = components[: number + 1][(slots[: number + 1] != own).sum(axis=1) <= 5]
+        components[np.isin(components, linked)] = linked.min()
+    return [template.format(*own) for own in slots], components.tolist()
+
+
+def test_template_pages_are_copied_a_few_times_each_and_lose_no_link(spark, tiles):
+    texts, components = template_pages(6000)
+    assert by_id(mark_near_duplicates(documents(spark, texts), Similarity(shingle_words=4)), "component_id") == components
+    assert sum(tiles["texts"]) < 3 * len(texts) and sum(tiles["tokens"]) <= 6 * len(texts)
+
+
+def test_links_that_only_colliding_hashes_suggest_are_refuted_and_replaced(spark):
+    first, twin = "responsibilities", "NX6qx5wlvllhkqom"
+    assert len(set(Words(pa.array([first, twin])).hashes())) == 1
+    page = prose(random.Random(36), 90)
+    patterns = [[first] * 10, [twin] * 10, [first, twin] * 5]
+    texts = [
+        " ".join([*(word for n, mark in enumerate(pattern) for word in [*page[9 * n : 9 * n + 9], mark]), end])
+        for pattern in patterns
+        for end in "xy"
+    ]
+    marked = mark_near_duplicates(documents(spark, [*texts, f"a b c d {first} a b c d {twin}"]), Similarity(block_seats=1))
+    assert by_id(marked, "n_shingles", "component_id") == [(97, n - n % 2) for n in range(6)] + [(6, 6)]
 
 
 def test_the_query_equals_brute_force(spark, sample):
