@@ -2,8 +2,11 @@
 
 Every text is cut into blocks of half a window, so that each window holds one whole block. The blocks
 are indexed, and every rolling run of that many words probes the index. A hit is then extended to the
-left and right, into all the windows around it. Extensions that agree with those of another hit are
-repeats, and they chain up into maximal passages.
+left and right, into all the windows around it, whose fingerprints tell which of them probably repeat.
+
+Those chain up into spans, and the words themselves have the last say. Each fingerprint names one of its
+texts as its *witness*, and every span is sent there to be compared with the first spans to arrive.
+So hashes only decide how much is compared, and never what is removed.
 
 Occurrences are never paired: a passage in a million documents costs a million lookups. The index is
 sharded, and a task holds one shard's blocks while the far more numerous probes stream past them.
@@ -11,9 +14,9 @@ sharded, and a task holds one shard's blocks while the far more numerous probes
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import accumulate, chain, groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from patentloom.llm.arrays import ODD, Words, lists, offsets_of, ranges, scramble, slices
+from patentloom.llm.arrays import ODD, Words, lists, offsets_of, ranges, run_sums, scramble, slices
 from patentloom.llm.frames import packed, unpacked
 from patentloom.llm.lots import deal_into_lots
 
@@ -37,6 +40,7 @@ _TEXT_BYTES_PER_ANCHOR_SHARD = 256 * 2**20
 _TEXT_BYTES_PER_WINDOW_SHARD = 16 * 2**20
 
 _QUESTIONS = "lot int, shard int, probe boolean, prints array<{}>"
+_SPANS = "lot int, start long, windows long, witness long, words binary"
 _RESULT = "n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
 _HALF = np.uint64(32)
 
@@ -49,9 +53,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, lot_bytes: int =
     What stays keeps its white space.
 
     Words are compared unchanged. A null text stays null, a text shorter than the window loses nothing,
-    and a repeated row is another occurrence of its text. Windows count as equal if they agree in both
-    a 64-bit fingerprint and an independently hashed shard, so the chance of a false match is below
-    1e-12 per window at any size of corpus.
+    and a repeated row is another occurrence of its text.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
@@ -70,14 +72,26 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, lot_bytes: int =
     extensions = lots.cogroup(hits.groupBy("lot")).applyInArrow(
         lambda lot, found: search.extend(lot, found), _QUESTIONS.format("long")
     )
-    repeats = _look_up(extensions)
-    result = lots.cogroup(repeats.groupBy("lot")).applyInArrow(lambda lot, found: search.cut(lot, found), schema)
+    repeats = _look_up(extensions, witness_bits=32)
+    spans = lots.cogroup(repeats.groupBy("lot")).applyInArrow(lambda lot, found: search.spans(lot, found), _SPANS)
+    marks = spans.selectExpr("lot", "start", "windows", "true AS repeats").unionByName(_refuted(spans, search))
+    result = lots.cogroup(marks.groupBy("lot")).applyInArrow(lambda lot, found: search.cut(lot, found), schema)
     return unpacked(result, **{name: F.col(name) for name in schema.names[1:]})
 
 
+def _refuted(spans: DataFrame, search: _Search) -> DataFrame:
+    """The windows of the spans whose words occur only once after all. Equal spans are merged before they travel."""
+    place = F.max(F.shiftleft(F.col("lot").cast("long"), 32) + F.col("start")).alias("place")
+    distinct = spans.groupBy("witness", "words").agg(F.count("*").alias("times"), place)
+    longest_first = distinct.repartition("witness").sortWithinPartitions("witness", F.length("words").desc())
+    return longest_first.mapInArrow(search.refute, "place long").selectExpr(
+        "int(shiftright(place, 32)) AS lot", "place % 4294967296 AS start", "1L AS windows", "false AS repeats"
+    )
+
+
 @dataclass(frozen=True)
 class _Search:
-    """The three passes over a lot. Each derives its fingerprints anew, so none depends on the order of rows."""
+    """The passes over a lot. Its words are numbered in the order of its sorted texts, so any order of rows will do."""
 
     window: int
     anchor_shards: int
@@ -91,9 +105,9 @@ class _Search:
     def probe(self, lot: pa.Table) -> pa.Table:
         """Index the aligned blocks, and probe with the runs at all other positions."""
         blocks, probes = [], []
-        for words in map(Words, _texts(lot)):
+        for words in map(Words, slices(_texts(lot))):
             starts = words.window_starts(self.block)
-            anchors = self._anchors(_rolling(words.hashes(), self.block)[starts])
+            anchors = _keys(_rolling(words.hashes(), self.block)[starts], self.anchor_shards)
             text_starts = np.repeat(words.first[:-1], words.counts)[starts]
             aligned = (starts - text_starts) % self.block == 0
             blocks.append(anchors[aligned])
@@ -101,66 +115,116 @@ class _Search:
         questions = []
         for is_probe, parts in ((False, blocks), (True, probes)):
             anchors = np.sort(np.concatenate(parts))
-            questions.append(_questions(lot, anchors >> _HALF, anchors.astype(np.int32), is_probe))
+            questions.append(_questions(lot, anchors, anchors.astype(np.int32), is_probe))
         return pa.concat_tables(questions)
 
     def extend(self, lot: pa.Table, hits: pa.Table) -> pa.Table:
-        """Index every window around a hit, once however many hits it holds."""
-        shards = np.repeat(hits["shard"].to_numpy(), pc.list_value_length(hits["prints"]).to_numpy())
-        struck = pd.Index(shards.astype(np.uint64) << _HALF | _prints(hits).view(np.uint32)).unique()
-        routes, prints = [], []
-        for words in map(Words, _texts(lot)):
-            runs = _rolling(words.hashes(), self.block)
-            hits_before = offsets_of(struck.get_indexer(self._anchors(runs)) >= 0)
+        """Index every window around a hit, once however many hits it holds, with its text as the witness."""
+        struck = pd.Index(_shards(hits) << _HALF | _prints(hits).view(np.uint32)).unique()
+        keys, witnesses = [], []
+        for words in map(Words, slices(_texts(lot))):
+            hashes = words.hashes()
+            runs = _rolling(hashes, self.block)
+            hits_before = offsets_of(struck.get_indexer(_keys(runs, self.anchor_shards)) >= 0)
             starts = words.window_starts(self.window)
             starts = starts[hits_before[starts + self.window - self.block + 1] > hits_before[starts]]
-            left, right = runs[starts], runs[starts + self.window - self.block]
-            prints.append(_joined(left, right))
-            routes.append(_shard(_joined(~right, left), self.window_shards))
-        routes, prints = np.concatenate(routes), np.concatenate(prints)
-        order = np.lexsort([prints, routes])
-        return _questions(lot, routes[order], prints[order].view(np.int64), is_probe=False)
-
-    def cut(self, lot: pa.Table, repeats: pa.Table) -> pa.Table:
-        """Chain the repeated windows into maximal spans, and take those out of the texts."""
-        repeated = pd.Index(_prints(repeats).view(np.uint64)).unique()
-        results = []
-        for texts in _texts(lot):
+            keys.append(self._window_keys(runs, starts))
+            witnesses.append(np.repeat(run_sums(hashes, words.first) >> _HALF, words.counts)[starts])
+        keys, witnesses = np.concatenate(keys), np.concatenate(witnesses)
+        order = np.lexsort([witnesses, keys])
+        return _questions(lot, keys[order], (keys << _HALF | witnesses)[order].view(np.int64), is_probe=False)
+
+    def spans(self, lot: pa.Table, repeats: pa.Table) -> pa.Table:
+        """The maximal runs of probably repeated ``windows`` that have the same witness, with their ``words``."""
+        answers = _prints(repeats).view(np.uint64)
+        keys, first = np.unique(_shards(repeats) << _HALF | answers >> _HALF, return_index=True)
+        index, witnesses = pd.Index(keys), answers[first].astype(np.uint32).astype(np.int64)
+        spans, passed = [], 0
+        for words in map(Words, slices(_texts(lot).sort())):
+            starts = words.window_starts(self.window)
+            places = index.get_indexer(self._window_keys(_rolling(words.hashes(), self.block), starts))
+            starts, witness = starts[places >= 0], witnesses[places[places >= 0]]
+            opens = (np.diff(starts, prepend=0) > 1) | (np.diff(witness, prepend=-1) != 0) | np.isin(starts, words.first)
+            first, last = starts[opens], starts[np.roll(opens, -1)]
+            spelled = [words.data[a:b].tobytes() for a, b in zip(words.starts[first], words.ends[last + self.window - 1])]
+            columns = [passed + first, last - first + 1, witness[opens], pa.array(spelled, pa.binary())]
+            spans.append(pa.table([pa.repeat(lot["lot"][0], len(first)), *columns], _SPANS.split()[::2]))
+            passed += len(words.starts)
+        return pa.concat_tables(spans)
+
+    def refute(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The ``place`` of every window that no other equals word for word, among spans sorted by witness.
+
+        A witness keeps only the spans with a window's first two occurrences while the others stream past.
+        """
+        held = []
+        for arrived in chain(_small_batches(batches), [None]):
+            if not (parts := held if arrived is None else [*held, arrived]):
+                return
+            spans = pa.concat_batches(parts)
+            words, witness = Words(spans["words"]), spans["witness"].to_numpy()
+            starts = words.window_starts(self.window)
+            owner = np.repeat(np.arange(len(spans)), words.counts)[starts]
+            spelling = _rolling(words.codes().astype(np.int64), self.window, _numbered_pairs)[starts]
+            waits = (witness == witness[-1])[owner] & (arrived is not None)
+            alone = ~waits & (np.bincount(spelling, spans["times"].to_numpy()[owner])[spelling] == 1)
+            places = (spans["place"].to_numpy() - words.first[:-1])[owner[alone]] + starts[alone]
+            yield pa.record_batch({"place": places})
+            early = pd.Series(owner[waits]).groupby(spelling[waits]).head(2)
+            held = [spans.take(early.unique())]
+
+    def cut(self, lot: pa.Table, marks: pa.Table) -> pa.Table:
+        """Take the windows of the spans out of the texts, except for those that were refuted."""
+        first, windows, repeats = (marks[name].to_numpy() for name in ("start", "windows", "repeats"))
+        starts = np.sort(np.setdiff1d(ranges(first[repeats], windows[repeats]), first[~repeats], assume_unique=True))
+        lot, results, passed = lot.take(pc.sort_indices(_texts(lot))), [], 0
+        for texts in slices(_texts(lot)):
             words = Words(texts)
-            runs, starts = _rolling(words.hashes(), self.block), words.window_starts(self.window)
-            prints = _joined(runs[starts], runs[starts + self.window - self.block])
-            results.append(_without_windows(texts, words, starts[repeated.get_indexer(prints) >= 0], self.window))
+            own = starts[slice(*np.searchsorted(starts, [passed, passed + len(words.starts)]))]
+            results.append(_without_windows(texts, words, own - passed, self.window))
+            passed += len(words.starts)
         cleaned, *figures = map(pa.concat_arrays, zip(*results))
         rows = lot["row"].combine_chunks()
         fields = [cleaned if field.name.lower() == "text" else rows.field(n) for n, field in enumerate(rows.type)]
         rows = pa.StructArray.from_arrays(fields, rows.type.names)
         return pa.table([rows, *figures], self.result_schema.names).cast(self.result_schema)
 
-    def _anchors(self, hashes: np.ndarray) -> np.ndarray:
-        """The shard in the upper half, and a short fingerprint in the lower."""
-        return _shard(hashes, self.anchor_shards) << _HALF | hashes.astype(np.uint32)
+    def _window_keys(self, runs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        return _keys(_joined(runs[starts], runs[starts + self.window - self.block]), self.window_shards)
 
 
-def _texts(lot: pa.Table) -> Iterator[pa.Array]:
+def _texts(lot: pa.Table) -> pa.ChunkedArray:
     names = [name.lower() for name in lot["row"].type.names]
-    return slices(pc.struct_field(lot["row"], names.index("text")))
+    return pc.struct_field(lot["row"], names.index("text"))
 
 
-def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
-    return (hashes >> _HALF) * np.uint64(shards) >> _HALF
+def _small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start, end in pairwise(accumulate(map(len, slices(batch["words"])), initial=0)):
+            yield batch[start:end]
+
+
+def _keys(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """The shard in the upper half, and a short fingerprint in the lower."""
+    return (hashes >> _HALF) * np.uint64(shards) >> _HALF << _HALF | hashes.astype(np.uint32)
 
 
 def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return scramble(left * ODD + right)
 
 
-def _rolling(hashes: np.ndarray, width: int) -> np.ndarray:
-    """A hash of the ``width`` words from every position on, built by doubling."""
+def _numbered_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A number for every pair of small numbers, equal exactly where the pairs are."""
+    return pd.factorize(left << 32 | right)[0]
+
+
+def _rolling(values: np.ndarray, width: int, join: Callable[..., np.ndarray] = _joined) -> np.ndarray:
+    """One value for the ``width`` words from every position on, built by doubling."""
     covered = 1
     while covered < width:
         step = min(covered, width - covered)
-        hashes, covered = _joined(hashes[:-step], hashes[step:]), covered + step
-    return hashes
+        values, covered = join(values[:-step], values[step:]), covered + step
+    return values
 
 
 def _without_windows(texts: pa.Array, words: Words, starts: np.ndarray, window: int) -> list[pa.Array]:
@@ -186,11 +250,11 @@ def _without_windows(texts: pa.Array, words: Words, starts: np.ndarray, window:
     ]
 
 
-def _questions(lot: pa.Table, shards: np.ndarray, prints: np.ndarray, is_probe: bool) -> pa.Table:
-    """Sorted fingerprints as one row per shard. Two of a kind prove a repeat, so further ones stay behind."""
-    needed = np.ones(len(prints), bool)
-    needed[2:] = (prints[2:] != prints[:-2]) | (shards[2:] != shards[:-2])
-    shards, prints = shards[needed].astype(np.int32), prints[needed]
+def _questions(lot: pa.Table, keys: np.ndarray, prints: np.ndarray, is_probe: bool) -> pa.Table:
+    """The fingerprints of sorted keys as one row per shard. Two of a kind suggest a repeat, so the rest stay behind."""
+    needed = np.ones(len(keys), bool)
+    needed[2:] = keys[2:] != keys[:-2]
+    shards, prints = (keys[needed] >> _HALF).astype(np.int32), prints[needed]
     firsts = np.flatnonzero(np.diff(shards, prepend=-1))
     return pa.table(
         {
@@ -206,28 +270,37 @@ def _prints(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return pc.list_flatten(rows["prints"]).to_numpy()
 
 
-def _look_up(questions: DataFrame) -> DataFrame:
-    """The questions cut down to the fingerprints that are in the index and occur more than once."""
+def _shards(rows: pa.Table) -> np.ndarray:
+    return np.repeat(rows["shard"].to_numpy(), pc.list_value_length(rows["prints"]).to_numpy()).astype(np.uint64)
+
+
+def _look_up(questions: DataFrame, witness_bits: int = 0) -> DataFrame:
+    """The questions cut down to the fingerprints that are in the index and occur more than once.
+
+    Their lowest ``witness_bits`` take no part in that, and come back as the least that the fingerprint has.
+    """
     index_first = questions.repartition("shard").sortWithinPartitions("shard", "probe")
-    return index_first.mapInArrow(_answer_shards, questions.schema)
+    return index_first.mapInArrow(lambda batches: _answer_shards(batches, witness_bits), questions.schema)
 
 
-def _answer_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _answer_shards(batches: Iterable[pa.RecordBatch], witness_bits: int) -> Iterator[pa.RecordBatch]:
     for _, runs in groupby(_uniform_runs(batches), key=lambda run: run["shard"][0].as_py()):
         kinds = groupby(runs, key=lambda run: run["probe"][0].as_py())
         only_probes, indexed = next(kinds)
         if only_probes:
             continue
         indexed = list(indexed)
-        places, distinct = pd.factorize(np.concatenate([_prints(run) for run in indexed]))
-        index, repeated = pd.Index(distinct), np.bincount(places) > 1
+        entries = np.sort(np.concatenate([_prints(run) for run in indexed]))
+        distinct, first, times = np.unique(entries >> witness_bits, return_index=True, return_counts=True)
+        index, least, repeated = pd.Index(distinct), entries[first], times > 1
         for _, probes in kinds:
             for run in probes:
-                places = index.get_indexer(_prints(run))
+                places = index.get_indexer(_prints(run) >> witness_bits)
                 repeated[places[places >= 0]] = True
-                yield _answers(run, places >= 0)
+                yield _answers(run, least[places], places >= 0)
         for run in indexed:
-            yield _answers(run, repeated[index.get_indexer(_prints(run))])
+            places = index.get_indexer(_prints(run) >> witness_bits)
+            yield _answers(run, least[places], repeated[places])
 
 
 def _uniform_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,7 +311,7 @@ def _uniform_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield batch.slice(start, end - start)
 
 
-def _answers(run: pa.RecordBatch, found: np.ndarray) -> pa.RecordBatch:
+def _answers(run: pa.RecordBatch, prints: np.ndarray, found: np.ndarray) -> pa.RecordBatch:
     offsets = offsets_of(found)[offsets_of(pc.list_value_length(run["prints"]).to_numpy())]
-    answered = run.drop_columns("prints").append_column("prints", lists(_prints(run)[found], offsets))
+    answered = run.drop_columns("prints").append_column("prints", lists(prints[found], offsets))
     return answered.filter(np.diff(offsets) > 0)

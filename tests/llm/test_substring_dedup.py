@@ -5,10 +5,13 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from patentloom.llm import queries
+from patentloom.llm.arrays import Words, scramble
 from patentloom.llm.frames import packed
 from patentloom.llm.lots import deal_into_lots
 from patentloom.llm.statements import REPEATED_PASSAGES
@@ -55,6 +58,24 @@ def test_a_passage_is_found_at_every_alignment_if_and_only_if_it_fills_a_window(
     assert outcome(cleaned) == list(brute_force(texts, 35))
 
 
+def test_words_with_the_same_hash_are_still_different(spark):
+    twins = ["responsibilities", "NX6qx5wlvllhkqom"]
+    assert len(set(Words(pa.array(twins)).hashes())) == 1
+    around = prose(random.Random(33), 34)
+    texts = [" ".join([*around[:17], word, *around[17:]]) for word in twins]
+    assert by_id(remove_repeated_passages(documents(spark, texts)), "text") == texts
+
+
+@pytest.mark.parametrize("hash_values", [1, 3])
+def test_a_weak_hash_changes_no_result(spark, settings, monkeypatch, hash_values):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
+    monkeypatch.setattr(Words, "hashes", lambda words: scramble(np.uint64((words.ends - words.starts) % hash_values)))
+    rng = random.Random(34)
+    texts = AWKWARD_TEXTS + [" ".join(prose(rng, rng.randint(0, 60), "a")) for _ in range(150)]
+    cleaned = remove_repeated_passages(documents(spark, texts + texts[-5:]), 6, lot_bytes=4000)
+    assert outcome(cleaned) == list(brute_force(texts + texts[-5:], 6))
+
+
 def test_what_stays_keeps_its_white_space(spark):
     cleaned = remove_repeated_passages(documents(spark, ["é\tx  y z\n\nend ", "x y\nz", None]), window=3)
     assert by_id(cleaned, "text") == ["é\tend ", "", None]
