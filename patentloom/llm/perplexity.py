@@ -46,6 +46,9 @@ STUTTER, REPEAT, END, START = 0xFC, 0xFD, 0xFE, 0xFF
 _LOTS_PER_LANE = 1024
 _BINS_PER_NAT = 1000
 
+# One imagined row this many nats above the median gives even a single trusted row a spread.
+_ASSUMED_EXCESS = 0.5
+
 
 @dataclass(frozen=True)
 class KneserNey:
@@ -94,33 +97,36 @@ def score_perplexity(docs: DataFrame, model: KneserNey, lot_bytes: int = LOT_BYT
     return unpacked(scored, n_symbols=F.col("n_symbols"), perplexity=F.col("perplexity"))
 
 
-def threshold_by_language(
-    scored: DataFrame, trusted: Column, quantile: float = 0.99, min_trusted: int = 20
-) -> DataFrame:
-    """Add ``threshold``, the perplexity that this quantile of a language's trusted rows stays within, and ``kept``.
+def threshold_by_language(scored: DataFrame, trusted: Column, quantile: float = 0.99) -> DataFrame:
+    """Add ``threshold``, within which a language's next trusted row would stay with that probability, and ``kept``.
 
-    The threshold is rounded up by at most 0.1%, so ties are kept. Null is a language like any other. One
-    with fewer than ``min_trusted`` trusted rows gets the threshold of all languages together. Without
-    any trusted row the threshold is null, and everything is kept.
+    Each language is judged by its own trusted rows alone, and by the same rule however many it has.
+    Where they are too few to show the quantile, it is extrapolated beyond the highest of them, so a small
+    sample errs towards keeping. A language without any has a null threshold and keeps all its rows.
+    Null is a language like any other. The threshold is rounded up by at most 0.1%, so ties are kept.
     """
+    if not 0 < quantile < 1:
+        raise ValueError("the quantile lies strictly between 0 and 1")
     rows = materialize(packed(scored, language=category_key("lang"), trusted=trusted))
     perplexity = F.col("row.perplexity")
     edge = (F.floor(F.log(perplexity) * _BINS_PER_NAT) + 1).alias("edge")
-    histogram = rows.where("trusted").groupBy("language", edge).count()
-    pooled = histogram.groupBy(F.lit("all").alias("language"), "edge").agg(F.sum("count").alias("count"))
-    fallback = _quantiles(pooled, quantile, 1).agg(F.max("threshold")).scalar()
-    threshold = F.coalesce("threshold", fallback)
-    rows = attach(rows, _quantiles(histogram, quantile, min_trusted), "language", "left")
+    histogram = rows.where(F.col("trusted") & perplexity.isNotNull()).groupBy("language", edge).count()
+    rows, threshold = attach(rows, _quantiles(histogram, quantile), "language", "left"), F.col("threshold")
     return unpacked(rows, threshold=threshold, kept=F.coalesce(perplexity <= threshold, F.lit(True)))
 
 
-def _quantiles(histogram: DataFrame, quantile: float, min_rows: int) -> DataFrame:
-    language = Window.partitionBy("language")
+def _quantiles(histogram: DataFrame, quantile: float) -> DataFrame:
+    """A new row exceeds the k-th highest of n with probability k / (n + 1). Beyond them the tail is exponential."""
+    language, edge, so_far, total = Window.partitionBy("language"), F.col("edge"), F.col("so_far"), F.col("total")
     running = histogram.withColumns(
-        {"so_far": F.sum("count").over(language.orderBy("edge")), "total": F.sum("count").over(language)}
-    )
-    enough = running.where((F.col("so_far") >= quantile * F.col("total")) & (F.col("total") >= min_rows))
-    return enough.groupBy("language").agg(F.exp(F.min("edge") / _BINS_PER_NAT).alias("threshold"))
+        {"so_far": F.sum("count").over(language.orderBy(edge)), "total": F.sum("count").over(language)}
+    ).withColumn("median", F.min(F.when(2 * so_far >= total, edge)).over(language))
+    observed = F.min(F.when(so_far >= F.least(total, quantile * (total + 1)), edge))
+    excess = F.sum(F.col("count") * F.greatest(edge - F.col("median"), F.lit(0)))
+    tail_scale = (excess + _ASSUMED_EXCESS * _BINS_PER_NAT) / (total / 2 + 1)
+    beyond = tail_scale * F.greatest(-F.log((total + 1) * (1 - quantile)), F.lit(0.0))
+    threshold = F.exp((observed + beyond) / _BINS_PER_NAT).alias("threshold")
+    return running.groupBy("language", "total").agg(threshold).drop("total")
 
 
 def _last_symbols(gram: Column, length: Column) -> Column:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patentloom.llm import queries
+from patentloom.llm.columns import uniform
 from patentloom.llm.perplexity import END, REPEAT, START, STUTTER, fold_of_text, score_perplexity
 from patentloom.llm.perplexity import threshold_by_language, train_kneser_ney
 from tests.llm.support import AWKWARD_TEXTS, by_id, documents, executed_plan, prose, table, words_of
@@ -75,14 +76,26 @@ def test_every_context_shares_out_exactly_one(spark):
         assert row.backoff > 0 and sum(row.probabilities.values()) + row.backoff == pytest.approx(1)
 
 
-def test_each_language_has_its_own_quantile_unless_it_has_too_few_trusted_rows(spark):
-    trusted = [("en", float(n)) for n in range(1, 11)] + [(None, 100.0 * n) for n in range(1, 11)] + [("de", 2.0)]
-    others = [("en", 9.0), ("en", 9.1), (None, 900.0), ("de", 800.0), ("fr", 810.0)]
+def test_each_language_has_its_own_quantile_and_one_without_trusted_rows_keeps_all(spark):
+    trusted = [("en", float(n)) for n in range(1, 12)] + [(None, 100.0 * n) for n in range(1, 12)] + [("de", 2.0)]
+    others = [("en", 9.0), ("en", 9.1), (None, 900.0), ("de", 2.5), ("de", 2.6), ("fr", 810.0)]
     rows = [(n, *row, n >= len(others) or None) for n, row in enumerate(others + trusted)]
     scored = spark.createDataFrame(rows, "doc_id long, lang string, perplexity double, good boolean")
-    result = by_id(threshold_by_language(scored, F.col("good"), quantile=0.9, min_trusted=5), "threshold", "kept")
-    expected = [(9, True), (9, False), (900, True), (800, True), (800, False)]
-    assert result[:5] == [(pytest.approx(threshold, rel=1.1e-3), kept) for threshold, kept in expected]
+    result = by_id(threshold_by_language(scored, F.col("good"), quantile=0.75), "threshold", "kept")
+    expected = [(9, True), (9, False), (900, True), (2 ** (4 / 3), True), (2 ** (4 / 3), False), (None, True)]
+    assert result[:6] == [(threshold and pytest.approx(threshold, rel=1.1e-3), kept) for threshold, kept in expected]
+
+
+def test_a_language_loses_few_good_rows_however_few_of_them_are_trusted(spark):
+    sizes, draws = (1, 2, 5, 19, 20, 98, 99, 100, 400), 40
+    rows = spark.range(draws * 600).withColumn("n_trusted", F.explode(F.lit(list(sizes))))
+    normal = F.sqrt(-2 * F.log(uniform("id"))) * F.cos(2 * math.pi * uniform("id", "id"))
+    lang = F.concat_ws("/", "n_trusted", F.col("id") % draws)
+    good = F.col("id") < draws * F.col("n_trusted")
+    scored = rows.withColumns({"lang": lang, "perplexity": F.exp(2 + normal / 5), "good": good})
+    judged = threshold_by_language(scored, F.col("good")).where("NOT good")
+    lost = dict(judged.groupBy("n_trusted").agg(F.avg(1 - F.col("kept").cast("int"))).collect())
+    assert max(lost.values()) < 0.015 and abs(lost[19] - lost[20]) < 0.002 and lost[400] > 0.005
 
 
 def test_without_trusted_text_everything_is_kept(spark):
