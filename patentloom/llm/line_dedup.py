@@ -26,20 +26,20 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, depth: int = 3, sim
     Adds ``n_lines`` and ``dropped_lines``, the numbers from 0 of the lines that went. ``depth`` leading
     tokens choose the leaf, and a template keeps at least the share ``similarity`` of the tokens after them.
 
-    Lines end at a line feed, and those without a word always stay. Identical texts count once, so
-    neither repeated rows nor copies of a whole document make its lines boilerplate, and nor do repeats
-    within one text. A null text stays null and, like an empty one, has one line. Lines and templates
-    are told apart by 64-bit hashes.
+    Lines end at a line feed, and those without a word always stay. Texts with the same words count once,
+    whatever their white space. So neither repeated rows nor copies of a whole document make its lines
+    boilerplate, and nor do repeats within one text. A null text stays null and, like an empty one, has
+    one line. Lines and templates are told apart by 64-bit hashes.
     """
     with workspace(docs.sparkSession) as scratch:
         lines = scratch.materialize(_parsed_lines(docs, depth))
         generalised = scratch.materialize(_generalise(lines, min_docs, depth, similarity, scratch))
         uses = scratch.materialize(
-            lookup_join(lines.select("key", "number", "line"), generalised, "line", "left").select(
-                "key", "number", F.coalesce("template", "line").alias("template")
+            lookup_join(lines.select("key", "content", "number", "line"), generalised, "line", "left").select(
+                "key", "content", "number", F.coalesce("template", "line").alias("template")
             )
         )
-        spread = uses.groupBy("template").agg(F.count_distinct("key").alias("texts"))
+        spread = uses.groupBy("template").agg(F.count_distinct("content").alias("texts"))
         recurring = lookup_join(uses, spread.where(F.col("texts") >= min_docs), "template", "left_semi")
         numbers = F.sort_array(F.collect_set("number")).alias("dropped")
         dropped = materialize(recurring.groupBy("key").agg(numbers))
@@ -53,13 +53,14 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, depth: int = 3, sim
 
 
 def _parsed_lines(docs: DataFrame, depth: int) -> DataFrame:
-    """Per line with a word: its text's ``key``, its ``number``, hashes of its ``leaf`` and ``line``, and ``tokens``."""
-    texts = docs.select(text_key().alias("key"), "text")
-    lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
+    """Per line with a word: its text's ``key`` and ``content``, its ``number``, ``leaf``, ``line`` and ``tokens``."""
+    texts = docs.select(text_key().alias("key"), F.xxhash64(words(F.col("text"))).alias("content"), "text")
+    lines = texts.select("key", "content", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
     lines = lines.where(F.col("raw").rlike(r"\S"))
     tokens = F.col("tokens")
     return lines.withColumn("tokens", _masked_tokens(F.col("raw"))).select(
         "key",
+        "content",
         "number",
         F.xxhash64(F.size(tokens), F.slice(tokens, 1, depth)).alias("leaf"),
         F.xxhash64(tokens).alias("line"),
@@ -68,14 +69,11 @@ def _parsed_lines(docs: DataFrame, depth: int) -> DataFrame:
 
 
 def _masked_tokens(line: Column) -> Column:
-    """The words of a line with its variables masked. A line of mostly variables is data, and stays as it is."""
+    """The words of a line with its variables masked. A line of nothing but variables is data, and stays as it is."""
 
     def mask(found: Column) -> Column:
         masked = F.transform(found, lambda word: F.when(word.rlike(_VARIABLE), _WILDCARD).otherwise(word))
-        return let(
-            masked,
-            lambda each: F.when(2 * F.size(F.array_remove(each, _WILDCARD)) >= F.size(each), each).otherwise(found),
-        )
+        return let(masked, lambda each: F.when(F.size(F.array_remove(each, _WILDCARD)) > 0, each).otherwise(found))
 
     return let(words(line), lambda found: F.when(line.rlike(_VARIABLE), mask(found)).otherwise(found))
 

@@ -17,7 +17,7 @@ from tests.llm.support import AWKWARD_TEXTS, by_id, documents, prose, sha256, ta
 def cells_of(line):
     words = words_of(line)
     masked = ["<*>" if re.search("[0-9@]", word) else word for word in words]
-    tokens = tuple(masked if 2 * masked.count("<*>") <= len(words) else words)
+    tokens = tuple(masked if masked.count("<*>") < len(words) else words)
     return tuple((len(tokens), tokens[:3], n, token) for n, token in enumerate(tokens))
 
 
@@ -35,7 +35,7 @@ def brute_force(texts):
     holders = defaultdict(set)
     for text in texts:
         for line in filter(words_of, (text or "").split("\n")):
-            holders[templates[line]].add(text)
+            holders[templates[line]].add(tuple(words_of(text)))
     recurring = {line for line, own in templates.items() if len(holders[own]) >= 3}
     return [text and "\n".join(line for line in text.split("\n") if line not in recurring) for text in texts]
 
@@ -74,6 +74,18 @@ def test_copies_repeats_within_a_text_and_rows_of_figures_stay(spark):
     assert by_id(drop_recurring_lines(documents(spark, texts)), "text") == texts
 
 
+def test_a_line_of_mostly_variables_is_a_template_too(spark):
+    bodies = [" ".join(prose(random.Random(n), 12)) for n in range(50)]
+    texts = [f"Posted 2024-01-{n:02d} 12:{n:02d}\n{body}" for n, body in enumerate(bodies)]
+    assert by_id(drop_recurring_lines(documents(spark, texts)), "text") == bodies
+
+
+def test_copies_that_differ_only_in_white_space_keep_their_lines(spark):
+    page = "\n".join(" ".join(prose(random.Random(n), 8)) for n in range(10))
+    texts = [page, f"{page} ", f"{page}  ", page.replace(" ", "\t"), page.replace("\n", " ", 1)]
+    assert by_id(drop_recurring_lines(documents(spark, texts)), "text") == texts
+
+
 def test_dense_random_lines_equal_brute_force(spark):
     rng = random.Random(7)
 
