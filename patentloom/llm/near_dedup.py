@@ -118,7 +118,7 @@ def _nodes(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _seats(nodes: DataFrame) -> DataFrame:
-    """Every ``group`` that a ``node`` is in, and through how many ``bands``. Nodes that share a bucket share a group."""
+    """Every ``group`` that a ``node`` is in, and by how many ``bands``. Nodes that share a bucket share a group."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("group"), F.count("*").alias("members"))
     shared = lookup_join(entries, buckets.where(F.col("members") > 1), "bucket")

@@ -37,7 +37,7 @@ from patentloom.storage.scratch import materialize
 MAX_ORDER = 7
 SYMBOLS = 256
 FOLDS = 2
-LOT_BYTES = 96 * 2**20
+LOT_BYTES = 48 * 2**20
 
 # Four bytes that no UTF-8 text has.
 STUTTER, REPEAT, END, START = 0xFC, 0xFD, 0xFE, 0xFF

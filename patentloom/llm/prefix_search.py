@@ -42,7 +42,8 @@ class PrefixSearch:
         """The seats in tiles of some nodes, given each ``node``'s ``root``, ``n_shingles`` and hashed ``shingles``."""
         size, reach, percent = F.col("n_shingles"), F.col("reach"), self.min_percent
         tokens = scratch.materialize(_tokens(sets))
-        within_reach = (100 * reach >= percent * size) & ((100 + percent) * reach >= percent * (size + F.col("smallest")))
+        both_sizes = size + F.col("smallest")
+        within_reach = (100 * reach >= percent * size) & ((100 + percent) * reach >= percent * both_sizes)
         prefixes = tokens.where(within_reach).select("token", "node", "root", "n_shingles")
 
         # Tokens with the same lowest holder share a group, so that near copies do not meet once for each.
@@ -95,7 +96,8 @@ class PrefixSearch:
         refused = pd.Index(nodes).get_indexer(refused.to_numpy())
         labels, forest = pd.factorize(roots)[0], []
         for strip, overlaps in overlap_strips(holder, pd.factorize(tokens)[0], weights, len(tile)):
-            likely = overlaps * (100 + self.min_percent) >= self.min_percent * (sizes[strip, None] + sizes[: strip.stop])
+            both_sizes = sizes[strip, None] + sizes[: strip.stop]
+            likely = (100 + self.min_percent) * overlaps >= self.min_percent * both_sizes
             here = (refuser >= strip.start) & (refuser < strip.stop) & (refused >= 0)
             likely[refuser[here] - strip.start, refused[here]] = False
             pairs = np.argwhere(likely & (labels[strip, None] != labels[: strip.stop])) + [strip.start, 0]
@@ -110,7 +112,7 @@ def _mixed() -> Column:
 
 
 def _tokens(sets: DataFrame) -> DataFrame:
-    """Every node's tokens: their ``weight``, their ``smallest`` holder's size, and the weight from them on, ``reach``."""
+    """Per node and token: its ``weight``, its ``smallest`` holder's size, and the weight from it on, ``reach``."""
     identity = ("node", "root", "n_shingles")
     postings = sets.select(*identity, F.explode("shingles").alias("shingle"))
     shingles = postings.groupBy("shingle").agg(

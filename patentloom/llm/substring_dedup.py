@@ -144,9 +144,11 @@ class _Search:
             starts = words.window_starts(self.window)
             places = index.get_indexer(self._window_keys(_rolling(words.hashes(), self.block), starts))
             starts, witness = starts[places >= 0], witnesses[places[places >= 0]]
-            opens = (np.diff(starts, prepend=0) > 1) | (np.diff(witness, prepend=-1) != 0) | np.isin(starts, words.first)
+            opens = (np.diff(starts, prepend=0) > 1) | (np.diff(witness, prepend=-1) != 0)
+            opens |= np.isin(starts, words.first)
             first, last = starts[opens], starts[np.roll(opens, -1)]
-            spelled = [words.data[a:b].tobytes() for a, b in zip(words.starts[first], words.ends[last + self.window - 1])]
+            extents = zip(words.starts[first], words.ends[last + self.window - 1])
+            spelled = [words.data[start:end].tobytes() for start, end in extents]
             columns = [passed + first, last - first + 1, witness[opens], pa.array(spelled, pa.binary())]
             spans.append(pa.table([pa.repeat(lot["lot"][0], len(first)), *columns], _SPANS.split()[::2]))
             passed += len(words.starts)

@@ -61,7 +61,7 @@ def drop_toxic(docs: DataFrame, model: SubwordBag, threshold: float) -> DataFram
 
 
 class Bags(NamedTuple):
-    """Texts with words as a sparse matrix: from ``offsets[t]`` on, text ``t`` holds ``rows[picks]`` ``counts`` times."""
+    """Texts as a sparse matrix: from ``offsets[t]`` on, text ``t`` holds ``rows[picks]`` ``counts`` times."""
 
     rows: np.ndarray
     picks: np.ndarray
@@ -172,7 +172,7 @@ def _scores(leanings: np.ndarray, bias: np.ndarray, texts: pa.Array) -> pa.Array
 
 
 def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The lowercase code points of all texts, each between spaces, and where each starts. White space becomes spaces."""
+    """The lowercase code points of all texts, each between spaces, and where each starts. All white space is alike."""
     padded = [f" {text or ''} ".lower() for text in texts.to_pylist()]
     code_points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
     return np.where(code_points - np.uint32(9) <= 4, _SPACE, code_points), offsets_of(list(map(len, padded)))

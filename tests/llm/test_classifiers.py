@@ -171,10 +171,11 @@ def plain_prediction(model, text):
     widths = np.repeat(FILTER_WIDTHS, len(model.filters) // len(FILTER_WIDTHS))
     for start in range(0, len(data), WINDOW_BYTES):
         vectors = model.embeddings[list(data[start:].ljust(2 * WINDOW_BYTES, b"\xff"))]
-        pooled = [
-            max(0, *(vectors[n : n + width].ravel() @ taps[: width * EMBEDDING_SIZE] + bias for n in range(WINDOW_BYTES)))
-            for width, taps, bias in zip(widths, model.filters, model.filter_bias)
+        strongest = [
+            max(vectors[n : n + width].ravel() @ taps[: width * EMBEDDING_SIZE] for n in range(WINDOW_BYTES))
+            for width, taps in zip(widths, model.filters)
         ]
+        pooled = np.maximum(strongest + model.filter_bias, 0)
         totals += softmax(pooled @ model.output + model.output_bias) * len(data[start : start + WINDOW_BYTES])
     return {"lang": model.languages[totals.argmax()], "score": pytest.approx(totals.max() / totals.sum(), rel=1e-4)}
 

@@ -123,7 +123,8 @@ def test_pairs_of_near_copies_that_share_a_passage_are_not_all_compared(spark, t
     texts = [passage + own + [end] for own in (prose(rng, 40) for _ in range(500)) for end in "xy"]
     marked = mark_near_duplicates(documents(spark, map(" ".join, texts)), Similarity(block_seats=20))
     assert by_id(marked, "component_id") == [n - n % 2 for n in range(1000)]
-    assert sum(tiles["texts"]) < 1.5 * len(texts) and sum(tiles["tokens"]) < len(texts) / 4
+    # Every text has one seat, and each pair's lower one a second, besides a partner's seat in each crowded block.
+    assert sum(tiles["texts"]) <= len(texts) + 500 + 500 / 20 and sum(tiles["tokens"]) < len(texts) / 4
 
 
 def template_pages(count):
@@ -139,7 +140,8 @@ def template_pages(count):
 
 def test_template_pages_are_copied_a_few_times_each_and_lose_no_link(spark, tiles):
     texts, components = template_pages(6000)
-    assert by_id(mark_near_duplicates(documents(spark, texts), Similarity(shingle_words=4)), "component_id") == components
+    marked = mark_near_duplicates(documents(spark, texts), Similarity(shingle_words=4))
+    assert by_id(marked, "component_id") == components
     assert sum(tiles["texts"]) < 3 * len(texts) and sum(tiles["tokens"]) <= 6 * len(texts)
 
 
@@ -153,7 +155,8 @@ def test_links_that_only_colliding_hashes_suggest_are_refuted_and_replaced(spark
         for pattern in patterns
         for end in "xy"
     ]
-    marked = mark_near_duplicates(documents(spark, [*texts, f"a b c d {first} a b c d {twin}"]), Similarity(block_seats=1))
+    texts.append(f"a b c d {first} a b c d {twin}")
+    marked = mark_near_duplicates(documents(spark, texts), Similarity(block_seats=1))
     assert by_id(marked, "n_shingles", "component_id") == [(97, n - n % 2) for n in range(6)] + [(6, 6)]
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from patentloom.llm import queries
-from patentloom.llm.bpe import encode_documents
+from patentloom.llm.alignment import align_tokens
+from patentloom.llm.bpe import decode_documents, encode_documents
 from patentloom.llm.exact_dedup import mark_exact_duplicates
 from patentloom.llm.language_id import identify_languages, train_language_model
 from patentloom.llm.line_dedup import drop_recurring_lines
@@ -21,6 +22,8 @@ from patentloom.llm.mixing import cyclic_weights, mix_sources
 from patentloom.llm.near_dedup import mark_near_duplicates
 from patentloom.llm.perplexity import score_perplexity, threshold_by_language, train_kneser_ney
 from patentloom.llm.quality_rules import apply_quality_rules, fit_log_ratios
+from patentloom.llm.sharding import assign_shards, number_slots, regular_layout
+from patentloom.llm.spelling import group_spelling_variants, word_occurrences
 from patentloom.llm.substring_dedup import remove_repeated_passages
 from patentloom.llm.toxicity import score_toxicity, train_toxicity_model
 from tests.llm.support import AWKWARD_TEXTS, SCHEMA, prose
@@ -36,8 +39,12 @@ ROWS = [
     *[(None, None, None, None)] * 2,
 ]
 
-# Names that the operators use for their own working columns, and some of those that they add.
-CLASHES = "row key group node lot fold zipped salt content bucket count rank label trusted size kept score copy copies"
+# Names that the operators add, and names that they use for their own working columns.
+ADDED = (
+    "size kept score copies token_ids n_tokens intact decoded keep_id component_id n_words perplexity lang_pred "
+    "shard slot region groups n_links"
+)
+CLASHES = f"{ADDED} row key group node lot fold zipped salt content bucket count rank label trusted copy lane place ids"
 EXTRAS = {
     **{name: ("string", f"own {name}") for name in CLASHES.split()},
     "a.b": ("int", 1),
@@ -50,19 +57,28 @@ def _perplexity(docs):
     return threshold_by_language(score_perplexity(docs, train_kneser_ney(docs, order=3)), F.col("doc_id") > 5)
 
 
+def _decoding(docs):
+    ids = F.when(F.col("text").isNotNull(), F.array_repeat(F.lit(13), F.length("text")))
+    return decode_documents(docs.withColumn("token_ids", ids), queries.default_vocabulary())
+
+
 OPERATORS = {
     "toxicity": lambda docs: score_toxicity(docs, train_toxicity_model(docs.withColumn("toxic", F.col("doc_id") % 2))),
     "mixing": lambda docs: mix_sources(docs, cyclic_weights(docs)),
     "near_dedup": mark_near_duplicates,
     "exact_dedup": mark_exact_duplicates,
     "bpe": lambda docs: encode_documents(docs, queries.default_vocabulary()),
+    "decoding": _decoding,
     "quality_rules": lambda docs: apply_quality_rules(docs, fit_log_ratios(docs, F.col("doc_id") > 5)),
     "perplexity": _perplexity,
     "line_dedup": drop_recurring_lines,
     "substring_dedup": remove_repeated_passages,
     "language_id": lambda docs: identify_languages(docs, train_language_model(docs, steps=20)),
+    "sharding": lambda docs: assign_shards(docs, regular_layout(5)),
+    "alignment": lambda docs: align_tokens(docs, *queries.default_tokenizers()).documents,
 }
-NATIVE = ("mixing", "exact_dedup", "quality_rules", "line_dedup")
+NATIVE = ("mixing", "exact_dedup", "quality_rules", "line_dedup", "sharding")
+ADDED_AS_TEXT = {"language_id": "lang_pred", "sharding": "region", "alignment": "groups"}
 STAGES = dict(corpus_pipeline.STAGES)
 
 
@@ -95,8 +111,9 @@ def outcomes(spark, docs):
 def test_an_operator_returns_every_row_with_its_other_columns(docs, outcomes, name):
     frame, rows = outcomes[0][name].result()
     assert len(set(frame.columns)) == len(frame.columns)
-    passed = [column for column, kind in docs.dtypes if (column, kind) in frame.dtypes and column != "text"]
-    assert set(docs.columns) - set(passed) <= {"text", "size", "kept", "score", "copies"}
+    rewritten = ("text", ADDED_AS_TEXT.get(name))
+    passed = [column for column, kind in docs.dtypes if (column, kind) in frame.dtypes and column not in rewritten]
+    assert set(docs.columns) - set(passed) <= {"text", *ADDED.split()}
 
     def tally(some, columns):
         return Counter(repr([row[column] for column in columns]) for row in some)
@@ -121,3 +138,21 @@ def test_the_mixing_stage_repeats_unchanged_rows(docs, outcomes):
     frame, rows = outcomes[1]["mix_sources"].result()
     assert frame.dtypes == docs.dtypes and set(map(repr, rows)) <= set(map(repr, docs.collect()))
     assert sum(row.text == REPEATED for row in rows) == min(9, docs.count())
+
+
+def test_the_last_stage_replaces_columns_of_the_names_that_it_adds(outcomes):
+    frame, rows = outcomes[1]["tokenize"].result()
+    assert len(set(frame.columns)) == len(frame.columns)
+    assert all(row.intact is True and row.n_tokens == len(row.token_ids) and row.lot == "own lot" for row in rows)
+
+
+def test_repeated_rows_get_slots_of_their_own(docs):
+    slotted = number_slots(docs.withColumn("shard", F.lit(0)))
+    assert sorted(row.slot for row in slotted.collect()) == list(range(docs.count()))
+    assert set(slotted.columns) == set(docs.columns)
+
+
+def test_spelling_counts_every_row_to_its_end(docs):
+    words = Counter(word for row in docs.collect() for word in re.findall("[a-z]{7,}", row.text or ""))
+    grouped = group_spelling_variants(word_occurrences(docs))
+    assert {row.word: row.n for row in grouped.collect()} == {word: n for word, n in words.items() if n > 1}

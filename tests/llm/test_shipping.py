@@ -11,6 +11,7 @@ from pyspark import cloudpickle
 from patentloom.llm import queries
 from patentloom.llm.language_id import ByteConvNet
 from patentloom.llm.near_dedup import Similarity
+from patentloom.llm.tokenizing import Pieces
 from patentloom.llm.toxicity import SubwordBag
 
 WITHOUT_THE_LIBRARY = """
@@ -24,7 +25,10 @@ for kernel in pickle.load(sys.stdin.buffer):
 
 
 def test_models_carry_their_own_code():
+    a, b = queries.default_tokenizers()
     kernels = [
+        lambda texts: a.encode(Pieces.of(texts)),
+        lambda texts: b.encode(Pieces.of(texts)),
         queries.default_vocabulary().encode,
         Similarity().sketch,
         SubwordBag.fit([], np.array([], bool)).scores,
