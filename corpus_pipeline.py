@@ -24,28 +24,52 @@ from patentloom.storage.scratch import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier of the folder's labelled documents rejects. Texts without words stay."""
+    """Drop what a classifier of the folder's labelled documents rejects, a score at the threshold included.
+
+    The whole text alone decides, so null ids and repeated rows need no care. Null texts and those without
+    words stay, other columns pass through whatever their names, and an empty table stays empty.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir), TOXIC_FROM)
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of the texts that differ only in white space: the one with the smallest id."""
+    """Keep one row of the whole texts that differ only in white space: the one with the smallest id.
+
+    A null id loses to any other. Of repeated rows, or rows that tie for the id, the same one stays in every
+    run. Null counts as the empty text, other columns pass through whatever their names, and an empty table
+    stays empty.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of the texts that are connected by sharing 80% of their five-word shingles."""
+    """Keep one row of the whole texts that are connected by sharing 80% of their five-word shingles.
+
+    That is the one with the smallest id, and a null id loses to any other. Of repeated rows, or rows that tie
+    for the id, the same one stays in every run. Null texts and those without words all stay, other columns
+    pass through whatever their names, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat rows, up to three times, until the sources weigh 1, 2 and 3 in turn. Texts without words go."""
+    """Drop and repeat whole rows, up to three times, until the sources weigh 1, 2 and 3 in turn by their words.
+
+    Null is the last source. Rows with a null id and repeated rows each count, and of rows that tie at the
+    edge of the sample only the needed ones are taken. Null texts and those without words go, other columns
+    pass through whatever their names, and an empty table stays empty.
+    """
     rows = packed(docs, **{name: F.col(name) for name in ("doc_id", "text", "source")})
     return unpacked(repeat_copies(mix_sources(rows, cyclic_weights(docs))))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, their number, ``n_tokens``, and whether they decode to it ``intact``."""
+    """Replace each text by its ``token_ids``, their number, ``n_tokens``, and whether they decode to it ``intact``.
+
+    Every row is kept and encoded whole, whatever its id and however often it repeats. Of pairs that tie in
+    rank the leftmost merges first. A null or empty text has no tokens. Columns with one of the three new
+    names are replaced, all others pass through, and an empty table stays empty.
+    """
     rows = packed(docs, tokens=round_trip(F.col("text"), default_vocabulary()))
     ids, intact = F.col("tokens.token_ids"), F.col("tokens.intact")
     return unpacked(rows, token_ids=ids, n_tokens=F.size(ids).cast("long"), intact=intact).drop("text")
