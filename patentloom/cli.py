@@ -13,15 +13,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from patentloom import plans
-from patentloom.jobs import end_to_end, etl, releases, sanitize, titles
+from patentloom.jobs import audit, end_to_end, etl, releases, sanitize, titles
 from patentloom.plans import companies, countries, dashboard, tables
 from patentloom.session import build_session, size_shuffles
 from patentloom.sources.delimited import write_delimited
-from patentloom.sources.extracts import read_year_events
+from patentloom.sources.extracts import open_extracts, read_year_events
 from patentloom.sources.tables import DuplicateKeyError, OccupiedTableError
 from patentloom.storage import files
 from patentloom.streaming.follow import LIVE_TABLES, follow
-from patentloom.streaming.tables import BUCKETS
 from patentloom.warehouse import open_warehouse
 
 REFRESHERS = {
@@ -83,6 +82,12 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return end_to_end.run_end_to_end(spark, args.raw, args.workspace, args.analysis, args.skip_analysis, options)
 
 
+def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store the records of a delivery that loading would drop or overrule, and count them."""
+    findings = audit.audit_extracts(spark, args.raw, args.workspace)
+    return audit.summarise_findings(findings).orderBy("extract_name", "problem")
+
+
 def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean the raw extracts into staged CSV tables."""
     return etl.clean_extracts(spark, args.raw, args.workspace)
@@ -90,9 +95,10 @@ def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the staged tables and the citation counts into the warehouse."""
+    release = args.release or open_extracts(spark, args.raw).name
     if args.direct:
-        return etl.profile_warehouse(spark, etl.build_warehouse(spark, args.raw, args.workspace))
-    return etl.load_warehouse(spark, args.raw, args.workspace)
+        return etl.profile_warehouse(spark, etl.build_warehouse(spark, args.raw, args.workspace, release))
+    return etl.load_warehouse(spark, args.raw, args.workspace, release)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -105,6 +111,12 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return releases.update_warehouse(spark, args.raw, args.workspace, args.release)
 
 
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load the first of some releases and merge in the others, skipping those that are in already."""
+    size_shuffles(spark, sum(files.total_size(spark, raw) for raw in args.releases if files.exists(spark, raw)))
+    return releases.ingest_releases(spark, args.releases, args.workspace).orderBy("release_no", "table_name")
+
+
 def _merge_titles(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge deliveries of new and corrected titles into the patents table."""
     return titles.merge_title_files(spark, args.deliveries, args.workspace).groupBy("change").count()
@@ -144,7 +156,7 @@ def _sanitize(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep a table current from extract files that keep arriving."""
-    return follow(spark, args.table, args.inbox, args.raw, args.target, args.interval, buckets=args.buckets)
+    return follow(spark, args.table, args.inbox, args.raw, args.target, args.interval)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -180,10 +192,14 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--min-company-patents", type=int, default=companies.MIN_COMPANY_PATENTS)
         sub.add_argument("--min-country-patents", type=int, default=countries.MIN_COUNTRY_PATENTS)
 
+    command(_audit, "raw", "workspace")
     command(_clean, "raw", "workspace")
-    command(_load, "raw", "workspace").add_argument("--direct", action="store_true", help="bypass the staged tables")
+    load = command(_load, "raw", "workspace")
+    load.add_argument("--direct", action="store_true", help="bypass the staged tables")
+    load.add_argument("--release", help="the name of the loaded release (default: that of the raw folder)")
     command(_refresh, "raw", "workspace").add_argument("table", choices=REFRESHERS)
     command(_update, "raw", "workspace").add_argument("release", help="its name; each release counts once")
+    command(_ingest, "workspace").add_argument("releases", nargs="+", help="folders of raw extracts, oldest first")
     command(_merge_titles, "deliveries", "workspace")
     command(_sql, "source").add_argument("statement")
 
@@ -210,7 +226,6 @@ def build_parser() -> argparse.ArgumentParser:
     live.add_argument("table", choices=LIVE_TABLES)
     live.add_argument("--raw", help="folder of the static extracts, for the tables that need one")
     live.add_argument("--interval", help="keep polling, such as every '10 minutes' (default: catch up and stop)")
-    live.add_argument("--buckets", type=int, default=BUCKETS, help="one per million patents (default: %(default)s)")
     return parser
 
 

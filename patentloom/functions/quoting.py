@@ -35,10 +35,10 @@ def split_fields(record: Column, separator: str) -> Column:
 
 
 def field_at(record: Column, separator: str, place: int) -> Column:
-    """One of :func:`split_fields`, counted from 0 and empty beyond the last. Later quotes are not parsed."""
+    """One of :func:`split_fields`, counted from 0; empty or null beyond the last. Later ones are not parsed."""
     field = _field(separator)
     quoted = F.regexp_extract(record, rf"\A(?:{field}{separator}){{{place}}}+({field})", 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split_part(record, F.lit(separator), F.lit(place + 1)))
+    return F.when(record.contains('"'), quoted).otherwise(F.get(F.split(record, separator, place + 2), place))
 
 
 def unquote(field: Column) -> Column:

@@ -15,7 +15,7 @@ from patentloom.functions.text import MISSING_MARKERS, is_present, null_if_missi
 
 def has_all(columns: Sequence[str], markers: Sequence[str] = MISSING_MARKERS) -> Column:
     """True where none of the named text columns is missing."""
-    return reduce(and_, (is_present(column, markers) for column in columns))
+    return reduce(and_, (is_present(column, markers) for column in columns), F.lit(True))
 
 
 def clean_records(

@@ -71,6 +71,7 @@ class ExtractFolder:
     def __init__(self, spark: SparkSession, folder: str, missing_markers: Sequence[str] = MISSING_MARKERS):
         self.spark = spark
         self.folder = folder
+        self.name = folder.rstrip("/").rpartition("/")[2]
         self.missing_markers = missing_markers
         self._scans: dict[Hashable, DataFrame | TextTable] = {}
         self._locks: dict[Hashable, Lock] = {}

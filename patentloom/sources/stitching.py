@@ -71,7 +71,8 @@ def read_records(spark: SparkSession, path: str, separator: str, pattern: str =
         "left_anti",
     )
     order = F.struct(F.substring_index("file", "/", -1).alias("file_name"), "block", "row", "part")
-    return Records(body.select("record", order.alias(RECORD_ORDER)), separator, names[0] if names else [], headers_agree)
+    rows = body.select("record", order.alias(RECORD_ORDER))
+    return Records(rows, separator, names[0] if names else [], headers_agree)
 
 
 def _deciding_lines(lines: DataFrame, separator: str) -> DataFrame:

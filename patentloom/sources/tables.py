@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +28,11 @@ def _first_covered(batch: int) -> int:
     return batch + 1 - span
 
 
+def label_marker(label: str) -> str:
+    """The name of an empty folder that marks its parent with any label, and that Spark's readers ignore."""
+    return f"_label={label.encode().hex()}"
+
+
 class DuplicateKeyError(ValueError):
     """Two rows share a key that must be unique."""
 
@@ -42,8 +46,7 @@ class Table:
     """A table's name, schema and key.
 
     Files are sorted by ``sort_by``, so that filters on it skip pages. An upserted row that fails
-    the SQL condition ``present`` removes its key from the table. With ``buckets``, rows are kept in
-    that many folders by a hash of the key's first column, and a lookup reads only those that it needs.
+    the SQL condition ``present`` removes its key from the table.
     """
 
     name: str
@@ -51,16 +54,6 @@ class Table:
     key: tuple[str, ...]
     sort_by: tuple[str, ...] = ()
     present: str = "true"
-    buckets: int = 0
-
-    @property
-    def stored_schema(self) -> str:
-        """The schema with the column that names a bucket's folder."""
-        return f"{self.schema}, bucket int" if self.buckets else self.schema
-
-    def bucket(self) -> Column:
-        """The bucket of a row."""
-        return F.pmod(F.xxhash64(self.key[0]), F.lit(self.buckets)).cast("int")
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns, picked by name and cast to their declared types."""
@@ -131,16 +124,19 @@ class StoredTable:
             system.delete(own_folder, True)
         self._own_batches = self._own_batches.intersection(earlier) | {batch}
 
+    def batch_labelled(self, label: str) -> int | None:
+        """The number of the batch that :meth:`upsert_once` wrote under a label, if it did."""
+        return min(self._batch_numbers(f"/{label_marker(label)}"), default=None)
+
     def upsert_once(self, label: str, rows: DataFrame) -> int:
         """Upsert the rows unless a batch with this label is in already. Returns that batch's number."""
-        marker = f"_label={label.encode().hex()}"
-        if done := self._batch_numbers(f"/{marker}"):
-            return done[0]
+        if (done := self.batch_labelled(label)) is not None:
+            return done
         batch = max(self._batch_numbers(""), default=-1) + 1
         with Scratch(self.spark, f"{self.path}/_upserts") as scratch:
             draft = scratch.new_path()
             self._write(self._rolled_up(rows, batch, self._live_batches(batch)), draft, "append")
-            files.make_folder(self.spark, f"{draft}/{marker}")
+            files.make_folder(self.spark, f"{draft}/{label_marker(label)}")
             files.move(self.spark, draft, self._batch_path(batch))
         return batch
 
@@ -153,31 +149,29 @@ class StoredTable:
 
         ``keys`` has all columns of the key, or only the first few.
         """
-        loaded, batches, matching = self._scan_loaded(), self._live_batches(before), self._matcher(keys)
+        loaded, batches = self._scan_loaded(), self._live_batches(before)
         if not batches:
-            return matching(loaded)
-        changes = matching(self._scan_batches(batches))
-        current = self._latest(changes).where(self.table.present)
+            return self._matching(loaded, keys)
+        changes = self._matching(self._scan_batches(batches), keys)
+        current = (self._latest(changes) if len(batches) > 1 else changes.drop("batch")).where(self.table.present)
         if not loaded.inputFiles():
             return self.table.conform(current)
-        return matching(loaded).join(changes, list(self.table.key), "left_anti").unionByName(current)
+        return self._matching(loaded, keys).join(changes, list(self.table.key), "left_anti").unionByName(current)
 
     def loaded(self, keys: DataFrame | None = None) -> DataFrame:
         """The rows as last loaded, before any upsert."""
-        return self._matcher(keys)(self._scan_loaded())
+        return self._matching(self._scan_loaded(), keys)
 
     def upserted(self, batch: int | None = None) -> DataFrame:
         """The latest row of every key that has been upserted since the last load, or that one batch holds."""
-        return self.table.conform(self._latest(self._scan_batches(self._live_batches() if batch is None else [batch])))
+        if batch is not None:
+            return self.table.conform(self._scan_batches([batch]))
+        return self.table.conform(self._latest(self._scan_batches(self._live_batches())))
 
-    def _matcher(self, keys: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
+    def _matching(self, rows: DataFrame, keys: DataFrame | None) -> DataFrame:
         if keys is None:
-            return lambda rows: rows.drop("bucket")
-        touched = F.lit(True)
-        if self.table.buckets:
-            touched = F.col("bucket").isin([row[0] for row in keys.select(self.table.bucket()).distinct().collect()])
-        columns = [column for column in self.table.key if column in keys.columns]
-        return lambda rows: rows.where(touched).join(keys, columns, "left_semi").drop("bucket")
+            return rows
+        return rows.join(keys, [column for column in self.table.key if column in keys.columns], "left_semi")
 
     def _retire_outgoing(self) -> None:
         if files.exists(self.spark, self._outgoing):
@@ -209,10 +203,10 @@ class StoredTable:
     def _scan_loaded(self) -> DataFrame:
         if not self.exists():
             files.require_finished(self.spark, self.path)
-        return self.spark.read.schema(self.table.stored_schema).parquet(self.path)
+        return self.spark.read.schema(self.table.schema).parquet(self.path)
 
     def _scan_batches(self, batches: list[int]) -> DataFrame:
-        schema = f"{self.table.stored_schema}, batch bigint"
+        schema = f"{self.table.schema}, batch bigint"
         if not batches:
             return constant_rows(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/_upserts")
@@ -222,10 +216,7 @@ class StoredTable:
         return last_record(changes, self.table.key, "batch").drop("batch")
 
     def _write(self, rows: DataFrame, path: str, mode: str) -> None:
-        rows, folders = self.table.conform(rows), []
-        if self.table.buckets:
-            rows, folders = rows.withColumn("bucket", self.table.bucket()).hint("rebalance", "bucket"), ["bucket"]
+        rows = self.table.conform(rows)
         if self.table.sort_by:
-            rows = rows.sortWithinPartitions(*folders, *self.table.sort_by)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(path, mode=mode, partitionBy=folders or None)
+            rows = rows.sortWithinPartitions(*self.table.sort_by)
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path, mode=mode)

@@ -31,7 +31,6 @@ def follow(
     output: str,
     interval: str | None = None,
     files_per_batch: int | None = None,
-    buckets: int = tables.BUCKETS,
 ) -> DataFrame:
     """Bring the named table under ``output`` up to date with the inbox, and return its rows.
 
@@ -53,16 +52,16 @@ def follow(
             query = tables.maintain_citation_counts(arriving(extracts.CITATIONS), output, interval)
         case schema.RELATIONSHIPS:
             sides = arriving(extracts.INVENTORS), arriving(extracts.ASSIGNEES)
-            query = tables.maintain_relationships(*sides, output, interval, buckets)
+            query = tables.maintain_relationships(*sides, output, interval)
         case tables.INVENTORS_WITH_ORDER:
             places = static().records(extracts.LOCATIONS)
             query = tables.maintain_inventors(arriving(extracts.INVENTORS), places, output, interval)
         case tables.FILINGS_PER_YEAR:
             patents = static().records(extracts.TITLES)
             applications = arriving(extracts.APPLICATIONS)
-            query = tables.maintain_filings_per_year(applications, patents, output, interval, buckets)
+            query = tables.maintain_filings_per_year(applications, patents, output, interval)
         case tables.SUBCLASS_YEARS:
             years = DerivedWarehouse(static()).patent_years
-            query = tables.maintain_subclass_years(arriving(extracts.SUBCLASSES), years, output, interval, buckets)
+            query = tables.maintain_subclass_years(arriving(extracts.SUBCLASSES), years, output, interval)
     query.awaitTermination()
     return StoredTable(spark, output, LIVE_TABLES[name]).read()

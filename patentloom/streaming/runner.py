@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -50,18 +49,26 @@ def live_table(spark: SparkSession, output: str, table: Table, adopts_loaded_row
     """Open a table for a stream, refusing one whose rows the stream would overwrite or miscount."""
     stored = StoredTable(spark, output, table)
     files.make_folder(spark, stored.path)
-    changed_by_others = stored.next_batch() > 0 and not files.exists(spark, _checkpoint(stored))
+    changed_by_others = stored.next_batch() > 0 and not is_streamed(stored)
     if changed_by_others or not (adopts_loaded_rows or stored.loaded().isEmpty()):
         raise OccupiedTableError(f"{stored.path} holds rows that no stream wrote; follow into a folder of its own")
     return stored
 
 
-def side_table(owner: StoredTable, table: Table, buckets: int) -> StoredTable:
-    """A bucketed table of a stream's working rows. It keeps the number of buckets that it started with."""
-    spark, prefix = owner.spark, f"{owner.path}/_state/{table.name}-"
-    buckets = next((int(path.rpartition("-")[2]) for path in files.matching(spark, f"{prefix}*")), buckets)
-    files.make_folder(spark, f"{prefix}{buckets}")
-    return StoredTable(spark, f"{owner.path}/_state", replace(table, name=f"{table.name}-{buckets}", buckets=buckets))
+def is_streamed(table: StoredTable) -> bool:
+    """Whether a stream has ever been started on a table."""
+    return files.exists(table.spark, _checkpoint(table))
+
+
+def stream_static(owner: StoredTable, table: Table, rows: DataFrame) -> DataFrame:
+    """Static rows as a stream, so that they enter a query's state once instead of being read by every batch.
+
+    They are copied into the folder of the query's table. A later start adds only the keys that are new by then.
+    """
+    copy = StoredTable(owner.spark, f"{owner.path}/_static", table)
+    files.make_folder(owner.spark, copy.path)
+    copy.append(rows.join(copy.loaded(), list(table.key), "left_anti"))
+    return owner.spark.readStream.schema(table.schema).parquet(copy.path)
 
 
 def _checkpoint(table: StoredTable) -> str:

@@ -158,7 +158,7 @@ class DerivedWarehouse(Warehouse):
 
     def __init__(self, raw: ExtractFolder, cpc_type: str = build.INVENTIONAL):
         super().__init__(raw.spark)
-        self._raw_folder = raw.folder
+        self.raw = raw
         self._records = raw.records
         self._cpc_type = cpc_type
         self._keep_cited: Callable[[DataFrame], DataFrame] = lambda cited: cited
@@ -214,7 +214,7 @@ class DerivedWarehouse(Warehouse):
 
     @cached_property
     def year_events(self) -> DataFrame:
-        return read_year_events(self.spark, self._raw_folder)
+        return read_year_events(self.spark, self.raw.folder)
 
     def inventor_mentions(self, patents: DataFrame) -> DataFrame:
         owned = patents.join(self._records(extracts.ASSIGNEES).select("patent_id").distinct(), "patent_id")

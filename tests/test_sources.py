@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import csv
-import dataclasses
 import gzip
 import io
 import itertools
@@ -254,16 +253,6 @@ class TestStoredTables:
         reopened.replace(reopened.read().where("n = 2"))
         assert_rows(table.read(), [("b", 2)])
 
-    def test_a_lookup_reads_only_the_buckets_of_its_keys(self, spark, tmp_path, counts):
-        table = StoredTable(spark, str(tmp_path), dataclasses.replace(self.COUNTS, buckets=8))
-        table.replace(counts(**{f"k{n}": 1 for n in range(40)}))
-        table.upsert(counts(**{f"k{n}": 2 for n in range(20)}))
-        own = f"bucket={counts(k3=0).select(table.table.bucket()).first()[0]}"
-        for file in tmp_path.rglob("*.parquet"):
-            if file.parent.name != own:
-                file.write_text("corrupted on purpose")
-        assert_rows(table.read(keys=counts(k3=0)), [("k3", 2)])
-
     def test_repeated_keys_are_reported(self, counts):
         self.COUNTS.check_key(counts(a=1, b=1))
         with pytest.raises(DuplicateKeyError, match="'id': 'a'"):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,9 +11,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from patentloom.jobs import etl
+from patentloom.jobs.releases import update_warehouse
+from patentloom.sources import extracts
 from patentloom.sources.tables import OccupiedTableError, StoredTable
 from patentloom.statements import statement
+from patentloom.streaming import tables
 from patentloom.streaming.follow import follow
+from patentloom.streaming.runner import stream_extract
+from patentloom.warehouse import open_warehouse
 from tests.corpus import write_corpus
 from tests.support import assert_matches_sql, assert_rows
 from tests.test_scale import AS_IF_LARGE
@@ -58,6 +64,53 @@ def test_a_stream_that_crashes_after_writing_resumes_exactly_once(spark, setting
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def _maintain(spark, table: str, inbox: Path, corpus: str, output: Path):
+    def arriving(extract):
+        return stream_extract(spark, f"{inbox}/{extract.name}", extract)
+
+    warehouse = open_warehouse(spark, corpus)
+    if table == "relationships":
+        return tables.maintain_relationships(arriving(extracts.INVENTORS), arriving(extracts.ASSIGNEES), str(output))
+    if table == "subclass_years":
+        return tables.maintain_subclass_years(arriving(extracts.SUBCLASSES), warehouse.patent_years, str(output))
+    return tables.maintain_filings_per_year(arriving(extracts.APPLICATIONS), warehouse.patent_titles, str(output))
+
+
+@pytest.mark.parametrize("table", ["relationships", "subclass_years", "filings_per_year"])
+def test_a_batch_looks_up_as_much_against_ten_times_the_state(spark, settings, tmp_path, table):
+    settings({"spark.sql.shuffle.partitions": "2"})
+
+    def patents(name: str, ids: range) -> str:
+        fields = {"titles": ("t",), "applications": ("2001-01-01",), "classes": ("H", name, "inventional")}
+        fields |= {"inventors": ("a",), "assignees": (name,)}
+        return write_corpus(tmp_path / name, **{key: [(str(n), *rest) for n in ids] for key, rest in fields.items()})
+
+    def lookups(held: int) -> int:
+        corpus, inbox = patents(f"held-{held}", range(held)), tmp_path / f"inbox-{held}"
+        for part, source in enumerate([corpus, patents("batch", range(0, 2000, 2))]):
+            for extract in TABLES[table][0]:
+                (inbox / extract).mkdir(parents=True, exist_ok=True)
+                shutil.copy(f"{source}/{extract}.parquet", inbox / extract / f"{part}.parquet")
+            query = _maintain(spark, table, inbox, corpus, tmp_path / f"live-{held}")
+            query.awaitTermination()
+        metrics = [operator.customMetrics for operator in query.lastProgress.stateOperators]
+        assert query.lastProgress.numInputRows <= 3000
+        assert not any(operator["rocksdbTotalBytesReadThroughIterator"] for operator in metrics)
+        return sum(operator["rocksdbGetCount"] for operator in metrics)
+
+    assert 0 < lookups(2000) == lookups(20_000)
+
+
+@pytest.mark.parametrize(("table", "row"), [("filings_per_year", (2001, 1)), ("subclass_years", ("H04W", 2001, 1))])
+def test_a_patent_that_is_granted_after_its_records_arrived_counts_once(spark, settings, tmp_path, table, row):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    records = {"applications": [("1", "2001-01-01")], "classes": [("1", "H", "H04W", "inventional")]}
+    pending, granted = write_corpus(tmp_path / "a", **records), write_corpus(tmp_path / "b", titles=[("1",)], **records)
+    _deliver(pending, *TABLES[table][0], tmp_path / "inbox", 0, parts=1)
+    for static, expected in ((pending, []), (granted, [row]), (granted, [row])):
+        assert_rows(follow(spark, table, str(tmp_path / "inbox"), static, str(tmp_path / "live")), expected)
+
+
 def test_a_late_first_application_moves_its_patent_out_of_a_year(spark, tmp_path):
     applications = [("moved", "1990-01-01"), ("undated", "1990-02-30")]
     applications += [("moved", "2000-01-01"), ("undated", "2001-01-01")]
@@ -73,11 +126,13 @@ def test_a_late_first_application_moves_its_patent_out_of_a_year(spark, tmp_path
 def test_citations_add_to_loaded_counts_and_other_loaded_tables_are_refused(spark, tmp_path):
     parties = {"inventors": [("1", "a", "Ada")], "assignees": [("1", "x", "X")]}
     loaded = write_corpus(tmp_path / "loaded", citations=[("9", "1")] * 100 + [("9", "2")], **parties)
-    warehouse, inbox = etl.build_warehouse(spark, loaded, tmp_path).folder, tmp_path / "inbox"
+    warehouse, inbox = etl.build_warehouse(spark, loaded, tmp_path, "loaded").folder, tmp_path / "inbox"
     later = write_corpus(tmp_path / "later", citations=[("8", "1"), ("7", "1")], **parties)
     for part in range(2):
         _deliver(later, "g_us_patent_citation", inbox, part, parts=2)
         assert_rows(follow(spark, "patent_citations", str(inbox), None, warehouse), [("1", 101 + part), ("2", 1)])
+    with pytest.raises(OccupiedTableError, match="by a stream"):
+        update_warehouse(spark, later, tmp_path, "later")
 
     for extract in TABLES["relationships"][0]:
         _deliver(later, extract, inbox, 0, parts=1)
