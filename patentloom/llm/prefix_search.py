@@ -58,7 +58,8 @@ class PrefixSearch:
         """Few pairs of a ``node`` and a lower ``partner`` that connect what all but the ``refuted`` pairs would."""
         excluded = refuted.groupBy("node").agg(F.collect_list("partner").alias("refuted"))
         by_tile = lookup_join(index, excluded, "node", "left").groupBy("group", "low", "high")
-        found = scratch.materialize(by_tile.applyInArrow(lambda tile: self._compare(tile), _LINKS))
+        min_percent = self.min_percent
+        found = scratch.materialize(by_tile.applyInArrow(lambda tile: _compare(tile, min_percent), _LINKS))
         lanes = max(math.ceil(found.count() / _LINKS_PER_TASK), 1)
         by_lane = found.withColumn("lane", F.pmod(F.hash("partner_root"), F.lit(lanes))).groupBy("lane")
         return scratch.materialize(by_lane.applyInArrow(lambda links: _thinned(links), "node long, partner long"))
@@ -87,24 +88,25 @@ class PrefixSearch:
         low, high = F.least("block", "beside").alias("low"), F.greatest("block", "beside").alias("high")
         return paired.where("block != beside").select("group", low, high, "node", "root", "n_shingles")
 
-    def _compare(self, tile: pa.Table) -> pa.Table:
-        """A spanning forest of the likely links between a tile's roots."""
-        tile = tile.sort_by("node")
-        nodes, roots, sizes = (tile[name].to_numpy() for name in ("node", "root", "n_shingles"))
-        (holder, entries), (refuser, refused) = _flattened(tile["tokens"]), _flattened(tile["refuted"])
-        tokens, weights = (field.to_numpy() for field in entries.flatten())
-        refused = pd.Index(nodes).get_indexer(refused.to_numpy())
-        labels, forest = pd.factorize(roots)[0], []
-        for strip, overlaps in overlap_strips(holder, pd.factorize(tokens)[0], weights, len(tile)):
-            both_sizes = sizes[strip, None] + sizes[: strip.stop]
-            likely = (100 + self.min_percent) * overlaps >= self.min_percent * both_sizes
-            here = (refuser >= strip.start) & (refuser < strip.stop) & (refused >= 0)
-            likely[refuser[here] - strip.start, refused[here]] = False
-            pairs = np.argwhere(likely & (labels[strip, None] != labels[: strip.stop])) + [strip.start, 0]
-            pairs = pairs[pairs[:, 0] > pairs[:, 1]]
-            forest.append(pairs[_spanning(pairs, labels)])
-        node, partner = np.concatenate(forest).T
-        return pa.table([nodes[node], nodes[partner], roots[node], roots[partner]], _LINKS.split()[::2])
+
+def _compare(tile: pa.Table, min_percent: int) -> pa.Table:
+    """A spanning forest of the likely links between a tile's roots."""
+    tile = tile.sort_by("node")
+    nodes, roots, sizes = (tile[name].to_numpy() for name in ("node", "root", "n_shingles"))
+    (holder, entries), (refuser, refused) = _flattened(tile["tokens"]), _flattened(tile["refuted"])
+    tokens, weights = (field.to_numpy() for field in entries.flatten())
+    refused = pd.Index(nodes).get_indexer(refused.to_numpy())
+    labels, forest = pd.factorize(roots)[0], []
+    for strip, overlaps in overlap_strips(holder, pd.factorize(tokens)[0], weights, len(tile)):
+        both_sizes = sizes[strip, None] + sizes[: strip.stop]
+        likely = (100 + min_percent) * overlaps >= min_percent * both_sizes
+        here = (refuser >= strip.start) & (refuser < strip.stop) & (refused >= 0)
+        likely[refuser[here] - strip.start, refused[here]] = False
+        pairs = np.argwhere(likely & (labels[strip, None] != labels[: strip.stop])) + [strip.start, 0]
+        pairs = pairs[pairs[:, 0] > pairs[:, 1]]
+        forest.append(pairs[_spanning(pairs, labels)])
+    node, partner = np.concatenate(forest).T
+    return pa.table([nodes[node], nodes[partner], roots[node], roots[partner]], _LINKS.split()[::2])
 
 
 def _mixed() -> Column:
