@@ -34,11 +34,10 @@ def split_fields(record: Column, separator: str) -> Column:
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, separator))
 
 
-def field_at(record: Column, separator: str, place: int) -> Column:
-    """One of :func:`split_fields`, counted from 0; empty or null beyond the last. Later ones are not parsed."""
-    field = _field(separator)
-    quoted = F.regexp_extract(record, rf"\A(?:{field}{separator}){{{place}}}+({field})", 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.get(F.split(record, separator, place + 2), place))
+def is_whole_field(piece: Column) -> Column:
+    """True only if a piece between two separators surely ends outside quotes, or is null. This needs no pattern."""
+    closes = piece.endswith('"') & ~piece.endswith('""') & (piece != '"')
+    return piece.isNull() | ~piece.startswith('"') | closes | (piece == '""')
 
 
 def unquote(field: Column) -> Column:

@@ -9,6 +9,8 @@ text is shuffled, and nothing is copied to storage.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 import numpy as np
@@ -38,10 +40,16 @@ class Records(NamedTuple):
     headers_agree: bool
 
     def fields(self, places: Mapping[str, int]) -> DataFrame:
-        """A named column for the field at each place, and ``record_order``. No other field is parsed."""
-        raw = {f"_{place}": quoting.field_at(F.col("record"), self.separator, place) for place in places.values()}
-        values = F.struct(*(quoting.unquote(F.col(f"_{place}")).alias(name) for name, place in places.items()))
-        parsed = self.rows.withColumns(raw).withColumn("values", F.array(values))
+        """A named column for the field at each place, and ``record_order``.
+
+        Records are cut at their separators, and only parsed in full where that may have cut a needed field.
+        """
+        needed, record = max(places.values(), default=0) + 1, F.col("record")
+        is_simple = reduce(and_, (quoting.is_whole_field(F.get("pieces", place)) for place in range(needed)))
+        fields = F.when(is_simple, F.col("pieces")).otherwise(quoting.split_fields(record, self.separator))
+        values = F.struct(*(quoting.unquote(F.get("fields", place)).alias(name) for name, place in places.items()))
+        cut = self.rows.withColumn("pieces", F.split(record, self.separator, needed + 1))
+        parsed = cut.withColumn("fields", fields).withColumn("values", F.array(values))
         # Exploding keeps Spark from parsing a field again for every filter on it.
         return parsed.select(F.inline_outer("values"), RECORD_ORDER) if places else self.rows.select(RECORD_ORDER)
 
