@@ -83,7 +83,8 @@ def _generalise(lines: DataFrame, min_docs: int, depth: int, similarity: float,
     # No token can have that support in a leaf of fewer variants, so only the others' lines are taken apart.
     leaves = lines.groupBy("leaf").agg(F.count_distinct("line").alias("variants"))
     varied = scratch.materialize(leaves.where(F.col("variants") >= min_docs).select("leaf"))
-    variants = scratch.materialize(attach(lines.drop("key", "number"), varied, "leaf", "left_semi").distinct())
+    spelled = lines.select("leaf", "line", "tokens")
+    variants = scratch.materialize(attach(spelled, varied, "leaf", "left_semi").distinct())
     split = variants.withColumn("tokens", F.split("tokens", " ")).withColumn("n_tokens", F.size("tokens"))
     cells = split.select("leaf", "line", "n_tokens", F.posexplode("tokens")).select(
         "line", "n_tokens", F.xxhash64("leaf", "pos", "col").alias("cell")
