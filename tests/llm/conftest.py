@@ -7,6 +7,7 @@ import subprocess
 import sys
 
 import pytest
+from pyspark import Broadcast
 from pyspark.serializers import CloudPickleSerializer
 
 LOAD_WITHOUT_THE_LIBRARY = """
@@ -24,7 +25,9 @@ def tasks_carry_their_own_code():
     commands, dumps = set(), CloudPickleSerializer.dumps
 
     def recording(serializer, command):
-        commands.add(pickled := dumps(serializer, command))
+        pickled = dumps(serializer, command)
+        if not isinstance(command, Broadcast):
+            commands.add(pickled)
         return pickled
 
     with pytest.MonkeyPatch.context() as patch:
