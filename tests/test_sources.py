@@ -89,8 +89,10 @@ class TestDelimitedFiles:
                 writer.writerows([("a", "n", "b"), *rows[60 * part : 60 * (part + 1)]])
         assert _in_reading_order(spark, tmp_path) == rows
 
-    def test_stray_quotes_are_read_by_several_tasks_without_a_copy(self, spark, settings, tmp_path):
+    def test_stray_quotes_are_read_by_several_tasks_without_a_copy(self, spark, settings, tmp_path, monkeypatch):
         settings(SMALL_SPLITS)
+        # Other applications may be using the session's shared folder.
+        monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path / "shared"))
         path, shared = tmp_path / "stray.tsv", f"{scratch.shared_folder(spark)}/*"
         path.write_text("a\tb\n" + '5" disk\tx\n"two\nlines"\ty\n' * 200)
         before = files.matching(spark, shared)
