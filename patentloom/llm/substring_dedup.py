@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, chain, groupby, pairwise
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -80,11 +80,18 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, lot_bytes: int =
 
 
 def _refuted(spans: DataFrame, search: _Search) -> DataFrame:
-    """The windows of the spans whose words occur only once after all. Equal spans are merged before they travel."""
+    """The windows of the spans whose words occur only once after all.
+
+    Equal spans are merged, and each task condenses its share of them, before they go to their witness.
+    """
+
+    def longest_first(some: DataFrame) -> DataFrame:
+        return some.sortWithinPartitions("witness", F.length("words").desc())
+
     place = F.max(F.shiftleft(F.col("lot").cast("long"), 32) + F.col("start")).alias("place")
     distinct = spans.groupBy("witness", "words").agg(F.count("*").alias("times"), place)
-    longest_first = distinct.repartition("witness").sortWithinPartitions("witness", F.length("words").desc())
-    return longest_first.mapInArrow(search.refute, "place long").selectExpr(
+    condensed = longest_first(distinct).mapInArrow(search.condense, distinct.schema)
+    return longest_first(condensed.repartition("witness")).mapInArrow(search.refute, "place long").selectExpr(
         "int(shiftright(place, 32)) AS lot", "place % 4294967296 AS start", "1L AS windows", "false AS repeats"
     )
 
@@ -154,26 +161,27 @@ class _Search:
             passed += len(words.starts)
         return pa.concat_tables(spans)
 
-    def refute(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The ``place`` of every window that no other equals word for word, among spans sorted by witness.
+    def condense(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Of spans sorted by witness, those with one of the first two occurrences of a window; a witness is not split.
 
-        A witness keeps only the spans with a window's first two occurrences while the others stream past.
+        All others surely repeat and prove nothing new, so they stream past.
         """
         held = []
-        for arrived in chain(_small_batches(batches), [None]):
-            if not (parts := held if arrived is None else [*held, arrived]):
-                return
-            spans = pa.concat_batches(parts)
-            words, witness = Words(spans["words"]), spans["witness"].to_numpy()
-            starts = words.window_starts(self.window)
-            owner = np.repeat(np.arange(len(spans)), words.counts)[starts]
-            spelling = _rolling(words.codes().astype(np.int64), self.window, _numbered_pairs)[starts]
-            waits = (witness == witness[-1])[owner] & (arrived is not None)
-            alone = ~waits & (np.bincount(spelling, spans["times"].to_numpy()[owner])[spelling] == 1)
-            places = (spans["place"].to_numpy() - words.first[:-1])[owner[alone]] + starts[alone]
-            yield pa.record_batch({"place": places})
-            early = pd.Series(owner[waits]).groupby(spelling[waits]).head(2)
-            held = [spans.take(early.unique())]
+        for arrived in _small_batches(batches):
+            spans = pa.concat_batches([*held, arrived])
+            owner, _, spelling = self._spelled_windows(spans)
+            needed = spans.take(pd.Series(owner).groupby(spelling).head(2).unique())
+            finished = np.searchsorted(needed["witness"], needed["witness"][-1].as_py())
+            yield needed[:finished]
+            held = [needed[finished:]]
+        yield from held
+
+    def refute(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The ``place`` of every window that no other equals word for word, among spans sorted by witness."""
+        for spans in filter(len, self.condense(batches)):
+            owner, offset, spelling = self._spelled_windows(spans)
+            alone = np.bincount(spelling, spans["times"].to_numpy()[owner])[spelling] == 1
+            yield pa.record_batch({"place": spans["place"].to_numpy()[owner[alone]] + offset[alone]})
 
     def cut(self, lot: pa.Table, marks: pa.Table) -> pa.Table:
         """Take the windows of the spans out of the texts, except for those that were refuted."""
@@ -191,6 +199,14 @@ class _Search:
         rows = pa.StructArray.from_arrays(fields, rows.type.names)
         return pa.table([rows, *figures], self.result_schema.names).cast(self.result_schema)
 
+    def _spelled_windows(self, spans: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every window's span, its offset in that, and a number that is equal exactly where the words are."""
+        words = Words(spans["words"])
+        starts = words.window_starts(self.window)
+        owner = np.repeat(np.arange(len(spans)), words.counts)[starts]
+        spelling = _rolling(words.codes().astype(np.int64), self.window, _numbered_pairs)[starts]
+        return owner, starts - words.first[owner], spelling
+
     def _window_keys(self, runs: np.ndarray, starts: np.ndarray) -> np.ndarray:
         return _keys(_joined(runs[starts], runs[starts + self.window - self.block]), self.window_shards)
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from patentloom.llm import queries
+from patentloom.llm import queries, substring_dedup
 from patentloom.llm.arrays import Words, scramble
 from patentloom.llm.frames import packed
 from patentloom.llm.lots import deal_into_lots
@@ -88,6 +88,14 @@ def test_a_row_repeated_beyond_a_lot_is_spread_and_removed_everywhere(spark):
     assert by_id(remove_repeated_passages(docs, 3, lot_bytes=5000), "n_removed") == [3] * 600 + [0]
 
 
+def test_the_spans_of_a_much_edited_page_are_condensed_before_they_meet():
+    page = prose(random.Random(42), 300)
+    spans = sorted((page[start:end] for start in range(0, 100, 3) for end in range(200, 301, 3)), key=len, reverse=True)
+    rows = pa.Table.from_pylist([{"witness": 7, "words": " ".join(words).encode()} for words in spans])
+    search = substring_dedup._Search(35, 1, 1, rows.schema)
+    assert sum(map(len, search.condense(rows.to_batches(100)))) == 3
+
+
 def test_the_query_matches_its_sql_and_shuffles_the_texts_once(spark, sample):
     result = queries.repeated_passages(spark, sample)
     assert_matches_sql(result, sample, REPEATED_PASSAGES)
