@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.llm.columns import whole_text
-from patentloom.llm.frames import one_row_per, packed, unpacked
+from patentloom.llm.frames import one_row_per, packed, sift, unpacked
 from patentloom.operators.joins import lookup_join
 from patentloom.storage.scratch import materialize
 
@@ -37,19 +37,31 @@ def mark_exact_duplicates(
     Repeated rows all count towards ``group_size``, and rows that tie for the smallest id are all
     marked as kept. The choice of ``digest`` changes no group.
     """
-    return unpacked(
-        _with_groups(docs, salts, digest),
-        **{name: F.col(name) for name in ("keep_id", "group_size", "kept", "digest")},
-    )
+    rows, verdicts = _grouped(docs, salts, digest)
+    marked = lookup_join(rows, verdicts, "group").withColumn("kept", _is_kept())
+    return unpacked(marked, **{name: F.col(name) for name in ("keep_id", "group_size", "kept", "digest")})
+
+
+def drop_exact_duplicates(
+    docs: DataFrame, salts: int = SALTS, digest: Callable[[Column], Column] = sha256
+) -> DataFrame:
+    """Exactly one unchanged row per group of equal texts, even if several tie for the smallest id.
+
+    Rows that surely have no copy need no verdict, so they are not shuffled to fetch one.
+    """
+    rows, verdicts = _grouped(docs, salts, digest)
+    repeated = verdicts.where(F.col("group_size") > 1)
+    likely, unique = sift(rows, repeated, "group")
+    winners = lookup_join(likely, repeated, "group", "left").where(F.col("group_size").isNull() | _is_kept())
+    return one_row_per(winners, "group", may_repeat=F.lit(True)).unionByName(unpacked(unique))
 
 
-def drop_exact_duplicates(docs: DataFrame, salts: int = SALTS) -> DataFrame:
-    """Exactly one unchanged row per group of equal texts, even if several tie for the smallest id."""
-    winners = _with_groups(docs, salts, sha256).where("kept")
-    return one_row_per(winners, "group", may_repeat=F.col("group_size") > 1)
+def _is_kept() -> Column:
+    return F.col("doc_id").eqNullSafe(F.col("keep_id"))
 
 
-def _with_groups(docs: DataFrame, salts: int, digest: Callable[[Column], Column]) -> DataFrame:
+def _grouped(docs: DataFrame, salts: int, digest: Callable[[Column], Column]) -> tuple[DataFrame, DataFrame]:
+    """The packed rows with their ``group``, and each group's ``keep_id`` and ``group_size``."""
     content = F.regexp_replace(whole_text(), _IRREGULAR_SPACE, " ")
     # Were the digest nullable, joining on it would add a filter that normalises every text once more.
     rows = packed(docs, doc_id=F.col("doc_id"), content=content).withColumn(
@@ -63,8 +75,7 @@ def _with_groups(docs: DataFrame, salts: int, digest: Callable[[Column], Column]
     if not verdicts.groupBy("digest").count().where(F.col("count") > 1).isEmpty():
         verdicts, identity = groups, "content"
     verdicts = verdicts.select(F.col(identity).alias("group"), "keep_id", "group_size")
-    joined = lookup_join(rows.withColumn("group", F.col(identity)).drop("content"), verdicts, "group")
-    return joined.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    return rows.withColumn("group", F.col(identity)).drop("content"), verdicts
 
 
 def _combine(rows: DataFrame, salts: int) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import uuid
 from collections.abc import Iterable, Sequence
 
 import pyarrow.parquet as pq
@@ -48,3 +49,15 @@ def executed_plan(frame: DataFrame) -> str:
     """The physical plan that computing the frame ended up with."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def rows_and_shuffled_rows(result):
+    """How many rows a result has, and how many were written to shuffles while it was collected."""
+    context, group = result.sparkSession.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    n_rows = len(result.collect())
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return n_rows, sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)

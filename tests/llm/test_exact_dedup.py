@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from patentloom.llm import queries
 from patentloom.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates
 from patentloom.llm.statements import EXACT_DUPLICATES
-from tests.llm.support import AWKWARD_TEXTS, by_id, documents, sha256
+from tests.llm.support import AWKWARD_TEXTS, by_id, documents, rows_and_shuffled_rows, sha256
 from tests.support import assert_matches_sql, assert_rows
 
 
@@ -36,6 +36,19 @@ def test_colliding_digests_never_merge_different_texts(spark):
     assert by_id(marked, "keep_id", "group_size", "kept") == brute_force(variations())
 
 
+def test_colliding_digests_never_drop_a_different_text(spark):
+    kept = drop_exact_duplicates(documents(spark, variations()), digest=lambda text: F.length(text).cast("string"))
+    verdicts = zip(variations(), brute_force(variations()))
+    assert_rows(kept, [(keep_id, text) for text, (keep_id, _, stays) in verdicts if stays])
+
+
+def test_rows_without_copies_are_not_shuffled_for_their_verdict(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = documents(spark, ["again"] * 50 + [f"text {n}" for n in range(5000)])
+    n_rows, n_shuffled = rows_and_shuffled_rows(drop_exact_duplicates(docs))
+    assert n_rows == 5001 and 0 < n_shuffled < 500
+
+
 def test_outer_space_counts_and_the_digest_is_that_of_the_normalised_text(spark):
     marked = mark_exact_duplicates(documents(spark, ["a\r\n b", "a b", " a b", None]))
     assert by_id(marked, "keep_id", "digest") == [(0, sha256("a b"))] * 2 + [(2, sha256(" a b")), (3, sha256(""))]
