@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.llm.columns import let, positions, text_key, words
-from patentloom.llm.frames import attach, packed, unpacked, workspace
+from patentloom.llm.frames import attach, packed, sift, unpacked, workspace
 from patentloom.operators.joins import lookup_join
 from patentloom.storage.scratch import Scratch, materialize
 
@@ -44,7 +44,8 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, depth: int = 3, sim
         numbers = F.sort_array(F.collect_set("number")).alias("dropped")
         dropped = materialize(recurring.groupBy("key").agg(numbers))
 
-    rows = lookup_join(packed(docs, key=text_key()), dropped, "key", "left")
+    likely, untouched = sift(packed(docs, key=text_key()), dropped, "key")
+    rows = lookup_join(likely, dropped, "key", "left").unionByName(untouched, allowMissingColumns=True)
     text, gone = F.col("row.text"), F.coalesce("dropped", F.array().cast("array<int>"))
     all_lines = F.split(F.coalesce(text, F.lit("")), "\n")
     remaining = let(all_lines, lambda own: F.transform(F.array_except(positions(F.size(own)), gone), lambda n: own[n]))

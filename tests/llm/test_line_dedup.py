@@ -11,7 +11,7 @@ import pytest
 
 from patentloom.llm import queries
 from patentloom.llm.line_dedup import drop_recurring_lines
-from tests.llm.support import AWKWARD_TEXTS, by_id, documents, prose, sha256, table, words_of
+from tests.llm.support import AWKWARD_TEXTS, by_id, documents, prose, rows_and_shuffled_rows, sha256, table, words_of
 
 
 def cells_of(line):
@@ -86,6 +86,13 @@ def test_copies_that_differ_only_in_white_space_keep_their_lines(spark):
     assert by_id(drop_recurring_lines(documents(spark, texts)), "text") == texts
 
 
+def test_texts_that_lose_no_line_are_not_shuffled(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    texts = [f"Page {n} of 50" for n in range(50)] + list(map(str, range(5000)))
+    n_rows, n_shuffled = rows_and_shuffled_rows(drop_recurring_lines(documents(spark, texts)))
+    assert n_rows == 5050 and 0 < n_shuffled < 500
+
+
 def test_dense_random_lines_equal_brute_force(spark):
     rng = random.Random(7)
 
