@@ -23,9 +23,13 @@ def _field(separator: str) -> str:
 def split_records(text: Column, separator: str) -> Column:
     """The records of a text, without their line ends. Empty lines are not records."""
     field = _field(separator)
-    records = F.regexp_extract_all(text, F.lit(rf"(?=[^\r\n]){field}(?:{separator}{field})*+"), 0)
+    return F.regexp_extract_all(text, F.lit(rf"(?=[^\r\n]){field}(?:{separator}{field})*+"), 0)
+
+
+def split_line(text: Column, separator: str) -> Column:
+    """The records of a text without a line feed outside quotes. Only a carriage return can part them."""
     line = F.when(text.endswith("\r"), F.substring(text, 1, F.length(text) - 1)).otherwise(text)
-    return F.when((line == "") | line.contains("\r") | text.contains("\n"), records).otherwise(F.array(line))
+    return F.when((line == "") | line.contains("\r"), split_records(text, separator)).otherwise(F.array(line))
 
 
 def split_fields(record: Column, separator: str) -> Column:
@@ -69,8 +73,10 @@ def quote_effect(line: Column, separator: str) -> Column:
     for opener in openers:
         marked = F.replace(marked, F.lit(opener), F.lit("\n"))
     flips = F.regexp_count(F.substring_index(marked, '"', -1), F.lit("\n")) % 2
+    ends_in_lone_quote = line.endswith('"') & ~line.endswith('""') & (line != '"')
     return (
-        F.when(~line.contains('"'), KEEPS)
+        F.when(ends_in_lone_quote & ~line.endswith(openers[0]) & ~line.endswith(openers[1]), CLOSES)
+        .when(~line.contains('"'), KEEPS)
         .when(~ending.startswith('"') & ~ending.contains(openers[0]) & ~ending.contains(openers[1]), CLOSES)
         .otherwise(F.when(marked.contains('"'), CLOSES).otherwise(KEEPS) + flips)
     )

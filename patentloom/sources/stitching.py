@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patentloom.functions import quoting
@@ -28,6 +28,9 @@ RECORD_ORDER = "record_order"
 
 MAX_BROADCAST_BLOCKS = 500_000
 
+# The first pass remembers this many of a block's last lines. It runs once more if a block needs more of them.
+TAIL_LINES = 256
+
 _NO_ROW = 2**63 - 1
 
 
@@ -60,55 +63,80 @@ def read_records(spark: SparkSession, path: str, separator: str, pattern: str =
     place = ("_metadata.file_path file", "_metadata.file_block_start block", "monotonically_increasing_id() row")
     # All passes must see the same blocks, even if the cluster changes size between them.
     lines = pinned(scan.selectExpr(*place, "value AS text"))
-    blocks = pinned(_chained(_deciding_lines(lines, separator)))
-    n_headers, header_row, headers_agree, n_cut, has_line_breaks = blocks.selectExpr(
-        "count(header_row)", "min(header_row)", "min(header) <=> max(header)", "count_if(is_cut)", "any(opens_quotes)"
-    ).first()
-    records = quoting.split_records(F.col("text"), separator)
-    names = lines.where(F.col("row") == header_row).select(quoting.field_values(records[0], separator)).first()
-
-    if n_cut:
-        whole, crossing = _split_at_edges(lines, blocks.where("is_cut"), n_cut)
+    blocks, layout = _outline(lines, separator, TAIL_LINES)
+    if layout.longest_tail > TAIL_LINES:
+        blocks, layout = _outline(lines, separator, layout.longest_tail)
+    records = quoting.split_line(F.col("text"), separator)
+    names = lines.where(F.col("row") == layout.header_row).select(quoting.field_values(records[0], separator)).first()
+
+    if layout.n_cut:
+        whole, crossing = _split_at_edges(lines, blocks.where("is_cut"), layout.n_cut)
         lines = _stitched(whole, separator).unionByName(crossing)
-    elif has_line_breaks:
+    elif layout.has_line_breaks:
         lines = _stitched(lines, separator)
     headers = blocks.select("header_row").dropna()
     body = lines.select("*", F.posexplode(records).alias("part", "record")).join(
-        F.broadcast(headers) if n_headers <= MAX_BROADCAST_BLOCKS else headers,
+        F.broadcast(headers) if layout.n_headers <= MAX_BROADCAST_BLOCKS else headers,
         F.expr("row = header_row AND part = 0"),
         "left_anti",
     )
     order = F.struct(F.substring_index("file", "/", -1).alias("file_name"), "block", "row", "part")
     rows = body.select("record", order.alias(RECORD_ORDER))
-    return Records(rows, separator, names[0] if names else [], headers_agree)
+    return Records(rows, separator, names[0] if names else [], layout.headers_agree)
+
+
+def _outline(lines: DataFrame, separator: str, tail_lines: int) -> tuple[DataFrame, Row]:
+    """The table of blocks and its totals. Only ``longest_tail`` can be trusted if it exceeds ``tail_lines``."""
+    blocks = pinned(_chained(_deciding_lines(_folded(lines, separator, tail_lines))))
+    totals = blocks.selectExpr(
+        "count(header_row) n_headers",
+        "min(header_row) header_row",
+        "min(header) <=> max(header) headers_agree",
+        "count_if(is_cut) n_cut",
+        "any(opens_quotes) has_line_breaks",
+        "coalesce(max(tail), 0) longest_tail",
+    )
+    return blocks, totals.first()
 
 
-def _deciding_lines(lines: DataFrame, separator: str) -> DataFrame:
-    """Per block, the last line that surely ends outside quotes, and those after it that can open them.
+def _folded(lines: DataFrame, separator: str, tail_lines: int) -> DataFrame:
+    """Every block as at most ``tail_lines`` + 1 rows, each with the ``row`` and ``effect`` of its last line.
 
-    Each has its ``row`` and ``effect``, and what else is needed about its block. There are seldom more than two.
+    Lines that can open quotes overwrite each other in a ring of slots, and all others share the null ``slot``.
+    Only fixed-width values are aggregated, so this needs no sort, and its memory does not grow with the block.
     """
     row, text, effect = F.col("row"), F.col("text"), F.col("effect")
     unless_blank = F.when((text != "") & (~text.startswith("\r") | (F.ltrim(text, F.lit("\r")) != "")), row)
-    names = F.array_join(quoting.split_fields(F.get(quoting.split_records(text, separator), 0), separator), "\n")
+    names = F.array_join(quoting.split_fields(F.get(quoting.split_line(text, separator), 0), separator), "\n")
     may_open = effect.isin(FLIPS, OPENS)
-    # Only fixed-width values are aggregated, so all lines that cannot open quotes fold into one row without a sort.
-    folded = (
+    if_deciding = F.when(may_open | (effect == CLOSES), row).otherwise(-1)
+    return (
         lines.withColumn("effect", quoting.quote_effect(text, separator))
-        .groupBy("file", "block", F.when(may_open, row).alias("opening"))
+        .groupBy("file", "block", F.when(may_open, row % tail_lines).alias("slot"))
         .agg(
-            F.max(F.when(may_open | (effect == CLOSES), row).otherwise(-1)).alias("row"),
-            F.max(effect).alias("effect"),
+            F.max(if_deciding).alias("row"),
+            F.max_by(effect, if_deciding).alias("effect"),
+            F.min(F.when(may_open, row)).alias("first_open"),
             F.min(F.when(effect.isin(FLIPS, CLOSES), row)).alias("first_close"),
             F.min(unless_blank).alias("lead_row"),
             F.min_by(F.xxhash64(F.replace(names, F.lit('"'))), unless_blank).alias("lead"),
         )
     )
-    block = Window.partitionBy("file", "block")
+
+
+def _deciding_lines(folded: DataFrame) -> DataFrame:
+    """Per block, the last line that surely ends outside quotes, and those after it that can open them.
+
+    Each has its ``row`` and ``effect``, and what else is needed about its block. There are seldom more than two.
+    None was overwritten if the rows that they span, the block's ``tail``, fit the ring.
+    """
+    row, block = F.col("row"), Window.partitionBy("file", "block")
+    settled = F.max(F.when(F.col("slot").isNull(), row).otherwise(-1)).over(block)
     return folded.withColumns(
         {
-            "settled": F.max(F.when(F.col("opening").isNull(), row).otherwise(-1)).over(block),
-            "opens_quotes": F.count("opening").over(block) > 0,
+            "settled": settled,
+            "tail": F.max(row).over(block) - F.greatest(settled, F.min("first_open").over(block) - 1),
+            "opens_quotes": F.count("slot").over(block) > 0,
             "first_close": F.min("first_close").over(block),
             "lead": F.min_by("lead", "lead_row").over(block),
             "lead_row": F.min("lead_row").over(block),
@@ -130,7 +158,7 @@ def _chained(deciding: DataFrame) -> DataFrame:
         deciding.withColumn("flips", F.count_if(may_open).over(earlier))
         .withColumn("leads", F.count("lead_row").over(earlier) == 0)
         .withColumn("inside", (F.col("flips") - forgotten) % 2 == 1)
-        .groupBy("file", "block", "opens_quotes")
+        .groupBy("file", "block", "opens_quotes", "tail")
         .agg(
             F.max("row").alias("row"),
             F.max(F.when(F.col("leads"), F.col("lead_row"))).alias("header_row"),

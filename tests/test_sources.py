@@ -101,10 +101,12 @@ class TestDelimitedFiles:
         assert per_task.agg(F.max("count")).first()[0] < 100
         assert files.matching(spark, shared) == before
 
+    @pytest.mark.parametrize("tail_lines", [2, stitching.TAIL_LINES])
     @pytest.mark.parametrize(("split", "broadcast"), [(False, True), (True, True), (True, False)])
     def test_any_text_gives_the_records_of_pythons_reader(
-        self, spark, settings, tmp_path, monkeypatch, split, broadcast
+        self, spark, settings, tmp_path, monkeypatch, split, broadcast, tail_lines
     ):
+        monkeypatch.setattr(stitching, "TAIL_LINES", tail_lines)
         settings({**SMALL_SPLITS, "spark.sql.execution.arrow.maxRecordsPerBatch": "17"} if split else {})
         if not broadcast:
             settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
@@ -139,6 +141,18 @@ class TestDelimitedFiles:
         assert len(small) == len(large)
         assert_rows(many.drop(RECORD_ORDER), [(str(part), "two\nlines") for part in range(300)])
 
+    @pytest.mark.parametrize("n_lines", [2_000, 200_000])
+    def test_what_is_kept_of_a_block_does_not_grow_with_its_quoted_line_breaks(self, spark, n_lines):
+        text = F.lit(['1\t"three', "short", 'lines"'])[F.col("id") % 3]
+        lines = spark.range(n_lines).withColumns({"file": F.lit("f"), "block": F.lit(0), "text": text})
+        assert stitching._folded(lines.withColumnRenamed("id", "row"), TAB, 64).count() == 65
+
+    @pytest.mark.parametrize("split_size", ["128m", "5000"])
+    def test_a_file_in_which_no_line_settles_the_quotes_is_read_exactly(self, spark, settings, tmp_path, split_size):
+        settings({"spark.sql.files.maxPartitionBytes": split_size})
+        (tmp_path / "open.tsv").write_text("a\tb\n" + "".join(f'{n}\t"x\n"\n' for n in range(3000)))
+        assert _in_reading_order(spark, tmp_path) == [(str(n), "x\n") for n in range(3000)]
+
     def test_a_header_may_follow_whole_blocks_of_blank_lines_and_recur_as_a_record(self, spark, settings, tmp_path):
         settings(SMALL_SPLITS)
         (tmp_path / "late.tsv").write_text("\n" * 2000 + "a\tb\n1\t2\na\tb\n")
