@@ -11,13 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.llm.columns import let, positions, text_key, words
+from patentloom.llm.columns import let, positions, text_key
 from patentloom.llm.frames import attach, packed, sift, unpacked, workspace
 from patentloom.operators.joins import lookup_join
 from patentloom.storage.scratch import Scratch, materialize
 
 _WILDCARD = "<*>"
-_VARIABLE = "[0-9@]"
+_VARIABLE_SIGNS = "0-9@"
+_VARIABLE_WORD = f"(?<![^ ])[^ {_VARIABLE_SIGNS}]*+[{_VARIABLE_SIGNS}][^ ]*+"
+# ASCII white space other than the space and the line feed.
+_BLANKS = "\t\v\f\r"
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, depth: int = 3, similarity: float = 0.6) -> DataFrame:
@@ -55,28 +58,34 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, depth: int = 3, sim
 
 def _parsed_lines(docs: DataFrame, depth: int) -> DataFrame:
     """Per line with a word: its text's ``key`` and ``content``, its ``number``, ``leaf``, ``line`` and ``tokens``."""
-    texts = docs.select(text_key().alias("key"), F.xxhash64(words(F.col("text"))).alias("content"), "text")
-    lines = texts.select("key", "content", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
-    lines = lines.where(F.col("raw").rlike(r"\S"))
-    tokens = F.col("tokens")
-    return lines.withColumn("tokens", _masked_tokens(F.col("raw"))).select(
-        "key",
-        "content",
-        "number",
-        F.xxhash64(F.size(tokens), F.slice(tokens, 1, depth)).alias("leaf"),
-        F.xxhash64(tokens).alias("line"),
-        F.array_join(tokens, " ").alias("tokens"),
+    texts = docs.select(text_key().alias("key"), _single_spaced_lines(F.col("text")).alias("lines"))
+    texts = texts.withColumn("content", F.xxhash64(F.array_join(F.array_remove("lines", ""), " ")))
+    # An inner explode would add a filter that parses every text once more.
+    lines = texts.select("key", "content", F.posexplode_outer("lines").alias("number", "words"))
+    lines = lines.where(F.col("words") != "").withColumn("tokens", _masked(F.col("words")))
+    n_spaces = F.octet_length("tokens") - F.octet_length(F.replace("tokens", F.lit(" ")))
+    leaf = F.xxhash64(n_spaces, F.substring_index("tokens", " ", depth))
+    return lines.select("key", "content", "number", leaf.alias("leaf"), F.xxhash64("tokens").alias("line"), "tokens")
+
+
+def _single_spaced_lines(text: Column) -> Column:
+    """Each line of a text as its words joined by one space. Most lines never need to be taken apart further."""
+    for blank in _BLANKS:
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.transform(
+        F.split(text, "\n"),
+        lambda line: F.trim(F.when(line.contains("  "), F.regexp_replace(line, " +", " ")).otherwise(line)),
     )
 
 
-def _masked_tokens(line: Column) -> Column:
-    """The words of a line with its variables masked. A line of nothing but variables is data, and stays as it is."""
+def _masked(line: Column) -> Column:
+    """A single-spaced line with its variables masked. One of nothing but variables is data, and stays as it is."""
 
-    def mask(found: Column) -> Column:
-        masked = F.transform(found, lambda word: F.when(word.rlike(_VARIABLE), _WILDCARD).otherwise(word))
-        return let(masked, lambda each: F.when(F.size(F.array_remove(each, _WILDCARD)) > 0, each).otherwise(found))
+    def unless_all_masked(tokens: Column) -> Column:
+        return F.when(F.size(F.array_remove(tokens, _WILDCARD)) > 0, F.array_join(tokens, " ")).otherwise(line)
 
-    return let(words(line), lambda found: F.when(line.rlike(_VARIABLE), mask(found)).otherwise(found))
+    masked = F.split(F.regexp_replace(line, _VARIABLE_WORD, _WILDCARD), " ")
+    return F.when(line.rlike(f"[{_VARIABLE_SIGNS}]"), let(masked, unless_all_masked)).otherwise(line)
 
 
 def _generalise(lines: DataFrame, min_docs: int, depth: int, similarity: float, scratch: Scratch) -> DataFrame:

@@ -104,6 +104,19 @@ def test_dense_random_lines_equal_brute_force(spark):
     assert by_id(drop_recurring_lines(documents(spark, texts)), "text") == brute_force(texts)
 
 
+def test_lines_of_any_spacing_and_symbols_equal_brute_force(spark):
+    rng = random.Random(9)
+    pieces = ["a", "a", "b", "7", "@", "<*>", "\xa0", "\x85", "\U0001f600", *"    \t\v\f\r\n\n\n"]
+    texts = ["".join(rng.choices(pieces, k=40)) for _ in range(300)]
+    assert by_id(drop_recurring_lines(documents(spark, texts)), "text") == brute_force(texts)
+
+
+def test_a_shallower_tree_finds_a_variable_in_third_place(spark):
+    rng = random.Random(10)
+    texts = [f"Posted by {name} in the general forum of this site" for name in sorted(set(prose(rng, 50)))]
+    assert by_id(drop_recurring_lines(documents(spark, texts), depth=2), "text") == [""] * len(texts)
+
+
 def test_the_query_equals_brute_force(spark, sample):
     expected = brute_force([doc["text"] for doc in table(sample, "documents")])
     assert by_id(queries.recurring_lines(spark, sample), "kept_sha256") == list(map(sha256, expected))
