@@ -293,3 +293,22 @@ class TestScratch:
             scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
         configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
         assert scratch.shared_folder(configured) == "hdfs:///shared"
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_table_with_several_upserts_is_shuffled_before_a_join_on_its_key(spark, settings, tmp_path, adaptive):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": adaptive})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+    def stored(name: str) -> StoredTable:
+        table = StoredTable(spark, str(tmp_path), Table(name, "id string, value int", ("id",)))
+        table.create(spark.range(100).withColumn("value", F.lit(0)))
+        for value in (1, 2):
+            table.upsert(spark.range(50 * value, 50 * value + 60).withColumn("value", F.lit(value)))
+        return table
+
+    known = stored("known").read().select("id", F.lit(True).alias("known"))
+    totals = stored("counted").read().groupBy("id").agg(F.sum("value").alias("value")).join(known, "id", "left")
+    assert_rows(totals, [(str(n), min(n // 50, 2), True) for n in range(160)])
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Exchange") < plan.index("Union")
