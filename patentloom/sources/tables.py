@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from patentloom.operators.records import constant_rows, last_record, union_all
 from patentloom.storage import files
-from patentloom.storage.scratch import Scratch
+from patentloom.storage.scratch import PARQUET_CODEC, Scratch
 
 ROLLUP_INTERVAL = 16
 
@@ -224,4 +224,5 @@ class StoredTable:
         rows = self.table.conform(rows)
         if self.table.sort_by:
             rows = rows.sortWithinPartitions(*self.table.sort_by)
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path, mode=mode)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(path, mode=mode, compression=PARQUET_CODEC)

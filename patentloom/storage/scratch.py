@@ -16,6 +16,9 @@ from patentloom.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The tables are mostly ids and prose, which Spark's default codec hardly shrinks.
+PARQUET_CODEC = "zstd"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may fall back on a temporary one."""
@@ -44,7 +47,7 @@ def temporary_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def _written(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path, mode="append")
+    rows.write.parquet(path, mode="append", compression=PARQUET_CODEC)
     return spark.read.schema(rows.schema).parquet(path)
 
 
