@@ -67,3 +67,19 @@ def assert_matches_sql(frame: DataFrame, folder: str | Path, sql: str) -> None:
         declared = [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(result.columns, result.types)]
         assert frame.dtypes == declared, f"got {frame.dtypes}, expected {declared}"
         assert_rows(frame, result.fetchall())
+
+
+def shuffled_rows(frame: DataFrame) -> int:
+    """Compute the frame, and count the rows that all its shuffles moved."""
+
+    def moved(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return moved(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return moved(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(moved(node.children().apply(place)) for place in range(node.children().size()))
+
+    frame.collect()
+    return moved(frame._jdf.queryExecution().executedPlan())

@@ -6,9 +6,10 @@ import pytest
 
 from patentloom import cli
 from patentloom.jobs.audit import audit_extracts
+from patentloom.sources.tables import StoredTable
 from patentloom.statements import statement
 from tests.corpus import write_corpus
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, shuffled_rows
 
 
 @pytest.fixture(scope="module")
@@ -54,3 +55,20 @@ def test_text_files_without_numbers_are_audited_in_file_order(spark, workspace,
     ]
     args = cli.build_parser().parse_args(["audit", "--raw", raw, "--workspace", str(workspace)])
     assert_rows(args.job(spark, args), expected)
+
+
+def test_citations_are_looked_up_per_patent_and_reported_per_record(spark, settings, workspace, tmp_path, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    orphans = ["many"] * 20_001 + ["round"] * 10_000 + ["one"]
+    citations = [(patent, str(n)) for n, patent in enumerate(["granted"] * 5_000 + orphans)]
+    raw = write_corpus(tmp_path, titles=[("granted", "t")], citations=citations)
+    moved, replace = [], StoredTable.replace
+
+    def measure_and_replace(stored, rows):
+        moved.append(shuffled_rows(rows))
+        replace(stored, rows)
+
+    monkeypatch.setattr(StoredTable, "replace", measure_and_replace)
+    expected = [("g_us_patent_citation", None, patent, "orphan") for patent in orphans]
+    assert_rows(audit_extracts(spark, raw, workspace), expected)
+    assert 0 < moved[0] < 100
