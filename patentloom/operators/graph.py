@@ -129,21 +129,45 @@ def _measured(frontier: DataFrame, levels: Scratch) -> tuple[DataFrame, int]:
     return written, observation.get.get("size") or 0
 
 
-def edges_with_common_target(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """Those of the distinct edges whose two ends both point at some third node.
+def edges_with_common_target(edges: DataFrame, scratch: Scratch, list_length: int = 1_000) -> DataFrame:
+    """Those of the distinct edges whose two ends both point at some third node. Nodes are text or integers.
 
-    Each edge goes through the targets of the end that has fewer, and looks them up for the other end.
-    So the targets of a hub are not repeated for each of its neighbours.
+    Each edge takes the targets of the end that has fewer, as one list, and compares them with the other end's.
+    So the targets of a hub are not repeated for each of its neighbours. A hub, which has more than
+    ``list_length`` targets, keeps them in several lists of about that length, and they are looked up one by one.
     """
-    degrees = scratch.materialize(edges.groupBy("source").count())
-    known = lookup_join(edges, degrees.toDF("source", "source_degree"), "source")
-    known = lookup_join(known, degrees.toDF("target", "target_degree"), "target")
-    source_has_fewer = F.col("source_degree") < F.col("target_degree")
-    ends = F.when(source_has_fewer, F.array("source", "target")).otherwise(F.array("target", "source"))
-    oriented = known.select("source", "target", ends[0].alias("fewer"), ends[1].alias("other"))
-    paths = lookup_join(oriented, edges.select(F.col("source").alias("fewer"), F.col("target").alias("third")), "fewer")
-    closing = edges.select(F.col("source").alias("other"), F.col("target").alias("third"))
-    return paths.join(closing, ["other", "third"], "left_semi").select("source", "target").distinct()
+    degrees = scratch.materialize(edges.groupBy("source").count().toDF("source", "degree"))
+    degree, hubs = F.col("degree"), scratch.materialize(degrees.where(F.col("degree") > list_length))
+    lane = F.pmod(F.xxhash64("target"), F.ceil(degree / list_length))
+    grouped = lookup_join(edges, hubs, "source", "left").groupBy("source", "degree", lane)
+    targets = F.collect_list("target")
+    lists = grouped.agg(F.coalesce(degree, F.size(targets)).alias("total"), targets.alias("targets"))
+    lists = scratch.materialize(lists.select("source", F.col("total").alias("degree"), "targets"))
+
+    listed = lists.select("source", "degree", F.explode("targets").alias("target"))
+    known = lookup_join(listed, degrees.toDF("target", "target_degree"), "target")
+    source_has_fewer = degree < F.col("target_degree")
+    oriented = scratch.materialize(
+        known.select(
+            F.when(source_has_fewer, F.col("source")).otherwise(F.col("target")).alias("fewer"),
+            F.when(source_has_fewer, F.col("target")).otherwise(F.col("source")).alias("other"),
+            source_has_fewer.alias("forward"),
+            (F.greatest(degree, "target_degree") > list_length).alias("at_hub"),
+        )
+    )
+
+    def with_targets(rows: DataFrame, end: str) -> DataFrame:
+        return lookup_join(rows, lists.select(F.col("source").alias(end), F.col("targets").alias(f"of_{end}")), end)
+
+    ends = ["fewer", "other", "forward"]
+    compared = with_targets(with_targets(oriented.where("NOT at_hub"), "fewer"), "other")
+    paths = with_targets(oriented.where("at_hub"), "fewer").select(*ends, F.explode("of_fewer").alias("third"))
+    closing = listed.where(degree > list_length).select(F.col("source").alias("other"), F.col("target").alias("third"))
+    found = [
+        compared.where(F.arrays_overlap("of_fewer", "of_other")).select(*ends),
+        paths.join(closing, ["other", "third"], "left_semi").select(*ends).distinct(),
+    ]
+    return union_all(found).selectExpr("if(forward, fewer, other) AS source", "if(forward, other, fewer) AS target")
 
 
 def connected_components(edges: DataFrame, edges_in_memory: int = 1_000_000) -> DataFrame:

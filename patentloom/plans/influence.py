@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from patentloom.operators.graph import edges_with_common_target
 from patentloom.operators.joins import lookup_join
+from patentloom.operators.records import union_all
 from patentloom.sources import extracts
 from patentloom.sources.extracts import Raw, open_extracts
 from patentloom.storage.scratch import Scratch, materialize
@@ -50,21 +51,21 @@ def quality_indicators(spark: SparkSession, raw: Raw, early_years: int = 5) -> D
     """
     folder = open_extracts(spark, raw)
     records = folder.records(extracts.CITATION_PAIRS).toDF("source", "target")
-    with Scratch(spark) as scratch, DerivedWarehouse(folder).sharing("patent_years", "cpc_detail") as warehouse:
-        edges = scratch.materialize(records.where(F.col("source") != F.col("target")).distinct())
-        consolidating = edges_with_common_target(edges, scratch).groupBy("target").count()
+    records = records.where(F.col("source") != F.col("target"))
+    with Scratch(spark) as scratch:
+        nodes = scratch.materialize(_nodes(DerivedWarehouse(folder), records))
+        edges = scratch.materialize(_edges(records, nodes, early_years))
+        consolidating = edges_with_common_target(edges.select("source", "target"), scratch).groupBy("target").count()
         figures = [
-            warehouse.patent_years,
-            _citers(edges, warehouse.patent_years, early_years),
-            edges.groupBy("source").count().toDF("patent_id", "reference_count"),
-            _diversity(edges.toDF("patent_id", "subject"), warehouse.cpc_detail).toDF("patent_id", "generality"),
-            _diversity(edges.toDF("subject", "patent_id"), warehouse.cpc_detail).toDF("patent_id", "originality"),
-            consolidating.toDF("patent_id", "consolidating"),
+            _breadth(edges, "target", "source_classes").toDF("node", "citer_count", "early", "generality"),
+            _breadth(edges, "source", "target_classes").drop("early").toDF("node", "reference_count", "originality"),
+            consolidating.toDF("node", "consolidating"),
         ]
-        patents = warehouse.patent_titles.select("patent_id")
+        patents = nodes.where("granted").select("node", "patent_id", "year")
         for figure in figures:
-            patents = patents.join(figure, "patent_id", "left")
-        patents = materialize(patents.fillna(0, ["citer_count", "reference_count", "early", "consolidating"]))
+            patents = patents.join(figure, "node", "left")
+        counts = ["citer_count", "reference_count", "early", "consolidating"]
+        patents = materialize(patents.drop("node").fillna(0, counts))
 
     citers = F.col("citer_count")
     cohorts = patents.groupBy("year").agg(F.avg("early").alias("cohort_mean"))
@@ -82,19 +83,35 @@ def quality_indicators(spark: SparkSession, raw: Raw, early_years: int = 5) -> D
     )
 
 
-def _citers(edges: DataFrame, years: DataFrame, early_years: int) -> DataFrame:
-    dated = lookup_join(edges, years.toDF("source", "citer_year"), "source", "left")
-    by_year = dated.groupBy(F.col("target").alias("patent_id"), "citer_year").count()
-    is_early = (F.col("citer_year") - F.col("year")).between(0, early_years)
-    return (
-        lookup_join(by_year, years, "patent_id", "left")
-        .groupBy("patent_id")
-        .agg(F.sum("count").alias("citer_count"), F.sum(F.when(is_early, F.col("count"))).alias("early"))
-    )
+def _nodes(warehouse: DerivedWarehouse, citations: DataFrame) -> DataFrame:
+    """Every granted, citing or cited id with its ``year``, its ``classes`` and a number as ``node``.
+
+    Numbers take far less room in a shuffle than text. They hold only once the table has been written.
+    """
+    mentions = [
+        citations.select(F.explode(F.array("source", "target")).alias("patent_id")),
+        warehouse.patent_titles.select("patent_id", F.lit(True).alias("granted")),
+        warehouse.patent_years,
+    ]
+    ids = union_all(mentions).groupBy("patent_id").agg(F.max("granted").alias("granted"), F.max("year").alias("year"))
+    classes = warehouse.cpc_detail.groupBy("patent_id").agg(F.collect_list("cpc_subclass").alias("classes"))
+    return ids.join(classes, "patent_id", "left").withColumn("node", F.monotonically_increasing_id())
+
+
+def _edges(citations: DataFrame, nodes: DataFrame, early_years: int) -> DataFrame:
+    """The distinct citations between nodes, with the classes of both ends and whether the citer came ``early``."""
+    edges = citations.distinct()
+    for end in ("source", "target"):
+        facts = nodes.select("patent_id", "node", "year", "classes").toDF(end, "node", f"{end}_year", f"{end}_classes")
+        edges = lookup_join(edges, facts, end).drop(end).withColumnRenamed("node", end)
+    is_early = (F.col("source_year") - F.col("target_year")).between(0, early_years)
+    return edges.select("source", "target", "source_classes", "target_classes", is_early.alias("early"))
 
 
-def _diversity(neighbours: DataFrame, subclasses: DataFrame) -> DataFrame:
-    """Per ``subject``, one minus the sum of the squared subclass shares of its neighbours' class rows."""
-    counts = lookup_join(neighbours, subclasses, "patent_id").groupBy("subject", "cpc_subclass").count()
+def _breadth(edges: DataFrame, end: str, classes: str) -> DataFrame:
+    """Per node at one ``end``: its edges, the early ones, and one minus the squared shares of their ``classes``."""
+    counts = edges.groupBy(end).agg(F.count("*").alias("edges"), F.count_if("early").alias("early"))
+    per_class = edges.select(end, F.explode(classes).alias("subclass")).groupBy(end, "subclass").count()
     rows = F.col("count").cast("double")
-    return counts.groupBy("subject").agg(1 - F.sum(rows * rows) / (F.sum(rows) * F.sum(rows)))
+    diversity = per_class.groupBy(end).agg(1 - F.sum(rows * rows) / (F.sum(rows) * F.sum(rows)))
+    return counts.join(diversity, end, "left")

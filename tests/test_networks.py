@@ -15,7 +15,7 @@ from patentloom.operators import graph
 from patentloom.plans import networks
 from patentloom.storage.scratch import Scratch
 from tests.corpus import write_corpus
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffled_rows
 
 EDGES = "source string, target string"
 
@@ -166,3 +166,28 @@ def test_networks_on_the_sample_equal_brute_force(spark, sample):
 @pytest.mark.parametrize("analysis", ["citation_pagerank", "citation_reach", "coinventor_networks"])
 def test_empty_graphs(spark, empty, analysis):
     assert getattr(networks, analysis)(spark, empty).count() == 0
+
+
+def _with_common_target(edges: Collection[tuple[str, str]]) -> list[tuple[str, str]]:
+    targets = defaultdict(set)
+    for source, target in edges:
+        targets[source].add(target)
+    return [(source, target) for source, target in edges if targets[source] & targets[target]]
+
+
+@pytest.mark.parametrize("list_length", [1, 3, 1_000])
+def test_common_targets_equal_brute_force_however_many_nodes_are_hubs(spark, list_length):
+    rng = random.Random(3)
+    edges = {(str(n), str(rng.randrange(60))) for n in range(50) for _ in range(rng.choice([1, 2, 3, 4, 25]))}
+    with Scratch(spark) as scratch:
+        found = graph.edges_with_common_target(spark.createDataFrame(list(edges), EDGES), scratch, list_length)
+        assert_rows(found, _with_common_target(edges))
+
+
+def test_common_targets_are_found_without_a_row_per_path(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    edges = [(str(source), str(target)) for source in range(80) for target in range(source)]
+    with Scratch(spark) as scratch:
+        found = graph.edges_with_common_target(spark.createDataFrame(edges, EDGES), scratch)
+        assert shuffled_rows(found) < 3 * len(edges)
+        assert_rows(found, _with_common_target(edges))
