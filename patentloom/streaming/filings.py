@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -15,17 +14,19 @@ from pyspark.sql.streaming.state import GroupState
 from patentloom.functions.text import iso_date
 from patentloom.sources.extracts import LINE_NO
 
+# The entries of the state, which is also the most calls into Python per batch. It is part of the stored keys.
+_ENTRIES = 4096
+
 _AFTER_ALL_LINES = 2**63 - 1
 _NO_YEAR = 0
-_STATE = "patents array<struct<patent_id: string, line_no: long, year: int, granted: boolean>>"
 
 
 def yearly_changes(applications: DataFrame, grants: DataFrame) -> DataFrame:
     """By how many ``patents`` each batch changes a ``year``, given streams of applications and of granted ids.
 
     A patent counts once it is granted, in the year of its record with the lowest ``line_no``. An earlier
-    record that arrives late takes it out of one year and adds it to another. Ids that differ only in
-    their last two characters share an entry of the state, which saves most calls into Python.
+    record that arrives late takes it out of one year and adds it to another. Patents are hashed into a fixed
+    number of entries of the state, each a small Arrow table, so that no call into Python is made per patent.
     """
 
     # Nested, so that they are shipped to the executors by value.
@@ -33,23 +34,37 @@ def yearly_changes(applications: DataFrame, grants: DataFrame) -> DataFrame:
         for records in (batch.sort_by(LINE_NO) for batch in batches):
             yield records.take(np.unique(records["patent_id"].dictionary_encode().indices, return_index=True)[1])
 
+    def merged(held: pa.RecordBatch, arrived: pa.RecordBatch) -> pa.RecordBatch:
+        events = pa.concat_batches([arrived, held])
+        patents = events["patent_id"].dictionary_encode().indices.to_numpy()
+        order = np.lexsort((events["year"].to_numpy() == _NO_YEAR, events[LINE_NO].to_numpy(), patents))
+        firsts = events.take(order[np.flatnonzero(np.diff(patents[order], prepend=-1))])
+        granted = np.bincount(patents, events["granted"].to_numpy(zero_copy_only=False)) > 0
+        return pa.record_batch([*firsts.columns[:-1], pa.array(granted)], schema=events.schema)
+
+    def counted_years(patents: pa.RecordBatch) -> np.ndarray:
+        return patents["year"].filter(patents["granted"]).to_numpy()
+
     def update(_: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        held, changes = {patent: rest for patent, *rest in (state.get[0] if state.exists else ())}, Counter()
+        layout = pa.schema({"patent_id": pa.string(), LINE_NO: pa.int64(), "year": pa.int32(), "granted": pa.bool_()})
+        held = pa.RecordBatch.from_pylist([], layout)
+        if state.exists:
+            held = pa.ipc.read_record_batch(pa.py_buffer(state.get[0]), layout)
+        before = counted_years(held)
         for part in parts:
-            for patent, *record, is_grant in part.drop(columns="entry").itertuples(index=False, name=None):
-                line_no, year, granted = held.get(patent, (_AFTER_ALL_LINES, _NO_YEAR, False))
-                changes[year] -= granted
-                line_no, year = (line_no, year) if is_grant or record[0] > line_no else record
-                held[patent] = line_no, year, granted or is_grant
-                changes[year] += granted or is_grant
-        state.update(([(patent, *rest) for patent, rest in held.items()],))
-        yield pd.DataFrame(changes.items(), columns=["year", "patents"])
+            held = merged(held, pa.record_batch([part[name].to_numpy() for name in layout.names], schema=layout))
+        state.update((held.serialize().to_pybytes(),))
+        after = counted_years(held)
+        years, places = np.unique(np.concatenate([before, after]), return_inverse=True)
+        changes = np.bincount(places, np.repeat([-1, 1], [len(before), len(after)])).astype(np.int64)
+        if changes.any():
+            yield pd.DataFrame({"year": years[changes != 0], "patents": changes[changes != 0]})
 
     year = F.coalesce(F.year(iso_date(F.col("filing_date"))), F.lit(_NO_YEAR)).alias("year")
-    dated = applications.select("patent_id", LINE_NO, year, F.lit(False).alias("is_grant")).dropna()
-    granted = grants.select("patent_id", F.lit(_AFTER_ALL_LINES), F.lit(_NO_YEAR), F.lit(True))
+    dated = applications.select("patent_id", LINE_NO, year, F.lit(False).alias("granted")).dropna()
+    granted = grants.select("patent_id", F.lit(_AFTER_ALL_LINES), F.lit(_NO_YEAR), F.lit(True)).dropna()
     # Reduced before the shuffle, so that a patent with very many records does not bring them all to one task.
     events = dated.mapInArrow(first_of_each_patent, dated.schema).union(granted)
-    entries = events.withColumn("entry", F.left("patent_id", F.length("patent_id") - 2)).groupBy("entry")
-    changes = entries.applyInPandasWithState(update, "year int, patents long", _STATE, "append", "NoTimeout")
+    entries = events.withColumn("entry", F.pmod(F.xxhash64("patent_id"), F.lit(_ENTRIES))).groupBy("entry")
+    changes = entries.applyInPandasWithState(update, "year int, patents long", "patents binary", "append", "NoTimeout")
     return changes.where(F.col("year") != _NO_YEAR)

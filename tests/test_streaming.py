@@ -150,3 +150,16 @@ def test_the_links_of_a_hot_patent_are_made_by_many_tasks(spark, settings, tmp_p
     links = follow(spark, "relationships", str(tmp_path / "inbox"), None, str(tmp_path / "live"))
     per_task = [pq.read_metadata(file).num_rows for file in links.inputFiles()]
     assert sum(per_task) == 15_001 and max(per_task) < 3_000
+
+
+def test_the_entries_of_the_yearly_state_do_not_multiply_with_scattered_ids(spark, settings, tmp_path):
+    settings({"spark.sql.shuffle.partitions": "4"})
+    ids = [str(n * 7919) for n in range(9_000)]
+    applications = [(patent, f"{2000 + n % 3}-01-01") for n, patent in enumerate(ids)]
+    corpus = write_corpus(tmp_path / "raw", titles=[(patent, "t") for patent in ids], applications=applications)
+    _deliver(corpus, "g_application", tmp_path / "inbox", 0, parts=1)
+    query = _maintain(spark, "filings_per_year", tmp_path / "inbox", corpus, tmp_path / "live")
+    query.awaitTermination()
+    assert 0 < query.lastProgress.stateOperators[0].numRowsUpdated <= 4096
+    counts = StoredTable(spark, str(tmp_path / "live"), tables.FILINGS_PER_YEAR).read()
+    assert_rows(counts, [(year, 3_000) for year in (2000, 2001, 2002)])
