@@ -30,6 +30,9 @@ from patentloom.warehouse import build, schema
 MAX_BROADCAST_IDS = 1_000_000
 MAX_BROADCAST_ID_BYTES = 16 * 2**20
 
+# Views that need no second pass over the inventor records once another has been computed.
+_CHEAPER_AFTER = {"inventor_names": "inventors", "ownership": "authorship"}
+
 
 class Warehouse:
     """The seven tables, and narrow views of them, as lazy DataFrames. Subclasses supply those declared here."""
@@ -138,12 +141,17 @@ class Warehouse:
                 shared = copy.copy(self)
                 shared._scratch = cleanup.enter_context(Scratch(self.spark))
             pending = [view for view in views if view not in shared._on_storage]
-            tables = run_together(self.spark, lambda view: shared._scratch.materialize(getattr(self, view)), pending)
-            for view, table in zip(pending, tables):
-                setattr(shared, view, table)
-            shared._on_storage |= set(pending)
+            later = [view for view in pending if _CHEAPER_AFTER.get(view) in pending]
+            shared._store([view for view in pending if view not in later])
+            shared._store(later)
             yield shared
 
+    def _store(self, views: list[str]) -> None:
+        tables = run_together(self.spark, lambda view: self._scratch.materialize(getattr(self, view)), views)
+        for view, table in zip(views, tables):
+            setattr(self, view, table)
+        self._on_storage |= set(views)
+
     def _links(self, view: str, patents: DataFrame | None, how: str) -> DataFrame:
         pairs = getattr(self, view)
         return pairs if patents is None else lookup_join(pairs, patents, "patent_id", how)
@@ -177,6 +185,8 @@ class DerivedWarehouse(Warehouse):
 
     @cached_property
     def relationships(self) -> DataFrame:
+        if {"authorship", "ownership"} <= self._on_storage:
+            return build.relationships(self.authorship.drop("links"), self.ownership.drop("links"))
         return build.relationships(self._inventor_pairs, self._owner_pairs)
 
     @cached_property
@@ -202,6 +212,8 @@ class DerivedWarehouse(Warehouse):
 
     @cached_property
     def inventor_names(self) -> DataFrame:
+        if "inventors" in self._on_storage:
+            return self.inventors.select("inventor_id", "name")
         return build.inventor_names(self._records(extracts.INVENTORS))
 
     @cached_property
@@ -232,6 +244,8 @@ class DerivedWarehouse(Warehouse):
         if view in self._on_storage:
             return super()._links(view, patents, how)
         sides = self._inventor_pairs, self._owner_pairs
+        if "authorship" in self._on_storage:
+            sides = self.authorship, self._owner_pairs
         pairs, other_side = sides if view == "authorship" else reversed(sides)
         # Everything known per patent is gathered first, so the pairs are shuffled by patent only once.
         per_patent = other_side.groupBy("patent_id").agg(F.count("*").alias("links"))

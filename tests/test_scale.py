@@ -12,9 +12,10 @@ from patentloom.operators import joins
 from patentloom.plans import citations, countries, estimates, forecasts, leaderboards, rivalries, volume
 from patentloom.session import run_together
 from patentloom.statements import statement
+from patentloom.storage.scratch import Scratch
 from patentloom.warehouse import open_warehouse, views
 from tests.corpus import write_corpus
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_rows
 from tests.test_analyses import ANALYSES
 
 # Makes a few thousand rows behave like a table that is too large to broadcast.
@@ -125,3 +126,19 @@ def test_a_subclass_filters_the_scans_only_while_it_is_small(spark, monkeypatch,
 def test_rankings_are_cut_before_they_are_shuffled(spark, messy):
     assert "TakeOrderedAndProject(limit=10" in _plan(citations.weighted_inventors_hindex(spark, messy))
     assert re.search("WindowGroupLimit .*Partial", _plan(leaderboards.inventors_by_country(spark, messy)))
+
+
+def test_shared_views_are_derived_from_each_other_instead_of_the_inventor_records(spark, messy, monkeypatch):
+    def reads_records(rows: DataFrame) -> bool:
+        return any("g_inventor_disambiguated" in file for file in rows.inputFiles())
+
+    def note_and_materialize(scratch: Scratch, rows: DataFrame) -> DataFrame:
+        passes.append(reads_records(rows))
+        return materialize(scratch, rows)
+
+    passes, materialize, names = [], Scratch.materialize, ("ownership", "authorship", "inventor_names", "inventors")
+    monkeypatch.setattr(Scratch, "materialize", note_and_materialize)
+    with open_warehouse(spark, messy).sharing(*names) as shared:
+        assert sum(passes) == 2 and not reads_records(shared.relationships)
+        for name in (*names, "relationships"):
+            assert_rows(getattr(shared, name), getattr(open_warehouse(spark, messy), name).collect())
