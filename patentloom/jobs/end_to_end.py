@@ -23,6 +23,7 @@ from patentloom.sources.documents import section_schema
 from patentloom.sources.extracts import Raw, open_extracts
 from patentloom.sources.reports import Output, ReportFolder, open_reports
 from patentloom.warehouse import Source, StoredWarehouse, open_warehouse
+from patentloom.warehouse.bucketed import for_many_analyses
 from patentloom.warehouse.schema import TABLES
 
 logger = logging.getLogger(__name__)
@@ -103,7 +104,7 @@ def publish_reports(
     """Publish the chosen reports in order, stopping at the first failure. Returns the CSV files that each wrote."""
     keys, jobs = parse_analyses(analyses), report_jobs(options)
     steps = []
-    with open_warehouse(spark, source).sharing() as warehouse:
+    with for_many_analyses(open_warehouse(spark, source)) as warehouse:
         for position, key in enumerate(keys, start=1):
             logger.info("publishing %s", key)
             folder = ReportFolder(spark, output)
@@ -123,11 +124,12 @@ def run_end_to_end(
 ) -> DataFrame:
     """Clean the extracts, load the warehouse, and publish the chosen reports from the stored tables.
 
+    The six cleaned tables are only passed on to the load, so they are staged as gzipped CSV parts.
     Returns a row per table with its stored rows, and a row per analysis with the CSV files it wrote.
     """
     keys = parse_analyses(analyses)
     folder, workspace = open_extracts(spark, raw), Workspace.at(spark, root)
-    clean_extracts(spark, folder, workspace.root)
+    clean_extracts(spark, folder, workspace.root, compression="gzip")
     load_warehouse(spark, folder, workspace.root)
     warehouse = StoredWarehouse(spark, workspace.warehouse)
     if skip_analysis:

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.functions.numbers import decade, round_half_up
-from patentloom.operators.joins import lookup_join, row_total
+from patentloom.operators.joins import row_total
 from patentloom.operators.ranking import rank_top, top_k
-from patentloom.storage.scratch import materialize
 from patentloom.warehouse import Source, Warehouse, open_warehouse
 from patentloom.warehouse.schema import UNKNOWN_INVENTOR
 
@@ -46,12 +45,12 @@ def inventor_company_pairs(spark: SparkSession, source: Source, k: int = 10) ->
     Pairings are told apart by names and totals, so namesakes with equal totals merge.
     """
     warehouse = open_warehouse(spark, source)
-    pairs = materialize(warehouse.relationships.groupBy("inventor_id", "company_id").agg(F.count("*").alias("links")))
+    pairs = warehouse.pairings()
 
     def with_side(rows: DataFrame, side: str, entities: DataFrame) -> DataFrame:
         totals = _link_totals(pairs, entities, f"{side}_id")
         named = totals.withColumnsRenamed({"name": f"{side}_name", "patents": f"{side}_patents"})
-        return lookup_join(rows, named, f"{side}_id")
+        return warehouse.lookup(rows, named, f"{side}_id")
 
     identity = ["inventor_name", "company_name", "inventor_patents", "company_patents"]
     pairings = (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +59,8 @@ def run_sql(spark: SparkSession, source: Source, statement: str) -> DataFrame:
 def flat_links(spark: SparkSession, source: Source) -> DataFrame:
     """Every link of a dated patent with its title, year, inventor, country and owner. Placeholders stay."""
     warehouse = open_warehouse(spark, source)
-    return _describe_links(warehouse, warehouse.relationships, lookup_join)
+    dated = warehouse.patent_titles.join(warehouse.patent_years, "patent_id")
+    return _describe_links(warehouse, warehouse.relationships, lookup_join, dated)
 
 
 def flat_links_preview(spark: SparkSession, source: Source, n: int = 1000) -> DataFrame:
@@ -71,15 +73,18 @@ def flat_links_preview(spark: SparkSession, source: Source, n: int = 1000) -> Da
     # Each of these pairs has a link, so the first n links cannot involve a later one.
     first_owners = warehouse.company_links(warehouse.patent_years).orderBy("patent_id", "company_id").limit(n)
     links = join_few(first_owners, warehouse.authorship, "patent_id").select(*RELATIONSHIPS.key)
-    return _describe_links(warehouse, links.orderBy(*RELATIONSHIPS.key).limit(n), join_few)
+    first_links = links.orderBy(*RELATIONSHIPS.key).limit(n)
+    # Joined one by one, years and titles are only scanned.
+    return _describe_links(warehouse, first_links, join_few, warehouse.patent_years, warehouse.patent_titles)
 
 
-def _describe_links(warehouse: Warehouse, links: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
+def _describe_links(
+    warehouse: Warehouse, links: DataFrame, join: Callable[..., DataFrame], *per_patent: DataFrame
+) -> DataFrame:
     people = warehouse.inventors.withColumnsRenamed({"name": "inventor_name", "country": "inventor_country"})
     owners = warehouse.companies.select("company_id", F.col("name").alias("company_name"))
-    dated = warehouse.patent_titles.join(warehouse.patent_years, "patent_id")
     # Titles are the widest column, so they join last and are not shuffled once per link.
     named = join(join(links, people, "inventor_id"), owners, "company_id")
-    return join(named, dated, "patent_id").select(
+    return reduce(lambda rows, table: join(rows, table, "patent_id"), per_patent, named).select(
         *RELATIONSHIPS.key, "title", "year", "inventor_name", "inventor_country", "company_name"
     )

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from patentloom.functions.labels import section_label_or_code
 from patentloom.functions.numbers import decade, zero_below
 from patentloom.operators.aggregates import correlation
-from patentloom.operators.joins import lookup_join
 from patentloom.operators.ranking import head_per_group, rank_top, top_k
 from patentloom.operators.series import Years, annotate, crossover_year, growth_factor, peak_year, period_multiplier
 from patentloom.warehouse import Source, Warehouse, open_warehouse
@@ -64,7 +63,7 @@ def cpc_leaders_per_decade(spark: SparkSession, source: Source, n: int = 3) -> D
 def cpc_top_companies(spark: SparkSession, source: Source) -> DataFrame:
     """The company name with most distinct linked patents in each section, ties kept."""
     warehouse = open_warehouse(spark, source)
-    holdings = lookup_join(warehouse.company_links(warehouse.cpc), warehouse.known_companies, "company_id")
+    holdings = warehouse.known_company_links(warehouse.cpc)
     by_name = holdings.groupBy("cpc_section", F.col("name").alias("company_name")).agg(
         F.count_distinct("patent_id").alias("patents")
     )
